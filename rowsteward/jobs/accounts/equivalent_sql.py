@@ -2,7 +2,7 @@
 
 _LEGS = """
 WITH legs AS (
-    SELECT acc_no, kind, coalesce(amount, 0) AS amount,
+    SELECT txid, logged_at, acc_no, kind, amount IS NULL AS lacks_amount, coalesce(amount, 0) AS amount,
            txid IN (SELECT txid FROM account_journal WHERE kind = 'COMMIT') AS is_committed,
            txid NOT IN (SELECT txid FROM account_journal WHERE kind IN ('COMMIT', 'ROLLBACK')) AS is_pending,
            txid IN (SELECT txid FROM account_journal
@@ -35,3 +35,21 @@ SELECT acc_no, (sum(amount) FILTER (is_committed))::DECIMAL(28,2) AS balance,
        coalesce(sum(amount) FILTER (is_pending AND kind = 'ADD'), 0)::DECIMAL(28,2) AS pending_amount
 FROM legs GROUP BY 1 HAVING bool_or(is_committed AND kind = 'OPEN')
 """
+
+OPEN_TRANSACTIONS_SQL = f"""{_LEGS}
+SELECT txid, min(logged_at) AS started_at, count(*) AS legs, count(DISTINCT acc_no) AS locked_accounts,
+       ((SELECT epoch_us(max(logged_at)) FROM account_journal) - epoch_us(min(logged_at))) // 1000000 AS open_s
+FROM legs WHERE is_pending GROUP BY 1
+"""
+
+UNBALANCED_TRANSFERS_SQL = f"""{_LEGS},
+transfers AS (
+    SELECT *, acc_no IN (SELECT acc_no FROM legs WHERE is_committed AND kind = 'OPEN') AS is_open
+    FROM legs WHERE is_committed AND kind = 'ADD'
+)
+SELECT txid, (SELECT min(logged_at) FROM account_journal j WHERE j.txid = t.txid AND kind = 'COMMIT') AS committed_at,
+       count(*) AS legs, count(*) FILTER (lacks_amount) AS legs_without_amount,
+       count(*) FILTER (NOT is_open) AS legs_without_account,
+       (sum(amount) FILTER (is_open))::DECIMAL(28,2) AS imbalance
+FROM transfers t GROUP BY txid HAVING imbalance <> 0
+"""

@@ -50,6 +50,21 @@ FROM (
 JOIN {FIRST_SETTINGS} USING (snapshot_id)
 """
 
+TUNING_STEPS_SQL = f"""{_RUNS},
+pairs AS (
+    SELECT *, lag(file_name) OVER w AS previous_file, lag(snapshot_id) OVER w AS previous_id,
+           mean_tps / nullif(lag(mean_tps) OVER w, 0) AS ratio_to_previous
+    FROM configured WINDOW w AS (PARTITION BY server ORDER BY file_name) QUALIFY previous_id IS NOT NULL
+),
+earlier AS (SELECT p.snapshot_id, name, setting FROM pairs p JOIN {FIRST_SETTINGS} s ON s.snapshot_id = p.previous_id),
+later AS (SELECT snapshot_id, name, setting FROM {FIRST_SETTINGS})
+SELECT server, file_name, previous_file, name,
+       CASE WHEN e.name IS NULL THEN 'added' WHEN l.name IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+       e.setting AS old_setting, l.setting AS new_setting, mean_tps, ratio_to_previous
+FROM earlier e FULL JOIN later l USING (snapshot_id, name) JOIN pairs USING (snapshot_id)
+WHERE e.name IS NULL OR l.name IS NULL OR e.setting IS DISTINCT FROM l.setting
+"""
+
 # The runs that the throughput model must predict, without its predictions.
 HELD_OUT_RUNS_SQL = f"""{_RUNS}
 SELECT server, file_name, mean_tps FROM configured QUALIFY row_number() OVER (PARTITION BY server ORDER BY file_name) % 4 = 0

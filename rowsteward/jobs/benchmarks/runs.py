@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.arrays import first_per_key
 from rowsteward.jobs.benchmarks.progress import RUN_ENDING, is_readable, samples
+from rowsteward.jobs.snapshots.history import SETTING_CHANGE, changed_settings
 from rowsteward.operators.joins import latest_per_key, lookup_join
 from rowsteward.operators.ordered import Total, with_preceding, with_previous
-from rowsteward.plans.checkpoints import checkpoint
+from rowsteward.plans.checkpoints import checkpoint, scratch_table
 from rowsteward.sources.inputs import read_table
 from rowsteward.sources.text_files import FILE, read_lines
 
@@ -63,6 +64,18 @@ def best_settings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def tuning_steps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write up each server's tuning: every setting changed between two runs, and what throughput did then."""
+    steps = changed_settings(scratch_table(runs_with_settings(spark, input_dir)), ["file_name"], ["file_name", "mean_tps"])
+    return steps.select(
+        *FILE,
+        F.col("previous.file_name").alias("previous_file"),
+        *SETTING_CHANGE,
+        "mean_tps",
+        F.try_divide("mean_tps", "previous.mean_tps").alias("ratio_to_previous"),
+    )
+
+
 def runs_with_settings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each run's ``mean_tps`` with the ``settings`` of the last snapshot that names it, if there is one."""
     snapshots = read_table(spark, input_dir, "server_snapshots").withColumnRenamed("bench_file", "file_name")

@@ -107,3 +107,29 @@ FROM records WHERE log_level NOT IN ('DETAIL', 'HINT', 'CONTEXT')
 WINDOW process AS (PARTITION BY server, file_name, pid ORDER BY line_no)
 QUALIFY log_level IN ('ERROR', 'FATAL')
 """
+
+VACUUM_ACTIVITY_SQL = rf"""{PARSED_LOGS}
+SELECT server, txt[19:-3] AS relation, count(*) FILTER (own_no = line_no) AS cleanups,
+       coalesce(sum(try_cast(regexp_extract(piece, '^[\t ]+pages: (\d{{1,12}}) freed$', 1) AS BIGINT)), 0)::BIGINT
+           AS pages_freed,
+       coalesce(sum(try_cast(regexp_extract(piece, '^[\t ]+rows: (\d{{1,12}}) dropped$', 1) AS BIGINT)), 0)::BIGINT
+           AS rows_dropped,
+       max(logged_at) AS last_cleanup_at
+FROM message_lines NATURAL JOIN headers WHERE log_level = 'LOG' AND txt LIKE 'cleanup of table "_%":' GROUP BY 1, 2
+"""
+
+CHECKPOINT_ACTIVITY_SQL = rf"""{PARSED_LOGS},
+finished AS (
+    SELECT server, regexp_extract_all(txt, '[0-9.]+')::DOUBLE[] AS figures,
+           (epoch_us(logged_at) - lag(epoch_us(logged_at)) OVER in_time) // 1000000 AS gap
+    FROM headers
+    WHERE log_level = 'LOG' AND logged_at IS NOT NULL AND regexp_full_match(
+        txt, 'checkpoint done: \d{{1,12}} buffers, write=\d{{1,9}}\.\d{{3}} s, sync=\d{{1,9}}\.\d{{3}} s'
+    )
+    WINDOW in_time AS (PARTITION BY server ORDER BY logged_at, file_name, line_no)
+)
+SELECT server, count(*) AS checkpoints, sum(figures[1])::BIGINT AS buffers_written,
+       avg(figures[2] + figures[3]) AS mean_duration_s, max(figures[2] + figures[3]) AS max_duration_s,
+       min(gap) AS shortest_gap_s, max(gap) AS longest_gap_s
+FROM finished GROUP BY 1
+"""

@@ -1,5 +1,7 @@
 """What changed on each server from snapshot to snapshot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from rowsteward.functions.units import log_position
 from rowsteward.operators.ordered import with_previous
 from rowsteward.sources.inputs import read_table
 
+SETTING_CHANGE = ["name", "change_kind", "old_setting", "new_setting"]
+
 _IN_TIME = ["taken_at", "snapshot_id"]
 _COUNTERS = ["log_bytes", "checkpoints_timed", "checkpoint_write_time", "checkpoint_sync_time"]
 
@@ -37,16 +41,20 @@ def counter_deltas(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def settings_diff(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the settings that were added, removed or changed between consecutive snapshots of each server.
+    """Show the settings that were added, removed or changed between consecutive snapshots of each server."""
+    snapshots = read_table(spark, input_dir, "server_snapshots").select("server", *_IN_TIME, "settings")
+    return changed_settings(snapshots, _IN_TIME, carried=["snapshot_id"]).select(
+        "snapshot_id", "server", F.col("previous.snapshot_id").alias("previous_id"), *SETTING_CHANGE
+    )
+
 
-    Whole lists are paired first, so that only the few snapshots that differ are taken apart.
+def changed_settings(rows: DataFrame, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """One row per setting in which a server's row differs from the one before, whose ``carried`` columns it gets.
+
+    Rows without a list are passed over. Whole lists are paired first, so only those that differ are taken apart.
     """
-    listed = (
-        read_table(spark, input_dir, "server_snapshots")
-        .select("server", *_IN_TIME, F.col("settings.name").alias("names"), F.col("settings.setting").alias("values"))
-        .dropna(subset=["names"])
-    )
-    paired = with_previous(listed, ["server"], _IN_TIME, ["snapshot_id", "names", "values"])
+    listed = rows.withColumns({"names": F.col("settings.name"), "values": F.col("settings.setting")}).drop("settings")
+    paired = with_previous(listed.dropna(subset=["names"]), ["server"], order, [*carried, "names", "values"])
     differs = (F.col("names") != F.col("previous.names")) | (F.col("values") != F.col("previous.values"))
     was_listed, old = _setting_in("previous.names", "previous.values")
     is_listed, new = _setting_in("names", "values")
@@ -54,15 +62,7 @@ def settings_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     return (
         paired.where(differs)
         .withColumn("name", F.explode(F.array_union("names", "previous.names")))
-        .select(
-            "snapshot_id",
-            "server",
-            F.col("previous.snapshot_id").alias("previous_id"),
-            "name",
-            kind.alias("change_kind"),
-            old.alias("old_setting"),
-            new.alias("new_setting"),
-        )
+        .withColumns({"change_kind": kind, "old_setting": old, "new_setting": new})
         .dropna(subset=["name", "change_kind"])
     )
 

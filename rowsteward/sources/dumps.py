@@ -1,4 +1,4 @@
-"""Reading typed rows out of the text dumps that a database exports.
+"""Reading and writing the text dumps in which a database exchanges rows.
 
 A line that starts with ``COPY <table> `` opens a block of tab-separated rows. The block ends at a line
 ``\\.``, at the next COPY line or at the end of the file. ``\\N`` is null, and nothing else is escaped.
@@ -9,8 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
+from rowsteward.functions.times import wall_clock
 from rowsteward.operators.joins import as_of_join
+from rowsteward.operators.ordered import place_in_partition
 from rowsteward.sources.text_files import FILE, LINE
 
 _NULL = "\\N"
@@ -68,3 +71,25 @@ def parse_lines(lines: DataFrame, columns: Sequence[DumpColumn]) -> DataFrame:
         if column.required:
             reason = reason.when(is_null, f"{column.name} is null")
     return typed.withColumn("reason", reason).drop("fields")
+
+
+def write_dump(rows: DataFrame, table: str, folder: str) -> None:
+    """Write rows as COPY blocks into a new folder, one file per task, without a shuffle.
+
+    Every file starts with its own COPY line and can be loaded on its own. See ``is_dumpable`` for the rows
+    that the format can hold.
+    """
+    line = F.concat_ws("\t", *(F.coalesce(_as_field(field), F.lit(_NULL)) for field in rows.schema))
+    opening = F.when(place_in_partition() == 0, f"COPY {table} ({', '.join(rows.columns)}) FROM stdin;")
+    rows.select(F.concat_ws("\n", opening, line)).write.option("maxRecordsPerFile", 0).text(folder)
+
+
+def is_dumpable(rows: DataFrame) -> Column:
+    """Whether a row is free of tabs, line breaks and backslashes, which would need escapes."""
+    return ~F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string")).rlike(r"[\t\n\r\\]")
+
+
+def _as_field(field: StructField) -> Column:
+    if isinstance(field.dataType, TimestampType):
+        return F.concat(wall_clock(field.name, F.lit("UTC")).cast("string"), F.lit("+00"))
+    return F.col(field.name).cast("string")
