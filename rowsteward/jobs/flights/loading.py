@@ -8,7 +8,16 @@ from rowsteward.jobs.flights.rules import FLIGHT_COLUMNS, FLIGHT_KEYS, REQUIRED_
 from rowsteward.operators.constraints import broken_rules, mark_repeated, not_null
 from rowsteward.operators.joins import mark_matches
 from rowsteward.plans.shaping import union_all
-from rowsteward.sources.dumps import DumpColumn, bigint, block_lines, char, parse_lines, timestamp_with_offset, varchar
+from rowsteward.sources.dumps import (
+    DUMP_ENDING,
+    DumpColumn,
+    bigint,
+    block_lines,
+    char,
+    parse_lines,
+    timestamp_with_offset,
+    varchar,
+)
 from rowsteward.sources.inputs import read_tables
 from rowsteward.sources.stored_table import Target, write_split
 from rowsteward.sources.text_files import LINE, read_lines
@@ -38,7 +47,7 @@ def dump_load(
     """
     workspace = Workspace(spark, output_dir)
     table, quarantine = workspace.table("flights"), workspace.table("quarantine")
-    lines = block_lines(read_lines(spark, input_dir, ".sql", raw_files), "flights")
+    lines = block_lines(read_lines(spark, input_dir, DUMP_ENDING, raw_files), "flights")
     write_split(
         parse_lines(quarantine.missing(table.missing(lines, LINE), LINE), FLIGHT_DUMP),
         F.col("reason").isNotNull(),

@@ -123,19 +123,15 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after
     The result stays range-partitioned and sorted, so writing it gives files in that order.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
     # Range bounds are sampled anew for every action; the checkpoint fixes them for both passes.
-    placed = checkpoint(ordered.withColumns({"_partition": F.spark_partition_id(), name: place_in_partition()}))
+    placed = checkpoint(ordered.withColumns({"_partition": F.spark_partition_id(), name: place}))
     sizes = dict(placed.groupBy("_partition").count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=after))
     offset = F.get(F.expr(f"array({', '.join(f'{value}L' for value in offsets)})"), F.col("_partition"))
     return placed.withColumn(name, offset + F.col(name) + 1).drop("_partition"), offsets[-1]
 
 
-def place_in_partition() -> Column:
-    """A row's place among the rows of its task, from 0."""
-    return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
-
-
 def _preceding(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -13,9 +13,10 @@ from pyspark.sql.types import StructField, TimestampType
 
 from rowsteward.functions.times import wall_clock
 from rowsteward.operators.joins import as_of_join
-from rowsteward.operators.ordered import place_in_partition
 from rowsteward.sources.text_files import FILE, LINE
 
+DUMP_ENDING = ".sql"
+
 _NULL = "\\N"
 _END_OF_BLOCK = "\\."
 
@@ -80,13 +81,15 @@ def write_dump(rows: DataFrame, table: str, folder: str) -> None:
     that the format can hold.
     """
     line = F.concat_ws("\t", *(F.coalesce(_as_field(field), F.lit(_NULL)) for field in rows.schema))
-    opening = F.when(place_in_partition() == 0, f"COPY {table} ({', '.join(rows.columns)}) FROM stdin;")
-    rows.select(F.concat_ws("\n", opening, line)).write.option("maxRecordsPerFile", 0).text(folder)
+    # Unlike the text writer, the CSV writer starts every file with a header. It is given one unquoted column.
+    verbatim = {"sep": "\r", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    opening = f"COPY {table} ({', '.join(rows.columns)}) FROM stdin;"
+    rows.select(line.alias(opening)).write.options(header=True, extension=DUMP_ENDING[1:], **verbatim).csv(folder)
 
 
 def is_dumpable(rows: DataFrame) -> Column:
-    """Whether a row is free of tabs, line breaks and backslashes, which would need escapes."""
-    return ~F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string")).rlike(r"[\t\n\r\\]")
+    """Whether a row is free of tabs, line breaks, backslashes and zero bytes, which would need escapes."""
+    return ~F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string")).rlike(r"[\t\n\r\\\x00]")
 
 
 def _as_field(field: StructField) -> Column:
