@@ -1,15 +1,9 @@
-"""English text analysis: tokens of several kinds, stop words, and the Porter2 ("Snowball English") stemmer.
+"""English text analysis: tokens of several kinds, stop words, and the lexeme that each token is found by."""
 
-All of it is column expressions, so it runs inside Spark's generated code. The stemmer follows the published
-description by Martin Porter, with one projection per step.
-"""
-
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.plans.shaping import evaluate_once
+from rowsteward.functions.stemming import with_stems
 
 # The Snowball list of English stop words, without contractions, in alphabetical order.
 STOP_WORDS = """
@@ -37,82 +31,16 @@ _TOKEN_FORMS = {
     "integer": r"[+-]?[0-9]++",
 }
 
-# Words that the stemmer does not treat by rule: at the start, and once the plural ending is gone.
-_IRREGULAR = {
-    "andes": "andes",
-    "atlas": "atlas",
-    "bias": "bias",
-    "cosmos": "cosmos",
-    "dying": "die",
-    "early": "earli",
-    "gently": "gentl",
-    "howe": "howe",
-    "idly": "idl",
-    "lying": "lie",
-    "news": "news",
-    "only": "onli",
-    "singly": "singl",
-    "skies": "sky",
-    "skis": "ski",
-    "sky": "sky",
-    "tying": "tie",
-    "ugly": "ugli",
-}
-_UNINFLECTED = ("canning", "earring", "exceed", "herring", "inning", "outing", "proceed", "succeed")
 
-# The suffixes of the stemmer's steps 2, 3 and 4, each with its replacement.
-_DERIVATIONS = {
-    "abli": "able",
-    "alism": "al",
-    "aliti": "al",
-    "alli": "al",
-    "anci": "ance",
-    "ation": "ate",
-    "ational": "ate",
-    "ator": "ate",
-    "biliti": "ble",
-    "bli": "ble",
-    "enci": "ence",
-    "entli": "ent",
-    "fulli": "ful",
-    "fulness": "ful",
-    "iveness": "ive",
-    "iviti": "ive",
-    "ization": "ize",
-    "izer": "ize",
-    "lessli": "less",
-    "li": "",
-    "ogi": "og",
-    "ousli": "ous",
-    "ousness": "ous",
-    "tional": "tion",
-}
-_FURTHER_DERIVATIONS = {
-    "alize": "al",
-    "ational": "ate",
-    "ative": "",
-    "ful": "",
-    "ical": "ic",
-    "icate": "ic",
-    "iciti": "ic",
-    "ness": "",
-    "tional": "tion",
-}
-_RESIDUES = dict.fromkeys("able al ance ant ate ement ence ent er ible ic ion ism iti ive ize ment ous".split(), "")
+def tokens(rows: DataFrame, text: str) -> DataFrame:
+    """Replace a text column by one row per lower-cased ``token`` in it that is no stop word.
 
-# Syllable patterns. A "y" that acts as a consonant is written "Y" while a word is being stemmed.
-_SYLLABLE = "[^aeiouy]*+[aeiouy]*+.?"
-_FIRST_SYLLABLE = f"^(?>arsen|commun|gener|{_SYLLABLE})"
-_SHORT_SYLLABLE = "(?:^[aeiouy][^aeiouy]|[^aeiouy][aeiouy][^aeiouywxY])"
-
-
-def analyse(rows: DataFrame, text: str) -> DataFrame:
-    """Replace a text column by one row per distinct ``token`` in it that is no stop word, with its ``lexeme``.
-
-    Words are stemmed. Addresses, paths, numbers and words with digits stay whole, and markup is dropped. A
-    hyphenated word also yields its parts, and a URL its host and its path.
+    Addresses, paths and numbers stay whole, and markup is dropped. A hyphenated word also yields its parts,
+    and a URL its host and its path; only such a part can repeat within a text.
     """
-    visible = F.regexp_replace(F.lower(text), _MARKUP, " ")
+    lowered = F.lower(text)
+    may_have_markup = F.col(text).contains("<") | F.col(text).contains("&") | F.col(text).contains("://")
+    visible = F.when(may_have_markup, F.regexp_replace(lowered, _MARKUP, " ")).otherwise(lowered)
     stop_words = F.split(F.lit(" ".join(STOP_WORDS)), " ")
     found = F.array_except(F.regexp_extract_all(visible, F.lit("|".join(_TOKEN_FORMS.values())), 0), stop_words)
     token = F.col("token")
@@ -124,96 +52,11 @@ def analyse(rows: DataFrame, text: str) -> DataFrame:
         .when(is_hyphenated, F.array_except(F.array_prepend(F.split(token, "-"), token), stop_words))
         .otherwise(F.array(token))
     )
-    tokens = rows.withColumn("token", F.explode(found)).drop(text).withColumn("token", F.explode(with_parts))
-    is_word = token.rlike(r"^[\p{L}\p{M}-]++$")
-    return with_stems(tokens, "token", "lexeme").withColumn("lexeme", F.when(is_word, F.col("lexeme")).otherwise(token))
-
-
-def with_stems(rows: DataFrame, word: str, name: str) -> DataFrame:
-    """Add the stem of a lower-case word as column ``name``."""
-    stem = F.col(name)
-    stemmed = rows.withColumn(name, F.regexp_replace(word, "(^|[aeiouy])y", "$1Y"))
-    stemmed = stemmed.withColumns(
-        {
-            "_region_1": F.length(F.regexp_extract(stem, _FIRST_SYLLABLE, 0)),
-            "_region_2": F.length(F.regexp_extract(stem, _FIRST_SYLLABLE + _SYLLABLE, 0)),
-            name: _without_plural(stem),
-        }
-    ).withColumn("_singular", stem)
-    for step in (_without_tense, _with_final_i, _underived, _further_underived, _without_residue, _without_mute_letter):
-        stemmed = evaluate_once(stemmed, name, step(stem))
-    final = F.coalesce(
-        F.when(F.length(word) <= 2, F.col(word)),
-        F.try_element_at(_table(_IRREGULAR), F.col(word)),
-        F.when(F.col("_singular").isin(*_UNINFLECTED), F.col("_singular")),
-        F.replace(stem, F.lit("Y"), F.lit("y")),
-    )
-    return stemmed.select(*rows.columns, final.alias(name))
-
-
-def _table(entries: Mapping[str, str]) -> Column:
-    return F.str_to_map(F.lit(",".join(f"{key}:{value}" for key, value in entries.items())))
-
-
-def _shorten(word: Column, letters: Column | int) -> Column:
-    return F.left(word, F.length(word) - letters)
-
-
-def _reaches(base: Column, region: int) -> Column:
-    """Whether a suffix after ``base`` lies in the word's region 1 or 2."""
-    return F.length(base) >= F.col(f"_region_{region}")
-
-
-def _without_plural(word: Column) -> Column:
-    return (
-        F.when(word.endswith("sses"), _shorten(word, 2))
-        .when(word.endswith("ies") | word.endswith("ied"), _shorten(word, F.when(F.length(word) > 4, 2).otherwise(1)))
-        .when(word.endswith("s") & word.rlike("^[^aeiouy]*+[aeiouy].*[^su]s$"), _shorten(word, 1))
-        .otherwise(word)
-    )
-
-
-def _without_tense(word: Column) -> Column:
-    base = F.regexp_replace(word, "(?:ed|ing)(?:ly)?$", "")
-    before_eed = F.regexp_replace(word, "eed(?:ly)?$", "")
-    is_short = (F.length(base) == F.col("_region_1")) & base.rlike(f"{_SHORT_SYLLABLE}$")
-    return (
-        F.when(~F.right(word, F.lit(2)).isin("ed", "ly", "ng") | (base == word), word)
-        .when(before_eed != word, F.when(_reaches(before_eed, 1), F.concat(before_eed, F.lit("ee"))).otherwise(word))
-        .when(~base.rlike("[aeiouy]"), word)
-        .when(base.rlike("(?:at|bl|iz)$") | is_short, F.concat(base, F.lit("e")))
-        .otherwise(F.regexp_replace(base, r"([bdfgmnprt])\1$", "$1"))
-    )
-
-
-def _with_final_i(word: Column) -> Column:
-    return F.when(F.right(word, F.lit(1)).isin("y", "Y"), F.regexp_replace(word, "(.[^aeiouy]).$", "$1i")).otherwise(word)
-
+    return rows.withColumn("token", F.explode(found)).drop(text).withColumn("token", F.explode(with_parts))
 
-def _replace_suffix(word: Column, suffixes: Mapping[str, str], region: int, conditions: Mapping[str, Column]) -> Column:
-    """Replace the longest of ``suffixes`` if it lies in the region and meets the condition it may have."""
-    suffix = F.regexp_extract(word, f"(?:{'|'.join(suffixes)})$", 0)
-    base = _shorten(word, F.length(suffix))
-    applies = F.right(word, F.lit(2)).isin(sorted({ending[-2:] for ending in suffixes})) & (suffix != "")
-    applies &= _reaches(base, region)
-    for ending, condition in conditions.items():
-        applies &= condition | (suffix != ending)
-    return F.when(applies, F.concat(base, _table(suffixes)[suffix])).otherwise(word)
 
-
-def _underived(word: Column) -> Column:
-    return _replace_suffix(word, _DERIVATIONS, 1, {"li": word.rlike("[cdeghkmnrt]li$"), "ogi": word.endswith("logi")})
-
-
-def _further_underived(word: Column) -> Column:
-    return _replace_suffix(word, _FURTHER_DERIVATIONS, 1, {"ative": _reaches(_shorten(word, 5), 2)})
-
-
-def _without_residue(word: Column) -> Column:
-    return _replace_suffix(word, _RESIDUES, 2, {"ion": word.endswith("sion") | word.endswith("tion")})
-
-
-def _without_mute_letter(word: Column) -> Column:
-    base = _shorten(word, 1)
-    mute_e = word.endswith("e") & (_reaches(base, 2) | (_reaches(base, 1) & ~base.rlike(f"{_SHORT_SYLLABLE}$")))
-    return F.when(mute_e | (word.endswith("ll") & _reaches(base, 2)), base).otherwise(word)
+def with_lexemes(rows: DataFrame) -> DataFrame:
+    """Add each ``token``'s ``lexeme``: the stem of a word without digits, and any other token as it is."""
+    token = F.col("token")
+    lexeme = F.when(token.rlike(r"^[\p{L}\p{M}-]++$"), F.col("lexeme")).otherwise(token)
+    return with_stems(rows, "token", "lexeme").withColumn("lexeme", lexeme)

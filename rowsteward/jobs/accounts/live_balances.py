@@ -9,7 +9,6 @@ from rowsteward.operators.joins import lookup_join
 from rowsteward.sources.inputs import stream_table
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.journal import DELIVERY, Journal, within_bounds
-from rowsteward.streaming.runner import finish, start_batches
 
 _BALANCES = "acc_no bigint, openings bigint, balance decimal(28,2), pending_amount decimal(28,2)"
 
@@ -22,16 +21,14 @@ def transfers_stream(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     workspace = Workspace(spark, output_dir)
     entries = Journal(workspace.table("entries"), ["entry_id"])
-    balances = workspace.table("balances", merge=_add_up).create(StructType.fromDDL(_BALANCES), merged=0)
+    balances = workspace.table("balances", merge=_add_up).create(StructType.fromDDL(_BALANCES))
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        entries.record(batch.distinct(), like=batch)
-        merged = balances.notes["merged"]
-        balances.append(balance_changes(_touched_transactions(entries, merged), merged), merged=entries.head)
+    def settle() -> None:
+        entries.fold_into(balances, lambda merged: balance_changes(_touched_transactions(entries, merged), merged))
 
     journal = stream_table(spark, input_dir, "account_journal")
     relevant = journal.where(is_leg() | is_kind("COMMIT", "ROLLBACK")).drop("logged_at")
-    finish(start_batches(relevant, workspace.progress("balances"), apply_batch))
+    entries.follow(relevant, workspace.progress("balances"), then=settle)
     return balances.read().where(F.col("openings") > 0).drop("openings")
 
 

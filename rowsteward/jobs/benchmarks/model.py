@@ -5,8 +5,10 @@ is one *term*. A numeric setting has a further term for its trend on a log scale
 values that it has not seen. The trained model is a table with one weight per term, readable by people too.
 """
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.jobs.benchmarks.runs import named_settings
 from rowsteward.operators.joins import lookup_join
-from rowsteward.plans.checkpoints import checkpoint, checkpoint_and_measure
+from rowsteward.plans.checkpoints import checkpoint, scratch_table, scratch_table_and_count
 from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.text_files import FILE
 
@@ -34,17 +36,18 @@ class ThroughputModel:
     @classmethod
     def train(cls, runs: DataFrame, table: StoredTable) -> "ThroughputModel":
         """Fit to runs with ``mean_tps`` and ``settings``. A run that stalled at zero says nothing about them."""
-        labelled = runs.where(F.col("mean_tps") > 0).select(*FILE, "settings", F.log("mean_tps").alias("label"))
-        count, mean, spread = labelled.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-        used = _terms(_entries(labelled, [*FILE, "label"]))
-        terms, known = checkpoint_and_measure(_informative_terms(used, count), F.count("*"))
-        intercept, weights = mean or 0.0, []
+        is_usable = (F.col("mean_tps") > 0) & (F.col("mean_tps") < math.inf)
+        label = F.when(is_usable, F.log("mean_tps"))
+        summary = runs.agg(F.count(label), F.avg(label), F.stddev_pop(label), F.avg("mean_tps"))
+        count, mean_label, spread, mean_tps = summary.first()
+        labelled = runs.where(is_usable).withColumn("label", label)
+        used = scratch_table(_terms(_entries(labelled, [*FILE, "label"])))
+        terms, known = scratch_table_and_count(_informative_terms(used, count), F.lit(True))
+        intercept, weights = mean_label or 0.0, _weight_table([], [])
         if known and spread:
-            repeated = F.flatten(F.collect_list(F.when(F.col("runs").isNotNull(), F.array_repeat("term", _strength()))))
-            examples = lookup_join(used, terms.drop("name", "setting"), ["term"], "left").groupBy(*FILE, "label")
-            intercept, weights = _fit(checkpoint(examples.agg(repeated.alias("terms"))), _PENALTY_IN_RUNS * spread / count)
-        weighted = terms.join(runs.sparkSession.createDataFrame(weights, "term string, weight double"), "term")
-        return cls(table.replace(weighted, intercept=intercept, training_runs=count))
+            intercept, weights = _fit(checkpoint(_examples(used, terms)), _PENALTY_IN_RUNS * spread / count)
+        weighted = terms.join(runs.sparkSession.createDataFrame(weights), "term")
+        return cls(table.replace(weighted, intercept=intercept, training_runs=count, training_mean=mean_tps))
 
     def effects(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per key, the ``effect`` on log throughput of all its rows' ``name`` and ``setting`` together."""
@@ -69,7 +72,7 @@ def _entries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _terms(entries: DataFrame) -> DataFrame:
     """One row per entry and ``term``. A trend term has a ``magnitude``; "0.1" and "0.10" share their terms."""
     parsed = F.col("setting").try_cast("double")
-    number = F.when(F.abs(parsed) < float("inf"), parsed)
+    number = F.when(F.abs(parsed) < math.inf, parsed)
     value = F.struct(
         F.concat("name", F.lit(" = "), F.coalesce(number.cast("string"), "setting")).alias("term"),
         F.lit(None).cast("double").alias("magnitude"),
@@ -97,7 +100,18 @@ def _strength() -> Column:
     return F.when(F.col("magnitude").isNull(), 1).otherwise(step)
 
 
-def _fit(examples: DataFrame, penalty: float) -> tuple[float, list[tuple[str, float]]]:
+def _examples(used: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per run, with each informative term of its one settings list repeated by its strength."""
+    repeated = F.when(F.col("runs").isNotNull(), F.array_repeat("term", _strength()))
+    matched = lookup_join(used, terms.drop("name", "setting"), ["term"], "left")
+    return matched.groupBy(*FILE, "label").agg(F.flatten(F.collect_list(repeated)).alias("terms"))
+
+
+def _fit(examples: DataFrame, penalty: float) -> tuple[float, pa.Table]:
     counter = CountVectorizer(inputCol="terms", outputCol="features").fit(examples)
     fitted = LinearRegression(regParam=penalty, standardization=False).fit(counter.transform(examples))
-    return fitted.intercept, list(zip(counter.vocabulary, fitted.coefficients.toArray().tolist()))
+    return fitted.intercept, _weight_table(counter.vocabulary, fitted.coefficients.toArray())
+
+
+def _weight_table(terms: Sequence[str], weights: Sequence[float]) -> pa.Table:
+    return pa.table({"term": pa.array(terms, pa.string()), "weight": pa.array(weights, pa.float64())})

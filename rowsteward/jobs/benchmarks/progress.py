@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowsteward.operators.joins import lookup_join
 from rowsteward.sources.text_files import FILE, LINE, read_lines, stream_lines
 from rowsteward.sources.workspace import Workspace
-from rowsteward.streaming.runner import keep_aggregate
+from rowsteward.streaming.journal import keep_aggregate
 
 RUN_ENDING = ".txt"
 MEASURES = ["time_s", "tps", "lat_ms"]
@@ -39,19 +39,23 @@ def progress_series(
 def bench_progress_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow running benchmarks and keep a live summary of each. A bad line is counted and its run goes on."""
     readable = is_readable()
-    summaries = (
-        samples(stream_lines(spark, input_dir, RUN_ENDING))
-        .drop("line")
-        .dropDuplicates(LINE)
-        .groupBy(*FILE)
-        .agg(
-            F.count_if(readable).alias("samples"),
-            F.count_if(~readable).alias("bad_lines"),
-            F.avg(F.when(readable, F.col("tps"))).alias("mean_tps"),
-            *(F.max_by(name, F.when(readable, F.col("line_no"))).alias(f"last_{name}") for name in MEASURES),
-        )
+    summaries_of_lines = samples(stream_lines(spark, input_dir, RUN_ENDING)).select(
+        *LINE,
+        readable.cast("int").alias("samples"),
+        (~readable).cast("int").alias("bad_lines"),
+        F.when(readable, F.col("tps")).alias("total_tps"),
+        *(F.when(readable, F.col(name)).alias(f"last_{name}") for name in ("line_no", *MEASURES)),
+    )
+    summaries = keep_aggregate(summaries_of_lines, LINE, _combine_summaries, Workspace(spark, output_dir), "summaries")
+    mean_tps = F.try_divide("total_tps", "samples").alias("mean_tps")
+    return summaries.select(*FILE, "samples", "bad_lines", mean_tps, *(f"last_{name}" for name in MEASURES))
+
+
+def _combine_summaries(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy(*FILE).agg(
+        *(F.sum(name).alias(name) for name in ("samples", "bad_lines", "total_tps")),
+        *(F.max_by(f"last_{name}", "last_line_no").alias(f"last_{name}") for name in ("line_no", *MEASURES)),
     )
-    return keep_aggregate(summaries, Workspace(spark, output_dir), "summaries", FILE)
 
 
 def samples(lines: DataFrame) -> DataFrame:

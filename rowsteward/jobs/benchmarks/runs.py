@@ -78,11 +78,16 @@ def tuning_steps(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def runs_with_settings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each run's ``mean_tps`` with the ``settings`` of the last snapshot that names it, if there is one."""
-    snapshots = read_table(spark, input_dir, "server_snapshots").withColumnRenamed("bench_file", "file_name")
-    recorded = latest_per_key(snapshots.select(*FILE, "snapshot_id", "settings").dropna(), FILE, "snapshot_id")
+    recorded = latest_per_key(benchmark_snapshots(spark, input_dir), FILE, "snapshot_id")
     return bench_summary(spark, input_dir).join(recorded, FILE).select(*FILE, "mean_tps", "settings")
 
 
+def benchmark_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The snapshots that name a run and have its settings."""
+    snapshots = read_table(spark, input_dir, "server_snapshots").withColumnRenamed("bench_file", "file_name")
+    return snapshots.select(*FILE, "snapshot_id", "settings").dropna()
+
+
 def named_settings(settings: Column) -> Column:
     """A settings list with one entry per name: its first."""
     return first_per_key(F.filter(settings, lambda entry: entry["name"].isNotNull()), "name")

@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsteward.jobs.benchmarks.model import ThroughputModel
-from rowsteward.jobs.benchmarks.runs import named_settings, runs_with_settings
+from rowsteward.jobs.benchmarks.runs import benchmark_snapshots, named_settings, runs_with_settings
 from rowsteward.operators.joins import latest_per_key, lookup_join
 from rowsteward.operators.ordered import Total, with_preceding
 from rowsteward.plans.checkpoints import scratch_table
@@ -32,19 +32,25 @@ def throughput_model(
     table's notes, beside the error of always predicting the training mean.
     """
     workspace = Workspace(spark, output_dir)
-    runs = scratch_table(runs_with_settings(spark, input_dir))
-    counted = with_preceding(runs, ["server"], ["file_name"], {"earlier_runs": Total(F.lit(1))})
+    counted = with_preceding(
+        runs_with_settings(spark, input_dir),
+        ["server"],
+        ["file_name"],
+        {"earlier_runs": Total(F.lit(1))},
+        like=benchmark_snapshots(spark, input_dir),
+    )
+    runs = scratch_table(counted)
     is_held_out = F.pmod(F.col("earlier_runs") + 1, F.lit(hold_out_every)) == 0
-    training = counted.where(~is_held_out)
-    model = ThroughputModel.train(training, workspace.table("model"))
-    predictions = workspace.table("predictions").replace(model.predict(counted.where(is_held_out), [*FILE, "mean_tps"]))
+    model = ThroughputModel.train(runs.where(~is_held_out), workspace.table("model"))
 
-    guesses = predictions.read().withColumn("training_mean", training.agg(F.avg("mean_tps")).scalar())
-    model_error, baseline_error = guesses.agg(
-        *(F.avg(F.abs(F.col(guess) - F.col("mean_tps"))) for guess in ("predicted_tps", "training_mean"))
-    ).first()
-    log.info("Held-out error: %s tps for the model, %s tps for the training mean", model_error, baseline_error)
-    return predictions.annotate(model_error=model_error, baseline_error=baseline_error).read()
+    guesses = {"model_error": F.col("predicted_tps"), "baseline_error": F.lit(model.table.notes["training_mean"])}
+    errors = Observation()
+    predicted = model.predict(runs.where(is_held_out), [*FILE, "mean_tps"]).observe(
+        errors, *(F.avg(F.abs(guess - F.col("mean_tps"))).alias(name) for name, guess in guesses.items())
+    )
+    predictions = workspace.table("predictions").replace(predicted)
+    log.info("Held-out error: %(model_error)s tps, against %(baseline_error)s for the training mean", errors.get)
+    return predictions.annotate(**errors.get).read()
 
 
 def settings_advice(

@@ -50,7 +50,7 @@ def partition_migrate(
         quarantine = workspace.table("quarantine")
         copy_by_month(catalog.read(_LIVE), monthly, quarantine, month_range(first_month, last_month), zone)
         verify_copy(catalog.read(_LIVE), monthly, quarantine)
-    swap_in(catalog, monthly)
+    swap_in(catalog, plain, monthly)
 
     moved = catalog.read(_LIVE)
     as_view(enrich_flights(moved, airports), "flights_enriched")
@@ -96,12 +96,12 @@ def verify_copy(source: DataFrame, monthly: StoredTable, quarantine: StoredTable
     monthly.annotate(is_verified=True)
 
 
-def swap_in(catalog: Schema, monthly: StoredTable) -> None:
+def swap_in(catalog: Schema, plain: StoredTable, monthly: StoredTable) -> None:
     """Give the partitioned table the live name, from whichever state an earlier attempt left the catalog in."""
-    if not (catalog.has(_LIVE) and MONTH in catalog.read(_LIVE).columns):
+    if not catalog.names(_LIVE, monthly.location):
         catalog.attach(_NEW, monthly.location, monthly.read().schema, partition_by=[MONTH])
         catalog.add_partitions(_NEW, MONTH, monthly.notes["months"])
-        if catalog.has(_LIVE):
+        if catalog.names(_LIVE, plain.location):
             catalog.rename(_LIVE, _RETIRED)
         catalog.rename(_NEW, _LIVE)
-    catalog.drop(_RETIRED)
+    catalog.detach(_RETIRED, plain.location)

@@ -4,77 +4,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowsteward.jobs.logs.parsing import ERROR_LEVELS, LOG_ENDING, headers, is_header, records
+from rowsteward.jobs.logs.parsing import ERROR_LEVELS, LOG_ENDING, carry_down, header_fields, is_header, joined_lines
 from rowsteward.operators.joins import latest_per_key, lookup_join
 from rowsteward.operators.ordered import Latest, with_preceding
-from rowsteward.plans.checkpoints import checkpoint
+from rowsteward.plans.checkpoints import checkpoint, scratch_table
 from rowsteward.plans.shaping import union_all
 from rowsteward.sources.text_files import FILE, LINE, stream_lines
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.journal import DELIVERY, Journal, within_bounds
-from rowsteward.streaming.runner import finish, start_batches
 
 # Levels that add to the record before them and do not separate an error from its statement.
 _REMARK_LEVELS = ("DETAIL", "HINT", "CONTEXT")
 
-_ERROR = [*LINE, "pid", "log_level", "message"]
+_HEADER = [*LINE, "pid", "log_level"]
 _STORED_ERRORS = (
-    "server string, file_name string, line_no bigint, pid bigint, log_level string, message string, "
-    f"failed_statement string, next_line_no bigint, {DELIVERY} bigint"
+    "server string, file_name string, line_no bigint, pid bigint, log_level string, next_line_no bigint, "
+    f"message string, failed_statement string, {DELIVERY} bigint"
 )
 
 
 def log_errors_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow server logs and keep the table ``errors``, completing its rows as further lines arrive.
 
-    A late line can extend a record or split one in two, so the lines are kept. Each batch parses a file
+    A late line can extend a record or split one in two, so the lines are kept. Each batch looks at a file
     again only from the last header before its earliest new line.
     """
     workspace = Workspace(spark, output_dir)
     lines = Journal(workspace.table("lines"), LINE)
     errors = workspace.table("errors", merge=lambda rows: latest_per_key(rows, LINE, DELIVERY))
-    errors.create(StructType.fromDDL(_STORED_ERRORS), merged=0)
+    errors.create(StructType.fromDDL(_STORED_ERRORS))
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        lines.record(batch.distinct().withColumn("is_header", is_header()), like=batch)
-        merged = errors.notes["merged"]
-        revised = _revised_errors(lines, errors.read(), merged) if merged else errors_with_statements(lines.read())
-        errors.append(revised.withColumn(DELIVERY, F.lit(lines.head).cast("bigint")), merged=lines.head)
+    def revised_errors(merged: int) -> DataFrame:
+        tails, open_errors = _affected(lines, errors.read(), merged) if merged else (lines.read(), errors.read())
+        return _errors(tails, open_errors).withColumn(DELIVERY, F.lit(lines.head).cast("bigint"))
 
-    finish(start_batches(stream_lines(spark, input_dir, LOG_ENDING), workspace.progress("errors"), apply_batch))
-    return errors.read().select(*_ERROR, "failed_statement")
+    parsed = _parse(stream_lines(spark, input_dir, LOG_ENDING))
+    lines.follow(parsed, workspace.progress("errors"), then=lambda: lines.fold_into(errors, revised_errors))
+    return errors.read().select(*_HEADER, "message", "failed_statement")
 
 
-def errors_with_statements(lines: DataFrame, earlier_errors: DataFrame | None = None) -> DataFrame:
-    """The errors in ``lines`` and any given from before them, each with its process's next main record.
+def _parse(lines: DataFrame) -> DataFrame:
+    """Each line with the process and level of a header, and its ``text`` unless no error can include it."""
+    header, starts_record = header_fields(), F.col("is_header")
+    is_quotable = header["log_level"].isin(*ERROR_LEVELS, "STATEMENT")
+    return lines.withColumn("is_header", is_header()).select(
+        *LINE,
+        *(F.when(starts_record, header[name]).alias(name) for name in ("pid", "log_level")),
+        F.when(~starts_record, F.col("line")).when(is_quotable, header["message"]).alias("text"),
+    )
+
+
+def _errors(lines: DataFrame, open_errors: DataFrame) -> DataFrame:
+    """The errors in ``lines``, and the open ones from before them, with their messages and statements.
 
-    That record's line is ``next_line_no``, and its message is ``failed_statement`` if it is a STATEMENT.
+    Errors are linked to statements by their headers alone. Only the linked records are then put together.
     """
     level = F.col("log_level")
-    main = records(lines).where(~level.isin(*_REMARK_LEVELS)).select(*_ERROR)
-    if earlier_errors is not None:
-        main = union_all([main, earlier_errors.select(*_ERROR)])
-    trimmed = main.withColumn("message", F.when(level.isin(*ERROR_LEVELS, "STATEMENT"), F.col("message")))
-    following = F.struct(
-        F.when(level == "STATEMENT", F.col("message")).alias("failed_statement"), F.col("line_no").alias("next_line_no")
+    main = union_all([lines.where(~level.isin(*_REMARK_LEVELS)).select(*_HEADER), open_errors.select(*_HEADER)])
+    following = F.struct(F.col("line_no").alias("next_line_no"), (level == "STATEMENT").alias("has_statement"))
+    linked = with_preceding(main, [*FILE, "pid"], [F.bitwise_not("line_no")], {"next": Latest(following)})
+    quoted = F.array("line_no", F.when(F.col("next.has_statement"), F.col("next.next_line_no")))
+    wanted = linked.where(level.isin(*ERROR_LEVELS)).select(
+        *_HEADER, "next.next_line_no", F.explode(F.array_compact(quoted)).alias("header_no")
+    )
+
+    marked = lines.select(*LINE, "text", F.when(level.isNotNull(), F.col("line_no")).alias("header_no"))
+    finished = open_errors.select(*LINE, F.col("message").alias("text"), F.col("line_no").alias("header_no"))
+    pieces = carry_down(marked, "header_no", lines).union(finished).withColumnRenamed("line_no", "piece_no")
+    is_own = F.col("header_no") == F.col("line_no")
+    return (
+        lookup_join(pieces, scratch_table(wanted), [*FILE, "header_no"])
+        .groupBy(*_HEADER, "next_line_no")
+        .agg(
+            joined_lines("piece_no", "text", is_own).alias("message"),
+            F.when(F.bool_or(~is_own), joined_lines("piece_no", "text", ~is_own)).alias("failed_statement"),
+        )
     )
-    backwards = [F.bitwise_not("line_no")]
-    paired = with_preceding(trimmed, [*FILE, "pid"], backwards, {"next": Latest(following)}, like=headers(lines))
-    return paired.where(level.isin(*ERROR_LEVELS)).select(*_ERROR, "next.*")
 
 
-def _revised_errors(lines: Journal, errors: DataFrame, merged: int) -> DataFrame:
-    """The errors that the lines delivered after ``merged`` add or may change."""
+def _affected(lines: Journal, errors: DataFrame, merged: int) -> tuple[DataFrame, DataFrame]:
+    """The lines to look at again after new deliveries, and the errors above them that may still change."""
     line_no, restart = F.col("line_no"), F.col("restart_no")
     touched = checkpoint(lines.read(after=merged).groupBy(*FILE).agg(F.min(line_no).alias("first_new_no")))
     history = within_bounds(lines.read(), touched, FILE)
-    header_before = F.max(F.when(F.col("is_header") & (line_no < F.col("first_new_no")), line_no))
-    restarts = checkpoint(
+    header_before = F.max(F.when(F.col("log_level").isNotNull() & (line_no < F.col("first_new_no")), line_no))
+    restarts = scratch_table(
         lookup_join(history, touched, FILE)
         .groupBy(*FILE)
         .agg(F.coalesce(header_before, F.min("first_new_no")).alias("restart_no"))
     )
     tails = lookup_join(history, restarts, FILE).where(line_no >= restart)
-    # An error above the restart is final unless it is still looking for, or found, its next record below.
+    # An error above the restart is final if the next record of its process lies above the restart too.
     is_open = (line_no < restart) & (F.col("next_line_no").isNull() | (F.col("next_line_no") >= restart))
-    return errors_with_statements(checkpoint(tails), lookup_join(errors, restarts, FILE).where(is_open))
+    return scratch_table(tails), scratch_table(lookup_join(errors, restarts, FILE).where(is_open))

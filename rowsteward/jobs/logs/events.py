@@ -8,7 +8,7 @@ from rowsteward.jobs.logs.parsing import ERROR_LEVELS, LOG_ENDING, RECORD, assem
 from rowsteward.sources.stored_table import Target, write_split
 from rowsteward.sources.text_files import LINE, read_lines, stream_lines
 from rowsteward.sources.workspace import Workspace
-from rowsteward.streaming.runner import keep_aggregate
+from rowsteward.streaming.journal import keep_aggregate
 
 
 def log_events(
@@ -39,16 +39,16 @@ def log_hourly_stream(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     level = F.col("log_level")
     counted = {
+        "records": F.lit(True),
         "errors": level.isin(*ERROR_LEVELS),
         "lock_waits": is_wait_line() & (wait_fields()["wait_state"] == "waiting"),
         "deadlocks": (level == "ERROR") & (F.col("message") == "deadlock detected"),
     }
-    hourly = (
-        headers(stream_lines(spark, input_dir, LOG_ENDING))
-        .select(*LINE, utc_hour("logged_at").alias("hour_start"), *(flag.alias(name) for name, flag in counted.items()))
-        .dropna(subset=["hour_start"])
-        .dropDuplicates(LINE)
-        .groupBy("server", "hour_start")
-        .agg(F.count("*").alias("records"), *(F.count_if(name).alias(name) for name in counted))
-    )
-    return keep_aggregate(hourly, Workspace(spark, output_dir), "hourly_counts", ["server", "hour_start"])
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("server", "hour_start").agg(*(F.sum(name).alias(name) for name in counted))
+
+    timed = headers(stream_lines(spark, input_dir, LOG_ENDING)).dropna(subset=["logged_at"])
+    ones = [flag.cast("int").alias(name) for name, flag in counted.items()]
+    counts = timed.select(*LINE, utc_hour("logged_at").alias("hour_start"), *ones)
+    return keep_aggregate(counts, LINE, add_up, Workspace(spark, output_dir), "hourly_counts")

@@ -85,27 +85,29 @@ def wait_lines(lines: DataFrame) -> DataFrame:
 
 
 def carry_down(marked: DataFrame, column: str, lines: DataFrame) -> DataFrame:
-    """Drop repeated rows, and fill a column that only headers have from the nearest header above.
+    """Fill a column that only headers have from the nearest header above.
 
-    ``marked`` is derived from ``lines``. A very long file is shared among tasks.
+    ``marked`` has one row per distinct line of ``lines``. A very long file is shared among tasks.
     """
-    carried = with_preceding(marked.distinct(), FILE, ["line_no"], {"above": Latest(F.col(column))}, like=lines)
+    carried = with_preceding(marked, FILE, ["line_no"], {"above": Latest(F.col(column))}, like=lines)
     return carried.withColumn(column, F.coalesce(column, "above")).drop("above")
 
 
+def joined_lines(number: str, text: str, is_included: Column) -> Column:
+    """An aggregate: texts in the order of their line numbers, joined by line feeds."""
+    return F.array_join(F.sort_array(F.collect_list(F.when(is_included, F.struct(number, text))))[text], "\n")
+
+
 def assemble(lines: DataFrame) -> DataFrame:
-    """One parsed row per record, and one with ``is_orphan`` set for each line above its file's first header."""
-    marked = lines.select(*LINE, "line", F.when(is_header(), F.col("line_no")).alias("header_no"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    """One parsed row per record, and one with ``is_orphan`` set for each line above its file's first header.
+
+    A record's ``message`` is its header's text and the following lines. No more than that is ever collected.
+    """
+    marked = lines.withColumn("header_no", F.when(is_header(), F.col("line_no"))).distinct()
     return (
         carry_down(marked, "header_no", lines)
         .groupBy(*FILE, F.coalesce("header_no", "line_no").alias("first_no"), F.isnull("header_no").alias("is_orphan"))
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+        .agg(joined_lines("line_no", "line", F.lit(True)).alias("line"))
         .withColumnRenamed("first_no", "line_no")
         .withColumns(header_fields())
     )
-
-
-def records(lines: DataFrame) -> DataFrame:
-    """One row per record. Its ``message`` is the header's text and the following lines, joined by line feeds."""
-    return assemble(lines).where(~F.col("is_orphan")).select(*RECORD)

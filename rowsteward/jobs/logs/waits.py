@@ -21,7 +21,7 @@ from rowsteward.operators.statistics import QUANTILE_ACCURACY
 from rowsteward.plans.shaping import evaluate_once
 from rowsteward.sources.text_files import FILE, LINE, read_lines, stream_lines
 from rowsteward.sources.workspace import Workspace
-from rowsteward.streaming.runner import finish, read_appended, start_appending
+from rowsteward.streaming.journal import Journal
 
 # The wording of a transaction as a lock target, of a row in a CONTEXT record, and of a deadlock report's lines.
 _TRANSACTION = r"^transaction ([0-9]{1,18})\z"
@@ -64,10 +64,10 @@ def lock_wait_stream(
 ) -> DataFrame:
     """Follow server logs and append every lock wait above a threshold to the table ``waits``, once."""
     workspace = Workspace(spark, output_dir)
-    waits = wait_lines(stream_lines(spark, input_dir, LOG_ENDING))
-    long_waits = waits.where(F.col("wait_ms") > F.lit(threshold_ms)).dropDuplicates(LINE)
-    finish(start_appending(long_waits, workspace, "waits"))
-    return read_appended(long_waits, workspace, "waits")
+    long_waits = wait_lines(stream_lines(spark, input_dir, LOG_ENDING)).where(F.col("wait_ms") > F.lit(threshold_ms))
+    stored = Journal(workspace.table("waits"), LINE)
+    stored.follow(long_waits, workspace.progress("waits"))
+    return stored.read().select(*long_waits.columns)
 
 
 def contention_hotspots(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def reported_waits(lines: DataFrame) -> DataFrame:
     record = F.when(F.col("is_header"), F.struct("line_no", (header["log_level"] == "DETAIL").alias("is_detail")))
     marked = lines.withColumn("is_header", is_header()).select(*LINE, record.alias("record"), *ends)
     return (
-        carry_down(marked, "record", lines)
+        carry_down(marked.distinct(), "record", lines)
         .where(F.col("record.is_detail") & F.col("source").isNotNull())
         .groupBy(*FILE, F.col("record.line_no").alias("header_no"), "source")
         .agg(F.min_by("target", "line_no").alias("target"))

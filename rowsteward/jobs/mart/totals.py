@@ -23,15 +23,24 @@ def opening_mart(sales: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def counted_deltas(mart: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The deltas whose name exists at their position, with ``since_seq`` and the mart's ``was_since_seq``."""
+    """The deltas whose name exists at their position. ``was_counted`` tells if it did in ``mart`` alone.
+
+    Inserts always count, so only updates and deletes are looked up.
+    """
+    is_insert = F.col("op") == "I"
     starts = union_all(
         [
             mart.select("good_name", "since_seq", F.col("since_seq").alias("was_since_seq")),
-            deltas.where(F.col("op") == "I").select("good_name", F.col("seq").alias("since_seq")),
+            deltas.where(is_insert).select("good_name", F.col("seq").alias("since_seq")),
         ]
     )
     names = starts.groupBy("good_name").agg(*(F.min(name).alias(name) for name in ("since_seq", "was_since_seq")))
-    return lookup_join(deltas, names, ["good_name"]).where(F.col("seq") >= F.col("since_seq"))
+    corrections = (
+        lookup_join(deltas.where(~is_insert), names, ["good_name"])
+        .where(F.col("seq") >= F.col("since_seq"))
+        .select(*deltas.columns, (F.col("seq") >= F.col("was_since_seq")).eqNullSafe(True).alias("was_counted"))
+    )
+    return deltas.where(is_insert).withColumn("was_counted", F.lit(True)).union(corrections)
 
 
 def add_deltas(mart: DataFrame, deltas: DataFrame, is_new: Column | None = None) -> DataFrame:
@@ -41,12 +50,11 @@ def add_deltas(mart: DataFrame, deltas: DataFrame, is_new: Column | None = None)
     """
     counted = counted_deltas(mart, deltas)
     if is_new is not None:
-        was_counted = (F.col("seq") >= F.col("was_since_seq")).eqNullSafe(True)
-        counted = counted.where(is_new | ~was_counted)
+        counted = counted.where(is_new | ~F.col("was_counted"))
     entries = union_all(
         [
             mart.select("good_name", "since_seq", "sum_sale", F.col("sum_sale").alias("sum_before")),
-            counted.select("good_name", "since_seq", F.col("delta").alias("sum_sale")),
+            counted.select("good_name", F.col("seq").alias("since_seq"), F.col("delta").alias("sum_sale")),
         ]
     )
     return entries.groupBy("good_name").agg(

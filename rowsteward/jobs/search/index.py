@@ -1,4 +1,4 @@
-"""A stored inverted index: one row per lexeme and document."""
+"""A stored inverted index."""
 
 from collections.abc import Sequence
 from typing import Any
@@ -12,48 +12,46 @@ DEFAULT_SHARDS = 16
 
 
 class InvertedIndex:
-    """Postings in one folder per hash shard of the lexeme, sorted within each file.
+    """Rows that are found by a text ``key``: one folder per hash shard of it, and sorted within each file.
 
-    A lookup opens one shard and skips most of it by Parquet statistics. An existing index keeps the number of
-    shards that it was built with until it is rebuilt.
+    A lookup opens one shard and skips most of it by Parquet statistics. An index keeps the number of shards
+    that it was started with until it is rebuilt.
     """
 
-    def __init__(self, workspace: Workspace, shards: int = DEFAULT_SHARDS, name: str = "postings"):
-        self.table = workspace.table(name, partition_by=["shard"], layout=_arrange)
-        self._wanted_shards = shards
+    def __init__(self, workspace: Workspace, name: str = "postings", key: str = "lexeme"):
+        self.table = workspace.table(name, partition_by=["shard"], layout=self._arrange)
+        self._key = key
 
-    def rebuild(self, postings: DataFrame) -> "InvertedIndex":
-        self.table.replace(_with_shard(postings, self._wanted_shards), shards=self._wanted_shards)
-        return self
+    def rebuild(self, rows: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
+        self.table.replace(self._with_shard(rows, shards), shards=shards)
 
-    def start_empty(self, postings: DataFrame, **notes: Any) -> None:
-        self.table.create(_with_shard(postings, self._wanted_shards).schema, shards=self._wanted_shards, **notes)
+    def start_empty(self, rows: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
+        self.table.create(self._with_shard(rows, shards).schema, shards=shards)
 
-    def add(self, postings: DataFrame, **notes: Any) -> None:
-        self.table.append(_with_shard(postings, self.table.notes["shards"]), **notes)
+    def add(self, rows: DataFrame, **notes: Any) -> None:
+        self.table.append(self._with_shard(rows, self.table.notes["shards"]), **notes)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("shard")
 
-    def lookup(self, lexemes: Sequence[str]) -> DataFrame:
-        """The postings of a few lexemes."""
-        shards = [_shard(F.lit(lexeme), self.table.notes["shards"]) for lexeme in lexemes]
-        return self.table.read().where(F.col("shard").isin(shards) & F.col("lexeme").isin(list(lexemes))).drop("shard")
+    def lookup(self, keys: Sequence[str]) -> DataFrame:
+        """The rows of a few keys."""
+        shards = [_shard(F.lit(key), self.table.notes["shards"]) for key in keys]
+        return self.table.read().where(F.col("shard").isin(shards) & F.col(self._key).isin(list(keys))).drop("shard")
 
-    def documents_with_all(self, lexemes: Sequence[str], *aggregates: Column) -> DataFrame:
-        """The ``doc_id`` of each document that has all of the distinct ``lexemes``, with aggregates over them."""
-        found = self.lookup(lexemes).groupBy("doc_id").agg(F.size(F.collect_set("lexeme")).alias("found"), *aggregates)
-        return found.where(F.col("found") == len(lexemes)).drop("found")
+    def _with_shard(self, rows: DataFrame, shards: int) -> DataFrame:
+        return rows.withColumn("shard", _shard(F.col(self._key), shards))
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing, unlike repartitioning, splits the rows of a very common word among several tasks.
+        return rows.hint("rebalance", self._key).sortWithinPartitions("shard", self._key)
 
-def _shard(lexeme: Column, shards: int) -> Column:
-    return F.pmod(F.hash(lexeme), F.lit(shards))
 
+def documents_with_all(hits: DataFrame, lexeme_count: int, *aggregates: Column) -> DataFrame:
+    """Given the postings of some lexemes, each ``doc_id`` that has all of them, with aggregates over its hits."""
+    found = hits.groupBy("doc_id").agg(F.size(F.collect_set("lexeme")).alias("found"), *aggregates)
+    return found.where(F.col("found") == lexeme_count).drop("found")
 
-def _with_shard(postings: DataFrame, shards: int) -> DataFrame:
-    return postings.withColumn("shard", _shard(F.col("lexeme"), shards))
 
-
-def _arrange(postings: DataFrame) -> DataFrame:
-    # Rebalancing, unlike repartitioning, splits a large shard, or one with a very common word, among tasks.
-    return postings.hint("rebalance", "shard").sortWithinPartitions("shard", "lexeme", "doc_id")
+def _shard(key: Column, shards: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(shards))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.lexemes import lexemes
-from rowsteward.jobs.search.index import DEFAULT_SHARDS, InvertedIndex
+from rowsteward.jobs.search.index import DEFAULT_SHARDS, InvertedIndex, documents_with_all
 from rowsteward.sources.inputs import read_table, spread, stream_table, table_path
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.runner import finish, start_batches
@@ -35,7 +35,9 @@ def postings_build(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
     """Build and store an inverted index over all documents. A second run replaces it."""
-    return _build_index(spark, input_dir, output_dir, shards).read()
+    index = InvertedIndex(Workspace(spark, output_dir))
+    index.rebuild(postings(spread(read_table(spark, input_dir, "documents"), "doc_id")), shards)
+    return index.read()
 
 
 def postings_search(
@@ -45,10 +47,12 @@ def postings_search(
 
     With ``reuse_index``, the index that is already in the output folder is searched as it is.
     """
-    index = InvertedIndex(Workspace(spark, output_dir)) if reuse_index else _build_index(spark, input_dir, output_dir)
-    matches = index.documents_with_all(term_lexemes(spark, term))
     documents = read_table(spark, input_dir, "documents").select("doc_id", "lang", "source", "text")
-    return documents.join(matches, "doc_id", "left_semi")
+    index = InvertedIndex(Workspace(spark, output_dir))
+    if not reuse_index:
+        index.rebuild(postings(spread(documents, "doc_id")))
+    wanted = term_lexemes(spark, term)
+    return documents.join(documents_with_all(index.lookup(wanted), len(wanted)), "doc_id", "left_semi")
 
 
 def postings_stream(
@@ -56,9 +60,9 @@ def postings_stream(
 ) -> DataFrame:
     """Keep the inverted index current while documents arrive. Returns each lexeme's count and range of documents."""
     workspace = Workspace(spark, output_dir)
-    index = InvertedIndex(workspace, shards)
+    index = InvertedIndex(workspace)
     documents = stream_table(spark, input_dir, "documents").select("doc_id", "text")
-    index.start_empty(postings(documents))
+    index.start_empty(postings(documents), shards)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > index.table.notes.get("last_batch", -1):
@@ -77,9 +81,4 @@ def postings(documents: DataFrame) -> DataFrame:
 
 def term_lexemes(spark: SparkSession, term: str) -> list[str]:
     """A search term's lexemes, by the very expression that is applied to documents."""
-    return spark.sql("VALUES (0)").select(lexemes(F.lit(term))).first()[0]
-
-
-def _build_index(spark: SparkSession, input_dir: str, output_dir: str | None, shards: int = DEFAULT_SHARDS) -> InvertedIndex:
-    documents = spread(read_table(spark, input_dir, "documents"), "doc_id")
-    return InvertedIndex(Workspace(spark, output_dir), shards).rebuild(postings(documents))
+    return spark.sql("SELECT :term AS term", args={"term": term}).select(lexemes(F.col("term"))).first()[0]

@@ -4,27 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.arrays import comma_list
-from rowsteward.functions.english import analyse
-from rowsteward.jobs.search.index import InvertedIndex
+from rowsteward.functions.english import tokens, with_lexemes
+from rowsteward.jobs.search.index import InvertedIndex, documents_with_all
 from rowsteward.jobs.search.simple import DEFAULT_TERM
 from rowsteward.sources.inputs import read_table, spread
 from rowsteward.sources.workspace import Workspace
 
 
 def text_search_stemmed(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, term: str = DEFAULT_TERM, reuse_index: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    term: str = DEFAULT_TERM,
+    reuse_index: bool = False,
 ) -> DataFrame:
     """Index the documents by English stems and fetch those that have every lexeme of a term.
 
     E-mail addresses, URLs, paths and numbers can be searched as well. ``matched_words`` lists the forms in
     which the document has the term. A term of stop words alone matches nothing. With ``reuse_index``, the
     index that is already in the output folder is searched as it is.
+
+    The index has two tables: ``tokens`` leads from a token to its documents, and ``vocabulary`` from a lexeme
+    to its tokens. So each word is stemmed once, however many documents have it.
     """
     documents = read_table(spark, input_dir, "documents")
-    index = InvertedIndex(Workspace(spark, output_dir), name="stemmed_postings")
+    workspace = Workspace(spark, output_dir)
+    postings, vocabulary = InvertedIndex(workspace, "tokens", key="token"), InvertedIndex(workspace, "vocabulary")
     if not reuse_index:
-        index.rebuild(analyse(spread(documents, "doc_id").select("doc_id", "text"), "text"))
-    asked = analyse(spark.range(0, 1, 1, 1).select(F.lit(term).alias("term")), "term")
+        postings.rebuild(tokens(spread(documents.select("doc_id", "text"), "doc_id"), "text"))
+        vocabulary.rebuild(with_lexemes(postings.read().select("token").distinct()))
+    asked = with_lexemes(tokens(spark.sql("SELECT :term AS term", args={"term": term}), "term"))
     wanted = sorted({row.lexeme for row in asked.collect()})
-    matches = index.documents_with_all(wanted, comma_list(F.collect_set("token")).alias("matched_words"))
+    # The stemmer takes off a fixed set of endings, so a lexeme has a bounded number of forms.
+    forms = vocabulary.lookup(wanted)
+    hits = postings.lookup([row.token for row in forms.collect()]).join(forms, "token")
+    matches = documents_with_all(hits, len(wanted), comma_list(F.collect_set("token")).alias("matched_words"))
     return documents.join(matches, "doc_id").select("doc_id", "lang", "source", "matched_words", "text")

@@ -35,16 +35,17 @@ def create_and_append(
     sales, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
     workspace = Workspace(spark, output_dir)
     catalog = Schema(spark, schema or workspace.schema_name("shops"), workspace.folder("_schema"))
-    name, location = catalog.qualified("sales"), workspace.folder("sales")
+    location = workspace.folder("sales")
     copied = _without_source(sales)
-    inserted = changes.where(F.col("op") == "I").select(F.col("seq").alias("source_seq"), *SALE_KEY, *image("new"))
-    inserted = inserted.distinct()
-    if Folder(spark, location).has("_SUCCESS"):
-        catalog.attach("sales", location, copied.schema)
+    is_first_run = not Folder(spark, location).has("_SUCCESS")
+    if is_first_run:
+        copied.write.parquet(location)
+    catalog.attach("sales", location, copied.schema)
+    inserts = changes.where(F.col("op") == "I")
+    inserted = inserts.select(F.col("seq").alias("source_seq"), *SALE_KEY, *image("new")).distinct()
+    if not is_first_run:
         inserted = inserted.join(catalog.read("sales").dropna(subset=["source_seq"]), "source_seq", "left_anti")
-    else:
-        copied.write.saveAsTable(name, format="parquet", path=location)
-    inserted.write.insertInto(name)
+    inserted.write.insertInto(catalog.qualified("sales"))
     return catalog.read("sales").select(*SALE)
 
 

@@ -10,7 +10,7 @@ from rowsteward.operators.statistics import frequent_values
 from rowsteward.plans.checkpoints import checkpoint_and_measure
 from rowsteward.plans.shaping import union_all
 from rowsteward.plans.sizes import is_small, row_bytes
-from rowsteward.settings import BROADCAST_BYTES, shuffle_partitions
+from rowsteward.settings import broadcast_limit, shuffle_partitions
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,10 +20,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     fits it is broadcast, and ``rows`` is not shuffled at all. Otherwise the hot keys of ``rows`` are salted.
     """
     keys = list(keys)
-    if is_small(lookup):
+    limit = broadcast_limit(rows.sparkSession)
+    if is_small(lookup if limit >= 0 else rows):
+        # Spark broadcasts so small a lookup by itself, and so few rows cannot overload a task.
         return rows.join(lookup, keys, how)
     lookup, size = checkpoint_and_measure(lookup, F.sum(row_bytes(lookup)))
-    if (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession):
+    if (size or 0) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
@@ -70,7 +72,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], positi
 def _longest_history_if_small(versions: DataFrame, keys: list[str]) -> int | None:
     histories = versions.groupBy(*keys).agg(F.count("*").alias("length"), F.sum(row_bytes(versions)).alias("size"))
     longest, size = histories.agg(F.max("length"), F.sum("size")).first()
-    return (longest or 0) if (size or 0) <= BROADCAST_BYTES.of(versions.sparkSession) else None
+    return (longest or 0) if (size or 0) <= broadcast_limit(versions.sparkSession) else None
 
 
 def _search_versions(rows: DataFrame, packed: DataFrame, keys: list[str], position: str, longest: int) -> DataFrame:

@@ -10,10 +10,14 @@ _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which it derives from file sizes without running a job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is so low that a job to measure ``rows`` would not pay."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
+    """Whether the estimate is so low that a job to measure ``rows`` would not pay."""
+    return estimated_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
 def row_bytes(rows: DataFrame) -> Column:

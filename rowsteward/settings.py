@@ -38,3 +38,8 @@ STREAM_POLL_SECONDS = Setting("spark.rowsteward.stream.pollSeconds", 0)
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``BROADCAST_BYTES``, or -1 in a session that has switched broadcasts off."""
+    return -1 if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") else BROADCAST_BYTES.of(spark)

@@ -1,10 +1,18 @@
 """Naming stored data in Spark's catalog. All tables are external: dropping one leaves its files."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_ATTACHED_TO = "rowsteward.attachedTo"
+
+
+def _fingerprint(location: str) -> str:
+    # Spark masks property values that look like credentials, as a path can.
+    return hashlib.sha256(location.encode()).hexdigest()
+
 
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -31,13 +39,19 @@ class Schema:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def names(self, table: str, location: str) -> bool:
+        """Whether ``table`` exists and was attached to ``location``."""
+        lookup = f"SHOW TBLPROPERTIES {self.qualified(table)} ({_text(_ATTACHED_TO)})"
+        return self.has(table) and self.spark.sql(lookup).first()["value"] == _fingerprint(location)
+
     def attach(self, table: str, location: str, columns: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Give the Parquet files at ``location`` a name, unless that name exists."""
-        partitioning = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {_text(location)}"
-        )
+        """Give the Parquet files at ``location`` a name. Fails if that name belongs to another table."""
+        if not self.names(table, location):
+            partitioning = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(table)} ({columns.toNullable().toDDL()}) USING parquet {partitioning} "
+                f"LOCATION {_text(location)} TBLPROPERTIES ({_text(_ATTACHED_TO)} = {_text(_fingerprint(location))})"
+            )
 
     def add_partitions(self, table: str, column: str, values: Sequence[str]) -> None:
         """Register one partition per value, whether or not it holds files yet."""
@@ -47,11 +61,13 @@ class Schema:
     def rename(self, table: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(new_name)}")
 
-    def drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+    def detach(self, table: str, location: str) -> None:
+        """Drop the name ``table`` if it belongs to ``location``. The files stay."""
+        if self.names(table, location):
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:
     """Offer a query to SQL users of the session under ``name``. The view stores no rows."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

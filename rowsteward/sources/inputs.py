@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsteward.plans.sizes import estimated_bytes
 from rowsteward.settings import STREAM_BATCH_BYTES
 from rowsteward.sources.schemas import SCHEMAS
 
+# The usual size of a Parquet row group, the unit in which a file can be shared among tasks.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
@@ -32,6 +36,7 @@ def row_origin() -> Column:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table that has too few files for that, ahead of costly per-row work."""
+    """Give every core a share of a scan that is too small to split that far, ahead of costly per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 0 < len(scan.inputFiles()) < cores else scan
+    is_narrow = estimated_bytes(scan) < cores * _ROW_GROUP_BYTES and len(scan.inputFiles()) < cores
+    return scan.repartition(cores, key) if is_narrow else scan

@@ -61,6 +61,11 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def has_data(self) -> bool:
+        """Whether anything has been written since the table was created."""
+        return bool(self._current.parts)
+
     @property
     def version(self) -> int:
         return self._current.number
@@ -109,7 +114,7 @@ class StoredTable:
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold."""
-        if not self.exists:
+        if not self.has_data:
             return rows
         return rows.join(self.read().select(*keys), list(keys), "left_anti").select(*rows.columns)
 

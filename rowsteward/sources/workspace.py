@@ -1,6 +1,7 @@
 """The folder in which a job keeps its tables, its quarantine and the progress of its streams."""
 
 import hashlib
+import logging
 import uuid
 from typing import Any
 
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 from rowsteward.plans.checkpoints import shared_folder
 from rowsteward.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 class Workspace:
     """A job's output folder. Running a job on the same folder again resumes it.
@@ -19,6 +22,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.path = str(output_dir or f"{shared_folder(spark)}/rowsteward-{uuid.uuid4().hex}").rstrip("/")
+        log.info("Output folder: %s", self.path)
 
     def folder(self, name: str) -> str:
         return f"{self.path}/{name}"

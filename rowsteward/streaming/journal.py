@@ -1,18 +1,23 @@
-"""A durable record of what a feed has delivered, for consumers whose updates are not idempotent.
+"""Counting every row of a feed once, although rows come again and arrive arbitrarily late.
 
-A consumer first records a batch, which drops rows it has seen before. It then folds the rows it has not
-folded yet into its own table, and commits the journal's ``head`` along with them. A crash between the two
-steps, a repeated batch and a repeated row therefore all count once.
+Such a feed allows no watermark, so ``dropDuplicates`` would keep every key it has ever seen on the executors,
+and send all copies of a row to one task. Here the rows seen so far are a Parquet table instead.
+
+A consumer first records a batch, which drops the rows it has seen before. It then folds the rows that it has
+not folded yet into its own table, and commits the journal's ``head`` along with them. A crash between the two
+steps, a repeated batch and a repeated row therefore change nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.sources.stored_table import StoredTable
+from rowsteward.sources.stored_table import StoredTable, Transform
+from rowsteward.sources.workspace import Workspace
+from rowsteward.streaming.runner import finish, start_batches
 
 DELIVERY = "delivery"
 
@@ -32,16 +37,53 @@ class Journal:
     def record(self, distinct_rows: DataFrame, like: DataFrame) -> None:
         """Append the rows that are new. ``like`` is the raw batch, whose keys are cheaper to read."""
         fresh = distinct_rows
-        if self._table.exists:
-            seen = within_bounds(self.read(), like, self._keys).select(*self._keys)
-            fresh = distinct_rows.join(seen, self._keys, "left_anti").select(*distinct_rows.columns)
-        self._table.append(fresh.withColumn(DELIVERY, F.lit(self.head + 1).cast("bigint")))
+        if self._table.has_data:
+            # Narrowed to the batch's keys first, so that the history is not shuffled for a small batch.
+            nearby = within_bounds(self.read(), like, self._keys).select(*self._keys)
+            repeats = nearby.join(like.select(*self._keys).distinct(), self._keys, "left_semi")
+            fresh = distinct_rows.join(repeats, self._keys, "left_anti").select(*distinct_rows.columns)
+        self._table.append(self._stamped(fresh))
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows recorded since the head was ``after``."""
         rows = self._table.read()
         return rows.where(F.col(DELIVERY) > after) if after else rows
 
+    def follow(self, stream: DataFrame, progress: str, then: Callable[[], object] | None = None) -> None:
+        """Record a stream until it ends, calling ``then`` after each batch."""
+        self._table.create(self._stamped(stream).schema)
+
+        def record_batch(batch: DataFrame, _: int) -> None:
+            self.record(batch.distinct(), like=batch)
+            if then:
+                then()
+
+        finish(start_batches(stream, progress, record_batch))
+
+    def fold_into(self, table: StoredTable, changes_after: Callable[[int], DataFrame]) -> None:
+        """Append to ``table`` what follows from the deliveries that it has not taken in yet."""
+        table.append(changes_after(table.notes.get("merged", 0)), merged=self.head)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(DELIVERY, F.lit(self.head + 1).cast("bigint"))
+
+
+def keep_aggregate(
+    stream: DataFrame, row_key: Sequence[str], combine: Transform, workspace: Workspace, name: str
+) -> DataFrame:
+    """Keep table ``name`` equal to ``combine`` over the distinct rows of a stream, and return it.
+
+    ``combine`` must accept its own results as input, so that each batch adds only its own partial aggregate.
+    """
+    journal = Journal(workspace.table(f"{name}_input"), row_key)
+    table = workspace.table(name, merge=combine).create(combine(stream).schema)
+
+    def fold() -> None:
+        journal.fold_into(table, lambda merged: combine(journal.read(after=merged)))
+
+    journal.follow(stream, workspace.progress(name), then=fold)
+    return table.read()
+
 
 def within_bounds(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``history`` rows that lie between the extremes of ``batch`` in all ``columns``.

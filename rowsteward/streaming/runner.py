@@ -1,30 +1,27 @@
 """Starting streams and waiting for them.
 
-No stream uses a watermark: a late refund or log line must still count. Each keeps its progress in a
-checkpoint, and Spark may repeat the last batch after a failure, so every batch handler is idempotent.
+Every stream keeps its progress in a checkpoint. Spark may repeat the last batch after a failure, so every
+batch handler is idempotent.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from rowsteward.operators.joins import latest_per_key
 from rowsteward.settings import STREAM_POLL_SECONDS
 from rowsteward.sources.workspace import Workspace
 
-_BATCH = "batch_id"
-
 
 def start_batches(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
     """Call ``handle`` with every micro-batch and its number."""
     return _writer(stream, progress).foreachBatch(handle).start()
 
 
-def start_appending(stream: DataFrame, workspace: Workspace, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+def start_appending(
+    stream: DataFrame, workspace: Workspace, name: str, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once, through Spark's own file sink."""
     writer = _writer(stream, workspace.progress(name)).format("parquet")
     return (writer.partitionBy(*partition_by) if partition_by else writer).start(workspace.folder(name))
@@ -35,18 +32,6 @@ def read_appended(stream: DataFrame, workspace: Workspace, name: str) -> DataFra
     return workspace.spark.read.schema(stream.schema).parquet(workspace.folder(name)).select(*stream.columns)
 
 
-def keep_aggregate(aggregate: DataFrame, workspace: Workspace, name: str, keys: Sequence[str]) -> DataFrame:
-    """Run a streaming aggregate, upserting the groups that each batch changes. Returns the stored table."""
-    table = workspace.table(name, merge=partial(latest_per_key, keys=keys, position=_BATCH))
-    table.create(StructType([*aggregate.schema, StructField(_BATCH, LongType())]))
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.append(changed.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
-
-    finish(_writer(aggregate, workspace.progress(name)).outputMode("update").foreachBatch(upsert).start())
-    return table.read().drop(_BATCH)
-
-
 def finish(*queries: StreamingQuery) -> None:
     """Wait for all streams. One that fails does not stop the others; its error is raised when they end."""
     failures = []
@@ -54,7 +39,7 @@ def finish(*queries: StreamingQuery) -> None:
         for query in queries:
             try:
                 query.awaitTermination()
-            except Exception as failure:
+            except StreamingQueryException as failure:
                 failures.append(failure)
     finally:
         for query in queries:

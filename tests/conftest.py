@@ -74,4 +74,4 @@ def as_if_huge(tune) -> None:
     tune(settings.SMALL_INPUT_BYTES.key, -1)
     tune(settings.BROADCAST_BYTES.key, 0)
     tune(settings.MIN_SLICE_ROWS.key, 1)
-    tune("spark.sql.autoBroadcastJoinThreshold", -1)
+    tune("spark.sql.autoBroadcastJoinThreshold", 0)

@@ -3,8 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rowsteward.functions.english import analyse, with_stems
+from rowsteward.functions.english import tokens, with_lexemes
 from rowsteward.functions.lexemes import lexemes
+from rowsteward.functions.stemming import with_stems
 from rowsteward.jobs.search.simple import postings_build, postings_search, text_lexemes, text_match
 from rowsteward.jobs.search.stemmed import text_search_stemmed
 from rowsteward.jobs.tables.generators import random_orders
@@ -50,7 +51,7 @@ def test_kinds_of_tokens(spark):
         "a_" * 20_000 + "ending": "end",
     }
     texts = spark.createDataFrame(list(enumerate([*expected, None])), "number int, text string")
-    found = rows_of(analyse(texts, "text"), "number", "lexeme")
+    found = rows_of(with_lexemes(tokens(texts, "text")), "number", "lexeme")
     assert found == sorted((number, lexeme) for number, text in enumerate(expected.values()) for lexeme in text.split())
 
 
