@@ -137,7 +137,8 @@ def _without_tense(word: Column) -> Column:
 
 
 def _with_final_i(word: Column) -> Column:
-    return F.when(F.right(word, F.lit(1)).isin("y", "Y"), F.regexp_replace(word, "(.[^aeiouy]).$", "$1i")).otherwise(word)
+    ends_in_y = F.right(word, F.lit(1)).isin("y", "Y")
+    return F.when(ends_in_y, F.regexp_replace(word, "(.[^aeiouy]).$", "$1i")).otherwise(word)
 
 
 def _replace_suffix(word: Column, suffixes: Mapping[str, str], region: int, conditions: Mapping[str, Column]) -> Column:

@@ -35,7 +35,8 @@ def sql(spark: SparkSession, input_dir: str, *, statement: str = "SHOW VIEWS") -
 def register_views(spark: SparkSession, input_dir: str) -> None:
     """Name every table that the folder holds, and the views that those tables allow."""
     folder = Folder(spark, input_dir)
-    tables = {name: as_view(read_table(spark, input_dir, name), name) for name in SCHEMAS if folder.has(f"{name}.parquet")}
+    present = [name for name in SCHEMAS if folder.has(f"{name}.parquet")]
+    tables = {name: as_view(read_table(spark, input_dir, name), name) for name in present}
     if {"flights", "airports"} <= tables.keys():
         flights_enriched(spark, input_dir)
         routes(spark, input_dir)

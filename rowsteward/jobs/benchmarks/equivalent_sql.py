@@ -45,7 +45,8 @@ FROM parsed GROUP BY 1, 2
 FASTEST_SETTINGS_SQL = f"""{_RUNS}
 SELECT best.server, name, setting, unit, file_name, mean_tps
 FROM (
-    SELECT * FROM configured QUALIFY row_number() OVER (PARTITION BY server ORDER BY round(mean_tps, 6) DESC, file_name) = 1
+    SELECT * FROM configured
+    QUALIFY row_number() OVER (PARTITION BY server ORDER BY round(mean_tps, 6) DESC, file_name) = 1
 ) best
 JOIN {FIRST_SETTINGS} USING (snapshot_id)
 """
@@ -67,5 +68,6 @@ WHERE e.name IS NULL OR l.name IS NULL OR e.setting IS DISTINCT FROM l.setting
 
 # The runs that the throughput model must predict, without its predictions.
 HELD_OUT_RUNS_SQL = f"""{_RUNS}
-SELECT server, file_name, mean_tps FROM configured QUALIFY row_number() OVER (PARTITION BY server ORDER BY file_name) % 4 = 0
+SELECT server, file_name, mean_tps FROM configured
+QUALIFY row_number() OVER (PARTITION BY server ORDER BY file_name) % 4 = 0
 """

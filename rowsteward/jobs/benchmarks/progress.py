@@ -65,7 +65,8 @@ def samples(lines: DataFrame) -> DataFrame:
         name: F.regexp_substr(F.get("fields", index), F.lit(_DECIMAL_NUMBER)).cast("double")
         for index, name in enumerate(MEASURES)
     }
-    return lines.withColumn("fields", fields).where(F.size("fields") >= len(MEASURES)).withColumns(numbers).drop("fields")
+    split = lines.withColumn("fields", fields).where(F.size("fields") >= len(MEASURES))
+    return split.withColumns(numbers).drop("fields")
 
 
 def is_readable() -> Column:

@@ -66,7 +66,8 @@ def best_settings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def tuning_steps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write up each server's tuning: every setting changed between two runs, and what throughput did then."""
-    steps = changed_settings(scratch_table(runs_with_settings(spark, input_dir)), ["file_name"], ["file_name", "mean_tps"])
+    runs = scratch_table(runs_with_settings(spark, input_dir))
+    steps = changed_settings(runs, ["file_name"], carried=["file_name", "mean_tps"])
     return steps.select(
         *FILE,
         F.col("previous.file_name").alias("previous_file"),

@@ -68,7 +68,8 @@ def settings_advice(
     best = candidates.groupBy("name").agg(F.max(F.struct("effect", "runs", "setting")).alias("best"))
 
     snapshots = read_table(spark, input_dir, "server_snapshots").dropna(subset=["settings"])
-    latest = latest_per_key(snapshots.select("server", "settings", F.struct("taken_at", "snapshot_id").alias("at")), ["server"], "at")
+    timed = snapshots.select("server", "settings", F.struct("taken_at", "snapshot_id").alias("moment"))
+    latest = latest_per_key(timed, ["server"], "moment")
     entries = latest.select("server", F.inline(named_settings(F.col("settings"))))
     current = model.effects(entries, ["server", "name", "setting", "unit", "context"])
 

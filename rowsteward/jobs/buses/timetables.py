@@ -11,14 +11,17 @@ from rowsteward.jobs.buses.fleet import read_fleet, with_models
 DAY_NAMES = ["ВС", "ПН", "ВТ", "СР", "ЧТ", "ПТ", "СБ"]
 
 
-def timetable(spark: SparkSession, input_dir: str, *, from_town: str = "Тумарск", to_town: str = "Ольвянка") -> DataFrame:
+def timetable(
+    spark: SparkSession, input_dir: str, *, from_town: str = "Тумарск", to_town: str = "Ольвянка"
+) -> DataFrame:
     """List the weekdays and models of the routes that start in one town and of those that end in another."""
     leaves, arrives = F.col("route").startswith(from_town), F.col("route").endswith(to_town)
     directions = F.array(F.when(leaves, "from"), F.when(arrives, "to"))
     return (
         scheduled_runs(spark, input_dir)
         .where(leaves | arrives)
-        .select(F.explode(directions).alias("direction"), "route", F.get(F.lit(DAY_NAMES), "day").alias("day_name"), "model_name")
+        .withColumn("day_name", F.get(F.lit(DAY_NAMES), "day"))
+        .select(F.explode(directions).alias("direction"), "route", "day_name", "model_name")
         .dropna(subset=["direction"])
     )
 

@@ -17,7 +17,8 @@ def _seconds(kind: str) -> str:
 
 
 def _flights_where(condition: str, details: str) -> str:
-    return f"SELECT 'flights' AS table_name, flight_id, NULL::VARCHAR AS ticket_no, {details} FROM flights WHERE {condition}"
+    offender = "'flights' AS table_name, flight_id, NULL::VARCHAR AS ticket_no"
+    return f"SELECT {offender}, {details} FROM flights WHERE {condition}"
 
 
 def _tickets_where(condition: str, details: str) -> str:
@@ -78,7 +79,7 @@ SELECT origin, destination, min(legs) AS min_legs FROM trips WHERE origin <> des
 
 MISSING_VALUES_SQL = " UNION ALL ".join(
     [_flights_where(f"{name} IS NULL", f"'{name}' AS column_name") for name in _REQUIRED]
-    + [_tickets_where(f"{name} IS NULL", f"'{name}'") for name in ("ticket_no", "flight_id", "fare_conditions", "amount")]
+    + [_tickets_where(f"{name} IS NULL", f"'{name}'") for name in "ticket_no flight_id fare_conditions amount".split()]
 )
 
 BROKEN_CHECKS_SQL = " UNION ALL ".join(
@@ -107,7 +108,9 @@ GROUP BY ALL HAVING count(*) > 1
 
 BROKEN_FOREIGN_KEYS_SQL = " UNION ALL ".join(
     [
-        _flights_where(f"{name} IS NOT NULL AND {name} NOT IN {known}", f"'{name}' AS column_name, {name} AS missing_value")
+        _flights_where(
+            f"{name} IS NOT NULL AND {name} NOT IN {known}", f"'{name}' AS column_name, {name} AS missing_value"
+        )
         for name, known in (
             ("departure_airport", "(SELECT airport_code FROM airports)"),
             ("arrival_airport", "(SELECT airport_code FROM airports)"),
@@ -116,7 +119,8 @@ BROKEN_FOREIGN_KEYS_SQL = " UNION ALL ".join(
     ]
     + [
         _tickets_where(
-            "flight_id IS NOT NULL AND flight_id NOT IN (SELECT flight_id FROM flights)", "'flight_id', flight_id::VARCHAR"
+            "flight_id IS NOT NULL AND flight_id NOT IN (SELECT flight_id FROM flights)",
+            "'flight_id', flight_id::VARCHAR",
         )
     ]
 )
@@ -138,7 +142,8 @@ FROM judged GROUP BY 1
 
 
 def _dumped_time(field: int) -> str:
-    return f"""CASE WHEN regexp_full_match(f[{field}], '\\d{{4}}-\\d\\d-\\d\\d ([01]\\d|2[0-3]):\\d\\d:[0-5]\\d[+-](0\\d|1[0-8])')
+    form = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d[+-](0\d|1[0-8])"
+    return f"""CASE WHEN regexp_full_match(f[{field}], '{form}')
         THEN try_cast(f[{field}] AS TIMESTAMPTZ) END"""
 
 

@@ -32,7 +32,9 @@ def check_predicate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the flights and ticket legs that break a range, cross-column or value-list rule."""
     flights, tickets = read_tables(spark, input_dir, "flights", "ticket_flights")
     return _report(
-        violations(flights, flight_checks(), "rule_name"), violations(tickets, ticket_checks(), "rule_name"), "rule_name"
+        violations(flights, flight_checks(), "rule_name"),
+        violations(tickets, ticket_checks(), "rule_name"),
+        "rule_name",
     )
 
 

@@ -71,7 +71,9 @@ def month_range(first: str, last: str) -> list[str]:
     return [f"{year:04d}-{month + 1:02d}" for year, month in (divmod(index, 12) for index in range(start, end + 1))]
 
 
-def copy_by_month(source: DataFrame, monthly: StoredTable, quarantine: StoredTable, months: list[str], zone: str) -> None:
+def copy_by_month(
+    source: DataFrame, monthly: StoredTable, quarantine: StoredTable, months: list[str], zone: str
+) -> None:
     rules = {
         **not_null(REQUIRED_FLIGHT_COLUMNS, prefix="null_"),
         **flight_checks(),

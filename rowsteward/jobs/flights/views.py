@@ -67,7 +67,8 @@ def route_connections(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def with_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Add the name, city and zone of both airports. Rows with an unknown airport are left out."""
-    places = airports.select("airport_code", "airport_name", "city", known_zone(airports.sparkSession, F.col("timezone")))
+    zone = known_zone(airports.sparkSession, F.col("timezone"))
+    places = airports.select("airport_code", "airport_name", "city", zone)
     for end in _ENDS:
         role = places.toDF(f"{end}_airport", f"{end}_airport_name", f"{end}_city", f"{end}_zone")
         flights = flights.join(role, f"{end}_airport")
@@ -84,7 +85,8 @@ def list_routes(flights: DataFrame, airports: DataFrame, zone: str = HOME_ZONE)
     duration = seconds_between("scheduled_departure", "scheduled_arrival").alias("duration_s")
     # One bit per weekday keeps the aggregate at a fixed width.
     weekday_bit = F.call_function("shiftleft", F.lit(1), iso_weekday("scheduled_departure", zone))
-    flown = flights.groupBy("flight_no", *AIRPORT_COLUMNS, "aircraft_code", duration).agg(F.bit_or(weekday_bit).alias("days"))
+    route = ["flight_no", *AIRPORT_COLUMNS, "aircraft_code", duration]
+    flown = flights.groupBy(*route).agg(F.bit_or(weekday_bit).alias("days"))
     days = F.concat_ws(",", *(F.when(F.getbit("days", F.lit(day)) == 1, str(day)) for day in range(1, 8)))
     return with_airports(flown, airports).select(
         "flight_no", *_PLACES, "aircraft_code", "duration_s", days.alias("days_of_week")

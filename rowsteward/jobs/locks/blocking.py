@@ -15,7 +15,9 @@ _SNAPSHOT = ["snapshot_id"]
 _SESSION = ["snapshot_id", "pid"]
 
 
-def lock_labels(spark: SparkSession, input_dir: str, *, table: str = "accounts", view: str = "lock_labels") -> DataFrame:
+def lock_labels(
+    spark: SparkSession, input_dir: str, *, table: str = "accounts", view: str = "lock_labels"
+) -> DataFrame:
     """Show transaction locks, tuple locks and the relation locks on one table, labelled, as a named view."""
     kind = F.col("locktype")
     label = (
@@ -69,7 +71,8 @@ def root_blockers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def wait_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the groups of sessions that are deadlocked: each blocks every other, directly or through a chain."""
-    components = graphs.strong_components(_wait_graph(*queue_members(read_table(spark, input_dir, "session_locks"))), _SNAPSHOT)
+    waiters, holders = queue_members(read_table(spark, input_dir, "session_locks"))
+    components = graphs.strong_components(_wait_graph(waiters, holders), _SNAPSHOT)
     group = ["snapshot_id", "component"]
     members = scratch_table(components.select(*group, F.col("node").try_cast("bigint").alias("pid")).dropna())
     groups = members.groupBy(*group).agg(F.min("pid").alias("lowest_pid"), F.count("*").alias("group_size"))

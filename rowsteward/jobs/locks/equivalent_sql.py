@@ -3,10 +3,10 @@
 _BLOCKS = """
 WITH RECURSIVE ranked AS (
     SELECT DISTINCT snapshot_id, pid, locktype, is_granted,
-           CASE locktype WHEN 'transactionid' THEN '' WHEN 'relation' THEN relation WHEN 'tuple' THEN relation END AS rel,
-           CASE locktype WHEN 'transactionid' THEN transactionid WHEN 'relation' THEN 0 WHEN 'tuple' THEN tuple_no END AS num,
-           list_position(['AccessShareLock', 'RowShareLock', 'RowExclusiveLock', 'ShareUpdateExclusiveLock', 'ShareLock',
-                          'ShareRowExclusiveLock', 'ExclusiveLock', 'AccessExclusiveLock'], lock_mode) AS r
+           CASE WHEN locktype = 'transactionid' THEN '' WHEN locktype IN ('relation', 'tuple') THEN relation END AS rel,
+           CASE locktype WHEN 'transactionid' THEN transactionid WHEN 'tuple' THEN tuple_no ELSE 0 END AS num,
+           list_position(['AccessShareLock', 'RowShareLock', 'RowExclusiveLock', 'ShareUpdateExclusiveLock',
+                          'ShareLock', 'ShareRowExclusiveLock', 'ExclusiveLock', 'AccessExclusiveLock'], lock_mode) AS r
     FROM session_locks
 ),
 blocks AS (
@@ -26,9 +26,11 @@ FROM session_locks WHERE locktype IN ('transactionid', 'tuple') OR locktype = 'r
 """
 
 SESSION_BLOCKERS_SQL = f"""{_BLOCKS}
-SELECT s.*, coalesce(string_agg(blocker, ',' ORDER BY blocker), '') AS blockers, count(blocker)::INTEGER AS blocker_count
+SELECT s.*, coalesce(string_agg(blocker, ',' ORDER BY blocker), '') AS blockers,
+       count(blocker)::INTEGER AS blocker_count
 FROM (
-    SELECT DISTINCT snapshot_id, pid, wait_event_type, wait_event FROM session_locks WHERE backend_type = 'client backend'
+    SELECT DISTINCT snapshot_id, pid, wait_event_type, wait_event FROM session_locks
+    WHERE backend_type = 'client backend'
 ) s
 LEFT JOIN blocks b ON b.snapshot_id = s.snapshot_id AND waiter = pid GROUP BY ALL
 """

@@ -4,7 +4,8 @@ PARSED_LOGS = r"""
 WITH RECURSIVE matched AS (
     SELECT *, regexp_extract(
         line,
-        '(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}) (UTC|[+-]\d\d) \[(\d{1,10})\] (([^ @]*)@([^ @]*) )?([A-Z]+):  (.*)$',
+        '(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}) (UTC|[+-]\d\d) \[(\d{1,10})\] '
+        || '(([^ @]*)@([^ @]*) )?([A-Z]+):  (.*)$',
         ['clock', 'tz', 'pid', 'who', 'usr', 'db', 'lvl', 'txt']
     ) AS h
     FROM (SELECT DISTINCT * FROM file_lines WHERE ends_with(file_name, '.log'))
@@ -20,7 +21,8 @@ headers AS (
 message_lines AS (
     SELECT m.server, m.file_name, hd.line_no, m.line_no AS own_no,
            CASE WHEN m.line_no = hd.line_no THEN hd.txt ELSE m.line END AS piece
-    FROM matched m ASOF JOIN headers hd ON hd.server = m.server AND hd.file_name = m.file_name AND m.line_no >= hd.line_no
+    FROM matched m
+    ASOF JOIN headers hd ON hd.server = m.server AND hd.file_name = m.file_name AND m.line_no >= hd.line_no
 ),
 records AS (
     SELECT * EXCLUDE (txt) FROM headers NATURAL JOIN (
@@ -82,7 +84,9 @@ edges AS (
     SELECT server, file_name, line_no, try_cast(e.a AS BIGINT) AS a, arg_min(try_cast(e.b AS BIGINT), own_no) AS b
     FROM (
         SELECT *, regexp_extract(
-            ltrim(piece, ' ' || chr(9)), '(?s)^Process (\d{{1,10}}) waits for .*; blocked by process (\d{{1,10}})\.$', ['a', 'b']
+            ltrim(piece, ' ' || chr(9)),
+            '(?s)^Process (\d{{1,10}}) waits for .*; blocked by process (\d{{1,10}})\.$',
+            ['a', 'b']
         ) AS e
         FROM message_lines NATURAL JOIN headers WHERE log_level = 'DETAIL'
     )

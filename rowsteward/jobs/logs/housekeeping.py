@@ -14,7 +14,8 @@ _CLEANUP_FIGURES = {
     "pages_freed": r"^[\t ]+pages: ([0-9]{1,12}) freed\z",
     "rows_dropped": r"^[\t ]+rows: ([0-9]{1,12}) dropped\z",
 }
-_CHECKPOINT = r"^checkpoint done: ([0-9]{1,12}) buffers, write=([0-9]{1,9}\.[0-9]{3}) s, sync=([0-9]{1,9}\.[0-9]{3}) s\z"
+_SECONDS = r"([0-9]{1,9}\.[0-9]{3}) s"
+_CHECKPOINT = rf"^checkpoint done: ([0-9]{{1,12}}) buffers, write={_SECONDS}, sync={_SECONDS}\z"
 
 
 def vacuum_activity(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def checkpoint_activity(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     )
     in_time = ["logged_at", "file_name", "line_no"]
-    paired = with_preceding(finished.distinct(), ["server"], in_time, {"before": Latest(F.col("logged_at"))}, like=finished)
+    before = {"before": Latest(F.col("logged_at"))}
+    paired = with_preceding(finished.distinct(), ["server"], in_time, before, like=finished)
     gap = seconds_between("before", "logged_at")
     return paired.groupBy("server").agg(
         F.count("*").alias("checkpoints"),

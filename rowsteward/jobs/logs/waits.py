@@ -43,7 +43,11 @@ def lock_waits(spark: SparkSession, input_dir: str) -> DataFrame:
         .dropna(subset=["txid"])
         .distinct()
         .groupBy("server", "pid", "txid")
-        .agg(F.max("wait_ms").alias("wait_ms"), F.count("*").alias("wait_lines"), outcome.otherwise("waiting").alias("outcome"))
+        .agg(
+            F.max("wait_ms").alias("wait_ms"),
+            F.count("*").alias("wait_lines"),
+            outcome.otherwise("waiting").alias("outcome"),
+        )
     )
 
 
@@ -84,7 +88,8 @@ def contention_hotspots(spark: SparkSession, input_dir: str) -> DataFrame:
         F.when(is_acquired, wait["wait_ms"]).alias("wait_ms"),
         F.when(names_row, F.col("message")).alias("context"),
     )
-    paired = with_preceding(steps.distinct(), [*FILE, "pid"], ["line_no"], {"before": Latest(F.struct("wait_ms"))}, like=steps)
+    before = {"before": Latest(F.struct("wait_ms"))}
+    paired = with_preceding(steps.distinct(), [*FILE, "pid"], ["line_no"], before, like=steps)
     waited = F.col("before.wait_ms")
     return (
         paired.where(waited.isNotNull() & F.col("context").isNotNull())
@@ -93,7 +98,11 @@ def contention_hotspots(spark: SparkSession, input_dir: str) -> DataFrame:
             F.regexp_extract("context", _ROW_CONTEXT, 2).alias("relation"),
             F.regexp_extract("context", _ROW_CONTEXT, 1).alias("tuple_id"),
         )
-        .agg(F.count("*").alias("waits"), F.sum(waited).cast("decimal(38,3)").alias("total_ms"), F.max(waited).alias("max_ms"))
+        .agg(
+            F.count("*").alias("waits"),
+            F.sum(waited).cast("decimal(38,3)").alias("total_ms"),
+            F.max(waited).alias("max_ms"),
+        )
     )
 
 

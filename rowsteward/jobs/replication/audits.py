@@ -56,7 +56,8 @@ def feed_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
         ]
     )
     truncates = changes.where(is_truncate()).select("shop", "seq", F.col("seq").alias("truncated_at"))
-    left_behind = F.struct((F.col("op") != "D").alias("is_present"), "truncated_at", F.struct(*SALE_VALUES).alias("row"))
+    row = F.struct(*SALE_VALUES).alias("row")
+    left_behind = F.struct((F.col("op") != "D").alias("is_present"), "truncated_at", row)
     compared = with_preceding(
         as_of_join(events, truncates, ["shop"], "seq"), SALE_KEY, ["seq"], {"met": Latest(left_behind)}, like=events
     )

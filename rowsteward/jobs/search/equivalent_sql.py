@@ -7,8 +7,8 @@ WITH postings AS (
                 ELSE regexp_replace(word, '([^su])s$', '\1') END AS lexeme,
            doc_id
     FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\pL\p{Nd}]+')) AS word FROM documents)
-    WHERE word NOT IN ('a', 'an', 'and', 'are', 'as', 'at', 'be', 'by', 'for', 'from', 'in', 'is', 'it', 'of', 'on', 'or',
-                       'some', 'that', 'the', 'this', 'to', 'was', 'with')
+    WHERE word NOT IN ('a', 'an', 'and', 'are', 'as', 'at', 'be', 'by', 'for', 'from', 'in', 'is', 'it', 'of', 'on',
+                       'or', 'some', 'that', 'the', 'this', 'to', 'was', 'with')
 )
 """
 
@@ -23,7 +23,9 @@ FROM (SELECT doc_id, text IS NOT NULL AS has_text FROM documents) LEFT JOIN post
 GROUP BY doc_id, has_text
 """
 
-MATCH_FLAGS_SQL = f"{_POSTINGS} SELECT doc_id, CASE WHEN text IS NOT NULL THEN {_MATCHES} END AS is_match FROM documents"
+MATCH_FLAGS_SQL = f"""{_POSTINGS}
+SELECT doc_id, CASE WHEN text IS NOT NULL THEN {_MATCHES} END AS is_match FROM documents
+"""
 
 MATCHING_DOCUMENTS_SQL = f"{_POSTINGS} SELECT doc_id, lang, source, text FROM documents WHERE {_MATCHES}"
 

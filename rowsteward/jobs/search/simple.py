@@ -17,7 +17,9 @@ def text_lexemes(spark: SparkSession, input_dir: str, output_dir: str | None = N
     documents = spread(spark.read.parquet(table_path(input_dir, "documents")), "doc_id")
     extended = documents.withColumn("lexemes", F.sort_array(lexemes(F.col("text"))))
     stored = Workspace(spark, output_dir).table("documents").replace(extended).read()
-    return stored.select("doc_id", F.array_join("lexemes", " ").alias("lexemes"), F.array_size("lexemes").alias("lexeme_count"))
+    return stored.select(
+        "doc_id", F.array_join("lexemes", " ").alias("lexemes"), F.array_size("lexemes").alias("lexeme_count")
+    )
 
 
 def text_match(spark: SparkSession, input_dir: str, *, term: str = DEFAULT_TERM) -> DataFrame:
@@ -41,7 +43,12 @@ def postings_build(
 
 
 def postings_search(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, term: str = DEFAULT_TERM, reuse_index: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    term: str = DEFAULT_TERM,
+    reuse_index: bool = False,
 ) -> DataFrame:
     """Index the documents, find the matches for a term in that index and fetch their rows.
 

@@ -19,7 +19,8 @@ def table_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
     """
 
     def with_sort_key(entry: Column, index: Column) -> Column:
-        return F.struct(F.bitwise_not(entry["total_bytes"]).alias("descending"), index.alias("index"), entry.alias("entry"))
+        descending = F.bitwise_not(entry["total_bytes"])
+        return F.struct(descending.alias("descending"), index.alias("index"), entry.alias("entry"))
 
     def is_listed(entry: Column) -> Column:
         schema = entry["nspname"]
@@ -65,7 +66,9 @@ def dependent_views(spark: SparkSession, input_dir: str, *, table: str = "flight
     )
 
 
-def view_rebuild_order(spark: SparkSession, input_dir: str, *, schema: str = "bookings", table: str = "flights") -> DataFrame:
+def view_rebuild_order(
+    spark: SparkSession, input_dir: str, *, schema: str = "bookings", table: str = "flights"
+) -> DataFrame:
     """Find all views that depend on a table at any depth, and the order in which to create them again.
 
     ``depth`` is the fewest steps from the table. ``rebuild_round`` is the most, so a view comes after every

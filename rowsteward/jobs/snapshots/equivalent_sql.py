@@ -19,7 +19,8 @@ COUNTER_DELTAS_SQL = """
 WITH usable AS (
     SELECT *, try_cast('0x' || split_part(lsn, '/', 1) AS BIGINT)::HUGEINT * 4294967296
               + try_cast('0x' || split_part(lsn, '/', 2) AS BIGINT) AS bytes
-    FROM server_snapshots WHERE stats_reset IS NOT NULL AND regexp_full_match(lsn, '[[:xdigit:]]{1,8}/[[:xdigit:]]{1,8}')
+    FROM server_snapshots
+    WHERE stats_reset IS NOT NULL AND regexp_full_match(lsn, '[[:xdigit:]]{1,8}/[[:xdigit:]]{1,8}')
 ),
 deltas AS (
     SELECT snapshot_id, server, lag(snapshot_id) OVER w AS previous_id,
@@ -37,7 +38,8 @@ FROM deltas
 
 SETTING_CHANGES_SQL = f"""
 WITH pairs AS (
-    SELECT snapshot_id, server, lag(snapshot_id) OVER (PARTITION BY server ORDER BY taken_at, snapshot_id) AS previous_id
+    SELECT snapshot_id, server,
+           lag(snapshot_id) OVER (PARTITION BY server ORDER BY taken_at, snapshot_id) AS previous_id
     FROM server_snapshots WHERE settings IS NOT NULL QUALIFY previous_id IS NOT NULL
 ),
 earlier AS (SELECT p.*, name, setting FROM pairs p JOIN {FIRST_SETTINGS} s ON s.snapshot_id = p.previous_id),
@@ -68,9 +70,13 @@ _READABLE_SIZE = " ".join(
 
 RELATION_SIZES_SQL = f"""
 SELECT snapshot_id, server,
-       (row_number() OVER (PARTITION BY snapshot_id ORDER BY total_bytes DESC NULLS FIRST, place))::INTEGER AS size_rank,
-       nspname || '.' || relname AS relation, relkind, total_bytes, CASE {_READABLE_SIZE} END AS total_size, database_bytes
-FROM (SELECT *, (sum(total_bytes) OVER (PARTITION BY snapshot_id))::DECIMAL(38,0) AS database_bytes FROM {entries_of("relations")})
+       (row_number() OVER (PARTITION BY snapshot_id ORDER BY total_bytes DESC NULLS FIRST, place))::INT AS size_rank,
+       nspname || '.' || relname AS relation, relkind, total_bytes, CASE {_READABLE_SIZE} END AS total_size,
+       database_bytes
+FROM (
+    SELECT *, (sum(total_bytes) OVER (PARTITION BY snapshot_id))::DECIMAL(38,0) AS database_bytes
+    FROM {entries_of("relations")}
+)
 WHERE relkind <> 'i' AND nspname NOT IN ('pg_catalog', 'information_schema') AND NOT starts_with(nspname, 'pg_toast')
 """
 
@@ -88,10 +94,12 @@ WITH RECURSIVE steps AS (
     FROM {entries_of("view_usage")} WHERE view_schema || view_name || table_schema || table_name IS NOT NULL
 ),
 walks(snapshot_id, view_schema, view_name, n, taken) AS (
-    SELECT snapshot_id, view_schema, view_name, n, 1 FROM steps WHERE table_schema = 'bookings' AND table_name = 'flights'
+    SELECT snapshot_id, view_schema, view_name, n, 1 FROM steps
+    WHERE table_schema = 'bookings' AND table_name = 'flights'
     UNION
     SELECT s.snapshot_id, s.view_schema, s.view_name, s.n, taken + 1
-    FROM walks w JOIN steps s ON s.snapshot_id = w.snapshot_id AND table_schema = w.view_schema AND table_name = w.view_name
+    FROM walks w
+    JOIN steps s ON s.snapshot_id = w.snapshot_id AND table_schema = w.view_schema AND table_name = w.view_name
     WHERE taken <= 2 * s.n
 )
 SELECT snapshot_id, view_schema, view_name, min(taken) AS depth,

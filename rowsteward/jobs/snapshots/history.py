@@ -80,7 +80,8 @@ def live_row_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         read_table(spark, input_dir, "server_snapshots")
         .select("server", *_IN_TIME, F.inline(readings))
         .groupBy("server", "nspname", "relname")
-        .agg(F.count("*").alias("readings"), first.alias("first_rows"), last.alias("last_rows"), (last - first).alias("row_change"))
+        .agg(F.count("*").alias("readings"), first.alias("first_rows"), last.alias("last_rows"))
+        .withColumn("row_change", F.col("last_rows") - F.col("first_rows"))
     )
 
 

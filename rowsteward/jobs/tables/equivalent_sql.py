@@ -3,12 +3,13 @@
 APPENDED_SALES_SQL = """
 SELECT shop, sales_id, good_id, sales_time, sales_qty FROM good_sales
 UNION ALL
-SELECT shop, sales_id, new_good_id, new_sales_time, new_sales_qty FROM (SELECT DISTINCT * FROM sale_changes) WHERE op = 'I'
+SELECT shop, sales_id, new_good_id, new_sales_time, new_sales_qty
+FROM (SELECT DISTINCT * FROM sale_changes) WHERE op = 'I'
 """
 
 REENTERED_SALES_SQL = """
 SELECT seq AS source_seq, shop,
-       (SELECT coalesce(max(sales_id), 0) FROM (SELECT sales_id FROM good_sales UNION SELECT sales_id FROM sale_changes))
+       coalesce(greatest((SELECT max(sales_id) FROM good_sales), (SELECT max(sales_id) FROM sale_changes)), 0)
            + row_number() OVER (ORDER BY seq) AS sales_id,
        old_good_id AS good_id, TIMESTAMPTZ '2023-07-01 00:00:00+00' AS sales_time, old_sales_qty AS sales_qty
 FROM (SELECT DISTINCT * FROM sale_changes) WHERE op = 'D'

@@ -58,7 +58,7 @@ def random_orders(ids: DataFrame, seed: int) -> DataFrame:
     return ids.select(
         row,
         nearest_integer(uniform(row, seed, "user"), HIGHEST_USER_ID).alias("user_id"),
-        F.date_add(F.lit(FIRST_ORDER_DATE), nearest_integer(uniform(row, seed, "date"), ORDER_DAYS)).alias("order_date"),
+        (F.lit(FIRST_ORDER_DATE) + nearest_integer(uniform(row, seed, "date"), ORDER_DAYS)).alias("order_date"),
         pick(uniform(row, seed, "status"), ORDER_STATUSES).alias("status"),
         F.concat_ws(" ", *words).alias("some_text"),
     )

@@ -35,7 +35,9 @@ def clustered_lookup(
     in_shop = F.col("shop") == shop
     in_range = (F.col("sales_time") >= instant(start)) & (F.col("sales_time") < instant(end))
     lookups = {"first_key": in_shop, "second_key": in_range, "both_keys": in_shop & in_range}
-    return union_all(copy.where(wanted).select(F.lit(name).alias("lookup_name"), *SALE) for name, wanted in lookups.items())
+    return union_all(
+        copy.where(wanted).select(F.lit(name).alias("lookup_name"), *SALE) for name, wanted in lookups.items()
+    )
 
 
 def filtered_extract(
@@ -79,7 +81,8 @@ def sorted_export(spark: SparkSession, input_dir: str, output_dir: str | None =
 def clustered(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A Parquet scan sorted by ``keys``. Ties are broken, so one key value can fill many files."""
     order = [*keys, "_origin"]
-    return scan.withColumn("_origin", row_origin()).repartitionByRange(*order).sortWithinPartitions(*keys).drop("_origin")
+    ranged = scan.withColumn("_origin", row_origin()).repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*keys).drop("_origin")
 
 
 def store_extract(extract: StoredTable, table: DataFrame, column: str, below: Decimal) -> None:

@@ -77,7 +77,8 @@ def _split_by_size(edges: DataFrame, graph: Sequence[str]) -> tuple[DataFrame, D
     oversized, found = checkpoint_and_measure(oversized, F.count("*"))
     if not found:
         return edges, None
-    ends = [F.struct(F.struct(*graph).alias("graph"), F.col(end).alias("id")).alias(end) for end in ("source", "target")]
+    key = F.struct(*graph).alias("graph")
+    ends = [F.struct(key, F.col(end).alias("id")).alias(end) for end in ("source", "target")]
     large = lookup_join(edges, oversized, graph, "left_semi").select(*ends).distinct()
     return lookup_join(edges, oversized, graph, "left_anti"), scratch_table(large)
 

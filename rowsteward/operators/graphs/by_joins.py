@@ -94,7 +94,9 @@ def reach_from_roots(edges: DataFrame) -> DataFrame:
 
 def _both_labels(edges: DataFrame) -> DataFrame:
     reverse = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    upstream, downstream = side_by_side(edges.sparkSession, lambda: _first_ancestors(edges), lambda: _first_ancestors(reverse))
+    upstream, downstream = side_by_side(
+        edges.sparkSession, lambda: _first_ancestors(edges), lambda: _first_ancestors(reverse)
+    )
     return scratch_table(upstream.toDF("node", "upstream").join(downstream.toDF("node", "downstream"), "node"))
 
 

@@ -108,4 +108,5 @@ def _as_text(value: Column, kind: DataType) -> Column:
 
 def _column_list(rows: DataFrame) -> DataFrame:
     """One row per column, so that an empty table is profiled too."""
-    return rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(rows.columns)).alias("column_no", "column_name"))
+    names = F.posexplode(F.lit(rows.columns)).alias("column_no", "column_name")
+    return rows.sparkSession.range(0, 1, 1, 1).select(names)

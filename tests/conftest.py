@@ -19,8 +19,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with summer time and an odd offset, since no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
-    session = build_session("local[4]", conf)
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

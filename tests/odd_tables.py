@@ -34,7 +34,9 @@ def odd_tables(seed: int) -> dict[str, Rows]:
 def _arriving(rng: Random, rows: list) -> list:
     """The rows roughly in order, with some repeated and some very late."""
     placed = [(place, row) for place, row in enumerate(rows) for _ in range(rng.choice([1] * 9 + [2, 3]))]
-    return [row for _, row in sorted(placed, key=lambda pair: pair[0] + (rng.random() < 0.25) * rng.random() * len(rows))]
+    return [
+        row for _, row in sorted(placed, key=lambda pair: pair[0] + (rng.random() < 0.25) * rng.random() * len(rows))
+    ]
 
 
 def _often(rng: Random, usual: object, *odd: object, chance: float = 0.12) -> object:
@@ -96,8 +98,13 @@ def _account_journal(rng: Random) -> list:
 
 
 def _airports() -> list:
-    zones = ["Europe/Berlin", "Asia/Kathmandu", "America/St_Johns", "UTC", None, "Outer/Nowhere", "+05:00", "europe/berlin"]
-    return [(code * 3, f"Port {code}", None if code < "C" else "Town", zones[index % 8]) for index, code in enumerate("ABCDEFGHIJKL")]
+    zones = [
+        "Europe/Berlin", "Asia/Kathmandu", "America/St_Johns", "UTC", None, "Outer/Nowhere", "+05:00", "europe/berlin"
+    ]
+    return [
+        (code * 3, f"Port {code}", None if code < "C" else "Town", zones[index % 8])
+        for index, code in enumerate("ABCDEFGHIJKL")
+    ]
 
 
 def _flights(rng: Random) -> list:
@@ -165,16 +172,21 @@ def _log(rng: Random, records: int) -> list[str]:
         clock = f"2023-05-08 {rng.choice(['00', '23'])}:{rng.randrange(60):02d}:59.999"
         clock = _often(rng, clock, "2023-02-29 00:00:00.000", "2023-05-08 24:00:00.000", "2023-05-08 10:00:60.000")
         zone = rng.choice(["UTC", "UTC", "+05", "-04", "-18", "+19"])
-        line = f"{clock} {zone} [{pid}] {rng.choice(['', 'app@shop ', '[unknown]@[unknown] ', 'кассир@x: '])}{level}:  {text}"
-        return _often(rng, line, "\t" + line, line.replace(":  ", ": "), line + " ", line.replace("[", "[0"), chance=0.06)
+        session = rng.choice(["", "app@shop ", "[unknown]@[unknown] ", "кассир@x: "])
+        line = f"{clock} {zone} [{pid}] {session}{level}:  {text}"
+        return _often(
+            rng, line, "\t" + line, line.replace(":  ", ": "), line + " ", line.replace("[", "[0"), chance=0.06
+        )
 
     def wait(state: str) -> str:
-        target = _often(rng, f"transaction {rng.randrange(4)}", "tuple (0,1) after 1.000 ms", "", "transaction " + "9" * 19)
+        target = _often(
+            rng, f"transaction {rng.randrange(4)}", "tuple (0,1) after 1.000 ms", "", "transaction " + "9" * 19
+        )
         millis = rng.choice(["200.000", "200.001", "0.500", "999999999999.999", f"{rng.randrange(9000)}.125", "300.00"])
         return f"process {rng.randrange(3)} {state} ShareLock on {target} after {millis} ms"
 
     def edge() -> str:
-        return f"Process {rng.randrange(8, 12)} waits for ShareLock on x; blocked by process {rng.randrange(8, 12):02d}."
+        return f"Process {rng.randrange(8, 12)} waits for a lock; blocked by process {rng.randrange(8, 12):02d}."
 
     lines = ["\tFROM somewhere;", ""][: rng.randrange(3)]
     for _ in range(records):
@@ -183,11 +195,24 @@ def _log(rng: Random, records: int) -> list[str]:
         lines += rng.choice(
             [
                 [header(pid, "LOG", wait("acquired")), header(_often(rng, pid, 1), "CONTEXT", row)],
-                [header(pid, "LOG", wait(rng.choice(["still waiting for", "acquired", "detected deadlock while waiting for"])))],
+                [
+                    header(
+                        pid,
+                        "LOG",
+                        wait(rng.choice(["still waiting for", "acquired", "detected deadlock while waiting for"])),
+                    ),
+                ],
                 [header(pid, rng.choice(["ERROR", "FATAL"]), rng.choice(["deadlock detected", "", wait("acquired")]))],
-                [header(pid, rng.choice(["DETAIL", "DETAIL", "HINT"]), edge()), *(rng.choice(["\t", " ", ""]) + edge() for _ in range(5))],
+                [
+                    header(pid, rng.choice(["DETAIL", "DETAIL", "HINT"]), edge()),
+                    *(rng.choice(["\t", " ", ""]) + edge() for _ in range(5)),
+                ],
                 [header(pid, "STATEMENT", "UPDATE t SET note = 'LOG:  x'"), *["", "\tWHERE due  "][: rng.randrange(3)]],
-                [header(pid, "LOG", 'cleanup of table "t":'), "\tpages: 3 freed", f"\trows: {rng.randrange(99)} dropped"],
+                [
+                    header(pid, "LOG", 'cleanup of table "t":'),
+                    "\tpages: 3 freed",
+                    f"\trows: {rng.randrange(99)} dropped",
+                ],
                 [header(pid, "LOG", f"checkpoint done: {rng.randrange(99)} buffers, write=26.903 s, sync=0.033 s")],
             ]
         )
@@ -196,8 +221,13 @@ def _log(rng: Random, records: int) -> list[str]:
 
 def _run(rng: Random) -> list[str]:
     speeds = rng.choice([["0.0"], ["100.1"], ["100.1"], ["-7.5e3", "412.5", "0.3"]])
-    good = [f"progress: {60 * step}.0 s, {rng.choice(speeds)} tps, lat 1.{step} ms stddev 7.310, 0 failed" for step in range(5)]
-    return ["starting, please wait", "", *good[: rng.randrange(6)], _often(rng, "", ",,", "1.0, 2 tps, 3.0", "1.0,2.0,-nan")]
+    good = [
+        f"progress: {60 * step}.0 s, {rng.choice(speeds)} tps, lat 1.{step} ms stddev 7.310, 0 failed"
+        for step in range(5)
+    ]
+    return [
+        "starting, please wait", "", *good[: rng.randrange(6)], _often(rng, "", ",,", "1.0, 2 tps, 3.0", "1.0,2.0,-nan")
+    ]
 
 
 def _dump(rng: Random, length: int) -> list[str]:
@@ -218,7 +248,9 @@ def _dump(rng: Random, length: int) -> list[str]:
         fields = [_often(rng, usual, *odd, "\\N", "", chance=0.1) for usual, *odd in choices]
         return "\t".join(_often(rng, fields, fields[:9], [*fields, ""], chance=0.05))
 
-    markers = ["COPY flights (a) FROM stdin;"] * 5 + ["COPY flights_old (a) FROM stdin;", "COPY flights", "\\.", "\\. ", ""]
+    markers = ["COPY flights (a) FROM stdin;"] * 5 + [
+        "COPY flights_old (a) FROM stdin;", "COPY flights", "\\.", "\\. ", ""
+    ]
     return [_often(rng, flight(), *markers) for _ in range(length)]
 
 
@@ -227,7 +259,9 @@ def _session_locks(rng: Random) -> list:
     for snapshot_id in range(24):
         sessions = 40 if snapshot_id == 0 else rng.randrange(2, 12)
         for pid in range(5, 5 + sessions):
-            session = (snapshot_id, "db-1", at("2023-05-08"), pid, _often(rng, "client backend", "autovacuum worker", None))
+            session = (
+                snapshot_id, "db-1", at("2023-05-08"), pid, _often(rng, "client backend", "autovacuum worker", None)
+            )
             awaited = _often(rng, pid + 1, rng.randrange(5, 6 + sessions), None, chance=0.3)
             locks = [("transactionid", None, None, pid, "ExclusiveLock", True), (None,) * 6]
             locks += [("transactionid", "stray", None, awaited, "ShareLock", False)] * (rng.random() < 0.75)
@@ -260,14 +294,24 @@ def _server_snapshots(rng: Random) -> list:
 
     def relation() -> tuple:
         sizes = [0, 10239, 10240, -10752, 10485247, 10485248, 10 * 1024**4, 2**63 - 1, -(2**63), None]
-        return *relation_name(), rng.choice(["r", "r", "v", "v", "i", None]), rng.choice(sizes), _often(rng, rng.randrange(99))
+        return *relation_name(), rng.choice(["r", "r", "v", "v", "i", None]), rng.choice(sizes), _often(
+            rng, rng.randrange(99)
+        )
 
     return [
         (
             snapshot_id,
             rng.choice(["db-1", "db-1", "db-2", "db 3"]),
             at("2023-05-08") + timedelta(hours=rng.randrange(40)),
-            _often(rng, f"{rng.randrange(3):X}/{rng.randrange(1 << 32):x}", None, "FFFFFFFF/FFFFFFFF", "0/0\n", "1/123456789", chance=0.2),
+            _often(
+                rng,
+                f"{rng.randrange(3):X}/{rng.randrange(1 << 32):x}",
+                None,
+                "FFFFFFFF/FFFFFFFF",
+                "0/0\n",
+                "1/123456789",
+                chance=0.2,
+            ),
             _often(rng, rng.randrange(4)),
             _often(rng, rng.random() * 1e6),
             _often(rng, rng.random() * 1e3),
@@ -282,6 +326,9 @@ def _server_snapshots(rng: Random) -> list:
 
 
 def _documents(rng: Random) -> list:
-    words = "Things THING thingy something things2 thing_s cities ties ies gas bus focus class its this ands The ÉTÉS ٣ ² 𐐀s".split()
-    texts = [None, "", " the, of ", *(rng.choice(" \n-.'").join(rng.choices(words, k=rng.randrange(9))) for _ in range(60))]
+    words = "Things THING thingy something things2 thing_s cities ties ies gas bus focus class its this".split()
+    words += ["ands", "The", "ÉTÉS", "٣", "²", "𐐀s"]
+    texts = [
+        None, "", " the, of ", *(rng.choice(" \n-.'").join(rng.choices(words, k=rng.randrange(9))) for _ in range(60))
+    ]
     return [(doc_id, text, _often(rng, "en"), "made up", None) for doc_id, text in enumerate(texts)]

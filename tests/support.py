@@ -58,11 +58,15 @@ def text_file(name: str, *lines: str, server: str = "db") -> list[tuple]:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows, or some of their columns, in a fixed order with nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
     return sorted(rows, key=lambda row: [(value is not None, _sortable(value)) for value in row])
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sortable(value: object) -> object:
     return round(value, 6) if isinstance(value, float) else value
 
@@ -75,8 +79,8 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    found, expected = result.toArrow(), run_sql(statement, folder)
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str) -> None:
+    found, expected = _as_table(result), run_sql(statement, folder)
     assert list(zip(found.schema.names, found.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
     tolerant = [
         tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in row)

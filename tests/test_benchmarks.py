@@ -20,11 +20,23 @@ def trials(folder: str, held_out_factor: float = 1.0) -> str:
         commit, memory, colour = rng.choice(["on", "off"]), rng.uniform(1000, 2000), rng.choice(["red", "blue", None])
         if number == 19:
             commit = "on"
-        tps = memory * (2 if commit == "off" else 1) * rng.uniform(0.99, 1.01) * (held_out_factor if number % 4 == 3 else 1)
-        settings = [("synchronous_commit", commit, None, "enum", "user"), ("memory", str(memory), "kB", "real", "postmaster")]
+        tps = memory * (2 if commit == "off" else 1) * rng.uniform(0.99, 1.01) * (
+            held_out_factor if number % 4 == 3 else 1
+        )
+        settings = [
+            ("synchronous_commit", commit, None, "enum", "user"), ("memory", str(memory), "kB", "real", "postmaster")
+        ]
         settings.append(("colour", colour, None, "string", "user"))
         lines.append((server, name, 1, f"progress: 60.0 s, {tps:.1f} tps, lat 1.0 ms"))
-        snapshots.append({"snapshot_id": number, "server": server, "taken_at": at("2023-05-08"), "bench_file": name, "settings": settings})
+        snapshots.append(
+            {
+                "snapshot_id": number,
+                "server": server,
+                "taken_at": at("2023-05-08"),
+                "bench_file": name,
+                "settings": settings,
+            },
+        )
     return deliver(folder, file_lines=lines, server_snapshots=snapshots)
 
 
@@ -35,7 +47,9 @@ def test_a_folder_of_outputs_is_parsed_and_bad_files_are_reported(spark, inputs,
     (folder / "good.txt").write_bytes(b"starting, wait\r\nprogress: 60.0 s, 563.4 tps, lat 14.191 ms stddev 13.372\r\n")
     (folder / "cut.txt").write_text("1.0, 2.0, 3.0\n\n1.0, 2.0, 3\n1.0,,")
     (folder / "other.TXT").write_text("1.0, 2.0, 3.0\n")
-    assert rows_of(progress_series(spark, inputs, output, raw_files=True)) == [("db 1+2", "good.txt", 2, 60.0, 563.4, 14.191)]
+    assert rows_of(progress_series(spark, inputs, output, raw_files=True)) == [
+        ("db 1+2", "good.txt", 2, 60.0, 563.4, 14.191)
+    ]
     assert rows_of(stored(spark, output, "refused_files").read()) == [("db 1+2", "cut.txt", 3, "1.0, 2.0, 3")]
 
 
@@ -65,4 +79,6 @@ def test_advice_names_the_setting_that_matters_and_its_risk(spark, inputs):
     advice = settings_advice(spark, trials(inputs))
     assert set(rows_of(advice, "name")) == {("synchronous_commit",)}
     columns = ("advice_rank", "current_setting", "advised_setting", "expected_gain", "needs_restart", "risks_data_loss")
-    assert rows_of(advice.where("server = 'db-0'"), *columns) == [(1, "on", "off", pytest.approx(1, abs=0.05), False, True)]
+    assert rows_of(advice.where("server = 'db-0'"), *columns) == [
+        (1, "on", "off", pytest.approx(1, abs=0.05), False, True)
+    ]

@@ -31,7 +31,7 @@ def test_each_kind_of_join_keeps_the_right_rows(spark, depot):
 
 
 def test_a_comma_join_in_sql_is_the_inner_join(spark, depot):
-    statement = "SELECT b.id, route, id_model, m.id AS model, (SELECT name) FROM bus b, model_bus m WHERE id_model = m.id"
+    statement = "SELECT b.id, route, id_model, m.id AS no, (SELECT name) FROM bus b, model_bus m WHERE id_model = m.id"
     assert rows_of(sql(spark, depot, statement=statement)) == rows_of(bus_model_inner(spark, depot))
 
 

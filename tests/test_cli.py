@@ -43,4 +43,6 @@ def test_sql_functions_count_and_convert_like_a_database(spark, odd_dir):
                array_item(array('a', 'b'), 0), array_item(array('a', 'b'), 2),
                local_time('Asia/Kathmandu', TIMESTAMP '2023-01-01 00:00:00Z')
     """
-    assert tuple(sql(spark, odd_dir, statement=statement).first()) == (10, 0, 0, 7, 3, None, "b", datetime(2023, 1, 1, 5, 45))
+    assert tuple(sql(spark, odd_dir, statement=statement).first()) == (
+        10, 0, 0, 7, 3, None, "b", datetime(2023, 1, 1, 5, 45)
+    )

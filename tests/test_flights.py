@@ -19,7 +19,9 @@ from tests.support import assert_matches_sql, at, deliver, plan_of, rows_of, sto
 AIRPORTS = [("AAA", "North", "Berlin", "Europe/Berlin"), ("BBB", "South", "Kathmandu", "Asia/Kathmandu")]
 
 
-def flight(flight_id: int, departure: str, flight_no: str = "ZZ0001", status: str = "Scheduled", to: str = "BBB") -> tuple:
+def flight(
+    flight_id: int, departure: str, flight_no: str = "ZZ0001", status: str = "Scheduled", to: str = "BBB"
+) -> tuple:
     return flight_id, flight_no, at(departure), at("2018-06-01"), "AAA", to, status, "K10", None, None
 
 
@@ -51,8 +53,12 @@ def test_migration_moves_quarantines_reports_and_rebinds(spark, inputs, output):
     ]
     deliver(inputs, flights=flights, airports=AIRPORTS, ticket_flights=[("t1", 1), ("t2", 3)])
     moved = partition_migrate(spark, inputs, output, schema="airline")
-    assert rows_of(moved, "flight_id", "departure_month") == [(1, "2017-05"), (2, "2017-06"), (2, "2017-06"), (5, "2017-07")]
-    assert rows_of(stored(spark, output, "quarantine").read(), "flight_id", "broken_rules") == [(3, "no_partition"), (4, "status")]
+    assert rows_of(moved, "flight_id", "departure_month") == [
+        (1, "2017-05"), (2, "2017-06"), (2, "2017-06"), (5, "2017-07")
+    ]
+    assert rows_of(stored(spark, output, "quarantine").read(), "flight_id", "broken_rules") == [
+        (3, "no_partition"), (4, "status")
+    ]
     assert rows_of(stored(spark, output, "repeated_flight_ids").read()) == [(2, 2)]
     assert rows_of(stored(spark, output, "broken_foreign_keys").read(), "missing_value") == [("3",), ("XXX",)]
     assert rows_of(spark.sql("SHOW TABLES IN airline").where(~F.col("isTemporary")), "tableName") == [("flights",)]
@@ -85,7 +91,9 @@ def test_a_migration_stopped_between_the_renames_is_finished_by_the_next_run(spa
 
 
 def test_one_bad_row_keeps_its_whole_batch_out(spark, inputs, output):
-    flights = [flight(1, "2017-06-01"), flight(2, "2017-06-02", status="Lost", to="XXX"), flight(3, "2017-06-01", "ZZ0002")]
+    flights = [
+        flight(1, "2017-06-01"), flight(2, "2017-06-02", status="Lost", to="XXX"), flight(3, "2017-06-01", "ZZ0002")
+    ]
     report = guarded_load(spark, deliver(inputs, flights=flights, airports=AIRPORTS), output)
     assert rows_of(report) == [("ZZ0001", 2, 1, 0), ("ZZ0002", 1, 0, 1)]
     assert rows_of(stored(spark, output, "flights").read()) == flights[2:]
@@ -109,7 +117,11 @@ def test_rejected_dump_lines_get_a_reason_and_a_second_load_adds_nothing(spark,
 
 
 def test_exported_dumps_load_back_exactly(spark, inputs, output):
-    plain = [flight(1, "2017-06-01T10:00:01"), flight(1, "2017-06-01T10:00:01"), flight(2, "2017-11-05T04:00", "ЯЯ0002", ' "a", ')]
+    plain = [
+        flight(1, "2017-06-01T10:00:01"),
+        flight(1, "2017-06-01T10:00:01"),
+        flight(2, "2017-11-05T04:00", "ЯЯ0002", ' "a", '),
+    ]
     tabbed = flight(3, "2017-06-01", status="On\tTime")
     deliver(inputs, flights=plain[:2])
     manifest = dump_export(spark, deliver(inputs, flights=[plain[2], tabbed]), output)

@@ -54,7 +54,9 @@ def test_late_lines_complete_and_correct_a_stored_error(spark, inputs, output):
         ([6], "deadlock detected", "UPDATE accounts\n\tSET amount = 0;"),
     ):
         deliver(inputs, file_lines=[lines[number - 1] for number in arrived])
-        assert rows_of(log_errors_stream(spark, inputs, output), "message", "failed_statement") == [(message, statement)]
+        assert rows_of(log_errors_stream(spark, inputs, output), "message", "failed_statement") == [
+            (message, statement)
+        ]
 
 
 def test_percentiles_are_real_waits_near_their_place(spark, odd_dir):

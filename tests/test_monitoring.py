@@ -16,7 +16,9 @@ def snapshot(snapshot_id: int, **columns) -> dict:
 
 
 def test_a_session_that_upgrades_its_own_lock_does_not_block_itself(spark, inputs):
-    locks = [lock(1, "t", "ShareLock", True), lock(1, "t", "ExclusiveLock", False), lock(2, "t", "ExclusiveLock", False)]
+    locks = [
+        lock(1, "t", "ShareLock", True), lock(1, "t", "ExclusiveLock", False), lock(2, "t", "ExclusiveLock", False)
+    ]
     deliver(inputs, session_locks=locks)
     assert rows_of(blocking_sessions(spark, inputs), "pid", "blockers") == [(1, ""), (2, "1")]
     assert rows_of(root_blockers(spark, inputs)) == [(1, 1, 1, 1, 1)]
@@ -27,7 +29,11 @@ def test_a_crowded_queue_and_a_long_chain_are_not_expanded_into_pairs(spark, inp
     size = 10_000
     readers = [lock(pid, "t", "AccessShareLock", True) for pid in range(size)]
     writers = [lock(size + pid, "t", "AccessExclusiveLock", False) for pid in range(size)]
-    ring = [lock(2 * size + pid, f"r{(pid + step) % size}", "ExclusiveLock", step == 0) for pid in range(size) for step in (0, 1)]
+    ring = [
+        lock(2 * size + pid, f"r{(pid + step) % size}", "ExclusiveLock", step == 0)
+        for pid in range(size)
+        for step in (0, 1)
+    ]
     deliver(inputs, session_locks=readers + writers + ring)
     assert rows_of(root_blockers(spark, inputs)) == [(1, pid, size, size, 1) for pid in range(size)]
     assert rows_of(wait_cycles(spark, inputs)) == [(1, 2 * size + pid, 2 * size, size) for pid in range(size)]
@@ -42,7 +48,10 @@ def test_the_lock_view_takes_its_table(spark, inputs):
 def test_log_volume_and_checkpoint_time(spark, inputs):
     names = ("lsn", "checkpoints_timed", "checkpoint_write_time", "checkpoint_sync_time")
     readings = [("0/16FB6B8", 0, 0.0, 0.0), ("0/16537010", 20, 538065.0, 656.0)]
-    rows = [snapshot(number, stats_reset=at("2023-05-01"), **dict(zip(names, values))) for number, values in enumerate(readings)]
+    rows = [
+        snapshot(number, stats_reset=at("2023-05-01"), **dict(zip(names, values)))
+        for number, values in enumerate(readings)
+    ]
     deltas = counter_deltas(spark, deliver(inputs, server_snapshots=rows))
     assert rows_of(deltas) == [(1, "db", 0, 350_468_440, 20, 17_523_422.0, pytest.approx(26.93605))]
 

@@ -6,7 +6,12 @@ from rowsteward.jobs.replication.audits import ChecksumMismatch, checksum_audit
 from rowsteward.jobs.replication.feeds import apply_changes, publish, published_feed, read_at_position
 from rowsteward.jobs.replication.replay import SALE, final_sales
 from rowsteward.jobs.replication.replica import SalesReplica
-from rowsteward.jobs.replication.subscriptions import replicate_fan_in, subscribe, subscribe_from_now, subscribe_with_copy
+from rowsteward.jobs.replication.subscriptions import (
+    replicate_fan_in,
+    subscribe,
+    subscribe_from_now,
+    subscribe_with_copy,
+)
 from rowsteward.plans.checkpoints import checkpoint
 from rowsteward.sources.inputs import read_tables
 from rowsteward.sources.workspace import Workspace
@@ -20,7 +25,9 @@ def change(seq: int, op: str, sales_id: int | None, quantity: int | None = None,
 
 def test_batches_merge_in_any_order_and_keep_the_previous_state(spark, inputs, output):
     sales = [(1, "a", None, None, 1), (2, "b", None, None, 2)]
-    first = [change(20, "T", None), change(30, "I", 3, 3), change(50, "D", 4), change(51, "X", 3), change(52, "U", None)]
+    first = [
+        change(20, "T", None), change(30, "I", 3, 3), change(50, "D", 4), change(51, "X", 3), change(52, "U", None)
+    ]
     late = [change(10, "I", 5, 5), change(40, "I", 4, 4), change(25, "U", 3, 9), change(60, "U", 1, 6)]
     apply_changes(spark, deliver(inputs, good_sales=sales, sale_changes=first), output)
     merged = apply_changes(spark, deliver(inputs, sale_changes=late), output)
@@ -36,7 +43,10 @@ def test_a_pinned_reader_does_not_see_later_commits(spark, inputs):
 
 @pytest.mark.parametrize(
     ("subscription", "column", "expected"),
-    [(subscribe_from_now, "last_seq", [(3, 20)]), (subscribe_with_copy, "origin", [(1, "copy"), (2, "copy"), (3, "stream")])],
+    [
+        (subscribe_from_now, "last_seq", [(3, 20)]),
+        (subscribe_with_copy, "origin", [(1, "copy"), (2, "copy"), (3, "stream")]),
+    ],
 )
 def test_the_start_position_survives_a_restart(spark, inputs, output, subscription, column, expected):
     deliver(inputs, good_sales=[(1, "a")], sale_changes=[change(10, "I", 2, day="2023-04-01"), change(40, "D", 4)])
@@ -78,7 +88,9 @@ def test_checksums_find_exactly_the_altered_buckets(spark, odd_dir):
 
 def test_an_audit_can_fail_warn_and_accept(spark, inputs, output, caplog):
     # The update only moves a value into another column.
-    deliver(inputs, good_sales=[(1, "a", 7), (9, "a"), (17, "a")], sale_changes=[change(1, "U", 1, 7), change(2, "D", 9)])
+    deliver(
+        inputs, good_sales=[(1, "a", 7), (9, "a"), (17, "a")], sale_changes=[change(1, "U", 1, 7), change(2, "D", 9)]
+    )
     with pytest.raises(ChecksumMismatch, match="2 buckets"):
         checksum_audit(spark, inputs, output, strict=True)
     warned = checksum_audit(spark, inputs, output, accept="bucket = 0")

@@ -1,5 +1,8 @@
 """Every job with an exact result agrees with an independent SQL statement, in names, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from rowsteward.jobs.catalogue import JOBS
@@ -20,28 +23,56 @@ def empty_dir(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def run(spark, request, outcomes):
+    """Gives a job's rows and plan. The first case of a test runs the jobs of all its cases side by side."""
+
+    def evaluate(name: str, folder: str) -> tuple[pa.Table, str]:
+        result = JOBS[name](spark, folder)
+        return result.toArrow(), plan_of(result)
+
+    def outcome(name: str, folder: str) -> tuple[pa.Table, str]:
+        test = request.function
+        if test not in outcomes:
+            cases = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test] = {case: pool.submit(evaluate, case, folder) for case in cases}
+        return outcomes[test][name].result()
+
+    return outcome
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, small_dir, name):
-    result = JOBS[name](spark, small_dir)
-    assert_matches_sql(result, STATEMENTS[name], small_dir)
-    assert not any(step in plan_of(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+def test_on_sample_tables(run, small_dir, name):
+    rows, plan = run(name, small_dir)
+    assert_matches_sql(rows, STATEMENTS[name], small_dir)
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert run_sql(STATEMENTS[name], odd_dir).num_rows > 0
-    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+def test_on_odd_rows(run, odd_dir, name):
+    rows, _ = run(name, odd_dir)
+    assert_matches_sql(rows, STATEMENTS[name], odd_dir)
+    assert rows.num_rows > 0
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)
-def test_on_the_paths_for_huge_tables(spark, odd_dir, as_if_huge, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+def test_on_the_paths_for_huge_tables(run, odd_dir, as_if_huge, name):
+    rows, _ = run(name, odd_dir)
+    assert_matches_sql(rows, STATEMENTS[name], odd_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_on_empty_tables(run, empty_dir, name):
+    rows, _ = run(name, empty_dir)
     if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+        assert_matches_sql(rows, STATEMENTS[name], empty_dir)
+    elif name in ("distinct_estimates", "dump_export"):
+        assert set(rows["row_count"].to_pylist()) == {0}
     else:
-        assert result.isEmpty() == (name not in ("distinct_estimates", "sql"))
+        assert (rows.num_rows > 0) == (name == "sql")

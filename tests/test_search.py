@@ -90,4 +90,6 @@ def test_adding_lexemes_keeps_every_column_and_row(spark, odd_dir, output):
 def test_a_plural_term_finds_a_sixth_of_the_generated_orders(spark):
     orders = random_orders(spark.range(30_000), seed=0)
     matches = orders.where(F.arrays_overlap(lexemes(F.col("some_text")), lexemes(F.lit("britains"))))
-    assert matches.count() == orders.where(F.col("some_text").contains("Britain")).count() == pytest.approx(5000, rel=0.05)
+    assert matches.count() == orders.where(F.col("some_text").contains("Britain")).count() == pytest.approx(
+        5000, rel=0.05
+    )

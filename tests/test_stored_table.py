@@ -14,7 +14,9 @@ from tests.support import rows_of
 
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, output):
     StoredTable(spark, output).replace(spark.range(2), position=1)
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
     with pytest.raises(PySparkException):
         StoredTable(spark, output).append(failing, position=2)
     table = StoredTable(spark, output)

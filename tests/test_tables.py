@@ -38,7 +38,9 @@ def test_ids_continue_after_the_highest_ever_issued(spark, inputs, output):
     assert (table.notes["highest_id"], table.read().count()) == (12, 5)
 
 
-@pytest.mark.parametrize(("job", "table"), [(bulk_changes.update_where, "flights"), (bulk_changes.update_from, "ticket_flights")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(bulk_changes.update_where, "flights"), (bulk_changes.update_from, "ticket_flights")]
+)
 def test_updates_report_how_many_rows_they_changed(spark, odd_dir, output, job, table):
     updated = job(spark, odd_dir, output).where("is_updated").count()
     assert stored(spark, output, table).notes["updated_rows"] == updated > 0
@@ -46,7 +48,9 @@ def test_updates_report_how_many_rows_they_changed(spark, odd_dir, output, job,
 
 def test_deleted_and_remaining_rows_add_up(spark, odd_dir, output):
     remaining = bulk_changes.delete_where(spark, odd_dir, output).count()
-    assert remaining + stored(spark, output, "sales").notes["deleted_rows"] == run_sql("FROM good_sales", odd_dir).num_rows
+    assert remaining + stored(spark, output, "sales").notes["deleted_rows"] == run_sql(
+        "FROM good_sales", odd_dir
+    ).num_rows
 
 
 def test_exported_files_are_in_order_and_equal_rows_do_not_crowd_one(spark, tune, odd_dir, output):
@@ -99,7 +103,9 @@ def test_histogram_bounds_are_real_values_near_their_place(spark, folder):
     bounds = [bound for _, bound in rows_of(inspection.histogram_bounds(spark, folder))]
     assert (len(bounds), bounds[0], bounds[-1]) == (101, amounts[0], amounts[-1]) and bounds == sorted(bounds)
     for number, bound in enumerate(bounds):
-        distances = [abs(place - len(amounts) * number / 100) for place, value in enumerate(amounts, 1) if value == bound]
+        distances = [
+            abs(place - len(amounts) * number / 100) for place, value in enumerate(amounts, 1) if value == bound
+        ]
         assert min(distances) <= 0.002 * len(amounts) + 1
 
 
@@ -107,7 +113,9 @@ def test_common_values_are_found_among_many_rare_ones(spark, inputs):
     products = [*[1] * 20_000, *[2] * 610, *[3] * 290, *[None] * 5000, *range(10, 40_000)]
     deliver(inputs, sale_changes=[{"new_good_id": product} for product in products])
     close = {"abs": 150}
-    assert rows_of(inspection.common_values(spark, inputs)) == [(1, pytest.approx(20_000, **close)), (2, pytest.approx(610, **close))]
+    assert rows_of(inspection.common_values(spark, inputs)) == [
+        (1, pytest.approx(20_000, **close)), (2, pytest.approx(610, **close))
+    ]
 
 
 SIZE = 40_000
@@ -133,7 +141,9 @@ def test_orders_follow_their_distribution(spark, inputs):
     assert (min(days), max(days)) == (date(2019, 1, 1), date(2019, 10, 28))
     assert_shares(statuses, {"returned": 1 / 4, "completed": 1 / 4, "placed": 1 / 4, "shipped": 1 / 8, None: 1 / 8})
     later_words = "the capital of Great Britain some another example with words".split()
-    expected = dict.fromkeys(["go", "space", "sun", "London"], 1 / 5) | dict.fromkeys(later_words, 1 / 6) | {"": 1 / 180}
+    expected = dict.fromkeys(["go", "space", "sun", "London"], 1 / 5) | dict.fromkeys(
+        later_words, 1 / 6
+    ) | {"": 1 / 180}
     assert_shares([word for text in texts for word in text.split(" ")], expected)
 
 
