@@ -7,7 +7,7 @@ from rowsteward.jobs.mart.pricing import current_goods, deltas_at_own_prices, va
 from rowsteward.jobs.mart.totals import add_deltas, checked, counted_deltas, opening_mart
 from rowsteward.jobs.replication.replay import final_sales
 from rowsteward.operators.ordered import Total, with_preceding
-from rowsteward.plans.checkpoints import checkpoint
+from rowsteward.plans.checkpoints import scratch_table
 from rowsteward.plans.shaping import side_by_side, union_all
 from rowsteward.sources.inputs import read_tables
 
@@ -47,9 +47,9 @@ def mart_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _opening_and_deltas(sales: DataFrame, history: DataFrame, changes: DataFrame) -> list[DataFrame]:
-    """Both are read twice, so they are computed once."""
+    """Both are read several times, so they are computed once."""
     return side_by_side(
         sales.sparkSession,
-        lambda: checkpoint(opening_mart(sales, history)),
-        lambda: checkpoint(deltas_at_own_prices(changes, history)),
+        lambda: scratch_table(opening_mart(sales, history)),
+        lambda: scratch_table(deltas_at_own_prices(changes, history)),
     )

@@ -17,6 +17,7 @@ from rowsteward.jobs.replication.replay import (
 from rowsteward.jobs.replication.replica import SalesReplica
 from rowsteward.operators.compare import keyed_difference, table_digest
 from rowsteward.operators.ordered import number_rows
+from rowsteward.plans.checkpoints import checkpoint
 from rowsteward.plans.shaping import side_by_side
 from rowsteward.sources.inputs import read_table, read_tables
 from rowsteward.sources.stored_table import StoredTable
@@ -73,7 +74,7 @@ def publish(feed: StoredTable, before: DataFrame, after: DataFrame) -> DataFrame
 
     Returns them. If the feed already ends with just these changes, nothing is added.
     """
-    changes = keyed_difference(before.select(*SALE), after.select(*SALE), SALE_KEY)
+    changes = checkpoint(keyed_difference(before.select(*SALE), after.select(*SALE), SALE_KEY))
     if not feed.exists or table_digest(_last_publication(feed).select(*changes.columns)) != table_digest(changes):
         start = feed.notes.get("last_seq", 0)
         numbered, last_seq = number_rows(changes, SALE_KEY, "seq", after=start)

@@ -1,6 +1,6 @@
 """Getting to know a table: a few of its rows, and its statistics."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.jobs.replication.replay import SALE
@@ -17,7 +17,9 @@ def top_k(spark: SparkSession, input_dir: str, *, rows: int = 10) -> DataFrame:
     """Return the first bus routes in text order. Each task keeps only its own first few, so nothing is sorted."""
     order = [F.asc_nulls_last("route"), F.asc("id")]
     first = read_table(spark, input_dir, "bus").select("id", "route").orderBy(*order).limit(rows)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "id", "route")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("route"), "route", "id")))
+    placed = first.agg(in_order.alias("buses")).select(F.posexplode("buses").alias("index", "bus"))
+    return placed.select((F.col("index") + 1).alias("row_no"), "bus.id", "bus.route")
 
 
 def table_profile(spark: SparkSession, input_dir: str, *, table: str = "flights") -> DataFrame:

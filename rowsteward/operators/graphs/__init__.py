@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from rowsteward.operators.graphs import by_joins, in_task
 from rowsteward.operators.joins import lookup_join
+from rowsteward.operators.ordered import number_rows
 from rowsteward.plans.checkpoints import checkpoint_and_measure, scratch_table
 from rowsteward.settings import TASK_GRAPH_EDGES
 
+_ENDS = ("source", "target")
+
 
 def strong_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Label each ``node`` with a ``component`` that it shares with the nodes it both reaches and is reached by.
@@ -26,8 +29,8 @@ def strong_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     found = _solve_in_tasks(small, graph, in_task.strong_components, f"node {node}, component {node}")
     if large is None:
         return found
-    labelled = by_joins.strong_components(large)
-    return found.union(labelled.select("node.graph.*", "node.id", "component.id"))
+    labelled = large.decode(by_joins.strong_components(large.edges), "node", "component")
+    return found.unionByName(labelled)
 
 
 def reach_from_roots(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -37,7 +40,7 @@ def reach_from_roots(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     found = _solve_in_tasks(small, graph, in_task.reach_from_roots, columns)
     if large is None:
         return found
-    return found.union(by_joins.reach_from_roots(large).select("root.graph.*", "root.id", "distance", "nodes"))
+    return found.unionByName(large.decode(by_joins.reach_from_roots(large.edges), "root"))
 
 
 def cycles(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -48,9 +51,7 @@ def cycles(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     if large is None:
         return found
     # A task then receives one cycle, which is no larger than its own result row.
-    separated = by_joins.edges_on_cycles(large).select(
-        "source.graph.*", "component", F.col("source.id").alias("source"), F.col("target.id").alias("target")
-    )
+    separated = large.decode(by_joins.edges_on_cycles(large.edges), *_ENDS)
     return found.union(_solve_in_tasks(separated, [*graph, "component"], in_task.cycles, columns).drop("component"))
 
 
@@ -67,8 +68,29 @@ def _node_type(edges: DataFrame) -> str:
     return edges.schema["source"].dataType.simpleString()
 
 
-def _split_by_size(edges: DataFrame, graph: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of small graphs, and those of large ones as one graph whose nodes carry their graph's key."""
+class _NumberedGraph:
+    """Several graphs as one, with its nodes numbered in pseudo-random order. Joins on numbers are cheap."""
+
+    def __init__(self, edges: DataFrame, graph: Sequence[str]):
+        self._graph = list(graph)
+        nodes = edges.select(*graph, F.explode(F.array(*_ENDS)).alias("_id")).distinct()
+        numbered, _ = number_rows(nodes, [F.xxhash64(*nodes.columns), *nodes.columns], "_number")
+        self._nodes = scratch_table(numbered)
+        for end in _ENDS:
+            found = lookup_join(edges.withColumnRenamed(end, "_id"), self._nodes, nodes.columns)
+            edges = found.drop("_id").withColumnRenamed("_number", end)
+        self.edges = scratch_table(edges.select(*_ENDS).distinct())
+
+    def decode(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Turn the node numbers in ``columns`` back into nodes, and add the columns of their graph."""
+        for name in columns:
+            found = lookup_join(rows.drop(*self._graph).withColumnRenamed(name, "_number"), self._nodes, ["_number"])
+            rows = found.drop("_number").withColumnRenamed("_id", name)
+        return rows
+
+
+def _split_by_size(edges: DataFrame, graph: Sequence[str]) -> tuple[DataFrame, _NumberedGraph | None]:
+    """The edges of the graphs that fit a task, and the other graphs if there are any."""
     limit = TASK_GRAPH_EDGES.of(edges.sparkSession)
     edges, total = checkpoint_and_measure(edges, F.count("*"))
     if total <= limit:
@@ -77,13 +99,11 @@ def _split_by_size(edges: DataFrame, graph: Sequence[str]) -> tuple[DataFrame, D
     oversized, found = checkpoint_and_measure(oversized, F.count("*"))
     if not found:
         return edges, None
-    key = F.struct(*graph).alias("graph")
-    ends = [F.struct(key, F.col(end).alias("id")).alias(end) for end in ("source", "target")]
-    large = lookup_join(edges, oversized, graph, "left_semi").select(*ends).distinct()
-    return lookup_join(edges, oversized, graph, "left_anti"), scratch_table(large)
+    large = _NumberedGraph(scratch_table(lookup_join(edges, oversized, graph, "left_semi")), graph)
+    return lookup_join(edges, oversized, graph, "left_anti"), large
 
 
 def _solve_in_tasks(edges: DataFrame, graph: Sequence[str], solve: Callable, columns: str) -> DataFrame:
-    whole = edges.groupBy(*graph).agg(F.collect_list(F.struct("source", "target")).alias("edges"))
+    whole = edges.groupBy(*graph).agg(F.collect_list(F.struct(*_ENDS)).alias("edges"))
     answers = F.udf(solve, f"array<struct<{columns}>>", useArrow=True)("edges.source", "edges.target")
     return whole.select(*graph, F.inline(answers))

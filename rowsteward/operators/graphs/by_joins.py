@@ -32,9 +32,9 @@ def fewest_steps(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, for all nodes on a cycle and some that are alone.
 
-    Each node learns the first-ranked node that reaches it and the first-ranked node that it reaches. Where
-    they are the same, that node names its component. An edge between nodes with different answers lies on
-    no cycle and is cut, and what remains is examined again.
+    Each node learns the lowest node that reaches it and the lowest node that it reaches. Where they are the
+    same, that node names its component. An edge between nodes with different answers lies on no cycle and
+    is cut, and what remains is examined again. This is quick if the nodes are numbered in random order.
     """
     settled = []
     remaining = True
@@ -101,20 +101,20 @@ def _both_labels(edges: DataFrame) -> DataFrame:
 
 
 def _first_ancestors(edges: DataFrame) -> DataFrame:
-    """For each node, the first-ranked of the nodes that reach it, itself included. Ranks are pseudo-random."""
+    """For each node, the lowest of the nodes that reach it, itself included."""
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    labels = nodes.withColumn("label", F.struct(F.xxhash64("node").alias("rank"), "node"))
+    labels = nodes.withColumn("label", F.col("node"))
     improved = True
     while improved:
         # A node hears from its predecessors and from the ancestor it knows, which is what skips along chains.
-        jumps = labels.select(F.col("label.node").alias("source"), F.col("node").alias("target"))
+        jumps = labels.select(F.col("label").alias("source"), F.col("node").alias("target"))
         heard = edges.union(jumps).join(labels.select(F.col("node").alias("source"), "label"), "source")
         offers = union_all(
             [labels.withColumn("before", F.col("label")), heard.select(F.col("target").alias("node"), "label")]
         )
         best = offers.groupBy("node").agg(F.min("label").alias("label"), F.min("before").alias("before"))
         labels, improved = scratch_table_and_count(best, F.col("label") != F.col("before"))
-    return labels.select("node", "label.node")
+    return labels.select("node", "label")
 
 
 def _anchors(nodes: DataFrame) -> DataFrame:

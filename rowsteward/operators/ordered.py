@@ -23,6 +23,9 @@ _SAMPLES_PER_SLICE = 32
 # monotonically_increasing_id keeps the row's place in its low 33 bits and the partition above them.
 _PLACE_BITS = 33
 
+# Spark pads the partition number in a file name to five digits, so more files would not sort by name.
+_MOST_ORDERED_FILES = 100_000
+
 
 @dataclass(frozen=True, eq=False)
 class Latest:
@@ -122,7 +125,8 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after
 
     The result stays range-partitioned and sorted, so writing it gives files in that order.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    partitions = [_MOST_ORDERED_FILES] if shuffle_partitions(rows.sparkSession) > _MOST_ORDERED_FILES else []
+    ordered = rows.repartitionByRange(*partitions, *order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
     # Range bounds are sampled anew for every action; the checkpoint fixes them for both passes.
     placed = checkpoint(ordered.withColumns({"_partition": F.spark_partition_id(), name: place}))
