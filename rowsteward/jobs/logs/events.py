@@ -21,11 +21,9 @@ def log_events(
     """
     workspace = Workspace(spark, output_dir)
     table = workspace.table("records")
-    is_orphan = F.col("is_orphan")
-    assembled = assemble(read_lines(spark, input_dir, LOG_ENDING, raw_files))
     write_split(
-        assembled.withColumn("line", F.when(is_orphan, F.col("line"))),
-        is_orphan,
+        assemble(read_lines(spark, input_dir, LOG_ENDING, raw_files)),
+        F.col("is_orphan"),
         accepted=Target(table, RECORD),
         rejected=Target(workspace.table("quarantine"), [*LINE, "line"]),
     )

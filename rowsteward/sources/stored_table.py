@@ -185,8 +185,16 @@ def write_split(rows: DataFrame, is_rejected: Column, accepted: Target, rejected
     The rejected rows are committed first, so accepted rows are never visible without their quarantine.
     """
     staging = Folder(rows.sparkSession, f"{accepted.table.path}/_staging/{uuid.uuid4().hex}")
-    side = F.when(is_rejected, "rejected").otherwise("accepted")
-    rows.withColumn("side", side).write.partitionBy("side").parquet(staging.path)
+    sided = rows.withColumn("side", F.when(is_rejected, "rejected").otherwise("accepted"))
+    # Both sides share one file schema. A column that only one of them reads is null on the other.
+    own_columns = [
+        F.when(F.col("side") == side, F.col(name)).alias(name)
+        for side, own, other in (("accepted", accepted, rejected), ("rejected", rejected, accepted))
+        for name in own.columns
+        if name not in other.columns
+    ]
+    shared_columns = [name for name in accepted.columns if name in rejected.columns]
+    sided.select("side", *shared_columns, *own_columns).write.partitionBy("side").parquet(staging.path)
     for name, target in (("side=rejected", rejected), ("side=accepted", accepted)):
         source = f"{staging.path}/{name}" if staging.has(name) else None
         target.table.adopt(source, rows.select(*target.columns).schema, append=target.append)

@@ -4,6 +4,7 @@ Every stream keeps its progress in a checkpoint. Spark may repeat the last batch
 batch handler is idempotent.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rowsteward.settings import STREAM_POLL_SECONDS
 from rowsteward.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+_WATCH_SECONDS = 5
+
 
 def start_batches(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
     """Call ``handle`` with every micro-batch and its number."""
@@ -33,13 +38,16 @@ def read_appended(stream: DataFrame, workspace: Workspace, name: str) -> DataFra
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for all streams. One that fails does not stop the others; its error is raised when they end."""
-    failures = []
+    """Wait for all streams. One that fails is logged and does not stop the others; it is raised when they end."""
+    running, failures = list(queries), []
     try:
-        for query in queries:
+        while running:
+            query = running.pop(0)
             try:
-                query.awaitTermination()
+                if not query.awaitTermination(_WATCH_SECONDS):
+                    running.append(query)
             except StreamingQueryException as failure:
+                log.error("Stream %s failed: %s", query.id, failure)
                 failures.append(failure)
     finally:
         for query in queries:

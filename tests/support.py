@@ -38,10 +38,11 @@ def deliver(folder: str | Path, **tables: Iterable[dict | tuple]) -> str:
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         number = len(list(target.iterdir()))
-        file = target / f"delivery-{number:03d}.parquet"
-        pq.write_table(pa.Table.from_pylist(records, schema), file)
-        # Streams take files in the order of these times.
-        os.utime(file, (1_700_000_000 + number,) * 2)
+        draft = target / "_draft"
+        pq.write_table(pa.Table.from_pylist(records, schema), draft)
+        # Streams take files in the order of these times, and must not see one half written.
+        os.utime(draft, (1_700_000_000 + number,) * 2)
+        draft.rename(target / f"delivery-{number:03d}.parquet")
     return str(folder)
 
 

@@ -9,6 +9,7 @@ from rowsteward.functions.stemming import with_stems
 from rowsteward.jobs.search.simple import postings_build, postings_search, text_lexemes, text_match
 from rowsteward.jobs.search.stemmed import text_search_stemmed
 from rowsteward.jobs.tables.generators import random_orders
+from rowsteward.sources.inputs import read_table
 from tests.support import assert_matches_sql, deliver, rows_of, stored
 
 # Pairs of a word and its stem, which between them pass through every rule of the stemmer.
@@ -63,6 +64,12 @@ def test_stemmed_search_finds_other_forms_of_all_words(spark, inputs, output):
     assert text_search_stemmed(spark, inputs, output, term="the a", reuse_index=True).isEmpty()
 
 
+def test_stemmed_search_finds_what_stemming_every_text_finds(spark, small_dir):
+    words = rows_of(with_lexemes(tokens(read_table(spark, small_dir, "documents"), "text")), "doc_id", "lexeme")
+    expected = sorted({(doc_id,) for doc_id, lexeme in words if lexeme == "thing"})
+    assert expected and rows_of(text_search_stemmed(spark, small_dir), "doc_id") == expected
+
+
 def test_the_index_and_a_scan_agree_for_any_term(spark, odd_dir, output):
     postings_build(spark, odd_dir, output, shards=5)
     for term, is_found in (("CITY", True), ("bus ties", True), ("été", True), ("the", False), ("hing", False)):

@@ -1,5 +1,8 @@
 """Streams give the same result for any batching, after restarts, and when a batch is repeated after a crash."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -70,3 +73,21 @@ def test_a_crash_just_after_a_commit_loses_and_repeats_nothing(spark, monkeypatc
         patch.setattr(StoredTable, "_commit", commit_and_crash)
         JOBS[name](spark, deliver(inputs, **second), output)
     assert_matches_sql(JOBS[name](spark, inputs, output), STATEMENTS[name], inputs)
+
+
+def test_a_polling_stream_takes_files_as_they_come_until_it_is_stopped(spark, tune, inputs, output):
+    tune(settings.STREAM_POLL_SECONDS.key, 1)
+    first, second = prepare("lock_wait_stream", inputs, 2)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["lock_wait_stream"], spark, deliver(inputs, **first), output)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(inputs, **second)
+            while query.isActive and sum(progress.numInputRows > 0 for progress in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), STATEMENTS["lock_wait_stream"], inputs)
