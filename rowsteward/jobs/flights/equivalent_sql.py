@@ -191,3 +191,14 @@ AND scheduled_departure < TIMESTAMPTZ '2017-08-01 00:00:00+05'
 """
 
 MIGRATED_FLIGHTS_SQL = f"{FLIGHTS_BY_MONTH_SQL} AND {_MONTH} BETWEEN '2017-05' AND '2017-12' AND {_IS_SOUND}"
+
+_DUMP_FIELDS = ", ".join(
+    rf"coalesce(make_timestamp(epoch_us({name})) || '+00', '\N')" if is_time else rf"coalesce({name}::VARCHAR, '\N')"
+    for name in (*_REQUIRED, "actual_departure", "actual_arrival")
+    for is_time in [name.startswith(("scheduled", "actual"))]
+)
+
+DUMP_LINES_SQL = rf"""
+SELECT concat_ws(chr(9), {_DUMP_FIELDS}) AS line FROM flights
+WHERE NOT regexp_matches(concat(flight_no, departure_airport, arrival_airport, status, aircraft_code), '[\t\n\r\\\x00]')
+"""

@@ -16,7 +16,7 @@ def dump_export(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Write all flights as dump files that a database can load in parallel, into a new folder under ``dumps``.
 
     The table ``manifest`` is made from the files as read back, and lists each with its rows, size and checksum.
-    Flights whose text the format cannot hold go to ``quarantine``.
+    Flights whose text the format cannot hold go to ``quarantine``. Returns the data lines.
     """
     flights = read_table(spark, input_dir, "flights")
     workspace = Workspace(spark, output_dir)
@@ -26,10 +26,10 @@ def dump_export(spark: SparkSession, input_dir: str, output_dir: str | None = No
         lambda: write_dump(flights.where(is_dumpable(flights)), "flights", folder),
         lambda: workspace.table("quarantine").replace(flights.where(~is_dumpable(flights))),
     )
-    manifest = (
-        spark.read.text(folder)
-        .select("value", "_metadata.file_name", F.col("_metadata.file_size").alias("file_bytes"))
-        .groupBy("file_name", "file_bytes")
-        .agg((F.count("*") - 1).alias("row_count"), digest(["value"]).alias("checksum"))
+    written = spark.read.text(folder).select(F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_size")
+    is_row = ~F.col("line").startswith("COPY ")
+    manifest = written.groupBy("file_name", "file_size").agg(
+        F.count_if(is_row).alias("row_count"), digest(["line"]).alias("checksum")
     )
-    return workspace.table("manifest").replace(manifest, folder=folder).read()
+    workspace.table("manifest").replace(manifest, folder=folder)
+    return written.where(is_row).select("line")

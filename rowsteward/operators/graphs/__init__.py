@@ -1,8 +1,8 @@
 """Questions about many directed graphs at once, such as one wait-for graph per snapshot.
 
 Edges are rows with the columns that identify their graph, a ``source`` and a ``target``. Each graph's edges
-are counted first. One below the task limit is solved whole by a linear-time routine inside a task, so chains
-of any length cost one shuffle. A larger one is solved by repeated joins, with the same result.
+are counted first. One below the task limit is solved whole inside a task, so chains of any length cost one
+shuffle. A larger one is solved by repeated joins, with the same result.
 """
 
 from collections.abc import Callable, Sequence

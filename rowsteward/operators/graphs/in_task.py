@@ -3,6 +3,7 @@
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import cache
 
 from pyspark import cloudpickle
 
@@ -26,17 +27,37 @@ def strong_components(sources: Nodes, targets: Nodes) -> list[tuple]:
 
 
 def reach_from_roots(sources: Nodes, targets: Nodes) -> list[tuple]:
-    """(root, distance, number of nodes). Roots with the same neighbours share one search."""
-    forward = _neighbours(sources, targets)
+    """(root, distance, number of nodes).
+
+    The tree of single-parent nodes behind a junction is counted once, however many roots lead to it, and
+    roots with the same neighbours share one search.
+    """
+    forward, backward = _neighbours(sources, targets), _neighbours(targets, sources)
+    junctions = {node for node, parents in backward.items() if len(parents) > 1}
+    own = {node: following - junctions for node, following in forward.items()}
+
+    @cache
+    def tree(anchor: Hashable) -> list[tuple[int, set]]:
+        """Per level behind ``anchor``: its number of nodes, and the junctions that it leads to."""
+        levels = _levels(own, [anchor], set())
+        return [(len(level), junctions & {to for node in level for to in forward.get(node, ())}) for level in levels]
+
     alike = defaultdict(list)
-    for root in forward.keys() - set(targets):
+    for root in forward.keys() - backward.keys():
         alike[frozenset(forward[root])].append(root)
-    return [
-        (root, distance, len(level))
-        for first, roots in alike.items()
-        for distance, level in enumerate(_levels(forward, first, set()), start=1)
-        for root in roots
-    ]
+    found = []
+    for roots in alike.values():
+        nodes, due, seen = Counter(), defaultdict(set, {0: {roots[0]}}), set()
+        distance = 0
+        while due:
+            for anchor in due.pop(distance, set()) - seen:
+                seen.add(anchor)
+                for offset, (size, exits) in enumerate(tree(anchor), start=distance):
+                    nodes[offset] += size
+                    due[offset + 1] |= exits
+            distance += 1
+        found += [(root, distance, size) for distance, size in nodes.items() if distance for root in roots]
+    return found
 
 
 def cycles(sources: Nodes, targets: Nodes) -> list[tuple]:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.operators.ordered import Latest, count_up_to, with_preceding
-from rowsteward.operators.statistics import frequent_values
 from rowsteward.plans.checkpoints import checkpoint_and_measure
+from rowsteward.plans.sampling import slice_sample
 from rowsteward.plans.shaping import union_all
 from rowsteward.plans.sizes import is_small, row_bytes
-from rowsteward.settings import broadcast_limit, shuffle_partitions
+from rowsteward.settings import broadcast_limit
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,20 +31,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each key that would overfill a shuffle partition, and repeat its lookup rows to match."""
-    salts = shuffle_partitions(rows.sparkSession)
+    """Give each hot key one salt per slice of its rows, and repeat its lookup rows to match."""
     key_hash = F.xxhash64(*keys)
-    frequent = frequent_values(rows.select(key_hash.alias("key")), "key", share=1 / salts)
-    hot_hashes = [row.key for row in frequent.collect()]
-    if not hot_hashes:
+    hot = _hot_keys(rows.select(key_hash.alias("key")))
+    if not hot:
         return rows.join(lookup, keys, how)
-    is_hot = key_hash.isin(hot_hashes)
-    # Salting by source partition also separates wholly equal rows, and a retried task salts alike.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    slices = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
+    salts = F.when(key_hash.isin(list(hot)), slices[key_hash]).otherwise(1)
+    # The source partition separates wholly equal rows. Nothing is random, so a retried task salts alike.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(keys: DataFrame) -> dict[int, int]:
+    """Each ``key`` with more than one slice of the rows, and its number of slices."""
+    sample, per_slice = slice_sample(keys)
+    if sample is None:
+        return {}
+    counted = sample.groupBy("key").agg(F.ceil(F.count("*") / per_slice).alias("slices"))
+    return dict(counted.where(F.col("slices") > 1).collect())
+
+
 def mark_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: whether ``other`` holds the row's key, however often. Null keys match nothing."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))

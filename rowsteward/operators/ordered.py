@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowsteward.plans.checkpoints import checkpoint, checkpoint_and_measure
+from rowsteward.plans.sampling import slice_sample
 from rowsteward.plans.shaping import evaluate_once
 from rowsteward.plans.sizes import is_small
-from rowsteward.settings import MIN_SLICE_ROWS, shuffle_partitions
-
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
+from rowsteward.settings import shuffle_partitions
 
 # monotonically_increasing_id keeps the row's place in its low 33 bits and the partition above them.
 _PLACE_BITS = 33
@@ -144,13 +142,9 @@ def _cut_points(rows: DataFrame, group: Column, position: Column) -> tuple[DataF
     """The sorted positions at which to cut each hot group, and the length of the longest such list."""
     if is_small(rows):
         return None, 0
-    spark = rows.sparkSession
-    total = rows.count()
-    slice_rows = max(MIN_SLICE_ROWS.of(spark), total // (_SLICES_PER_PARTITION * shuffle_partitions(spark)), 1)
-    if total <= slice_rows:
+    sample, per_slice = slice_sample(rows.select(group.alias("_group"), position.alias("cut")))
+    if sample is None:
         return None, 0
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(group.alias("_group"), position.alias("cut")).sample(per_slice / slice_rows, seed=0)
     place = F.row_number().over(Window.partitionBy("_group").orderBy("cut")) - 1
     cuts = (
         sample.withColumn("slice", F.floor(place / per_slice))

@@ -51,6 +51,7 @@ STATEMENTS = {
     "partition_range_read": flights.FLIGHTS_IN_RANGE_SQL,
     "partition_ingest_stream": flights.FLIGHTS_BY_MONTH_SQL,
     "partition_migrate": flights.MIGRATED_FLIGHTS_SQL,
+    "dump_export": flights.DUMP_LINES_SQL,
     "bus_model_inner": buses.ASSIGNED_MODELS_SQL,
     "bus_model_outer": buses.OUTER_PAIRS_SQL,
     "bus_model_orphans": buses.ORPHANS_SQL,

@@ -124,8 +124,8 @@ def test_exported_dumps_load_back_exactly(spark, inputs, output):
     ]
     tabbed = flight(3, "2017-06-01", status="On\tTime")
     deliver(inputs, flights=plain[:2])
-    manifest = dump_export(spark, deliver(inputs, flights=[plain[2], tabbed]), output)
-    assert sum(count for (count,) in rows_of(manifest, "row_count")) == 3
+    dump_export(spark, deliver(inputs, flights=[plain[2], tabbed]), output)
+    manifest = stored(spark, output, "manifest")
+    assert sum(count for (count,) in rows_of(manifest.read(), "row_count")) == 3
     assert rows_of(stored(spark, output, "quarantine").read()) == [tabbed]
-    folder = stored(spark, output, "manifest").notes["folder"]
-    assert rows_of(dump_load(spark, folder, raw_files=True), *FLIGHT_COLUMNS) == plain
+    assert rows_of(dump_load(spark, manifest.notes["folder"], raw_files=True), *FLIGHT_COLUMNS) == plain

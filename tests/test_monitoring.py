@@ -34,8 +34,11 @@ def test_a_crowded_queue_and_a_long_chain_are_not_expanded_into_pairs(spark, inp
         for pid in range(size)
         for step in (0, 1)
     ]
-    deliver(inputs, session_locks=readers + writers + ring)
-    assert rows_of(root_blockers(spark, inputs)) == [(1, pid, size, size, 1) for pid in range(size)]
+    # Each reader also blocks one session of its own, so no two of them have the same waiters.
+    held = [lock(pid, f"own{pid}", "ExclusiveLock", True) for pid in range(size)]
+    wanted = [lock(3 * size + pid, f"own{pid}", "ExclusiveLock", False) for pid in range(size)]
+    deliver(inputs, session_locks=readers + writers + ring + held + wanted)
+    assert rows_of(root_blockers(spark, inputs)) == [(1, pid, size + 1, size + 1, 1) for pid in range(size)]
     assert rows_of(wait_cycles(spark, inputs)) == [(1, 2 * size + pid, 2 * size, size) for pid in range(size)]
 
 

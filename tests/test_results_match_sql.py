@@ -8,7 +8,7 @@ import pytest
 from rowsteward.jobs.catalogue import JOBS
 from rowsteward.sources.schemas import SCHEMAS
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, deliver, plan_of, run_sql
+from tests.support import assert_matches_sql, deliver, plan_of
 
 # The jobs that slice ordered groups or salt joins once their input is large.
 SKEW_AWARE = """
@@ -72,7 +72,7 @@ def test_on_empty_tables(run, empty_dir, name):
     rows, _ = run(name, empty_dir)
     if name in STATEMENTS:
         assert_matches_sql(rows, STATEMENTS[name], empty_dir)
-    elif name in ("distinct_estimates", "dump_export"):
+    elif name == "distinct_estimates":
         assert set(rows["row_count"].to_pylist()) == {0}
     else:
         assert (rows.num_rows > 0) == (name == "sql")
