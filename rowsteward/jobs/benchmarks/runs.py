@@ -41,7 +41,8 @@ def bench_compare(spark: SparkSession, input_dir: str) -> DataFrame:
     tied = runs.groupBy("server", "slowness").count()
     ranks = with_preceding(tied, ["server"], ["slowness"], {"faster_runs": Total(F.col("count"))}, like=runs)
     paired = with_previous(runs, ["server"], ["file_name"], ["mean_tps", "mean_lat_ms"])
-    return lookup_join(lookup_join(paired, firsts, ["server"]), ranks, ["server", "slowness"]).select(
+    with_first = lookup_join(paired, firsts, ["server"], like=runs)
+    return lookup_join(with_first, ranks, ["server", "slowness"], like=runs).select(
         *FILE,
         "mean_tps",
         "mean_lat_ms",

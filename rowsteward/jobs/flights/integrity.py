@@ -55,7 +55,7 @@ def check_foreign_key(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def broken_foreign_keys(flights: DataFrame, airports: DataFrame, tickets: DataFrame) -> DataFrame:
-    marked, rules = with_foreign_key_rules(flights, airports)
+    marked, rules = with_foreign_key_rules(flights, airports, like=flights)
     value = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name)) for name in rules))
     without_flight = orphans(tickets, flights, ["flight_id"]).withColumns(
         {"column_name": F.lit("flight_id"), "missing_value": F.col("flight_id").cast("string")}
@@ -64,11 +64,12 @@ def broken_foreign_keys(flights: DataFrame, airports: DataFrame, tickets: DataFr
     return _report(broken, without_flight, "column_name", "missing_value")
 
 
-def with_foreign_key_rules(flights: DataFrame, airports: DataFrame) -> tuple[DataFrame, Rules]:
+def with_foreign_key_rules(flights: DataFrame, airports: DataFrame, like: DataFrame) -> tuple[DataFrame, Rules]:
     """Flights with their airports looked up, and one rule over them per foreign key column."""
     rules = {"aircraft_code": has_known_aircraft()}
     for name in AIRPORT_COLUMNS:
-        flights = mark_matches(flights, airports.select(F.col("airport_code").alias(name)), [name], f"knows_{name}")
+        codes = airports.select(F.col("airport_code").alias(name))
+        flights = mark_matches(flights, codes, [name], f"knows_{name}", like)
         rules[name] = F.col(f"knows_{name}") | F.col(name).isNull()
     return flights, rules
 

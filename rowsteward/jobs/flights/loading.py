@@ -65,10 +65,11 @@ def guarded_load(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     workspace = Workspace(spark, output_dir)
     table, quarantine = workspace.table("flights"), workspace.table("quarantine")
-    judged = with_broken_rules(*read_tables(spark, input_dir, "flights", "airports"))
+    flights, airports = read_tables(spark, input_dir, "flights", "airports")
+    judged = with_broken_rules(flights, airports)
     is_bad = F.col("broken_rules") != ""
     write_split(
-        mark_matches(judged, judged.where(is_bad), ["flight_no"], "is_refused"),
+        mark_matches(judged, judged.where(is_bad), ["flight_no"], "is_refused", like=flights),
         F.col("is_refused") | is_bad,
         accepted=Target(table, FLIGHT_COLUMNS),
         rejected=Target(quarantine, [*FLIGHT_COLUMNS, "broken_rules"]),
@@ -86,9 +87,8 @@ def guarded_load(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def with_broken_rules(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Add ``broken_rules``: every constraint of the flights table that the row breaks."""
-    marked, foreign_keys = with_foreign_key_rules(
-        mark_repeated(flights, {f"repeats_{name}": key for name, key in FLIGHT_KEYS.items()}), airports
-    )
+    marked = mark_repeated(flights, {f"repeats_{name}": key for name, key in FLIGHT_KEYS.items()})
+    marked, foreign_keys = with_foreign_key_rules(marked, airports, like=flights)
     rules = {
         **not_null(REQUIRED_FLIGHT_COLUMNS, prefix="null_"),
         **flight_checks(),

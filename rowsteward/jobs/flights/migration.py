@@ -49,7 +49,7 @@ def partition_migrate(
         catalog.attach(_LIVE, plain.location, flights.schema)
         quarantine = workspace.table("quarantine")
         copy_by_month(catalog.read(_LIVE), monthly, quarantine, month_range(first_month, last_month), zone)
-        verify_copy(catalog.read(_LIVE), monthly, quarantine)
+        verify_copy(plain.read(), monthly, quarantine)
     swap_in(catalog, plain, monthly)
 
     moved = catalog.read(_LIVE)

@@ -64,16 +64,27 @@ def insert_with_identity(
     sales, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
     table = Workspace(spark, output_dir).table("sales")
     refunds = changes.where(F.col("op") == "D").select(F.col("seq").alias("source_seq"), "shop", *image("old"))
-    refunds = table.missing(refunds.withColumn("sales_time", instant(statement_time)).distinct(), ["source_seq"])
+    refunds = table.missing(refunds.drop("sales_time").distinct(), ["source_seq"])
     if not table.exists:
         table.replace(_without_source(sales))
-    seen = sales.select("sales_id").union(changes.select("sales_id")).agg(F.max("sales_id")).first()[0]
-    issued = [value for value in (seen, table.notes.get("highest_id")) if value is not None]
-    numbered, highest_id = number_rows(refunds, ["source_seq"], "sales_id", after=max(issued, default=0))
-    table.append(numbered.select("source_seq", *SALE), highest_id=highest_id)
+    highest_seen = sales.select("sales_id").union(changes.select("sales_id")).agg(F.max("sales_id")).first()[0]
+    insert_sales(table, refunds, highest_seen, statement_time)
     return table.read().where(F.col("source_seq").isNotNull())
 
 
+def insert_sales(
+    table: StoredTable, rows: DataFrame, highest_seen: int | None = None, statement_time: datetime | None = None
+) -> None:
+    """Append sales with new ids in ``source_seq`` order, above the table's own highest and ``highest_seen``.
+
+    If they come without a time, all of them get ``statement_time``, which is now by default.
+    """
+    issued = [value for value in (highest_seen, table.notes.get("highest_id")) if value is not None]
+    numbered, highest_id = number_rows(rows, ["source_seq"], "sales_id", after=max(issued, default=0))
+    defaults = {"sales_time": instant(statement_time or datetime.now(UTC))}
+    table.append(updates.conform(numbered, table.read().schema, defaults), highest_id=highest_id)
+
+
 def update_where(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, late_minutes: int = 60
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsteward.functions.draws import nearest_integer, pick, uniform
+from rowsteward.operators.updates import conform
 from rowsteward.sources.inputs import read_table
 from rowsteward.sources.workspace import Workspace
 
@@ -39,7 +40,7 @@ def gen_text_orders(
     """Fill a table with orders and short texts, as many as ``good_sales`` has rows unless a size is given."""
     declared = StructType.fromDDL(ORDERS_SCHEMA)
     table = Workspace(spark, output_dir).table("orders").create(declared)
-    return table.replace(random_orders(_ids(spark, input_dir, size), seed).to(declared), seed=seed).read()
+    return table.replace(conform(random_orders(_ids(spark, input_dir, size), seed), declared), seed=seed).read()
 
 
 def random_flags(ids: DataFrame, seed: int) -> DataFrame:

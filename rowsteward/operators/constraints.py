@@ -42,7 +42,7 @@ def mark_repeated(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFra
     """Add one flag per named key: whether another row, even an equal one, has this row's key value."""
     marked = rows
     for flag, key in keys.items():
-        marked = mark_matches(marked, repeated_keys(rows, key), key, flag)
+        marked = mark_matches(marked, repeated_keys(rows, key), key, flag, like=rows)
     return marked
 
 

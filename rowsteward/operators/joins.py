@@ -13,11 +13,14 @@ from rowsteward.plans.sizes import is_small, row_bytes
 from rowsteward.settings import broadcast_limit
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Equi-join ``rows``, which may be skewed, to a ``lookup`` with few rows per key.
 
     ``how`` is inner, left, left_semi or left_anti. The lookup is measured before ``rows`` is touched: if it
     fits it is broadcast, and ``rows`` is not shuffled at all. Otherwise the hot keys of ``rows`` are salted.
+    They are looked for in ``like`` if that is given: a cheaper DataFrame with about the same keys.
     """
     keys = list(keys)
     limit = broadcast_limit(rows.sparkSession)
@@ -27,15 +30,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     lookup, size = checkpoint_and_measure(lookup, F.sum(row_bytes(lookup)))
     if (size or 0) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how, _hot_keys(rows if like is None else like, keys))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: dict[int, int]) -> DataFrame:
     """Give each hot key one salt per slice of its rows, and repeat its lookup rows to match."""
-    key_hash = F.xxhash64(*keys)
-    hot = _hot_keys(rows.select(key_hash.alias("key")))
     if not hot:
         return rows.join(lookup, keys, how)
+    key_hash = F.xxhash64(*keys)
     slices = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
     salts = F.when(key_hash.isin(list(hot)), slices[key_hash]).otherwise(1)
     # The source partition separates wholly equal rows. Nothing is random, so a retried task salts alike.
@@ -44,19 +46,21 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(keys: DataFrame) -> dict[int, int]:
-    """Each ``key`` with more than one slice of the rows, and its number of slices."""
-    sample, per_slice = slice_sample(keys)
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """The hash of each key with more than one slice of the rows, and its number of slices."""
+    sample, per_slice = slice_sample(rows, F.xxhash64(*keys).alias("key"))
     if sample is None:
         return {}
     counted = sample.groupBy("key").agg(F.ceil(F.count("*") / per_slice).alias("slices"))
     return dict(counted.where(F.col("slices") > 1).collect())
 
 
-def mark_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def mark_matches(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add ``flag``: whether ``other`` holds the row's key, however often. Null keys match nothing."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(rows, present, keys, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return lookup_join(rows, present, keys, "left", like).select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

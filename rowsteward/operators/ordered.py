@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rowsteward.plans.checkpoints import checkpoint, checkpoint_and_measure
 from rowsteward.plans.sampling import slice_sample
 from rowsteward.plans.shaping import evaluate_once
-from rowsteward.plans.sizes import is_small
 from rowsteward.settings import shuffle_partitions
 
 # monotonically_increasing_id keeps the row's place in its low 33 bits and the partition above them.
@@ -140,9 +139,7 @@ def _preceding(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec
 
 def _cut_points(rows: DataFrame, group: Column, position: Column) -> tuple[DataFrame | None, int]:
     """The sorted positions at which to cut each hot group, and the length of the longest such list."""
-    if is_small(rows):
-        return None, 0
-    sample, per_slice = slice_sample(rows.select(group.alias("_group"), position.alias("cut")))
+    sample, per_slice = slice_sample(rows, group.alias("_group"), position.alias("cut"))
     if sample is None:
         return None, 0
     place = F.row_number().over(Window.partitionBy("_group").orderBy("cut")) - 1

@@ -1,9 +1,10 @@
-"""Bulk UPDATE and DELETE. Parquet cannot change in place, so each returns the table's next state."""
+"""Bulk INSERT, UPDATE and DELETE. Parquet cannot change in place, so the last two return a table's next state."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowsteward.operators.joins import mark_matches
 
@@ -15,6 +16,17 @@ def is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+    """Rows to insert, in a table's columns and types. An omitted column gets its default, or else null.
+
+    A null that the rows supply themselves stays, and a value that does not fit its type fails the job.
+    """
+    if unknown := [name for name in rows.columns if name not in schema.names]:
+        raise ValueError(f"The table has no column {', '.join(unknown)}")
+    omitted = {name: value for name, value in (defaults or {}).items() if name not in rows.columns}
+    return rows.withColumns(omitted).to(schema.toNullable())
+
+
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Assign to the rows that meet ``condition`` and flag them. Every expression reads the old row."""
     return _assign_flagged(rows.withColumn(UPDATED, is_true(condition)), assignments)

@@ -1,27 +1,31 @@
 """Finding hot keys from a sample of bounded size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.plans.checkpoints import checkpoint_and_measure
+from rowsteward.plans.sizes import is_small
 from rowsteward.settings import MIN_SLICE_ROWS, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
 
-def slice_sample(rows: DataFrame) -> tuple[DataFrame | None, int]:
-    """A sample of ``rows`` and how many of its rows stand for one *slice*; None if all rows fit in one.
+def slice_sample(rows: DataFrame, *columns: Column) -> tuple[DataFrame | None, int]:
+    """A sample of ``columns`` and how many of its rows stand for one *slice*; None if all rows fit in one.
 
     A slice is the most that one key may put on a task: a fraction of an even shuffle partition. So the size
     of the sample, and the number of keys with more than a slice, depend on the number of partitions alone.
     The rows are read once, at the rate for the smallest slices, and that sample is then thinned.
     """
+    if is_small(rows):
+        return None, 0
     spark = rows.sparkSession
     smallest_slice = max(MIN_SLICE_ROWS.of(spark), 1)
     per_slice = min(_SAMPLES_PER_SLICE, smallest_slice)
-    sample, size = checkpoint_and_measure(rows.sample(per_slice / smallest_slice, seed=1), F.count("*"))
+    drawn = rows.select(*columns).sample(per_slice / smallest_slice, seed=1)
+    sample, size = checkpoint_and_measure(drawn, F.count("*"))
     if size <= per_slice:
-        return None, per_slice
+        return None, 0
     wanted = per_slice * _SLICES_PER_PARTITION * shuffle_partitions(spark)
     return sample.sample(min(wanted / size, 1.0), seed=1 << 32), per_slice

@@ -14,6 +14,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The folder's path, resolved against the working directory if it is relative."""
+        given = self._hadoop_path(self.path)
+        return self.path if given.isAbsolute() else self._files.makeQualified(given).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from rowsteward.plans.checkpoints import shared_folder
+from rowsteward.sources.files import Folder
 from rowsteward.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,9 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
-        self.path = str(output_dir or f"{shared_folder(spark)}/rowsteward-{uuid.uuid4().hex}").rstrip("/")
+        chosen = str(output_dir or f"{shared_folder(spark)}/rowsteward-{uuid.uuid4().hex}").rstrip("/")
+        # The catalog would resolve a relative path against its warehouse instead.
+        self.path = Folder(spark, chosen).absolute()
         log.info("Output folder: %s", self.path)
 
     def folder(self, name: str) -> str:

@@ -1,7 +1,9 @@
+import os
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rowsteward.jobs.flights import migration
@@ -90,6 +92,19 @@ def test_a_migration_stopped_between_the_renames_is_finished_by_the_next_run(spa
         assert_matches_sql(partition_migrate(spark, odd_dir, output), MIGRATED_FLIGHTS_SQL, odd_dir)
 
 
+def test_migration_leaves_a_table_that_is_not_its_own_alone(spark, odd_dir):
+    spark.sql("CREATE SCHEMA taken")
+    spark.range(3).write.saveAsTable("taken.flights")
+    with pytest.raises(AnalysisException, match="already exists"):
+        partition_migrate(spark, odd_dir, schema="taken")
+    assert spark.table("taken.flights").count() == 3
+
+
+def test_migration_works_in_a_relative_folder(spark, odd_dir, output):
+    moved = partition_migrate(spark, odd_dir, os.path.relpath(f"{output}/with space"))
+    assert_matches_sql(moved, MIGRATED_FLIGHTS_SQL, odd_dir)
+
+
 def test_one_bad_row_keeps_its_whole_batch_out(spark, inputs, output):
     flights = [
         flight(1, "2017-06-01"), flight(2, "2017-06-02", status="Lost", to="XXX"), flight(3, "2017-06-01", "ZZ0002")

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowsteward import settings
 from rowsteward.operators.joins import as_of_join, lookup_join
 from rowsteward.operators.ordered import Latest, Total, number_rows, with_preceding
+from rowsteward.operators.updates import conform
 from tests.support import plan_of, rows_of
 
 ROWS = 30_000
@@ -82,3 +84,18 @@ def test_rows_are_numbered_without_gaps_across_tasks(skewed):
     assert last == (1 << 40) + ROWS
     assert rows_of(numbered, "position", "number") == [(index * index, last - index) for index in range(ROWS)]
     assert largest_task(numbered) < ROWS / 5
+
+
+def test_switching_broadcasts_off_in_the_session_is_respected(spark, tune, skewed, as_if_huge):
+    tune(settings.BROADCAST_BYTES.key, 1 << 20)
+    tune("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = lookup_join(skewed, spark.range(500).toDF("key"), ["key"])
+    assert "Broadcast" not in plan_of(joined) and largest_task(joined) < ROWS / 5
+
+
+def test_only_omitted_columns_get_their_default(spark):
+    schema = StructType.fromDDL("id bigint, given int, defaulted int, other string")
+    rows = spark.sql("SELECT CAST(NULL AS INT) AS given, 1 AS id")
+    assert rows_of(conform(rows, schema, {"given": F.lit(5), "defaulted": F.lit(6)})) == [(1, None, 6, None)]
+    with pytest.raises(ValueError, match="no column typo"):
+        conform(rows.withColumn("typo", F.lit(1)), schema)
