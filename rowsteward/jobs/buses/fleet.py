@@ -53,7 +53,7 @@ def bus_model_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     if size > _MAX_MODEL_LIST_BYTES:
         raise ValueError(f"The model list takes {size} bytes, too much to pair with every route")
     candidates = models.agg(F.collect_list(F.struct("model_id", "model_name"))).scalar()
-    return buses.withColumn("candidates", candidates).select("bus_id", "route", "id_model", F.inline("candidates"))
+    return buses.select("bus_id", "route", "id_model", F.inline(candidates))
 
 
 def read_fleet(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

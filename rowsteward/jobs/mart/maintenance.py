@@ -37,7 +37,7 @@ class SalesMart:
         """Price and record the changes that were not received before."""
         side_by_side(
             self.table.spark,
-            lambda: self.deltas.record(pricing(changes, history), like=changes),
+            lambda: self.deltas.record(pricing(changes, history)),
             lambda: self.quarantine.append_missing(lacking_quantity(changes), ["seq"]),
         )
 

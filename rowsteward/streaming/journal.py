@@ -34,15 +34,19 @@ class Journal:
         """No recorded row has a higher delivery number, and every later row will."""
         return self._table.version
 
-    def record(self, distinct_rows: DataFrame, like: DataFrame) -> None:
-        """Append the rows that are new. ``like`` is the raw batch, whose keys are cheaper to read."""
-        fresh = distinct_rows
-        if self._table.has_data:
+    def record(self, distinct_rows: DataFrame) -> None:
+        """Append the rows that are new."""
+        if not self._table.has_data:
+            self._table.append(self._stamped(distinct_rows))
+            return
+        batch = distinct_rows.persist()
+        try:
             # Narrowed to the batch's keys first, so that the history is not shuffled for a small batch.
-            nearby = within_bounds(self.read(), like, self._keys).select(*self._keys)
-            repeats = nearby.join(like.select(*self._keys).distinct(), self._keys, "left_semi")
-            fresh = distinct_rows.join(repeats, self._keys, "left_anti").select(*distinct_rows.columns)
-        self._table.append(self._stamped(fresh))
+            nearby = within_bounds(self.read(), batch, self._keys).select(*self._keys)
+            repeats = nearby.join(batch, self._keys, "left_semi")
+            self._table.append(self._stamped(batch.join(repeats, self._keys, "left_anti").select(*batch.columns)))
+        finally:
+            batch.unpersist()
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows recorded since the head was ``after``."""
@@ -54,7 +58,7 @@ class Journal:
         self._table.create(self._stamped(stream).schema)
 
         def record_batch(batch: DataFrame, _: int) -> None:
-            self.record(batch.distinct(), like=batch)
+            self.record(batch.distinct())
             if then:
                 then()
 

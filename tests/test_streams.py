@@ -86,8 +86,9 @@ def test_a_polling_stream_takes_files_as_they_come_until_it_is_stopped(spark, tu
         try:
             query.processAllAvailable()
             deliver(inputs, **second)
-            while query.isActive and sum(progress.numInputRows > 0 for progress in query.recentProgress) < 2:
-                query.processAllAvailable()
+            # The first wait may be answered by a listing that began just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
         finally:
             query.stop()
     assert_matches_sql(job.result(), STATEMENTS["lock_wait_stream"], inputs)
