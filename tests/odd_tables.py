@@ -188,6 +188,7 @@ def _log(rng: Random, records: int) -> list[str]:
     def edge() -> str:
         return f"Process {rng.randrange(8, 12)} waits for a lock; blocked by process {rng.randrange(8, 12):02d}."
 
+    states = ["still waiting for", "acquired", "detected deadlock while waiting for"]
     lines = ["\tFROM somewhere;", ""][: rng.randrange(3)]
     for _ in range(records):
         pid = rng.choice([1, 1, 2, 9999999999, rng.randrange(3, 30)])
@@ -195,13 +196,7 @@ def _log(rng: Random, records: int) -> list[str]:
         lines += rng.choice(
             [
                 [header(pid, "LOG", wait("acquired")), header(_often(rng, pid, 1), "CONTEXT", row)],
-                [
-                    header(
-                        pid,
-                        "LOG",
-                        wait(rng.choice(["still waiting for", "acquired", "detected deadlock while waiting for"])),
-                    ),
-                ],
+                [header(pid, "LOG", wait(rng.choice(states)))],
                 [header(pid, rng.choice(["ERROR", "FATAL"]), rng.choice(["deadlock detected", "", wait("acquired")]))],
                 [
                     header(pid, rng.choice(["DETAIL", "DETAIL", "HINT"]), edge()),

@@ -1,5 +1,7 @@
+from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from rowsteward.jobs.search.simple import postings_build, postings_search, text_
 from rowsteward.jobs.search.stemmed import text_search_stemmed
 from rowsteward.jobs.tables.generators import random_orders
 from rowsteward.sources.inputs import read_table
+from tests import plain_stemmer
 from tests.support import assert_matches_sql, deliver, rows_of, stored
 
 # Pairs of a word and its stem, which between them pass through every rule of the stemmer.
@@ -38,6 +41,15 @@ def test_stems(spark):
     assert rows_of(with_stems(words, "word", "stem")) == expected
 
 
+def test_stems_of_made_up_words_match_a_plain_stemmer(spark):
+    roots = ["", *"a b y ay by hop hopp tax snow troubl gener commun sensat électr controll analog fe".split()]
+    endings = """e s y ed eed ing ly ies ied ss us al ate ation ion tion ative ize er ic ical ity able ibility ent ence
+                 ancy ement ism ous ive ful less ness logy""".split()
+    words = sorted({"".join(parts) for parts in product(roots, endings, ["", *endings])})
+    found = with_stems(spark.createDataFrame(pa.table({"word": words})), "word", "stem")
+    assert rows_of(found) == [(word, plain_stemmer.stem(word)) for word in words]
+
+
 def test_kinds_of_tokens(spark):
     # The addresses are made up for the test.
     expected = {
