@@ -21,7 +21,7 @@ def transfers_stream(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     workspace = Workspace(spark, output_dir)
     entries = Journal(workspace.table("entries"), ["entry_id"])
-    balances = workspace.table("balances", merge=_add_up).create(StructType.fromDDL(_BALANCES))
+    balances = workspace.table("balances", keys=["acc_no"], merge=_add_up).create(StructType.fromDDL(_BALANCES))
 
     def settle() -> None:
         entries.fold_into(balances, lambda merged: balance_changes(_touched_transactions(entries, merged), merged))

@@ -1,4 +1,6 @@
-"""Ad-hoc Spark SQL over the input tables, for the everyday questions that need no job of their own."""
+"""Everyday questions that need no job of their own: SQL over the input tables, and a look at stored ones."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from rowsteward.sources.catalog import as_view
 from rowsteward.sources.files import Folder
 from rowsteward.sources.inputs import read_table
 from rowsteward.sources.schemas import SCHEMAS
+from rowsteward.sources.stored_table import StoredTable
+
+log = logging.getLogger(__name__)
 
 # SQL functions for the places where a relational database and Spark differ.
 _FUNCTIONS = (
@@ -32,6 +37,17 @@ def sql(spark: SparkSession, input_dir: str, *, statement: str = "SHOW VIEWS") -
     return spark.sql(statement)
 
 
+def stored_table(spark: SparkSession, input_dir: str, *, version: int | None = None) -> DataFrame:
+    """Read a table that a job has stored, such as its quarantine, and log the table's notes.
+
+    ``input_dir`` is the table's own folder. A table that is merged on reading is shown as it was written, so
+    a key can have one row per batch; its job returns the merged rows.
+    """
+    table = StoredTable(spark, input_dir)
+    log.info("The latest version is %d, with the notes %s", table.version, table.notes)
+    return table.read(version)
+
+
 def register_views(spark: SparkSession, input_dir: str) -> None:
     """Name every table that the folder holds, and the views that those tables allow."""
     folder = Folder(spark, input_dir)

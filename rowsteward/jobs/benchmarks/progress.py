@@ -46,16 +46,13 @@ def bench_progress_stream(spark: SparkSession, input_dir: str, output_dir: str |
         F.when(readable, F.col("tps")).alias("total_tps"),
         *(F.when(readable, F.col(name)).alias(f"last_{name}") for name in ("line_no", *MEASURES)),
     )
-    summaries = keep_aggregate(summaries_of_lines, LINE, _combine_summaries, Workspace(spark, output_dir), "summaries")
-    mean_tps = F.try_divide("total_tps", "samples").alias("mean_tps")
-    return summaries.select(*FILE, "samples", "bad_lines", mean_tps, *(f"last_{name}" for name in MEASURES))
-
-
-def _combine_summaries(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy(*FILE).agg(
+    combined = [
         *(F.sum(name).alias(name) for name in ("samples", "bad_lines", "total_tps")),
         *(F.max_by(f"last_{name}", "last_line_no").alias(f"last_{name}") for name in ("line_no", *MEASURES)),
-    )
+    ]
+    summaries = keep_aggregate(summaries_of_lines, Workspace(spark, output_dir), "summaries", LINE, FILE, combined)
+    mean_tps = F.try_divide("total_tps", "samples").alias("mean_tps")
+    return summaries.select(*FILE, "samples", "bad_lines", mean_tps, *(f"last_{name}" for name in MEASURES))
 
 
 def samples(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.operators.joins import lookup_join
 from rowsteward.plans.shaping import union_all
-from rowsteward.plans.sizes import row_bytes
+from rowsteward.plans.sizes import measured_bytes
 from rowsteward.sources.inputs import read_tables
 
 _PAIR = ["bus_id", "route", "id_model", "model_id", "model_name"]
@@ -49,7 +49,7 @@ def bus_model_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     then grows with the routes alone, and they are not shuffled.
     """
     buses, models = read_fleet(spark, input_dir)
-    size = models.agg(F.sum(row_bytes(models))).first()[0] or 0
+    size = measured_bytes(models)
     if size > _MAX_MODEL_LIST_BYTES:
         raise ValueError(f"The model list takes {size} bytes, too much to pair with every route")
     candidates = models.agg(F.collect_list(F.struct("model_id", "model_name"))).scalar()

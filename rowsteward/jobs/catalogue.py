@@ -134,7 +134,7 @@ SUBJECTS = {
         catalogs.dependent_views,
         catalogs.view_rebuild_order,
     ),
-    "Ad-hoc queries": (adhoc.sql,),
+    "Ad-hoc queries": (adhoc.sql, adhoc.stored_table),
 }
 
 JOBS = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}

@@ -31,7 +31,7 @@ def log_errors_stream(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     workspace = Workspace(spark, output_dir)
     lines = Journal(workspace.table("lines"), LINE)
-    errors = workspace.table("errors", merge=lambda rows: latest_per_key(rows, LINE, DELIVERY))
+    errors = workspace.table("errors", keys=LINE, merge=lambda rows: latest_per_key(rows, LINE, DELIVERY))
     errors.create(StructType.fromDDL(_STORED_ERRORS))
 
     def revised_errors(merged: int) -> DataFrame:

@@ -42,11 +42,8 @@ def log_hourly_stream(spark: SparkSession, input_dir: str, output_dir: str | Non
         "lock_waits": is_wait_line() & (wait_fields()["wait_state"] == "waiting"),
         "deadlocks": (level == "ERROR") & (F.col("message") == "deadlock detected"),
     }
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("server", "hour_start").agg(*(F.sum(name).alias(name) for name in counted))
-
     timed = headers(stream_lines(spark, input_dir, LOG_ENDING)).dropna(subset=["logged_at"])
     ones = [flag.cast("int").alias(name) for name, flag in counted.items()]
     counts = timed.select(*LINE, utc_hour("logged_at").alias("hour_start"), *ones)
-    return keep_aggregate(counts, LINE, add_up, Workspace(spark, output_dir), "hourly_counts")
+    sums = [F.sum(name).alias(name) for name in counted]
+    return keep_aggregate(counts, Workspace(spark, output_dir), "hourly_counts", LINE, ["server", "hour_start"], sums)

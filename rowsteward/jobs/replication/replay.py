@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.times import instant
 from rowsteward.operators.joins import latest_per_key, lookup_join
+from rowsteward.operators.updates import merge_into
 
 SALE_KEY = ["shop", "sales_id"]
 SALE_VALUES = ["good_id", "sales_time", "sales_qty"]
@@ -43,10 +44,6 @@ def position_before(changes: DataFrame, moment: datetime) -> int:
     return BEFORE_FEED if position is None else position
 
 
-def writes_of_copy(sales: DataFrame) -> DataFrame:
-    return sales.select(*SALE, F.lit(True).alias("is_present"), F.lit(BEFORE_FEED).alias("seq"))
-
-
 def writes_of_changes(changes: DataFrame) -> DataFrame:
     """The changes that have an effect. A truncate is the write without a sales_id."""
     return changes.where(is_row_change() | is_truncate()).select(
@@ -62,6 +59,12 @@ def latest_writes(writes: DataFrame) -> DataFrame:
     return latest_per_key(writes, SALE_KEY, "seq")
 
 
+def writes_after(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each sale's latest write once ``changes`` have been applied to a copy of the table."""
+    copied = sales.select(*SALE, F.lit(True).alias("is_present"), F.lit(BEFORE_FEED).alias("seq"))
+    return merge_into(copied, writes_of_changes(changes), SALE_KEY, latest_writes)
+
+
 def survive_truncates(rows: DataFrame, truncates: DataFrame) -> DataFrame:
     """The rows written after the last of their shop's ``truncates``. Both have ``shop`` and ``seq``."""
     last = truncates.groupBy("shop").agg(F.max("seq").alias("truncated_at"))
@@ -79,8 +82,7 @@ def replay(sales: DataFrame, changes: DataFrame, position: int | None = None) ->
     """The sales after all changes up to and including ``position``, the latest by default."""
     if position is not None:
         changes = changes.where(F.col("seq") <= position)
-    latest = latest_writes(writes_of_copy(sales).unionByName(writes_of_changes(changes)))
-    return present_sales(latest, changes.where(is_truncate()))
+    return present_sales(writes_after(sales, changes), changes.where(is_truncate()))
 
 
 def final_sales(sales: DataFrame, changes: DataFrame) -> DataFrame:

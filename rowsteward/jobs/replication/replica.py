@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.jobs.replication.replay import latest_writes, present_sales, writes_of_changes, writes_of_copy
+from rowsteward.jobs.replication.replay import SALE_KEY, latest_writes, present_sales, writes_after, writes_of_changes
 from rowsteward.sources.workspace import Workspace
 
 
@@ -13,14 +13,14 @@ class SalesReplica:
     """Holds the latest write of every sale. Deletes and truncates stay, so a late change cannot undo them."""
 
     def __init__(self, workspace: Workspace):
-        self.table = workspace.table("sales", merge=latest_writes)
+        self.table = workspace.table("sales", keys=SALE_KEY, merge=latest_writes)
 
     def start_empty(self, changes: DataFrame, **notes: Any) -> None:
         self.table.create(writes_of_changes(changes).schema, **notes)
 
     def start_from_copy(self, sales: DataFrame, changes: DataFrame, **notes: Any) -> None:
         """Store ``sales`` with ``changes`` applied."""
-        self.table.replace(latest_writes(writes_of_copy(sales).unionByName(writes_of_changes(changes))), **notes)
+        self.table.replace(writes_after(sales, changes), **notes)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch. The work depends on the size of the batch, not of the replica."""

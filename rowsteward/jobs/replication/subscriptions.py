@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +71,8 @@ def replicate_fan_in(
     """
     workspace = Workspace(spark, output_dir)
     streams = {feed: stream_table(spark, input_dir, table) for feed, table in FEEDS.items()}
-    goods = workspace.table("goods", merge=partial(latest_per_key, keys=["goods_id"], position="seq"))
-    journal = workspace.table("journal", merge=lambda entries: entries.distinct())
+    goods = workspace.table("goods", keys=["goods_id"], merge=lambda rows: latest_per_key(rows, ["goods_id"], "seq"))
+    journal = workspace.table("journal", keys=["entry_id"], merge=lambda rows: rows.distinct())
     sales = SalesReplica(workspace)
     goods.create(streams["goods"].schema)
     journal.create(streams["journal"].schema)
@@ -114,7 +113,7 @@ def replicate_keyless(spark: SparkSession, input_dir: str, output_dir: str | Non
     writes = feed.select(
         "seq", "op", "shop", F.col("new_good_id").alias("good_id"), F.col("new_sales_qty").alias("sales_qty")
     )
-    replica = workspace.table("sales", merge=lambda rows: rows.distinct()).create(writes.schema)
+    replica = workspace.table("sales", keys=["seq"], merge=lambda rows: rows.distinct()).create(writes.schema)
     finish(start_batches(writes, workspace.progress("sales"), lambda batch, _: replica.upsert(batch)))
     stored = replica.read()
     return survive_truncates(stored.where(~is_truncate()), stored.where(is_truncate())).drop("seq", "op")

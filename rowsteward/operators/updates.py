@@ -1,12 +1,14 @@
-"""Bulk INSERT, UPDATE and DELETE. Parquet cannot change in place, so the last two return a table's next state."""
+"""Bulk INSERT, UPDATE, DELETE and MERGE. Parquet cannot change in place, so a change gives a table's next state."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsteward.operators.joins import mark_matches
+from rowsteward.plans.sizes import is_small, measured_bytes
+from rowsteward.settings import broadcast_limit
 
 UPDATED = "is_updated"
 
@@ -44,6 +46,22 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~is_true(condition))
 
 
+def merge_into(
+    table: DataFrame, newer: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Fold ``newer`` rows into a table with one row per key. ``merge`` reduces each key's rows to one.
+
+    If the newer keys are measured to be few, only the table's rows with those keys are shuffled.
+    """
+    # A hash also matches keys that hold a null, and a collision merely merges a row with nothing.
+    key_hash = F.xxhash64(*keys)
+    touched = newer.select(key_hash.alias("_touched"))
+    if is_small(table) or measured_bytes(touched) > broadcast_limit(table.sparkSession):
+        return merge(table.unionByName(newer))
+    kept, affected = (table.join(F.broadcast(touched), key_hash == F.col("_touched"), how) for how in ("anti", "semi"))
+    return kept.unionByName(merge(affected.unionByName(newer)))
+
+
 def _assign_flagged(rows: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(
         {

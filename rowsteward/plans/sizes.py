@@ -20,6 +20,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of all rows, which takes a job."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The uncompressed size of each row."""
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowsteward.operators.updates import merge_into
 from rowsteward.plans.shaping import union_all
 from rowsteward.sources.files import Folder
 
@@ -32,9 +33,10 @@ class Version:
 class StoredTable:
     """A table under ``path``.
 
-    ``layout`` arranges rows before they are written. ``merge`` folds the rows of several appends into the
-    table's current rows, so an upsert writes only its own batch. Beyond ``max_parts`` appends, the newest
-    ones are folded together on disk. Keyword arguments of a write are kept as ``notes`` in the same commit.
+    ``layout`` arranges rows before they are written. ``merge`` reduces the rows that share their ``keys`` to
+    one. It is applied across appends on reading, so an upsert writes only its own batch. Beyond ``max_parts``
+    appends, the newest ones are folded together on disk. The keyword arguments of a write are committed with
+    it as ``notes``.
     """
 
     def __init__(
@@ -44,6 +46,7 @@ class StoredTable:
         *,
         partition_by: Sequence[str] = (),
         layout: Transform | None = None,
+        keys: Sequence[str] = (),
         merge: Transform | None = None,
         max_parts: int | None = 16,
     ):
@@ -51,6 +54,7 @@ class StoredTable:
         self.path = path
         self._partition_by = list(partition_by)
         self._layout = layout
+        self._keys = list(keys)
         self._merge = merge
         self._max_parts = max_parts
         self._folder = Folder(spark, path)
@@ -128,24 +132,28 @@ class StoredTable:
 
     def _compact(self, schema: StructType) -> None:
         # An older part is taken in only if the newer ones outweigh it, so a row is rewritten O(log n) times.
-        kept = list(self._current.parts)
-        sizes = {part: self._folder.size(part) for part in kept}
-        folded = [kept.pop(), kept.pop()]
-        while kept and sizes[kept[-1]] <= sum(sizes[part] for part in folded):
-            folded.append(kept.pop())
-        self._commit(schema, [*kept, self._write_part(self._read_parts(folded, schema))], {})
+        parts = self._current.parts
+        sizes = [self._folder.size(part) for part in parts]
+        start = len(parts) - 2
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        self._commit(schema, [*parts[:start], self._write_part(self._read_parts(parts[start:], schema))], {})
 
     def _read_parts(self, parts: list[str], schema: StructType) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
+        if not self._merge or len(parts) == 1:
+            return self._scan(parts, schema)
+        oldest, newer = self._scan(parts[:1], schema), self._scan(parts[1:], schema)
+        return merge_into(oldest, newer, self._keys, self._merge).select(*schema.names)
+
+    def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{part}" for part in parts]
         reader = self.spark.read.schema(schema)
-        if self._partition_by:
-            # Partition discovery accepts one root folder per scan.
-            rows = union_all(reader.parquet(path) for path in paths).select(*schema.names)
-        else:
-            rows = reader.parquet(*paths)
-        return self._merge(rows).select(*schema.names) if self._merge and len(parts) > 1 else rows
+        if not self._partition_by:
+            return reader.parquet(*paths)
+        # Partition discovery accepts one root folder per scan.
+        return union_all(reader.parquet(path) for path in paths).select(*schema.names)
 
     def _new_part(self) -> str:
         return f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"

@@ -12,10 +12,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.sources.stored_table import StoredTable, Transform
+from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.runner import finish, start_batches
 
@@ -73,14 +73,23 @@ class Journal:
 
 
 def keep_aggregate(
-    stream: DataFrame, row_key: Sequence[str], combine: Transform, workspace: Workspace, name: str
+    stream: DataFrame,
+    workspace: Workspace,
+    name: str,
+    row_key: Sequence[str],
+    groups: Sequence[str],
+    aggregates: Sequence[Column],
 ) -> DataFrame:
-    """Keep table ``name`` equal to ``combine`` over the distinct rows of a stream, and return it.
+    """Keep table ``name`` equal to an aggregate over the distinct rows of a stream, and return it.
 
-    ``combine`` must accept its own results as input, so that each batch adds only its own partial aggregate.
+    The ``aggregates`` must accept their own results as input, so that each batch adds only its partial ones.
     """
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*groups).agg(*aggregates)
+
     journal = Journal(workspace.table(f"{name}_input"), row_key)
-    table = workspace.table(name, merge=combine).create(combine(stream).schema)
+    table = workspace.table(name, keys=groups, merge=combine).create(combine(stream).schema)
 
     def fold() -> None:
         journal.fold_into(table, lambda merged: combine(journal.read(after=merged)))

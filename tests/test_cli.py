@@ -26,6 +26,13 @@ def test_a_result_is_written_or_shown(spark, small_dir, output, capsys):
     assert "flights_enriched" in capsys.readouterr().out
 
 
+def test_an_earlier_version_of_a_stored_table_can_be_read(spark, inputs, output):
+    for size in ("2", "5"):
+        main(["gen_flag_table", "--input-dir", inputs, "--output-dir", output, "--size", size], spark)
+    main(["stored_table", "--input-dir", f"{output}/flags", "--version", "1", "--result-dir", f"{output}/copy"], spark)
+    assert spark.read.parquet(f"{output}/copy").count() == 2
+
+
 def test_everyday_sql_runs_over_the_tables(spark, odd_dir):
     statement = """
         WITH late AS (SELECT * FROM flights WHERE status IN ('Delayed', 'Cancelled') OR actual_departure IS NULL)

@@ -5,11 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
+from rowsteward import settings
 from rowsteward.jobs.catalogue import JOBS
 from rowsteward.sources.schemas import SCHEMAS
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, deliver, plan_of
 
+READ_INPUT_TABLES = [name for name in JOBS if name != "stored_table"]
+
 # The jobs that slice ordered groups or salt joins once their input is large.
 SKEW_AWARE = """
 bench_compare blocking_sessions bus_model_outer checkpoint_activity contention_hotspots counter_deltas deadlock_cycles
@@ -67,7 +70,14 @@ def test_on_the_paths_for_huge_tables(run, odd_dir, as_if_huge, name):
     assert_matches_sql(rows, STATEMENTS[name], odd_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", ["dump_load", "feed_conflicts", "mart_reconcile", "subscribe_with_copy"])
+def test_on_the_paths_for_a_huge_table_with_small_partners(run, odd_dir, tune, as_if_huge, name):
+    tune(settings.BROADCAST_BYTES.key, 1 << 20)
+    rows, _ = run(name, odd_dir)
+    assert_matches_sql(rows, STATEMENTS[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", READ_INPUT_TABLES)
 def test_on_empty_tables(run, empty_dir, name):
     rows, _ = run(name, empty_dir)
     if name in STATEMENTS:
