@@ -73,11 +73,14 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], positi
     values = [name for name in versions.columns if name not in (*keys, position)]
     versions = versions.dropna(subset=[*keys, position])
     packed = versions.select(*keys, position, F.struct(*values).alias("_version"))
-    longest = None if is_small(rows) else _longest_history_if_small(versions, keys)
-    if longest is None:
-        joined = _merge_versions(rows, packed, keys, position)
-    else:
+    if is_small(rows):
+        # A small batch, as in a stream, must not shuffle the histories of all the keys that it lacks.
+        needed = packed if is_small(packed) else packed.join(rows.select(*keys), keys, "left_semi")
+        joined = _merge_versions(rows, needed, keys, position)
+    elif (longest := _longest_history_if_small(versions, keys)) is not None:
         joined = _search_versions(rows, packed, keys, position, longest)
+    else:
+        joined = _merge_versions(rows, packed, keys, position)
     return joined.select(*rows.columns, "_in_force.*")
 
 

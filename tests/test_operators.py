@@ -79,6 +79,14 @@ def test_as_of_join_finds_the_version_in_force(spark, tune, as_if_huge, broadcas
     assert ("Window" in plan_of(joined)) == (broadcast_bytes == 0)
 
 
+def test_a_small_batch_meets_only_its_own_part_of_a_large_history(spark, tune):
+    tune(settings.SMALL_INPUT_BYTES.key, 1000)
+    versions = spark.range(10_000).selectExpr("id div 10 AS key", "id AS position", "-id AS value")
+    joined = as_of_join(spark.range(3).selectExpr("id AS key", "15L AS position"), versions, ["key"], "position")
+    assert rows_of(joined) == [(0, 15, -9), (1, 15, -15), (2, 15, None)]
+    assert "LeftSemi, BuildRight" in plan_of(joined)
+
+
 def test_rows_are_numbered_without_gaps_across_tasks(skewed):
     numbered, last = number_rows(skewed, [F.desc("position")], "number", after=1 << 40)
     assert last == (1 << 40) + ROWS
