@@ -16,7 +16,7 @@ def first_per_key(entries: Column, *fields: str) -> Column:
     def firsts(ordered: Column) -> Column:
         return F.filter(ordered, lambda item, index: ~item["key"].eqNullSafe(F.get(ordered, index - 1)["key"]))
 
-    return _with_value(F.sort_array(F.transform(entries, keyed)), firsts)["entry"]
+    return with_value(F.sort_array(F.transform(entries, keyed)), firsts)["entry"]
 
 
 def comma_list(values: Column | str) -> Column:
@@ -24,6 +24,31 @@ def comma_list(values: Column | str) -> Column:
     return F.array_join(F.sort_array(values).cast("array<string>"), ",")
 
 
-def _with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+def array_sum(values: Column) -> Column:
+    """The sum of an array of integers, zero for an empty one."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each entry combined with all earlier ones, such as running totals. ``combine`` must be associative.
+
+    Appending to an array copies it, so a plain fold would be quadratic. Here each pass doubles the reach.
+    """
+
+    def widen(partial: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(
+            partial,
+            lambda value, index: F.when(index < reach, value).otherwise(combine(F.get(partial, index - reach), value)),
+        )
+
+    def scan(entries: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(entries) + 1))), entries, widen)
+
+    # Looking the entries up makes their type nullable, as it is after a pass.
+    return with_value(with_value(values, lambda given: F.transform(given, lambda _, at: F.get(given, at))), scan)
+
+
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]

@@ -9,7 +9,7 @@ from rowsteward.operators.ordered import Latest, count_up_to, with_preceding
 from rowsteward.plans.checkpoints import checkpoint_and_measure
 from rowsteward.plans.sampling import slice_sample
 from rowsteward.plans.shaping import union_all
-from rowsteward.plans.sizes import is_small, row_bytes
+from rowsteward.plans.sizes import is_broadcast_unasked, is_small, row_bytes
 from rowsteward.settings import broadcast_limit
 
 
@@ -23,18 +23,25 @@ def lookup_join(
     They are looked for in ``like`` if that is given: a cheaper DataFrame with about the same keys.
     """
     keys = list(keys)
-    limit = broadcast_limit(rows.sparkSession)
-    if is_small(lookup if limit >= 0 else rows):
-        # Spark broadcasts so small a lookup by itself, and so few rows cannot overload a task.
+    if is_broadcast_unasked(lookup):
         return rows.join(lookup, keys, how)
-    lookup, size = checkpoint_and_measure(lookup, F.sum(row_bytes(lookup)))
-    if (size or 0) <= limit:
-        return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how, _hot_keys(rows if like is None else like, keys))
+    limit = broadcast_limit(rows.sparkSession)
+    if limit > 0:
+        lookup, size = checkpoint_and_measure(lookup, F.sum(row_bytes(lookup)))
+        if (size or 0) <= limit:
+            return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how, like)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: dict[int, int]) -> DataFrame:
-    """Give each hot key one salt per slice of its rows, and repeat its lookup rows to match."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Like ``lookup_join``, for a lookup that grows with ``rows`` and so is not worth storing and measuring.
+
+    Each hot key gets one salt per slice of its rows, and its lookup rows are repeated to match.
+    """
+    keys = list(keys)
+    hot = _hot_keys(rows if like is None else like, keys)
     if not hot:
         return rows.join(lookup, keys, how)
     key_hash = F.xxhash64(*keys)

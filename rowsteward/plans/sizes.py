@@ -20,6 +20,13 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def is_broadcast_unasked(rows: DataFrame) -> bool:
+    """Whether ``rows`` is small, and also below the size up to which this session broadcasts without a hint."""
+    spark = rows.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= min(threshold, SMALL_INPUT_BYTES.of(spark))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of all rows, which takes a job."""
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
