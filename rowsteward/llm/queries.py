@@ -1,13 +1,23 @@
 """Each operator applied to a whole table of an input folder, with its default parameters and flat columns."""
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsteward.llm.languages import identify_languages, train_language_model
 from rowsteward.llm.license_scan import find_licenses
 from rowsteward.llm.mixing import mix_sources
+from rowsteward.llm.near_duplicates import near_duplicate_groups
+from rowsteward.llm.packing import pack_documents, pieces_of, schedule_steps
+from rowsteward.llm.quality_model import score_quality, train_quality_model
 from rowsteward.llm.quality_rules import judge_documents
 from rowsteward.llm.secret_scan import ENTROPY_KIND, SHAPES, find_secrets
-from rowsteward.llm.tables import read_documents
+from rowsteward.llm.similar_vectors import similar_vector_groups
+from rowsteward.llm.tables import read_corpus_table, read_documents
+from rowsteward.llm.tokens import read_tokenizer
+from rowsteward.llm.tool_calls import format_chats
 
 
 def license_notices(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,6 +48,28 @@ def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict each document's mixture of them."""
+    held_out = _fold(4) == 2
+    documents = read_documents(spark, input_dir)
+    found = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    shares = F.transform("languages", lambda entry: F.format_string("%s:%.2f", entry["lang"], entry["proportion"]))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.array_join(shares, ",").alias("languages")
+    )
+
+
+def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Learn quality from four fifths of the labels, and score every document."""
+    held_out = _fold(5) == 0
+    documents = read_documents(spark, input_dir)
+    labels = read_corpus_table(spark, input_dir, "labels").where(~held_out)
+    weights = train_quality_model(documents, labels.select("doc_id", F.col("quality").alias("label")))
+    return score_quality(documents, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Judge every document by limits learned for its language and source, and name the signals that it breaks."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -46,7 +78,39 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences, and list where each piece of a document went."""
+    return piece_manifest(pack_documents(read_documents(spark, input_dir), read_tokenizer(tokenizer_file)))
+
+
+def piece_manifest(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with a checksum in place of its ids, and its training step."""
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "rank"]
+    pieces = pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.join(schedule_steps(sequences), "sequence_id").select(*columns)
+
+
+def duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents that are copies or near copies of each other, and keep the first of each group."""
+    return near_duplicate_groups(read_documents(spark, input_dir)).drop("n_rows")
+
+
+def formatted_chats(spark: SparkSession, input_dir: str, tools_file: str | None = None) -> DataFrame:
+    """Write all conversations as ordered canonical JSON, checking tool calls against a file of schemas by name."""
+    tools = json.loads(Path(tools_file).read_text("utf-8")) if tools_file else {}
+    return format_chats(read_corpus_table(spark, input_dir, "conversations"), tools)
+
+
 def source_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
     """Draw a mixture as large as the corpus with more even source weights. One row per use of a document."""
     mixed = mix_sources(read_documents(spark, input_dir))
     return mixed.select("document.doc_id", "document.source", "*").drop("document")
+
+
+def duplicate_vectors(spark: SparkSession, input_dir: str, min_cosine: float = 0.98) -> DataFrame:
+    """Group the embeddings of each label that point nearly the same way, and keep the first of each group."""
+    return similar_vector_groups(read_corpus_table(spark, input_dir, "embeddings"), min_cosine)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
