@@ -102,7 +102,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         copies = lookup_join(documents, special.where("kept").select("doc_id"), ["doc_id"], "semi")
         longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
         kept = kept.union(copies.groupBy("doc_id").agg(longest).select("row.*"))
-    return kept.to(documents.schema)
+    return kept.to(documents.schema.toNullable())
 
 
 def _members_of_shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
