@@ -15,16 +15,18 @@ then there these they this those through to too under until up very was we were
 whom why will with you your yours yourself yourselves
 """.split()
 
-# The forms of tokens in lower-cased text. Repetition is possessive or bounded, so matching takes linear time.
+# The forms of tokens in lower-cased text, of any length. Matching takes linear time, because repetition is
+# possessive and an address or path is tried only where a run of its characters begins.
+_RUN_START = r"(?<![a-z0-9])(?<![a-z0-9._-][._-])"
 _WORD = r"[0-9]*+\p{L}[\p{L}\p{M}0-9]*+"
-_HOST = r"(?:[a-z0-9][a-z0-9_-]{0,62}+\.(?=[a-z0-9])){1,126}+[a-z]{2,63}+(?![\p{L}0-9])(?::[0-9]++)?"
-_PATH_STEP = r"[a-z0-9_](?:[a-z0-9_-]|\.(?=[a-z0-9_])){0,254}+"
+_HOST = r"(?:[a-z0-9][a-z0-9_-]*+\.(?=[a-z0-9]))++[a-z]{2,}+(?![\p{L}0-9])(?::[0-9]++)?"
+_PATH_STEP = r"[a-z0-9_](?:[a-z0-9_-]|\.(?=[a-z0-9_]))*+"
 _MARKUP = r"</?[a-z][^<>]*+>|&#?[a-z0-9]++;|(?<![a-z])[a-z]++://"
 _TOKEN_FORMS = {
     "plain word": r"\p{L}++(?=[.,]?\s)",
-    "e-mail address": rf"[a-z0-9][a-z0-9._-]{{0,63}}+@{_HOST}",
-    "host or URL": rf"{_HOST}(?:/[^\s\"<>]++)?",
-    "file path": rf"(?:{_PATH_STEP})?(?:/{_PATH_STEP})++",
+    "e-mail address": rf"{_RUN_START}[a-z0-9][a-z0-9._-]*+@{_HOST}",
+    "host or URL": rf"{_RUN_START}{_HOST}(?:/[^\s\"<>]++)?",
+    "file path": rf"(?:{_RUN_START}{_PATH_STEP})?(?:/{_PATH_STEP})++",
     "version": r"[0-9]++(?:\.[0-9]++){2,}+",
     "decimal number": r"[+-]?[0-9]++(?:\.[0-9]++(?:e[+-]?[0-9]++)?|e[+-]?[0-9]++)",
     "word, perhaps with digits or hyphens": rf"{_WORD}(?:-{_WORD})*+",

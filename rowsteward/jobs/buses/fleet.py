@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from rowsteward.operators.joins import lookup_join
 from rowsteward.plans.shaping import union_all
-from rowsteward.plans.sizes import measured_bytes
 from rowsteward.sources.inputs import read_tables
 
 _PAIR = ["bus_id", "route", "id_model", "model_id", "model_name"]
 
-# The largest model list that is offered to every route.
-_MAX_MODEL_LIST_BYTES = 1 << 20
-
 
 def bus_model_inner(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pair each bus route with its assigned model."""
@@ -45,15 +41,11 @@ def bus_model_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
 def bus_model_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every possible assignment of a model to a route.
 
-    The result is the product of both tables, so the job first checks that the model list is short. The work
-    then grows with the routes alone, and they are not shuffled.
+    The result is the product of both tables, so this is the one job that is a cross join. Spark broadcasts the
+    model list if its files are small, and pairs the partitions of both tables otherwise.
     """
     buses, models = read_fleet(spark, input_dir)
-    size = measured_bytes(models)
-    if size > _MAX_MODEL_LIST_BYTES:
-        raise ValueError(f"The model list takes {size} bytes, too much to pair with every route")
-    candidates = models.agg(F.collect_list(F.struct("model_id", "model_name"))).scalar()
-    return buses.select("bus_id", "route", "id_model", F.inline(candidates))
+    return buses.crossJoin(models).select(*_PAIR)
 
 
 def read_fleet(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

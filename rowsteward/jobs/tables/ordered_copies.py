@@ -19,6 +19,9 @@ from rowsteward.sources.inputs import read_table, row_origin
 from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.workspace import Workspace
 
+# Spark pads the partition number in a file name to five digits, so more files would not sort by name.
+_MOST_ORDERED_FILES = 100_000
+
 
 def clustered_lookup(
     spark: SparkSession,
@@ -73,7 +76,8 @@ def sorted_export(spark: SparkSession, input_dir: str, output_dir: str | None =
         F.asc_nulls_last("flight_id"),
         "_origin",
     ]
-    numbered, _ = number_rows(tickets.withColumn("_origin", row_origin()), order, "row_no")
+    placed = tickets.withColumn("_origin", row_origin())
+    numbered, _ = number_rows(placed, order, "row_no", most_partitions=_MOST_ORDERED_FILES)
     export = Workspace(spark, output_dir).table("ticket_flights_sorted")
     return export.replace(numbered.select("row_no", *tickets.columns)).read()
 

@@ -5,6 +5,7 @@ cuts them into consecutive slices. Every slice runs its own window, and what the
 is carried in from a summary with one row per slice.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -12,17 +13,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowsteward.plans.checkpoints import checkpoint, checkpoint_and_measure
+from rowsteward.plans.checkpoints import checkpoint, checkpoint_and_measure, scratch_table
 from rowsteward.plans.sampling import slice_sample
 from rowsteward.plans.shaping import evaluate_once
-from rowsteward.settings import shuffle_partitions
+from rowsteward.plans.sizes import is_plain_scan, row_bytes
+from rowsteward.settings import broadcast_limit, shuffle_partitions
 
 # monotonically_increasing_id keeps the row's place in its low 33 bits and the partition above them.
 _PLACE_BITS = 33
 
-# Spark pads the partition number in a file name to five digits, so more files would not sort by name.
-_MOST_ORDERED_FILES = 100_000
-
 
 @dataclass(frozen=True, eq=False)
 class Latest:
@@ -76,9 +75,11 @@ def with_preceding(
     if not most_cuts:
         return rows.withColumns({name: fold.over(_preceding(keys, order)) for name, fold in folds.items()})
 
-    # Both broadcasts hold at most two entries per slice, and the number of slices is set by the session.
+    # There is one cut per slice, and the number of slices is set by the session.
     located = rows.join(F.broadcast(cuts), group == F.col("_group"), "left")
     sliced = count_up_to(located, "_slice", F.col("_cuts"), position, most_cuts).drop("_cuts")
+    if not is_plain_scan(rows):
+        sliced = scratch_table(sliced)
     summaries = (
         sliced.where(F.col("_group").isNotNull())
         .groupBy(*keys, "_slice")
@@ -89,10 +90,13 @@ def with_preceding(
         F.struct(*keys, "_slice").alias("_carried_to"),
         *(type(fold)(F.col(name)).over(earlier_slices).alias(f"_carried_{name}") for name, fold in folds.items()),
     )
+    carried, size = checkpoint_and_measure(carried, F.sum(row_bytes(carried)))
+    if (size or 0) <= broadcast_limit(rows.sparkSession):
+        carried = F.broadcast(carried)
     own_slice = _preceding([*keys, "_slice"], order)
     return (
         sliced.withColumns({name: fold.over(own_slice) for name, fold in folds.items()})
-        .join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_carried_to"), "left")
+        .join(carried, F.struct(*keys, "_slice") == F.col("_carried_to"), "left")
         .select(
             *rows.columns,
             *(fold.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, fold in folds.items()),
@@ -117,22 +121,28 @@ def count_up_to(rows: DataFrame, name: str, ascending: Column, value: Column, lo
     return evaluate_once(rows, name, found)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0) -> tuple[DataFrame, int]:
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0, most_partitions: float = math.inf
+) -> tuple[DataFrame, int]:
     """Number all rows in ``order`` without gaps, from ``after + 1``. Also returns the last number used.
 
     The result stays range-partitioned and sorted, so writing it gives files in that order.
     """
-    partitions = [_MOST_ORDERED_FILES] if shuffle_partitions(rows.sparkSession) > _MOST_ORDERED_FILES else []
+    partitions = [most_partitions] if shuffle_partitions(rows.sparkSession) > most_partitions else []
     ordered = rows.repartitionByRange(*partitions, *order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
     # Range bounds are sampled anew for every action; the checkpoint fixes them for both passes.
-    placed = checkpoint(ordered.withColumns({"_partition": F.spark_partition_id(), name: place}))
+    placed = checkpoint(ordered.withColumns({"_partition": F.spark_partition_id(), name: place_in_task()}))
     sizes = dict(placed.groupBy("_partition").count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=after))
     offset = F.get(F.expr(f"array({', '.join(f'{value}L' for value in offsets)})"), F.col("_partition"))
     return placed.withColumn(name, offset + F.col(name) + 1).drop("_partition"), offsets[-1]
 
 
+def place_in_task() -> Column:
+    """A row's number within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+
+
 def _preceding(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -88,11 +88,15 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that hold at least ``share`` of a column's non-null rows, with a ``row_estimate``.
 
     A sketch of fixed size per task, so no values are shuffled. Values down to three quarters of ``share``
-    may be reported too, which makes up for the sketch's error; that is at most ``2 / share`` rows.
+    may be reported too, which makes up for the sketch's error; that is at most ``2 / share`` rows. A share too
+    small for the largest sketch is counted exactly instead.
     """
-    candidates = math.ceil(2 / share)
-    tracked = min(math.ceil(_TRACKED_ITEMS_PER_SHARE / share), _MOST_TRACKED_ITEMS)
-    sketched = _in_few_tasks(rows.where(F.col(column).isNotNull())).agg(
+    known = rows.where(F.col(column).isNotNull())
+    candidates, tracked = math.ceil(2 / share), math.ceil(_TRACKED_ITEMS_PER_SHARE / share)
+    if tracked > _MOST_TRACKED_ITEMS:
+        counted = known.groupBy(column).agg(F.count("*").alias("row_estimate"))
+        return counted.where(F.col("row_estimate") >= share * known.agg(F.count("*")).scalar())
+    sketched = _in_few_tasks(known).agg(
         F.count("*").alias("total"),
         F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(tracked)).alias("top"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from rowsteward.settings import SMALL_INPUT_BYTES
 
@@ -27,6 +27,14 @@ def is_broadcast_unasked(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= min(threshold, SMALL_INPUT_BYTES.of(spark))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only filters and projects one source, so that reading it twice beats storing it."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of all rows, which takes a job."""
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
@@ -36,7 +44,7 @@ def row_bytes(rows: DataFrame) -> Column:
     """The uncompressed size of each row."""
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))

@@ -35,10 +35,10 @@ def test_a_comma_join_in_sql_is_the_inner_join(spark, depot):
     assert rows_of(sql(spark, depot, statement=statement)) == rows_of(bus_model_inner(spark, depot))
 
 
-def test_a_long_model_list_is_not_paired_with_every_route(spark, depot):
-    deliver(depot, model_bus=[(number, "x" * 1000) for number in range(2000)])
-    with pytest.raises(ValueError, match="too much to pair"):
-        bus_model_pairs(spark, depot)
+def test_a_model_list_of_megabytes_is_paired_with_every_route(spark, depot):
+    deliver(depot, model_bus=[(number, "x" * 1000) for number in range(2200)])
+    routes, models = (spark.read.parquet(f"{depot}/{table}.parquet").count() for table in ("bus", "model_bus"))
+    assert bus_model_pairs(spark, depot).count() == routes * models
 
 
 def test_towns_are_parameters(spark, depot):
