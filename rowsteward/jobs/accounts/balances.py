@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.times import instant
-from rowsteward.operators.joins import lookup_join
+from rowsteward.operators.joins import salted_join
 from rowsteward.sources.inputs import read_table
 from rowsteward.sources.workspace import Workspace
 
@@ -74,4 +74,4 @@ def amount_where(condition: Column) -> Column:
 def committed_legs(journal: DataFrame) -> DataFrame:
     """The distinct legs of committed transactions, with the time of the first commit as ``committed_at``."""
     commits = journal.where(is_kind("COMMIT")).groupBy("txid").agg(F.min("logged_at").alias("committed_at"))
-    return lookup_join(journal.where(is_leg()).drop("logged_at"), commits, ["txid"]).distinct()
+    return salted_join(journal.where(is_leg()).drop("logged_at"), commits, ["txid"]).distinct()

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsteward.jobs.accounts.balances import amount_where, is_kind, is_leg
-from rowsteward.operators.joins import lookup_join
+from rowsteward.operators.joins import lookup_join, salted_join
 from rowsteward.sources.inputs import stream_table
+from rowsteward.sources.upserts import UpsertRule
 from rowsteward.sources.workspace import Workspace
-from rowsteward.streaming.journal import DELIVERY, Journal, within_bounds
+from rowsteward.streaming.journal import DELIVERY, Journal
 
 _BALANCES = "acc_no bigint, openings bigint, balance decimal(28,2), pending_amount decimal(28,2)"
+_AMOUNTS = ["balance", "pending_amount"]
+_ADD_UP = UpsertRule(
+    ["acc_no"],
+    {"openings": "sum(openings)"} | {name: f"CAST(sum({name}) AS DECIMAL(28,2))" for name in _AMOUNTS},
+    shown=["acc_no", *_AMOUNTS],
+    where="openings > 0",
+)
 
 
 def transfers_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,8 +28,8 @@ def transfers_stream(spark: SparkSession, input_dir: str, output_dir: str | None
     wait in a stored table, and each batch looks again only at the transactions that it touches.
     """
     workspace = Workspace(spark, output_dir)
-    entries = Journal(workspace.table("entries"), ["entry_id"])
-    balances = workspace.table("balances", keys=["acc_no"], merge=_add_up).create(StructType.fromDDL(_BALANCES))
+    entries = Journal(workspace, "entries", ["entry_id"], place=["txid"])
+    balances = workspace.table("balances", rule=_ADD_UP).create(StructType.fromDDL(_BALANCES))
 
     def settle() -> None:
         entries.fold_into(balances, lambda merged: balance_changes(_touched_transactions(entries, merged), merged))
@@ -29,7 +37,7 @@ def transfers_stream(spark: SparkSession, input_dir: str, output_dir: str | None
     journal = stream_table(spark, input_dir, "account_journal")
     relevant = journal.where(is_leg() | is_kind("COMMIT", "ROLLBACK")).drop("logged_at")
     entries.follow(relevant, workspace.progress("balances"), then=settle)
-    return balances.read().where(F.col("openings") > 0).drop("openings")
+    return balances.read()
 
 
 def balance_changes(entries: DataFrame, merged: int) -> DataFrame:
@@ -44,7 +52,7 @@ def balance_changes(entries: DataFrame, merged: int) -> DataFrame:
     starts_pending = is_kind("ADD") & is_new & F.col("ended_in").isNull()
     stops_pending = is_kind("ADD") & ~is_new & (F.col("ended_in") > merged)
     return (
-        lookup_join(entries.where(is_leg()), endings, ["txid"], "left")
+        salted_join(entries.where(is_leg()), endings, ["txid"], "left")
         .groupBy("acc_no")
         .agg(
             F.count_if(settles & is_kind("OPEN")).alias("openings"),
@@ -58,9 +66,4 @@ def _touched_transactions(entries: Journal, merged: int) -> DataFrame:
     if not merged:
         return entries.read()
     touched = entries.read(after=merged).select("txid")
-    return lookup_join(within_bounds(entries.read(), touched, ["txid"]), touched.distinct(), ["txid"], "left_semi")
-
-
-def _add_up(changes: DataFrame) -> DataFrame:
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in changes.schema[1:]]
-    return changes.groupBy("acc_no").agg(*sums)
+    return lookup_join(entries.near(touched), touched.distinct(), ["txid"], "left_semi")

@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 # SQL functions for the places where a relational database and Spark differ.
 _FUNCTIONS = (
     """generate_series(first BIGINT, last BIGINT) RETURNS TABLE (value BIGINT)
-       RETURN SELECT explode(CASE WHEN first <= last THEN sequence(first, last) END)""",
+       RETURN SELECT explode(sequence(start, start + least(99999, stop - start)))
+       FROM (SELECT last AS stop, explode(CASE WHEN first <= last THEN sequence(first, last, 100000) END) AS start)""",
     "day_of_week(day DATE) RETURNS INT RETURN dayofweek(day) - 1",
     "iso_day_of_week(day DATE) RETURNS INT RETURN weekday(day) + 1",
     "nearest_integer(number DOUBLE) RETURNS INT RETURN CAST(rint(number) AS INT)",
@@ -38,10 +39,9 @@ def sql(spark: SparkSession, input_dir: str, *, statement: str = "SHOW VIEWS") -
 
 
 def stored_table(spark: SparkSession, input_dir: str, *, version: int | None = None) -> DataFrame:
-    """Read a table that a job has stored, such as its quarantine, and log the table's notes.
+    """Read a table that a job has stored, such as a replica or a quarantine, and log the table's notes.
 
-    ``input_dir`` is the table's own folder. A table that is merged on reading is shown as it was written, so
-    a key can have one row per batch; its job returns the merged rows.
+    ``input_dir`` is the table's own folder. Replicas and other upserted tables give their current rows.
     """
     table = StoredTable(spark, input_dir)
     log.info("The latest version is %d, with the notes %s", table.version, table.notes)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.operators.joins import lookup_join
 from rowsteward.sources.text_files import FILE, LINE, read_lines, stream_lines
+from rowsteward.sources.upserts import UpsertRule, latest_by
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.journal import keep_aggregate
 
@@ -46,25 +47,29 @@ def bench_progress_stream(spark: SparkSession, input_dir: str, output_dir: str |
         F.when(readable, F.col("tps")).alias("total_tps"),
         *(F.when(readable, F.col(name)).alias(f"last_{name}") for name in ("line_no", *MEASURES)),
     )
-    combined = [
-        *(F.sum(name).alias(name) for name in ("samples", "bad_lines", "total_tps")),
-        *(F.max_by(f"last_{name}", "last_line_no").alias(f"last_{name}") for name in ("line_no", *MEASURES)),
-    ]
-    summaries = keep_aggregate(summaries_of_lines, Workspace(spark, output_dir), "summaries", LINE, FILE, combined)
-    mean_tps = F.try_divide("total_tps", "samples").alias("mean_tps")
-    return summaries.select(*FILE, "samples", "bad_lines", mean_tps, *(f"last_{name}" for name in MEASURES))
+    latest = [f"last_{name}" for name in MEASURES]
+    rule = UpsertRule(
+        FILE,
+        {name: f"sum({name})" for name in ("samples", "bad_lines", "total_tps")} | latest_by("last_line_no", latest),
+        shown=[*FILE, "samples", "bad_lines", "try_divide(total_tps, samples) AS mean_tps", *latest],
+    )
+    return keep_aggregate(summaries_of_lines, Workspace(spark, output_dir), "summaries", LINE, rule)
 
 
 def samples(lines: DataFrame) -> DataFrame:
     """The sample lines with their measures, each null where its field holds no number. Repeated lines stay."""
-    fields = F.split("line", ",", len(MEASURES) + 1)
-    numbers = {
-        name: F.regexp_substr(F.get("fields", index), F.lit(_DECIMAL_NUMBER)).cast("double")
-        for index, name in enumerate(MEASURES)
-    }
-    split = lines.withColumn("fields", fields).where(F.size("fields") >= len(MEASURES))
-    return split.withColumns(numbers).drop("fields")
+    numbers = {name: measure_text(name).cast("double") for name in MEASURES}
+    return lines.where(F.size(_fields()) >= len(MEASURES)).withColumns(numbers)
+
+
+def measure_text(name: str) -> Column:
+    """One of a sample ``line``'s measures as it is written there."""
+    return F.regexp_substr(F.get(_fields(), MEASURES.index(name)), F.lit(_DECIMAL_NUMBER))
 
 
 def is_readable() -> Column:
     return F.col("time_s").isNotNull() & F.col("tps").isNotNull() & F.col("lat_ms").isNotNull()
+
+
+def _fields() -> Column:
+    return F.split("line", ",", len(MEASURES) + 1)

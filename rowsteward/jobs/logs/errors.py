@@ -4,23 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowsteward.jobs.logs.parsing import ERROR_LEVELS, LOG_ENDING, carry_down, header_fields, is_header, joined_lines
-from rowsteward.operators.joins import latest_per_key, lookup_join
+from rowsteward.jobs.logs.parsing import (
+    ERROR_LEVELS,
+    LOG_ENDING,
+    REMARK_LEVELS,
+    carry_down,
+    header_fields,
+    is_header,
+    joined_lines,
+)
+from rowsteward.operators.joins import lookup_join
 from rowsteward.operators.ordered import Latest, with_preceding
 from rowsteward.plans.checkpoints import checkpoint, scratch_table
 from rowsteward.plans.shaping import union_all
 from rowsteward.sources.text_files import FILE, LINE, stream_lines
+from rowsteward.sources.upserts import UpsertRule, latest_by
 from rowsteward.sources.workspace import Workspace
-from rowsteward.streaming.journal import DELIVERY, Journal, within_bounds
-
-# Levels that add to the record before them and do not separate an error from its statement.
-_REMARK_LEVELS = ("DETAIL", "HINT", "CONTEXT")
+from rowsteward.streaming.journal import DELIVERY, Journal
 
 _HEADER = [*LINE, "pid", "log_level"]
 _STORED_ERRORS = (
     "server string, file_name string, line_no bigint, pid bigint, log_level string, next_line_no bigint, "
     f"message string, failed_statement string, {DELIVERY} bigint"
 )
+_LATEST_REVISION = UpsertRule(
+    LINE,
+    latest_by(DELIVERY, ["pid", "log_level", "next_line_no", "message", "failed_statement"]),
+    shown=[*_HEADER, "message", "failed_statement"],
+)
 
 
 def log_errors_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,17 +41,17 @@ def log_errors_stream(spark: SparkSession, input_dir: str, output_dir: str | Non
     again only from the last header before its earliest new line.
     """
     workspace = Workspace(spark, output_dir)
-    lines = Journal(workspace.table("lines"), LINE)
-    errors = workspace.table("errors", keys=LINE, merge=lambda rows: latest_per_key(rows, LINE, DELIVERY))
-    errors.create(StructType.fromDDL(_STORED_ERRORS))
+    first_header = F.min(F.when(F.col("log_level").isNotNull(), F.col("line_no"))).alias("first_header_no")
+    lines = Journal(workspace, "lines", LINE, summaries=[first_header])
+    errors = workspace.table("errors", rule=_LATEST_REVISION).create(StructType.fromDDL(_STORED_ERRORS))
 
     def revised_errors(merged: int) -> DataFrame:
-        tails, open_errors = _affected(lines, errors.read(), merged) if merged else (lines.read(), errors.read())
+        tails, open_errors = _affected(lines, errors.merged(), merged) if merged else (lines.read(), errors.merged())
         return _errors(tails, open_errors).withColumn(DELIVERY, F.lit(lines.head).cast("bigint"))
 
     parsed = _parse(stream_lines(spark, input_dir, LOG_ENDING))
     lines.follow(parsed, workspace.progress("errors"), then=lambda: lines.fold_into(errors, revised_errors))
-    return errors.read().select(*_HEADER, "message", "failed_statement")
+    return errors.read()
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -60,7 +71,7 @@ def _errors(lines: DataFrame, open_errors: DataFrame) -> DataFrame:
     Errors are linked to statements by their headers alone. Only the linked records are then put together.
     """
     level = F.col("log_level")
-    main = union_all([lines.where(~level.isin(*_REMARK_LEVELS)).select(*_HEADER), open_errors.select(*_HEADER)])
+    main = union_all([lines.where(~level.isin(*REMARK_LEVELS)).select(*_HEADER), open_errors.select(*_HEADER)])
     following = F.struct(F.col("line_no").alias("next_line_no"), (level == "STATEMENT").alias("has_statement"))
     linked = with_preceding(main, [*FILE, "pid"], [F.bitwise_not("line_no")], {"next": Latest(following)})
     quoted = F.array("line_no", F.when(F.col("next.has_statement"), F.col("next.next_line_no")))
@@ -70,7 +81,7 @@ def _errors(lines: DataFrame, open_errors: DataFrame) -> DataFrame:
 
     marked = lines.select(*LINE, "text", F.when(level.isNotNull(), F.col("line_no")).alias("header_no"))
     finished = open_errors.select(*LINE, F.col("message").alias("text"), F.col("line_no").alias("header_no"))
-    pieces = carry_down(marked, "header_no", lines).union(finished).withColumnRenamed("line_no", "piece_no")
+    pieces = carry_down(marked, ["header_no"], lines).union(finished).withColumnRenamed("line_no", "piece_no")
     is_own = F.col("header_no") == F.col("line_no")
     return (
         lookup_join(pieces, scratch_table(wanted), [*FILE, "header_no"])
@@ -86,7 +97,7 @@ def _affected(lines: Journal, errors: DataFrame, merged: int) -> tuple[DataFrame
     """The lines to look at again after new deliveries, and the errors above them that may still change."""
     line_no, restart = F.col("line_no"), F.col("restart_no")
     touched = checkpoint(lines.read(after=merged).groupBy(*FILE).agg(F.min(line_no).alias("first_new_no")))
-    history = within_bounds(lines.read(), touched, FILE)
+    history = _from_a_header_before(lines, touched)
     header_before = F.max(F.when(F.col("log_level").isNotNull() & (line_no < F.col("first_new_no")), line_no))
     restarts = scratch_table(
         lookup_join(history, touched, FILE)
@@ -97,3 +108,12 @@ def _affected(lines: Journal, errors: DataFrame, merged: int) -> tuple[DataFrame
     # An error above the restart is final if the next record of its process lies above the restart too.
     is_open = (line_no < restart) & (F.col("next_line_no").isNull() | (F.col("next_line_no") >= restart))
     return scratch_table(tails), scratch_table(lookup_join(errors, restarts, FILE).where(is_open))
+
+
+def _from_a_header_before(lines: Journal, touched: DataFrame) -> DataFrame:
+    """Stored lines that include, for each touched file, all from some header above its ``first_new_no`` on."""
+    ranges = scratch_table(lookup_join(lines.ranges(), touched, FILE))
+    header_no, first_new_no = F.col("first_header_no"), F.col("first_new_no")
+    start = F.coalesce(F.max(F.when(header_no < first_new_no, header_no)), F.min(first_new_no))
+    starts = ranges.groupBy(*FILE).agg(start.alias("start"))
+    return lines.read_ranges(lookup_join(ranges, starts, FILE).where(F.col("highest") >= F.col("start")))

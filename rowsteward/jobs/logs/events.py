@@ -7,6 +7,7 @@ from rowsteward.functions.times import utc_hour
 from rowsteward.jobs.logs.parsing import ERROR_LEVELS, LOG_ENDING, RECORD, assemble, headers, is_wait_line, wait_fields
 from rowsteward.sources.stored_table import Target, write_split
 from rowsteward.sources.text_files import LINE, read_lines, stream_lines
+from rowsteward.sources.upserts import UpsertRule
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.journal import keep_aggregate
 
@@ -45,5 +46,5 @@ def log_hourly_stream(spark: SparkSession, input_dir: str, output_dir: str | Non
     timed = headers(stream_lines(spark, input_dir, LOG_ENDING)).dropna(subset=["logged_at"])
     ones = [flag.cast("int").alias(name) for name, flag in counted.items()]
     counts = timed.select(*LINE, utc_hour("logged_at").alias("hour_start"), *ones)
-    sums = [F.sum(name).alias(name) for name in counted]
-    return keep_aggregate(counts, Workspace(spark, output_dir), "hourly_counts", LINE, ["server", "hour_start"], sums)
+    sums = UpsertRule(["server", "hour_start"], {name: f"sum({name})" for name in counted})
+    return keep_aggregate(counts, Workspace(spark, output_dir), "hourly_counts", LINE, sums)

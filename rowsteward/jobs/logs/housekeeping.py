@@ -35,7 +35,7 @@ def vacuum_activity(spark: SparkSession, input_dir: str) -> DataFrame:
         ),
     )
     return (
-        carry_down(marked.distinct(), "relation", lines)
+        carry_down(marked.distinct(), ["relation"], lines)
         .where(F.col("relation") != "")
         .groupBy("server", "relation")
         .agg(

@@ -4,6 +4,8 @@ A *header* is a line ``YYYY-MM-DD HH:MM:SS.mmm ZONE [PID] USER@DB LEVEL:  TEXT``
 absent. A *record* is a header with the lines that follow it in its file, up to the next header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ LOG_ENDING = ".log"
 ERROR_LEVELS = ("ERROR", "FATAL")
 RECORD = [*LINE, "logged_at", "pid", "user_name", "db_name", "log_level", "message"]
 
+# Levels that add to the record before them and do not separate it from its statement.
+REMARK_LEVELS = ("DETAIL", "HINT", "CONTEXT")
+
 # How a wait line words each state of a lock wait.
 WAIT_STATES = {
     "still waiting for": "waiting",
@@ -32,6 +37,9 @@ _WAIT = (
 )
 _BEFORE_TEXT = ":  "
 
+# The wording of a deadlock report's lines: the waiting process, what it waits for, and who blocks it.
+WAITS_FOR = r"(?s)^[\t ]*+Process ([0-9]{1,10}) waits for (.*); blocked by process ([0-9]{1,10})\.\z"
+
 
 def is_header() -> Column:
     return F.col("line").rlike(_HEADER)
@@ -84,13 +92,14 @@ def wait_lines(lines: DataFrame) -> DataFrame:
     return candidates.where(is_wait_line()).withColumns(fields).select(*LINE, "logged_at", *fields)
 
 
-def carry_down(marked: DataFrame, column: str, lines: DataFrame) -> DataFrame:
-    """Fill a column that only headers have from the nearest header above.
+def carry_down(marked: DataFrame, columns: Sequence[str], lines: DataFrame) -> DataFrame:
+    """Fill each of some columns that only a few lines have, such as headers, from the nearest such line above.
 
     ``marked`` has one row per distinct line of ``lines``. A very long file is shared among tasks.
     """
-    carried = with_preceding(marked, FILE, ["line_no"], {"above": Latest(F.col(column))}, like=lines)
-    return carried.withColumn(column, F.coalesce(column, "above")).drop("above")
+    above = {f"{name}_above": Latest(F.col(name)) for name in columns}
+    carried = with_preceding(marked, FILE, ["line_no"], above, like=lines)
+    return carried.withColumns({name: F.coalesce(name, f"{name}_above") for name in columns}).drop(*above)
 
 
 def joined_lines(number: str, text: str, is_included: Column) -> Column:
@@ -105,7 +114,7 @@ def assemble(lines: DataFrame) -> DataFrame:
     """
     marked = lines.withColumn("header_no", F.when(is_header(), F.col("line_no"))).distinct()
     return (
-        carry_down(marked, "header_no", lines)
+        carry_down(marked, ["header_no"], lines)
         .groupBy(*FILE, F.coalesce("header_no", "line_no").alias("first_no"), F.isnull("header_no").alias("is_orphan"))
         .agg(joined_lines("line_no", "line", F.lit(True)).alias("line"))
         .withColumnRenamed("first_no", "line_no")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.jobs.logs.parsing import (
     LOG_ENDING,
+    WAITS_FOR,
     carry_down,
     header_fields,
     headers,
@@ -23,10 +24,9 @@ from rowsteward.sources.text_files import FILE, LINE, read_lines, stream_lines
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.journal import Journal
 
-# The wording of a transaction as a lock target, of a row in a CONTEXT record, and of a deadlock report's lines.
+# The wording of a transaction as a lock target, and of a row in a CONTEXT record.
 _TRANSACTION = r"^transaction ([0-9]{1,18})\z"
 _ROW_CONTEXT = r'(?s)^while [A-Za-z]+ tuple \(([0-9]+,[0-9]+)\) in relation "(.*)"\z'
-_WAITS_FOR = r"(?s)^[\t ]*Process ([0-9]{1,10}) waits for .*; blocked by process ([0-9]{1,10})\.\z"
 
 _PERCENTILES = {"p50_ms": 0.50, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -69,7 +69,7 @@ def lock_wait_stream(
     """Follow server logs and append every lock wait above a threshold to the table ``waits``, once."""
     workspace = Workspace(spark, output_dir)
     long_waits = wait_lines(stream_lines(spark, input_dir, LOG_ENDING)).where(F.col("wait_ms") > F.lit(threshold_ms))
-    stored = Journal(workspace.table("waits"), LINE)
+    stored = Journal(workspace, "waits", LINE)
     stored.follow(long_waits, workspace.progress("waits"))
     return stored.read().select(*long_waits.columns)
 
@@ -125,13 +125,13 @@ def reported_waits(lines: DataFrame) -> DataFrame:
     header = header_fields()
     text = F.when(F.col("is_header"), header["message"]).otherwise(F.col("line"))
     ends = [
-        F.when(F.col("line").endswith("."), F.regexp_extract(text, _WAITS_FOR, group).try_cast("bigint")).alias(end)
-        for group, end in ((1, "source"), (2, "target"))
+        F.when(F.col("line").endswith("."), F.regexp_extract(text, WAITS_FOR, group).try_cast("bigint")).alias(end)
+        for group, end in ((1, "source"), (3, "target"))
     ]
     record = F.when(F.col("is_header"), F.struct("line_no", (header["log_level"] == "DETAIL").alias("is_detail")))
     marked = lines.withColumn("is_header", is_header()).select(*LINE, record.alias("record"), *ends)
     return (
-        carry_down(marked.distinct(), "record", lines)
+        carry_down(marked.distinct(), ["record"], lines)
         .where(F.col("record.is_detail") & F.col("source").isNotNull())
         .groupBy(*FILE, F.col("record.line_no").alias("header_no"), "source")
         .agg(F.min_by("target", "line_no").alias("target"))

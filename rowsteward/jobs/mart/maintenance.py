@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.jobs.mart.pricing import deltas_at_current_prices, deltas_at_own_prices, lacking_quantity
-from rowsteward.jobs.mart.totals import add_deltas, checked, opening_mart
+from rowsteward.jobs.mart.totals import add_deltas, checked, earlier_starts, opening_mart
+from rowsteward.operators.compare import table_digest
+from rowsteward.operators.joins import lookup_join
+from rowsteward.plans.checkpoints import checkpoint_and_measure, scratch_table
 from rowsteward.plans.shaping import side_by_side
 from rowsteward.sources.inputs import read_table, read_tables, stream_table
 from rowsteward.sources.workspace import Workspace
@@ -22,12 +25,21 @@ class SalesMart:
     def __init__(self, workspace: Workspace):
         self.table = workspace.table("mart")
         self.quarantine = workspace.table("quarantine")
-        self.deltas = Journal(workspace.table("deltas"), ["seq"])
+        self.deltas = Journal(workspace, "deltas", ["seq"])
 
     def fill(self, sales: DataFrame, history: DataFrame) -> None:
-        """Replace the mart with the opening sums. Nothing is committed unless all of them pass the checks."""
-        opening = opening_mart(sales, history).withColumn("sum_before", F.col("sum_sale"))
-        self.table.replace(checked(opening), merged=0)
+        """Replace the mart with the opening sums. Nothing is committed unless all of them pass the checks.
+
+        A newer copy of the sales holds the changes received so far, so those are ``absorbed`` and never added
+        again. A copy that gives the same opening sums as before cannot hold them, so the next merge adds them.
+        """
+        opening, absorbed = checked(opening_mart(sales, history)), self.table.notes.get("absorbed", 0)
+        if self.table.exists:
+            opening = scratch_table(opening)
+            old, new = (rows.select("good_name", "sum_before").dropna() for rows in (self.table.read(), opening))
+            if table_digest(old) != table_digest(new):
+                absorbed = self.deltas.head
+        self.table.replace(opening, merged=absorbed, absorbed=absorbed)
 
     def fill_if_new(self, sales: DataFrame, history: DataFrame) -> None:
         if not self.table.exists:
@@ -43,14 +55,15 @@ class SalesMart:
 
     def merge(self) -> None:
         """Add everything that has been received since the last merge."""
-        merged = self.table.notes["merged"]
-        deltas = self.deltas.read()
-        if merged:
-            # A new insert can only make deltas count that come after it, so older ones are not read.
-            lowest = self.deltas.read(after=merged).agg(F.min("seq")).first()[0]
-            if lowest is None:
-                return
-            deltas = deltas.where(F.col("seq") >= lowest)
+        merged, absorbed = self.table.notes["merged"], self.table.notes.get("absorbed", 0)
+        deltas = self.deltas.read(after=merged)
+        if merged > absorbed:
+            # An old delta can start to count only if its name now exists from an earlier position than it did.
+            moved, lowest = checkpoint_and_measure(earlier_starts(self.table.read(), deltas), F.min("start"))
+            if lowest is not None:
+                later = self.deltas.read_ranges(self.deltas.ranges().where(F.col("highest") > lowest))
+                offered = later.where(F.col(DELIVERY).between(absorbed + 1, merged))
+                deltas = deltas.unionByName(lookup_join(offered, moved, ["good_name"], "left_semi"))
         updated = add_deltas(self.table.read(), deltas, is_new=F.col(DELIVERY) > merged)
         self.table.replace(checked(updated), merged=self.deltas.head)
 
@@ -59,7 +72,10 @@ class SalesMart:
 
 
 def mart_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the sales mart from the copied sales, at opening prices. A second run replaces it."""
+    """Fill the sales mart from the copied sales, at opening prices. A second run replaces it.
+
+    If the sales have changed since the last fill, they are taken to hold every change received until now.
+    """
     mart = SalesMart(Workspace(spark, output_dir))
     mart.fill(*read_tables(spark, input_dir, "good_sales", "goods_history"))
     return mart.read()

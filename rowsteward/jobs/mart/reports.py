@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.jobs.mart.pricing import current_goods, deltas_at_own_prices, value_by_name
-from rowsteward.jobs.mart.totals import add_deltas, checked, counted_deltas, opening_mart
+from rowsteward.jobs.mart.totals import add_deltas, checked, condensed, counted_deltas, opening_mart
 from rowsteward.jobs.replication.replay import final_sales
 from rowsteward.operators.ordered import Total, with_preceding
 from rowsteward.plans.checkpoints import scratch_table
@@ -24,8 +24,16 @@ def mart_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
     Drift is expected: the mart keeps the price at which each change happened, while the report reprices.
     """
     sales, history, changes = read_tables(spark, input_dir, "good_sales", "goods_history", "sale_changes")
-    mart = checked(add_deltas(*_opening_and_deltas(sales, history, changes)))
-    report = value_by_name(final_sales(sales, changes).dropna(subset=["sales_qty"]), current_goods(history))
+
+    def maintained() -> DataFrame:
+        opening = scratch_table(opening_mart(sales, history))
+        return checked(add_deltas(opening, scratch_table(condensed(opening, deltas_at_own_prices(changes, history)))))
+
+    def fresh() -> DataFrame:
+        quantified = final_sales(sales, changes).dropna(subset=["sales_qty"])
+        return scratch_table(value_by_name(quantified, current_goods(history)))
+
+    mart, report = side_by_side(spark, maintained, fresh)
     drift = F.coalesce("sum_sale", F.lit(0)) - F.coalesce("total", F.lit(0))
     return mart.join(report, "good_name", "full").select(
         "good_name",

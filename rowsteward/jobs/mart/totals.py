@@ -19,7 +19,8 @@ _SUM_TYPE = "decimal(16,2)"
 def opening_mart(sales: DataFrame, history: DataFrame) -> DataFrame:
     """The sales summed by name at each product's first version."""
     totals = value_by_name(sales.dropna(subset=["sales_qty"]), opening_goods(history))
-    return totals.select("good_name", F.col("total").alias("sum_sale"), F.lit(BEFORE_FEED).alias("since_seq"))
+    sums = (F.col("total").alias(name) for name in ("sum_before", "sum_sale"))
+    return totals.select("good_name", *sums, F.lit(BEFORE_FEED).alias("since_seq"))
 
 
 def counted_deltas(mart: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -43,8 +44,28 @@ def counted_deltas(mart: DataFrame, deltas: DataFrame) -> DataFrame:
     return deltas.where(is_insert).withColumn("was_counted", F.lit(True)).union(corrections)
 
 
+def earlier_starts(mart: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The names that ``deltas`` create, or show to have existed earlier, each with its new ``start``."""
+    starts = deltas.where(F.col("op") == "I").groupBy("good_name").agg(F.min("seq").alias("start"))
+    is_earlier = F.col("since_seq").isNull() | (F.col("start") < F.col("since_seq"))
+    return starts.join(mart, "good_name", "left").where(is_earlier).select("good_name", "start")
+
+
+def condensed(mart: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Few deltas with the same effect on ``mart``: only the corrections of a name that it lacks stay apart."""
+    is_insert = F.col("op") == "I"
+    opened = mart.select("good_name", F.lit(True).alias("is_open"))
+    own_place = F.when(~is_insert & F.col("is_open").isNull(), F.col("seq"))
+    return (
+        lookup_join(deltas, opened, ["good_name"], "left")
+        .groupBy("good_name", "op", own_place)
+        .agg(F.min("seq").alias("seq"), F.sum("delta").alias("delta"))
+        .select(*deltas.columns)
+    )
+
+
 def add_deltas(mart: DataFrame, deltas: DataFrame, is_new: Column | None = None) -> DataFrame:
-    """The mart's next state, with each name's previous sum as ``sum_before``.
+    """The mart's next state. ``sum_before`` stays each name's opening sum, and is null for a created name.
 
     Deltas that fail ``is_new`` were offered before; they are added only if their name did not exist then.
     """
@@ -53,7 +74,7 @@ def add_deltas(mart: DataFrame, deltas: DataFrame, is_new: Column | None = None)
         counted = counted.where(is_new | ~F.col("was_counted"))
     entries = union_all(
         [
-            mart.select("good_name", "since_seq", "sum_sale", F.col("sum_sale").alias("sum_before")),
+            mart.select("good_name", "since_seq", "sum_sale", "sum_before"),
             counted.select("good_name", F.col("seq").alias("since_seq"), F.col("delta").alias("sum_sale")),
         ]
     )

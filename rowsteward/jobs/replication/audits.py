@@ -77,13 +77,14 @@ def checksum_audit(
     *,
     bucket_size: int = 8,
     strict: bool = False,
-    accept: str = "true",
+    accept: str | None = None,
 ) -> DataFrame:
     """Find the blocks of consecutive sales ids that no longer match their stored checksums.
 
     The first run stores ``digests`` of ``good_sales``. The final sales are audited against those alone, and
     the findings are kept as a version of ``audit``. A mismatch is a warning, or with ``strict`` an error.
-    After a warning, the buckets that meet the SQL condition ``accept`` get their digests renewed.
+    After a warning, the buckets that meet the SQL condition ``accept`` get their digests renewed. By default
+    none does, so a mismatch is reported again until somebody accepts it.
     """
     sales, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
     workspace = Workspace(spark, output_dir)
@@ -99,7 +100,8 @@ def checksum_audit(
         if strict:
             raise ChecksumMismatch(message)
         log.warning(message)
-        digests.replace(renewed_digests(audit, F.expr(accept)))
+        if accept:
+            digests.replace(renewed_digests(audit, F.expr(accept)))
     return audit.drop("stored_digest")
 
 

@@ -15,12 +15,12 @@ from rowsteward.jobs.replication.replay import (
     replay,
 )
 from rowsteward.jobs.replication.replica import SalesReplica
-from rowsteward.operators.compare import keyed_difference, table_digest
+from rowsteward.operators.compare import digest, keyed_difference
 from rowsteward.operators.ordered import number_rows
-from rowsteward.plans.checkpoints import checkpoint
+from rowsteward.plans.checkpoints import checkpoint_and_measure
 from rowsteward.plans.shaping import side_by_side
+from rowsteward.sources.change_feed import ChangeFeed
 from rowsteward.sources.inputs import read_table, read_tables
-from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.workspace import Workspace
 
 
@@ -39,7 +39,7 @@ def apply_changes(spark: SparkSession, input_dir: str, output_dir: str | None =
         lambda: workspace.table("quarantine").append_missing(unusable, ["seq"]),
         lambda: replica.merge(changes) if replica.table.exists else replica.start_from_copy(sales, changes),
     )
-    return replica.read().select(*SALE)
+    return replica.table.read()
 
 
 def read_at_position(spark: SparkSession, input_dir: str, *, position: int | None = None) -> DataFrame:
@@ -58,30 +58,26 @@ def read_as_of(
 def publish_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the net changes that lead from the copied sales to their final state.
 
-    They are appended to the table ``feed``, which subscribers follow as a stream.
+    They are added to the folder ``feed``, which subscribers follow as a stream.
     """
     sales, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
-    return publish(published_feed(Workspace(spark, output_dir)), sales, final_sales(sales, changes))
+    feed = ChangeFeed(spark, Workspace(spark, output_dir).folder("feed"))
+    return publish(feed, sales, final_sales(sales, changes))
 
 
-def published_feed(workspace: Workspace) -> StoredTable:
-    # Never compacted: subscribers would receive the rewritten rows again.
-    return workspace.table("feed", max_parts=None)
-
-
-def publish(feed: StoredTable, before: DataFrame, after: DataFrame) -> DataFrame:
+def publish(feed: ChangeFeed, before: DataFrame, after: DataFrame) -> DataFrame:
     """Append the changes from one state of the sales to another, numbered on from the feed's last position.
 
-    Returns them. If the feed already ends with just these changes, nothing is added.
+    Returns them. If there are none, or the feed already ends with just these changes, nothing is added.
     """
-    changes = checkpoint(keyed_difference(before.select(*SALE), after.select(*SALE), SALE_KEY))
-    if not feed.exists or table_digest(_last_publication(feed).select(*changes.columns)) != table_digest(changes):
-        start = feed.notes.get("last_seq", 0)
+    difference = keyed_difference(before.select(*SALE), after.select(*SALE), SALE_KEY)
+    content = digest(difference.columns)
+    changes, new_digest = checkpoint_and_measure(difference, content)
+    latest = feed.last_publication()
+    start, latest_digest = (0, None) if latest is None else latest.agg(F.max("seq"), content).first()
+    if new_digest != latest_digest:
         numbered, last_seq = number_rows(changes, SALE_KEY, "seq", after=start)
-        stamped = numbered.select("seq", F.current_timestamp().alias("committed_at"), *changes.columns)
-        feed.append(stamped, previous_seq=start, last_seq=last_seq)
-    return _last_publication(feed).drop("committed_at")
-
-
-def _last_publication(feed: StoredTable) -> DataFrame:
-    return feed.read().where(F.col("seq") > feed.notes["previous_seq"])
+        if last_seq == start:
+            return numbered.select("seq", *changes.columns)
+        feed.append(numbered.withColumn("committed_at", F.current_timestamp()), first_seq=start + 1)
+    return feed.last_publication().select("seq", *changes.columns)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.functions.times import instant
-from rowsteward.operators.joins import latest_per_key, lookup_join
-from rowsteward.operators.updates import merge_into
+from rowsteward.operators.joins import latest_per_key
+from rowsteward.operators.updates import merge_into, survive_truncates
 
 SALE_KEY = ["shop", "sales_id"]
 SALE_VALUES = ["good_id", "sales_time", "sales_qty"]
@@ -65,16 +65,9 @@ def writes_after(sales: DataFrame, changes: DataFrame) -> DataFrame:
     return merge_into(copied, writes_of_changes(changes), SALE_KEY, latest_writes)
 
 
-def survive_truncates(rows: DataFrame, truncates: DataFrame) -> DataFrame:
-    """The rows written after the last of their shop's ``truncates``. Both have ``shop`` and ``seq``."""
-    last = truncates.groupBy("shop").agg(F.max("seq").alias("truncated_at"))
-    is_kept = F.col("truncated_at").isNull() | (F.col("seq") > F.col("truncated_at"))
-    return lookup_join(rows, last, ["shop"], "left").where(is_kept).select(*rows.columns)
-
-
 def present_sales(latest: DataFrame, truncates: DataFrame) -> DataFrame:
     """The sales that exist, given each one's latest write. ``last_seq`` is null if no change wrote the row."""
-    present = survive_truncates(latest.where("is_present"), truncates)
+    present = survive_truncates(latest.where("is_present"), truncates, ["shop"])
     return present.select(*SALE, F.nullif("seq", F.lit(BEFORE_FEED)).alias("last_seq"))
 
 

@@ -3,29 +3,46 @@
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rowsteward.jobs.replication.replay import SALE_KEY, latest_writes, present_sales, writes_after, writes_of_changes
+from rowsteward.jobs.replication.replay import BEFORE_FEED, SALE, SALE_KEY, SALE_VALUES, writes_after, writes_of_changes
+from rowsteward.sources.stored_table import StoredTable
+from rowsteward.sources.upserts import UpsertRule, latest_by
 from rowsteward.sources.workspace import Workspace
 
+# The change that last wrote a row, or null if none did.
+LAST_SEQ = f"nullif(seq, {BEFORE_FEED}L) AS last_seq"
+
 
 class SalesReplica:
-    """Holds the latest write of every sale. Deletes and truncates stay, so a late change cannot undo them."""
+    """The table ``sales``, which any reader sees as the current sales.
+
+    Out of sight it keeps the latest delete of every sale and truncate of every shop, so that a late change cannot
+    undo them. ``extra`` columns are SQL expressions over ``seq``, the position of a row's latest write.
+    """
 
     def __init__(self, workspace: Workspace):
-        self.table = workspace.table("sales", keys=SALE_KEY, merge=latest_writes)
+        self._workspace = workspace
+        self.table = workspace.table("sales")
 
-    def start_empty(self, changes: DataFrame, **notes: Any) -> None:
-        self.table.create(writes_of_changes(changes).schema, **notes)
+    def start_empty(self, changes: DataFrame, *extra: str, **notes: Any) -> None:
+        self._define(extra).create(writes_of_changes(changes).schema, **notes)
 
-    def start_from_copy(self, sales: DataFrame, changes: DataFrame, **notes: Any) -> None:
+    def start_from_copy(self, sales: DataFrame, changes: DataFrame, *extra: str, **notes: Any) -> None:
         """Store ``sales`` with ``changes`` applied."""
-        self.table.replace(writes_after(sales, changes), **notes)
+        self._define(extra).replace(writes_after(sales, changes), **notes)
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, **notes: Any) -> None:
         """Apply a batch. The work depends on the size of the batch, not of the replica."""
-        self.table.append(latest_writes(writes_of_changes(changes)))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        latest = self.table.read(version)
-        return present_sales(latest, latest.where(F.col("sales_id").isNull()))
+        self.table.upsert(writes_of_changes(changes), **notes)
+
+    def _define(self, extra: tuple[str, ...]) -> StoredTable:
+        rule = UpsertRule(
+            SALE_KEY,
+            latest_by("seq", [*SALE_VALUES, "is_present"]),
+            shown=[*SALE, *extra],
+            where="is_present",
+            truncate="sales_id IS NULL",
+            scope=["shop"],
+        )
+        self.table = self._workspace.table("sales", rule=rule)
+        return self.table

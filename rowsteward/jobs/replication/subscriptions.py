@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsteward.jobs.replication.replay import SALE, is_truncate, position_before, survive_truncates
-from rowsteward.jobs.replication.replica import SalesReplica
-from rowsteward.operators.joins import latest_per_key
+from rowsteward.jobs.replication.replay import position_before
+from rowsteward.jobs.replication.replica import LAST_SEQ, SalesReplica
 from rowsteward.plans.shaping import union_all
 from rowsteward.sources.inputs import read_table, read_tables, stream_table
+from rowsteward.sources.upserts import UpsertRule, latest_by
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.runner import finish, start_batches
 
@@ -32,9 +32,10 @@ def subscribe_from_now(
     replica = SalesReplica(workspace)
     if not replica.table.exists:
         changes = read_table(spark, input_dir, "sale_changes")
-        replica.start_empty(changes, start_position=position_before(changes, start))
-    finish(subscribe(stream_table(spark, input_dir, "sale_changes"), replica, workspace))
-    return replica.read()
+        replica.start_empty(changes, LAST_SEQ, start_position=position_before(changes, start))
+    later = stream_table(spark, input_dir, "sale_changes").where(F.col("seq") > replica.table.notes["start_position"])
+    finish(subscribe(later, replica, workspace))
+    return replica.table.read()
 
 
 def subscribe_with_copy(
@@ -42,23 +43,24 @@ def subscribe_with_copy(
 ) -> DataFrame:
     """Copy the sales as of a start position, then follow later changes with no gap and no repeat.
 
-    The copy and its position are committed together, once. ``origin`` tells which of the two wrote a row.
+    The copy and its position are committed together, once. ``origin`` tells on which side of the position a row
+    was last written. The whole feed is followed, because a change below the position may arrive after the copy
+    was made; one that the copy already holds changes nothing.
     """
     workspace = Workspace(spark, output_dir)
     replica = SalesReplica(workspace)
     if not replica.table.exists:
         sales, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
         position = position_before(changes, start)
-        replica.start_from_copy(sales, changes.where(F.col("seq") <= position), start_position=position)
+        origin = f"if(seq > {position}L, 'stream', 'copy') AS origin"
+        replica.start_from_copy(sales, changes.where(F.col("seq") <= position), origin, start_position=position)
     finish(subscribe(stream_table(spark, input_dir, "sale_changes"), replica, workspace))
-    is_streamed = F.col("last_seq") > replica.table.notes["start_position"]
-    return replica.read().select(*SALE, F.when(is_streamed, "stream").otherwise("copy").alias("origin"))
+    return replica.table.read()
 
 
 def subscribe(feed: DataFrame, replica: SalesReplica, workspace: Workspace) -> StreamingQuery:
-    """Start merging the part of a streaming ``feed`` that lies above the replica's start position."""
-    later = feed.where(F.col("seq") > replica.table.notes["start_position"])
-    return start_batches(later, workspace.progress("sales"), lambda batch, _: replica.merge(batch))
+    """Start merging a streaming ``feed`` into a replica."""
+    return start_batches(feed, workspace.progress("sales"), lambda batch, _: replica.merge(batch))
 
 
 def replicate_fan_in(
@@ -71,12 +73,13 @@ def replicate_fan_in(
     """
     workspace = Workspace(spark, output_dir)
     streams = {feed: stream_table(spark, input_dir, table) for feed, table in FEEDS.items()}
-    goods = workspace.table("goods", keys=["goods_id"], merge=lambda rows: latest_per_key(rows, ["goods_id"], "seq"))
-    journal = workspace.table("journal", keys=["entry_id"], merge=lambda rows: rows.distinct())
+    latest_version = UpsertRule(["goods_id"], latest_by("seq", ["good_name", "good_price"]), streams["goods"].columns)
+    goods = workspace.table("goods", rule=latest_version)
+    journal = workspace.table("journal", rule=UpsertRule(streams["journal"].columns))
     sales = SalesReplica(workspace)
     goods.create(streams["goods"].schema)
     journal.create(streams["journal"].schema)
-    sales.start_empty(streams["sales"])
+    sales.start_empty(streams["sales"], LAST_SEQ)
     handlers = {
         "goods": lambda batch, _: goods.upsert(batch),
         "sales": lambda batch, _: sales.merge(batch),
@@ -87,7 +90,7 @@ def replicate_fan_in(
     return union_all(
         [
             _overview(goods.read(), "goods", "goods_id", "good_price", "seq"),
-            _overview(sales.read(), "sales", "sales_id", "sales_qty", "last_seq"),
+            _overview(sales.table.read(), "sales", "sales_id", "sales_qty", "last_seq"),
             _overview(journal.read(), "journal", "entry_id", "amount", "entry_id"),
         ]
     )
@@ -113,7 +116,8 @@ def replicate_keyless(spark: SparkSession, input_dir: str, output_dir: str | Non
     writes = feed.select(
         "seq", "op", "shop", F.col("new_good_id").alias("good_id"), F.col("new_sales_qty").alias("sales_qty")
     )
-    replica = workspace.table("sales", keys=["seq"], merge=lambda rows: rows.distinct()).create(writes.schema)
+    shown = ["shop", "good_id", "sales_qty"]
+    rule = UpsertRule(writes.columns, shown=shown, where="op = 'I'", truncate="op = 'T'", scope=["shop"])
+    replica = workspace.table("sales", rule=rule).create(writes.schema)
     finish(start_batches(writes, workspace.progress("sales"), lambda batch, _: replica.upsert(batch)))
-    stored = replica.read()
-    return survive_truncates(stored.where(~is_truncate()), stored.where(is_truncate())).drop("seq", "op")
+    return replica.read()

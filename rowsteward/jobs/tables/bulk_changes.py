@@ -16,7 +16,6 @@ from rowsteward.jobs.replication.replay import SALE, SALE_KEY, image
 from rowsteward.operators import updates
 from rowsteward.operators.ordered import number_rows
 from rowsteward.sources.catalog import Schema
-from rowsteward.sources.files import Folder
 from rowsteward.sources.inputs import read_table, read_tables
 from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.workspace import Workspace
@@ -30,17 +29,16 @@ def create_and_append(
     """Create the catalog table ``<schema>.sales`` from the copied sales, append the inserted ones and scan it.
 
     The table is external, so a new session finds its rows again. Appended rows remember the change they
-    came from, which keeps a second run from adding them twice.
+    came from, which keeps a second run from adding them twice. A first write that was stopped is done again.
     """
     sales, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
     workspace = Workspace(spark, output_dir)
     catalog = Schema(spark, schema or workspace.schema_name("shops"), workspace.folder("_schema"))
-    location = workspace.folder("sales")
-    copied = _without_source(sales)
-    is_first_run = not Folder(spark, location).has("_SUCCESS")
+    table, copied = workspace.table("sales"), _without_source(sales)
+    is_first_run = not table.exists
     if is_first_run:
-        copied.write.parquet(location)
-    catalog.attach("sales", location, copied.schema)
+        table.replace(copied)
+    catalog.attach("sales", table.location, copied.schema)
     inserts = changes.where(F.col("op") == "I")
     inserted = inserts.select(F.col("seq").alias("source_seq"), *SALE_KEY, *image("new")).distinct()
     if not is_first_run:

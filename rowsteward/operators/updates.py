@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowsteward.operators.joins import mark_matches
+from rowsteward.operators.joins import lookup_join, mark_matches
 from rowsteward.plans.sizes import is_small, measured_bytes
 from rowsteward.settings import broadcast_limit
 
@@ -46,6 +46,13 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~is_true(condition))
 
 
+def survive_truncates(rows: DataFrame, truncates: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The rows written after the last of their scope's ``truncates``. Both have the ``scope`` columns and ``seq``."""
+    last = truncates.groupBy(*scope).agg(F.max("seq").alias("truncated_at"))
+    is_kept = F.col("truncated_at").isNull() | (F.col("seq") > F.col("truncated_at"))
+    return lookup_join(rows, last, scope, "left").where(is_kept).select(*rows.columns)
+
+
 def merge_into(
     table: DataFrame, newer: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -10,6 +10,9 @@ from rowsteward.sources.schemas import SCHEMAS
 # The usual size of a Parquet row group, the unit in which a file can be shared among tasks.
 _ROW_GROUP_BYTES = 128 << 20
 
+# Unless told otherwise, Spark silently skips a file that is a week older than the newest one it has seen.
+_NEVER_TOO_OLD = "100000000d"
+
 
 def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
@@ -25,9 +28,14 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Follow a table as files are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES.of(spark))
     # The file source refuses the path of a single file, but takes a glob that matches a file or a folder.
-    return reader.parquet(table_path(input_dir, "{" + name + "}"))
+    return follow_files(spark, table_path(input_dir, "{" + name + "}"), SCHEMAS[name])
+
+
+def follow_files(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
+    """Stream every Parquet file that appears, however old its modification time."""
+    options = {"maxBytesPerTrigger": STREAM_BATCH_BYTES.of(spark), "maxFileAge": _NEVER_TOO_OLD}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def row_origin() -> Column:

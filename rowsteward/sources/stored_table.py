@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from rowsteward.operators.updates import merge_into
 from rowsteward.plans.shaping import union_all
 from rowsteward.sources.files import Folder
+from rowsteward.sources.upserts import UpsertRule
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -28,15 +29,15 @@ class Version:
     schema: dict = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    rule: dict[str, Any] | None = None
 
 
 class StoredTable:
     """A table under ``path``.
 
-    ``layout`` arranges rows before they are written. ``merge`` reduces the rows that share their ``keys`` to
-    one. It is applied across appends on reading, so an upsert writes only its own batch. Beyond ``max_parts``
-    appends, the newest ones are folded together on disk. The keyword arguments of a write are committed with
-    it as ``notes``.
+    ``layout`` arranges rows before they are written. A new table that is given a ``rule`` keeps it, and every
+    reader applies it across the appends, so an upsert writes only its own batch. Beyond ``max_parts`` appends,
+    the newest ones are folded together on disk. The keyword arguments of a write are committed with it as ``notes``.
     """
 
     def __init__(
@@ -46,20 +47,18 @@ class StoredTable:
         *,
         partition_by: Sequence[str] = (),
         layout: Transform | None = None,
-        keys: Sequence[str] = (),
-        merge: Transform | None = None,
-        max_parts: int | None = 16,
+        rule: UpsertRule | None = None,
+        max_parts: int = 16,
     ):
         self.spark = spark
         self.path = path
         self._partition_by = list(partition_by)
         self._layout = layout
-        self._keys = list(keys)
-        self._merge = merge
         self._max_parts = max_parts
         self._folder = Folder(spark, path)
         latest = self._folder.last_match("_versions", "*.json")
         self._current = self._load(int(latest.removesuffix(".json"))) if latest else Version()
+        self._rule = UpsertRule(**self._current.rule) if self._current.rule else rule
 
     @property
     def exists(self) -> bool:
@@ -89,11 +88,21 @@ class StoredTable:
         if not self.exists:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         state = self._current if version is None else self._load(version)
-        return self._read_parts(state.parts, StructType.fromJson(state.schema))
+        schema = StructType.fromJson(state.schema)
+        merged = self._read_parts(state.parts, schema)
+        return self._rule.visible(merged, self._scan(state.parts, schema)) if self._rule else merged
 
-    def follow(self) -> DataFrame:
-        """The appended rows as a stream. Rows of a write that had to be repeated arrive twice."""
-        return self.spark.readStream.schema(self.read().schema).parquet(f"{self.path}/data/*")
+    def merged(self) -> DataFrame:
+        """For the writer of an upserted table: its rows and columns including those that the rule hides."""
+        return self._read_parts(self._current.parts, self._schema)
+
+    def written_after(self, version: int) -> DataFrame:
+        """The rows in the files written since ``version``, which include older rows that were folded in."""
+        return self._scan([part for part in self._current.parts if part > _part_prefix(version + 1)], self._schema)
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows in those of ``files``, as named by ``data_file``, that still belong to the table."""
+        return self._scan([file for file in files if file.rpartition("/")[0] in self._current.parts], self._schema)
 
     def create(self, schema: StructType, **notes: Any) -> "StoredTable":
         """Start the table without rows, unless it exists."""
@@ -106,11 +115,11 @@ class StoredTable:
         return self._commit(rows.schema, [*self._current.parts, self._write_part(rows)], notes)
 
     def annotate(self, **notes: Any) -> "StoredTable":
-        return self._commit(StructType.fromJson(self._current.schema), self._current.parts, notes)
+        return self._commit(self._schema, self._current.parts, notes)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> "StoredTable":
-        """Append a batch that may hold a key several times, reduced by the table's ``merge``."""
-        return self.append(self._merge(rows), **notes)
+        """Append a batch that may hold a key several times, reduced by the table's rule."""
+        return self.append(self._rule.merged(rows), **notes)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> "StoredTable":
         """Append the rows whose key the table does not hold yet."""
@@ -130,6 +139,10 @@ class StoredTable:
             self._folder.move_in(source, parts[-1])
         self._commit(schema, parts, {})
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._current.schema)
+
     def _compact(self, schema: StructType) -> None:
         # An older part is taken in only if the newer ones outweigh it, so a row is rewritten O(log n) times.
         parts = self._current.parts
@@ -140,14 +153,14 @@ class StoredTable:
         self._commit(schema, [*parts[:start], self._write_part(self._read_parts(parts[start:], schema))], {})
 
     def _read_parts(self, parts: list[str], schema: StructType) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if not self._merge or len(parts) == 1:
+        if not self._rule or len(parts) <= 1:
             return self._scan(parts, schema)
         oldest, newer = self._scan(parts[:1], schema), self._scan(parts[1:], schema)
-        return merge_into(oldest, newer, self._keys, self._merge).select(*schema.names)
+        return merge_into(oldest, newer, self._rule.keys, self._rule.merged).select(*schema.names)
 
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.path}/{part}" for part in parts]
         reader = self.spark.read.schema(schema)
         if not self._partition_by:
@@ -156,7 +169,7 @@ class StoredTable:
         return union_all(reader.parquet(path) for path in paths).select(*schema.names)
 
     def _new_part(self) -> str:
-        return f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        return _part_prefix(self.version + 1) + uuid.uuid4().hex[:12]
 
     def _write_part(self, rows: DataFrame) -> str:
         part = self._new_part()
@@ -168,16 +181,26 @@ class StoredTable:
         return Version(**json.loads(self._folder.read_text(f"_versions/{number:010d}.json")))
 
     def _commit(self, schema: StructType, parts: list[str], notes: dict[str, Any]) -> "StoredTable":
-        state = Version(self.version + 1, schema.jsonValue(), parts, {**self.notes, **notes})
+        rule = self._rule and asdict(self._rule)
+        state = Version(self.version + 1, schema.jsonValue(), parts, {**self.notes, **notes}, rule)
         self._folder.create_text(
             f"_versions/{state.number:010d}.json", json.dumps(asdict(state)), f"_versions/{uuid.uuid4().hex}.draft"
         )
         self._current = state
-        if self._max_parts and len(parts) > self._max_parts:
+        if len(parts) > self._max_parts:
             self._compact(schema)
         return self
 
 
+def data_file() -> Column:
+    """The file that holds a row of an unpartitioned table, relative to the table's folder."""
+    return F.substring_index("_metadata.file_path", "/", -3)
+
+
+def _part_prefix(version: int) -> str:
+    return f"data/{version:010d}-"
+
+
 @dataclass(frozen=True)
 class Target:
     """Where one side of a split write goes, and with which columns."""

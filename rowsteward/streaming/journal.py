@@ -1,7 +1,8 @@
 """Counting every row of a feed once, although rows come again and arrive arbitrarily late.
 
 Such a feed allows no watermark, so ``dropDuplicates`` would keep every key it has ever seen on the executors,
-and send all copies of a row to one task. Here the rows seen so far are a Parquet table instead.
+and send all copies of a row to one task. Here the rows seen so far are a Parquet table instead. Its files are
+partitioned by key range, and a small side table lists those ranges, so a batch opens only the files it touches.
 
 A consumer first records a batch, which drops the rows it has seen before. It then folds the rows that it has
 not folded yet into its own table, and commits the journal's ``head`` along with them. A crash between the two
@@ -9,25 +10,42 @@ steps, a repeated batch and a repeated row therefore change nothing.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.sources.stored_table import StoredTable
+from rowsteward.sources.stored_table import StoredTable, data_file
+from rowsteward.sources.upserts import UpsertRule
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.runner import finish, start_batches
 
 DELIVERY = "delivery"
 
+# A range covers at most 2**14 consecutive positions, so a late row does not stretch the range of its batch.
+_BLOCK_BITS = 14
+
 
 class Journal:
-    """Rows identified by ``keys``. Column ``delivery`` rises with every recorded batch."""
+    """Rows identified by ``keys``. Column ``delivery`` rises with every recorded batch.
+
+    Rows are filed by ``place``, by default their keys: any columns followed by an integer position, none of them
+    null and all equal in copies of a row. ``summaries`` are further aggregates to keep for each range.
+    """
 
-    def __init__(self, table: StoredTable, keys: Sequence[str]):
-        self._table = table
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        keys: Sequence[str],
+        place: Sequence[str] = (),
+        summaries: Sequence[Column] = (),
+    ):
         self._keys = list(keys)
+        *self._group, self._position = place or keys
+        self._block = [*self._group, "block"]
+        self._summaries = summaries
+        self._table = workspace.table(name, layout=self._arrange)
+        self._ranges = workspace.table(f"{name}_ranges")
 
     @property
     def head(self) -> int:
@@ -41,17 +59,33 @@ class Journal:
             return
         batch = distinct_rows.persist()
         try:
-            # Narrowed to the batch's keys first, so that the history is not shuffled for a small batch.
-            nearby = within_bounds(self.read(), batch, self._keys).select(*self._keys)
-            repeats = nearby.join(batch, self._keys, "left_semi")
+            repeats = self.near(batch).select(*self._keys).join(batch, self._keys, "left_semi")
             self._table.append(self._stamped(batch.join(repeats, self._keys, "left_anti").select(*batch.columns)))
         finally:
             batch.unpersist()
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows recorded since the head was ``after``."""
-        rows = self._table.read()
-        return rows.where(F.col(DELIVERY) > after) if after else rows
+        return self._table.written_after(after).where(F.col(DELIVERY) > after) if after else self._table.read()
+
+    def ranges(self) -> DataFrame:
+        """Per ``file`` and block of places: the ``lowest`` and ``highest`` position. New files are added first."""
+        listed = self._ranges.notes.get("listed", 0)
+        if listed < self.head:
+            extremes = F.min(self._position).alias("lowest"), F.max(self._position).alias("highest")
+            rows = self._with_block(self._table.written_after(listed).withColumn("file", data_file()))
+            self._ranges.append(rows.groupBy("file", *self._block).agg(*extremes, *self._summaries), listed=self.head)
+        return self._ranges.read()
+
+    def read_ranges(self, ranges: DataFrame) -> DataFrame:
+        """All rows of the files that hold some of ``ranges``. Only the names of those files are collected."""
+        return self._table.read_files([row.file for row in ranges.select("file").distinct().collect()])
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """Recorded rows that include all those which share their place with one of ``rows``."""
+        places = self._with_block(rows.select(*self._group, self._position).distinct())
+        is_inside = F.col(self._position).between(F.col("lowest"), F.col("highest"))
+        return self.read_ranges(places.join(self.ranges(), self._block).where(is_inside))
 
     def follow(self, stream: DataFrame, progress: str, then: Callable[[], object] | None = None) -> None:
         """Record a stream until it ends, calling ``then`` after each batch."""
@@ -71,37 +105,23 @@ class Journal:
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DELIVERY, F.lit(self.head + 1).cast("bigint"))
 
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.shiftright(self._position, _BLOCK_BITS))
 
-def keep_aggregate(
-    stream: DataFrame,
-    workspace: Workspace,
-    name: str,
-    row_key: Sequence[str],
-    groups: Sequence[str],
-    aggregates: Sequence[Column],
-) -> DataFrame:
-    """Keep table ``name`` equal to an aggregate over the distinct rows of a stream, and return it.
-
-    The ``aggregates`` must accept their own results as input, so that each batch adds only its partial ones.
-    """
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing, unlike repartitioning, splits a block that is too large for a task.
+        return self._with_block(rows).hint("rebalance", *self._block).drop("block")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*groups).agg(*aggregates)
 
-    journal = Journal(workspace.table(f"{name}_input"), row_key)
-    table = workspace.table(name, keys=groups, merge=combine).create(combine(stream).schema)
+def keep_aggregate(
+    stream: DataFrame, workspace: Workspace, name: str, row_key: Sequence[str], rule: UpsertRule
+) -> DataFrame:
+    """Keep table ``name`` equal to ``rule`` over the distinct rows of a stream, and return it."""
+    journal = Journal(workspace, f"{name}_input", row_key)
+    table = workspace.table(name, rule=rule).create(rule.merged(stream).schema)
 
     def fold() -> None:
-        journal.fold_into(table, lambda merged: combine(journal.read(after=merged)))
+        journal.fold_into(table, lambda merged: rule.merged(journal.read(after=merged)))
 
     journal.follow(stream, workspace.progress(name), then=fold)
     return table.read()
-
-
-def within_bounds(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``history`` rows that lie between the extremes of ``batch`` in all ``columns``.
-
-    Feeds arrive roughly in order, so Parquet statistics let this skip most of a long history unread.
-    """
-    bounds = batch.agg(*(F.struct(F.min(name), F.max(name)).alias(name) for name in columns)).first()
-    return history.where(reduce(and_, (F.col(name).between(*bounds[name]) for name in columns)))

@@ -30,7 +30,7 @@ def arrow_schema(table: str) -> pa.Schema:
         return pa.table(database.table("t")).schema
 
 
-def deliver(folder: str | Path, **tables: Iterable[dict | tuple]) -> str:
+def deliver(folder: str | Path, days_old: int = 0, **tables: Iterable[dict | tuple]) -> str:
     """Add one Parquet file to each named table. A row is a tuple in column order, or a dict of some columns."""
     for name, given in tables.items():
         schema = arrow_schema(name)
@@ -41,7 +41,7 @@ def deliver(folder: str | Path, **tables: Iterable[dict | tuple]) -> str:
         draft = target / "_draft"
         pq.write_table(pa.Table.from_pylist(records, schema), draft)
         # Streams take files in the order of these times, and must not see one half written.
-        os.utime(draft, (1_700_000_000 + number,) * 2)
+        os.utime(draft, (1_700_000_000 + number - 86_400 * days_old,) * 2)
         draft.rename(target / f"delivery-{number:03d}.parquet")
     return str(folder)
 
@@ -97,3 +97,9 @@ def stored(spark: SparkSession, output: str, name: str) -> StoredTable:
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as it finally ran if the DataFrame has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def corrupt(paths: Iterable[Path]) -> None:
+    """Deliberately corrupt some Parquet files, at least one, so that reading any of them would fail."""
+    spoiled = [path.write_bytes(bytes(path.stat().st_size)) for path in paths]
+    assert spoiled

@@ -1,4 +1,3 @@
-from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -6,13 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowsteward import settings
-from rowsteward.operators.joins import latest_per_key
 from rowsteward.plans.checkpoints import shared_folder
 from rowsteward.sources.stored_table import StoredTable
+from rowsteward.sources.upserts import UpsertRule, latest_by
 from rowsteward.sources.workspace import Workspace
 from tests.support import rows_of
 
-LATEST = partial(latest_per_key, keys=["id"], position="seq")
+LATEST = UpsertRule(["id"], latest_by("seq", []))
 
 
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, output):
@@ -34,7 +33,7 @@ def test_a_second_writer_is_refused(spark, output):
 
 
 def test_many_upserts_are_folded_without_rewriting_a_large_base(spark, output):
-    table = StoredTable(spark, output, keys=["id"], merge=LATEST, max_parts=3)
+    table = StoredTable(spark, output, rule=LATEST, max_parts=3)
     base = table.replace(spark.range(50_000, numPartitions=1).withColumn("seq", F.lit(0))).read().inputFiles()
     for seq in range(1, 7):
         table.upsert(spark.range(seq, seq + 2, numPartitions=1).withColumn("seq", F.lit(seq)))
@@ -43,10 +42,11 @@ def test_many_upserts_are_folded_without_rewriting_a_large_base(spark, output):
     assert set(base) < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 3
 
 
-def test_a_small_upsert_into_a_large_table_is_read_by_merging_only_its_keys(spark, tune, output):
+def test_a_small_upsert_into_a_large_table_is_read_by_merging_only_its_keys(spark, tune, monkeypatch, output):
     tune(settings.SMALL_INPUT_BYTES.key, -1)
-    merged = []
-    table = StoredTable(spark, output, keys=["id"], merge=lambda rows: merged.append(rows) or LATEST(rows))
+    merged, merge = [], UpsertRule.merged
+    monkeypatch.setattr(UpsertRule, "merged", lambda rule, rows: merged.append(rows) or merge(rule, rows))
+    table = StoredTable(spark, output, rule=LATEST)
     table.replace(spark.range(1000).select(F.nullif("id", F.lit(0)).alias("id"), F.lit(0).alias("seq")))
     table.upsert(spark.createDataFrame([(None, 1), (5, 1), (6, -1), (1000, 1)], "id bigint, seq int"))
     assert rows_of(table.read()) == [(key or None, int(key in (0, 5, 1000))) for key in range(1001)]

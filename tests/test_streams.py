@@ -2,6 +2,8 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,12 +11,17 @@ from pyspark.errors import StreamingQueryException
 from rowsteward import settings
 from rowsteward.jobs.catalogue import JOBS
 from rowsteward.sources.stored_table import StoredTable
+from rowsteward.sources.text_files import LINE
+from rowsteward.sources.workspace import Workspace
+from rowsteward.streaming.journal import Journal
 from tests.odd_tables import odd_tables
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, deliver, in_deliveries
+from tests.support import assert_matches_sql, at, corrupt, deliver, in_deliveries, rows_of, stored
 
 FOLLOWED_TABLES = {
     "mart_stream": ["sale_changes"],
+    "subscribe_from_now": ["sale_changes"],
+    "subscribe_with_copy": ["sale_changes"],
     "replicate_keyless": ["sale_changes"],
     "replicate_fan_in": ["goods_history", "sale_changes", "account_journal"],
     "transfers_stream": ["account_journal"],
@@ -26,23 +33,40 @@ FOLLOWED_TABLES = {
     "partition_ingest_stream": ["flights"],
 }
 
+# The stored table that any reader sees as the stream's result.
+RESULT_TABLES = {
+    "subscribe_from_now": "sales",
+    "subscribe_with_copy": "sales",
+    "replicate_keyless": "sales",
+    "transfers_stream": "balances",
+    "bench_progress_stream": "summaries",
+    "log_hourly_stream": "hourly_counts",
+    "log_errors_stream": "errors",
+}
+
 
 def prepare(name: str, inputs: str, deliveries: int) -> list[dict]:
     """Store the tables that a stream only looks things up in, and return the deliveries of those it follows."""
     tables = odd_tables(seed=2)
     followed = {table: tables.pop(table) for table in FOLLOWED_TABLES[name]}
     deliver(inputs, **tables)
+    if name.startswith("subscribe"):
+        # A subscription fixes its start position in its first run, so that change must be there by then.
+        changes = followed["sale_changes"]
+        changes.insert(0, max((row for row in changes if row[1] < at("2023-05-01")), key=lambda row: row[0]))
     return in_deliveries(followed, deliveries)
 
 
 @pytest.mark.parametrize("name", FOLLOWED_TABLES)
-def test_batches_and_restarts_change_nothing(spark, tune, inputs, output, name):
+def test_batches_restarts_and_files_dated_a_year_back_change_nothing(spark, tune, inputs, output, name):
     tune(settings.STREAM_BATCH_BYTES.key, 1)
     first, *later = prepare(name, inputs, 3)
-    for arrived in ([first], later):
+    for arrived, days_old in (([first], 0), (later, 365)):
         for delivery in arrived:
-            deliver(inputs, **delivery)
+            deliver(inputs, days_old, **delivery)
         assert_matches_sql(JOBS[name](spark, inputs, output), STATEMENTS[name], inputs)
+    if name in RESULT_TABLES:
+        assert_matches_sql(stored(spark, output, RESULT_TABLES[name]).read(), STATEMENTS[name], inputs)
 
 
 @pytest.mark.parametrize(
@@ -56,6 +80,9 @@ def test_batches_and_restarts_change_nothing(spark, tune, inputs, output, name):
         ("postings_stream", "postings"),
         ("bench_progress_stream", "summaries"),
         ("replicate_keyless", "sales"),
+        ("subscribe_from_now", "sales"),
+        ("subscribe_with_copy", "sales"),
+        ("lock_wait_stream", "waits_ranges"),
     ],
 )
 def test_a_crash_just_after_a_commit_loses_and_repeats_nothing(spark, monkeypatch, inputs, output, name, table):
@@ -92,3 +119,69 @@ def test_a_polling_stream_takes_files_as_they_come_until_it_is_stopped(spark, tu
         finally:
             query.stop()
     assert_matches_sql(job.result(), STATEMENTS["lock_wait_stream"], inputs)
+
+
+def test_after_twenty_batches_a_small_one_opens_only_the_ranges_that_it_touches(spark, tune, output):
+    tune("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+    def record(*lines: tuple[str, int]) -> None:
+        values = ", ".join(f"('{server}', 'a.log', {number}L)" for server, number in lines)
+        journal.record(spark.sql(f"VALUES {values}").toDF(*LINE))
+
+    journal = Journal(Workspace(spark, output), "lines", LINE)
+    for batch in range(20):
+        record(*((server, 50_000 * batch + line) for server in "abc" for line in (0, 2)))
+    files = journal.read().selectExpr("_metadata.file_name", "server = 'b' AND line_no = 0 AS is_touched").collect()
+    (touched,) = (name for name, is_touched in files if is_touched)
+    corrupt(path for path in Path(output, "lines").rglob("*.parquet") if path.name != touched)
+    before = journal.head
+    record(("a", 10**6), ("b", 0), ("b", 1), ("c", 10**6))
+    assert rows_of(journal.read(after=before), "server", "line_no") == [("a", 10**6), ("b", 1), ("c", 10**6)]
+
+
+def traffic(number: int) -> dict[str, list]:
+    """Made-up rows of every feed, at a position that rises with ``number``."""
+    place, now = 10 * number, at("2023-05-08")
+    texts = ["ERROR:  failed", "STATEMENT:  SELECT 1", "LOG:  process 1 acquired ShareLock on it after 300.000 ms"]
+    lines = [("a.log", place + step, f"2023-05-08 10:00:00.000 UTC [1] {text}") for step, text in enumerate(texts)]
+    return {
+        "file_lines": [(server, *line) for server in "az" for line in [*lines, ("run.txt", place, "1.0, 2.0, 3.0")]],
+        "sale_changes": [(place, now, "shop", "I", number, None, None, None, 1, None, 1)],
+        "account_journal": [(place, number, now, "OPEN", 1, Decimal(1)), (place + 1, number, now, "COMMIT")],
+    }
+
+
+@pytest.mark.parametrize(
+    ("name", "journal"),
+    [
+        ("mart_stream", "deltas"),
+        ("transfers_stream", "entries"),
+        ("log_errors_stream", "lines"),
+        ("log_hourly_stream", "hourly_counts_input"),
+        ("bench_progress_stream", "summaries_input"),
+    ],
+)
+def test_a_very_late_row_does_not_pull_in_the_history_after_it(spark, inputs, output, name, journal):
+    def run(*numbers: int) -> set[Path]:
+        for number in numbers:
+            deliver(inputs, **traffic(number))
+        assert_matches_sql(JOBS[name](spark, inputs, output), STATEMENTS[name], inputs)
+        return set(Path(output, journal).rglob("*.parquet"))
+
+    deliver(inputs, goods_history=[(0, 1, "milk", Decimal(1))], good_sales=[(0, "shop", 1, None, 1)])
+    oldest = run(1, 3)
+    between = run(4, 5) - oldest
+    run(6)
+    corrupt(between)
+    # A late line has the rest of its log file looked at again, so for errors the old rows merely come again.
+    run(1 if name == "log_errors_stream" else 2, 7)
+
+
+def test_streams_quarantine_what_they_cannot_use_once(spark, inputs, output):
+    unpriceable = {"seq": 5, "op": "I", "new_good_id": 1}
+    deliver(inputs, goods_history=[], good_sales=[], flights=[(1, "ZZ0001"), (2, "ZZ0002", at("2017-06-01"))])
+    for _ in range(2):
+        JOBS["mart_stream"](spark, deliver(inputs, sale_changes=[unpriceable, {"seq": 6, "op": "T"}]), f"{output}/mart")
+        JOBS["partition_ingest_stream"](spark, inputs, f"{output}/flights")
+    assert rows_of(stored(spark, output, "mart/quarantine").read(), "seq") == [(5,)]
+    assert rows_of(spark.read.parquet(f"{output}/flights/quarantine"), "flight_id") == [(1,)]

@@ -151,3 +151,17 @@ def test_orders_follow_their_distribution(spark, inputs):
 def test_only_the_seed_decides_the_rows(spark, generate):
     whole, split = spark.range(1, 200, numPartitions=1), spark.range(1, 200, numPartitions=7)
     assert rows_of(generate(whole, 1)) == rows_of(generate(split, 1)) != rows_of(generate(split, 2))
+
+
+def test_a_share_too_small_for_the_sketch_is_counted_exactly(spark, inputs):
+    deliver(inputs, sale_changes=[{"new_good_id": product} for product in [7, 7, None, *range(30_000)]])
+    assert rows_of(inspection.common_values(spark, inputs, share=0.00009)) == [(7, 3)]
+
+
+def test_a_first_write_that_was_stopped_is_done_again(spark, monkeypatch, odd_dir, output):
+    failing = "if(sales_id < 0, raise_error('stopped'), sales_id) AS sales_id"
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(bulk_changes, "_without_source", lambda sales: sales.selectExpr(failing))
+        bulk_changes.create_and_append(spark, odd_dir, output)
+    again = bulk_changes.create_and_append(spark, odd_dir, output)
+    assert_matches_sql(again, equivalent_sql.APPENDED_SALES_SQL, odd_dir)
