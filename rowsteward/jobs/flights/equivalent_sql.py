@@ -201,4 +201,8 @@ _DUMP_FIELDS = ", ".join(
 DUMP_LINES_SQL = rf"""
 SELECT concat_ws(chr(9), {_DUMP_FIELDS}) AS line FROM flights
 WHERE NOT regexp_matches(concat(flight_no, departure_airport, arrival_airport, status, aircraft_code), '[\t\n\r\\\x00]')
+  AND flight_id >= 0 AND length(flight_no) = 6 AND length(status) <= 20
+  AND length(departure_airport) = 3 AND length(arrival_airport) = 3 AND length(aircraft_code) = 3
+  AND epoch_us(scheduled_departure) % 1000000 = 0 AND epoch_us(scheduled_arrival) % 1000000 = 0
+  AND coalesce(epoch_us(actual_departure), 0) % 1000000 = 0 AND coalesce(epoch_us(actual_arrival), 0) % 1000000 = 0
 """

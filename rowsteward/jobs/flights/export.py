@@ -5,9 +5,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsteward.jobs.flights.loading import FLIGHT_DUMP
 from rowsteward.operators.compare import digest
 from rowsteward.plans.shaping import side_by_side
-from rowsteward.sources.dumps import is_dumpable, write_dump
+from rowsteward.sources.dumps import as_lines, is_marker, write_dump
 from rowsteward.sources.inputs import read_table
 from rowsteward.sources.workspace import Workspace
 
@@ -15,21 +16,21 @@ from rowsteward.sources.workspace import Workspace
 def dump_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all flights as dump files that a database can load in parallel, into a new folder under ``dumps``.
 
-    The table ``manifest`` is made from the files as read back, and lists each with its rows, size and checksum.
-    Flights whose text the format cannot hold go to ``quarantine``. Returns the data lines.
+    Every flight is either in a dump, from which ``dump_load`` restores it exactly, or in ``quarantine`` with the
+    reason why it would not load back. The table ``manifest`` is made from the files as read back, and lists each
+    with its rows, size and checksum. Returns the data lines.
     """
-    flights = read_table(spark, input_dir, "flights")
+    lines = as_lines(read_table(spark, input_dir, "flights"), FLIGHT_DUMP)
     workspace = Workspace(spark, output_dir)
     folder = workspace.folder(f"dumps/{uuid.uuid4().hex}")
     side_by_side(
         spark,
-        lambda: write_dump(flights.where(is_dumpable(flights)), "flights", folder),
-        lambda: workspace.table("quarantine").replace(flights.where(~is_dumpable(flights))),
+        lambda: write_dump(lines.where(F.col("reason").isNull()), "flights", FLIGHT_DUMP, folder),
+        lambda: workspace.table("quarantine").replace(lines.dropna(subset=["reason"]).select("row.*", "reason")),
     )
     written = spark.read.text(folder).select(F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_size")
-    is_row = ~F.col("line").startswith("COPY ")
     manifest = written.groupBy("file_name", "file_size").agg(
-        F.count_if(is_row).alias("row_count"), digest(["line"]).alias("checksum")
+        F.count_if(~is_marker()).alias("row_count"), digest(["line"]).alias("checksum")
     )
     workspace.table("manifest").replace(manifest, folder=folder)
-    return written.where(is_row).select("line")
+    return written.where(~is_marker()).select("line")

@@ -7,6 +7,7 @@ from rowsteward.jobs.flights.integrity import with_foreign_key_rules
 from rowsteward.jobs.flights.rules import FLIGHT_COLUMNS, FLIGHT_KEYS, REQUIRED_FLIGHT_COLUMNS, flight_checks
 from rowsteward.operators.constraints import broken_rules, mark_repeated, not_null
 from rowsteward.operators.joins import mark_matches
+from rowsteward.plans.checkpoints import scratch_table
 from rowsteward.plans.shaping import union_all
 from rowsteward.sources.dumps import (
     DUMP_ENDING,
@@ -66,10 +67,10 @@ def guarded_load(spark: SparkSession, input_dir: str, output_dir: str | None = N
     workspace = Workspace(spark, output_dir)
     table, quarantine = workspace.table("flights"), workspace.table("quarantine")
     flights, airports = read_tables(spark, input_dir, "flights", "airports")
-    judged = with_broken_rules(flights, airports)
+    judged = scratch_table(with_broken_rules(flights, airports))
     is_bad = F.col("broken_rules") != ""
     write_split(
-        mark_matches(judged, judged.where(is_bad), ["flight_no"], "is_refused", like=flights),
+        mark_matches(judged, judged.where(is_bad), ["flight_no"], "is_refused"),
         F.col("is_refused") | is_bad,
         accepted=Target(table, FLIGHT_COLUMNS),
         rejected=Target(quarantine, [*FLIGHT_COLUMNS, "broken_rules"]),

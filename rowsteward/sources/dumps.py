@@ -13,6 +13,8 @@ from pyspark.sql.types import StructField, TimestampType
 
 from rowsteward.functions.times import wall_clock
 from rowsteward.operators.joins import as_of_join
+from rowsteward.operators.ordered import place_in_task
+from rowsteward.plans.shaping import evaluate_once
 from rowsteward.sources.text_files import FILE, LINE
 
 DUMP_ENDING = ".sql"
@@ -50,12 +52,15 @@ def char(length: int) -> Parser:
     return lambda field: F.rpad(varchar(length)(field), length, " ")
 
 
+def is_marker() -> Column:
+    """Whether ``line`` opens or closes a block."""
+    return F.col("line").startswith("COPY ") | (F.col("line") == _END_OF_BLOCK)
+
+
 def block_lines(lines: DataFrame, table: str) -> DataFrame:
     """The distinct data lines of all blocks that belong to ``table``."""
-    line = F.col("line")
-    is_marker = line.startswith("COPY ") | (line == _END_OF_BLOCK)
-    markers = lines.where(is_marker).select(*LINE, line.startswith(f"COPY {table} ").alias("is_wanted"))
-    return as_of_join(lines.where(~is_marker), markers, FILE, "line_no").where("is_wanted").drop("is_wanted")
+    markers = lines.where(is_marker()).select(*LINE, F.col("line").startswith(f"COPY {table} ").alias("is_wanted"))
+    return as_of_join(lines.where(~is_marker()), markers, FILE, "line_no").where("is_wanted").drop("is_wanted")
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[DumpColumn]) -> DataFrame:
@@ -74,22 +79,40 @@ def parse_lines(lines: DataFrame, columns: Sequence[DumpColumn]) -> DataFrame:
     return typed.withColumn("reason", reason).drop("fields")
 
 
-def write_dump(rows: DataFrame, table: str, folder: str) -> None:
-    """Write rows as COPY blocks into a new folder, one file per task, without a shuffle.
+def as_lines(rows: DataFrame, columns: Sequence[DumpColumn]) -> DataFrame:
+    """Each ``row`` with its data ``line``, and the ``reason`` why that would not load back as it was, if any.
 
-    Every file starts with its own COPY line and can be loaded on its own. See ``is_dumpable`` for the rows
-    that the format can hold.
+    The line is put through the loader's own parsers, so the two cannot disagree.
     """
+    rows = rows.select(*(column.name for column in columns))
     line = F.concat_ws("\t", *(F.coalesce(_as_field(field), F.lit(_NULL)) for field in rows.schema))
-    # Unlike the text writer, the CSV writer starts every file with a header. It is given one unquoted column.
-    verbatim = {"sep": "\r", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    opening = f"COPY {table} ({', '.join(rows.columns)}) FROM stdin;"
-    rows.select(line.alias(opening)).write.options(header=True, extension=DUMP_ENDING[1:], **verbatim).csv(folder)
+    written = evaluate_once(rows, "line", line).select(F.struct(*rows.columns).alias("row"), "line")
+    texts = F.concat_ws("", *(F.col("row")[name] for name, kind in rows.dtypes if kind == "string"))
+    reason = F.coalesce(
+        F.when(texts.rlike(r"[\t\n\r\\\x00]"), "a text would need an escape"),
+        "reason",
+        F.when(F.struct(*rows.columns) != F.col("row"), "a text would be padded or cut"),
+    )
+    return evaluate_once(parse_lines(written, columns), "reason", reason).select("row", "line", "reason")
+
 
+def write_dump(lines: DataFrame, table: str, columns: Sequence[DumpColumn], folder: str) -> None:
+    """Write data lines into a new folder, one file per task, without a shuffle.
 
-def is_dumpable(rows: DataFrame) -> Column:
-    """Whether a row is free of tabs, line breaks, backslashes and zero bytes, which would need escapes."""
-    return ~F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string")).rlike(r"[\t\n\r\\\x00]")
+    Every file is one COPY block with its closing line, so it can be loaded on its own and shows if it was cut off.
+    """
+
+    def at(part: int, line: Column) -> Column:
+        return F.struct(F.lit(part).alias("part"), line.alias("line"))
+
+    opening = F.lit(f"COPY {table} ({', '.join(column.name for column in columns)}) FROM stdin;")
+    own = at(1, F.col("line"))
+    framed = F.when(F.col("place") == 0, F.array(at(0, opening), own, at(2, F.lit(_END_OF_BLOCK))))
+    blocks = lines.withColumn("place", place_in_task()).select(F.inline(framed.otherwise(F.array(own))))
+    # Unlike the text writer, the CSV writer can give files their own ending. It is given one unquoted column.
+    verbatim = {"sep": "\r", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = blocks.sortWithinPartitions("part").select("line").write
+    writer.options(extension=DUMP_ENDING[1:], maxRecordsPerFile=0, **verbatim).csv(folder)
 
 
 def _as_field(field: StructField) -> Column:

@@ -137,10 +137,16 @@ def test_exported_dumps_load_back_exactly(spark, inputs, output):
         flight(1, "2017-06-01T10:00:01"),
         flight(2, "2017-11-05T04:00", "ЯЯ0002", ' "a", '),
     ]
-    tabbed = flight(3, "2017-06-01", status="On\tTime")
+    refused = [
+        (*flight(3, "2017-06-01", status="On\tTime"), "a text would need an escape"),
+        (*flight(4, "2017-06-01T10:00:00.5"), "scheduled_departure does not fit its type"),
+        (*flight(5, "2017-06-01", "ZZ1"), "a text would be padded or cut"),
+        (*flight(6, "2017-06-01", to=None), "arrival_airport is null"),
+    ]
     deliver(inputs, flights=plain[:2])
-    dump_export(spark, deliver(inputs, flights=[plain[2], tabbed]), output)
+    dump_export(spark, deliver(inputs, flights=[plain[2], *refused]), output)
     manifest = stored(spark, output, "manifest")
     assert sum(count for (count,) in rows_of(manifest.read(), "row_count")) == 3
-    assert rows_of(stored(spark, output, "quarantine").read()) == [tabbed]
+    assert rows_of(stored(spark, output, "quarantine").read()) == refused
+    assert {path.read_text()[-4:] for path in Path(manifest.notes["folder"]).glob("*.sql")} == {"\n\\.\n"}
     assert rows_of(dump_load(spark, manifest.notes["folder"], raw_files=True), *FLIGHT_COLUMNS) == plain
