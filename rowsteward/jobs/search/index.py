@@ -1,4 +1,4 @@
-"""A stored inverted index."""
+"""A stored inverted index. Each posting knows its document's file, so a search reads only the files with a match."""
 
 from collections.abc import Sequence
 from typing import Any
@@ -6,6 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsteward.operators.joins import lookup_join
+from rowsteward.plans.checkpoints import checkpoint_and_measure
 from rowsteward.sources.workspace import Workspace
 
 DEFAULT_SHARDS = 16
@@ -47,10 +49,23 @@ class InvertedIndex:
         return rows.hint("rebalance", self._key).sortWithinPartitions("shard", self._key)
 
 
-def documents_with_all(hits: DataFrame, lexeme_count: int, *aggregates: Column) -> DataFrame:
-    """Given the postings of some lexemes, each ``doc_id`` that has all of them, with aggregates over its hits."""
-    found = hits.groupBy("doc_id").agg(F.size(F.collect_set("lexeme")).alias("found"), *aggregates)
-    return found.where(F.col("found") == lexeme_count).drop("found")
+def located_texts(scan: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of a scan of documents, and a hash of the name of each one's ``file``."""
+    return scan.select("doc_id", _file().alias("file"), "text")
+
+
+def fetch_matches(scan: DataFrame, hits: DataFrame, lexeme_count: int, *aggregates: Column) -> DataFrame:
+    """Given the postings of some lexemes, the documents that have all of them, with aggregates over their hits.
+
+    One number per file with a match is collected. The other files are dropped while the scan is planned.
+    """
+    found = hits.groupBy("doc_id", "file").agg(F.size(F.collect_set("lexeme")).alias("found"), *aggregates)
+    matches, files = checkpoint_and_measure(found.where(F.col("found") == lexeme_count), F.collect_set("file"))
+    return lookup_join(scan.where(_file().isin(files)), matches.drop("file", "found"), ["doc_id"])
+
+
+def _file() -> Column:
+    return F.hash("_metadata.file_name")
 
 
 def _shard(key: Column, shards: int) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.lexemes import lexemes
-from rowsteward.jobs.search.index import DEFAULT_SHARDS, InvertedIndex, documents_with_all
+from rowsteward.jobs.search.index import DEFAULT_SHARDS, InvertedIndex, fetch_matches, located_texts
 from rowsteward.sources.inputs import read_table, spread, stream_table, table_path
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.runner import finish, start_batches
@@ -38,8 +38,8 @@ def postings_build(
 ) -> DataFrame:
     """Build and store an inverted index over all documents. A second run replaces it."""
     index = InvertedIndex(Workspace(spark, output_dir))
-    index.rebuild(postings(spread(read_table(spark, input_dir, "documents"), "doc_id")), shards)
-    return index.read()
+    index.rebuild(postings(spread(located_texts(read_table(spark, input_dir, "documents")), "doc_id")), shards)
+    return index.read().drop("file")
 
 
 def postings_search(
@@ -48,18 +48,19 @@ def postings_search(
     output_dir: str | None = None,
     *,
     term: str = DEFAULT_TERM,
+    shards: int = DEFAULT_SHARDS,
     reuse_index: bool = False,
 ) -> DataFrame:
     """Index the documents, find the matches for a term in that index and fetch their rows.
 
     With ``reuse_index``, the index that is already in the output folder is searched as it is.
     """
-    documents = read_table(spark, input_dir, "documents").select("doc_id", "lang", "source", "text")
+    documents = read_table(spark, input_dir, "documents")
     index = InvertedIndex(Workspace(spark, output_dir))
     if not reuse_index:
-        index.rebuild(postings(spread(documents, "doc_id")))
+        index.rebuild(postings(spread(located_texts(documents), "doc_id")), shards)
     wanted = term_lexemes(spark, term)
-    return documents.join(documents_with_all(index.lookup(wanted), len(wanted)), "doc_id", "left_semi")
+    return fetch_matches(documents, index.lookup(wanted), len(wanted)).select("doc_id", "lang", "source", "text")
 
 
 def postings_stream(
@@ -68,7 +69,7 @@ def postings_stream(
     """Keep the inverted index current while documents arrive. Returns each lexeme's count and range of documents."""
     workspace = Workspace(spark, output_dir)
     index = InvertedIndex(workspace)
-    documents = stream_table(spark, input_dir, "documents").select("doc_id", "text")
+    documents = located_texts(stream_table(spark, input_dir, "documents"))
     index.start_empty(postings(documents), shards)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -82,8 +83,8 @@ def postings_stream(
 
 
 def postings(documents: DataFrame) -> DataFrame:
-    """Distinct pairs of ``lexeme`` and ``doc_id``. Repeats within a text are dropped inside its row."""
-    return documents.select(F.explode(lexemes(F.col("text"))).alias("lexeme"), "doc_id")
+    """Distinct pairs of ``lexeme`` and located document. Repeats within a text are dropped inside its row."""
+    return documents.select(F.explode(lexemes(F.col("text"))).alias("lexeme"), "doc_id", "file")
 
 
 def term_lexemes(spark: SparkSession, term: str) -> list[str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.arrays import comma_list
 from rowsteward.functions.english import tokens, with_lexemes
-from rowsteward.jobs.search.index import InvertedIndex, documents_with_all
+from rowsteward.jobs.search.index import DEFAULT_SHARDS, InvertedIndex, fetch_matches, located_texts
 from rowsteward.jobs.search.simple import DEFAULT_TERM
 from rowsteward.sources.inputs import read_table, spread
 from rowsteward.sources.workspace import Workspace
@@ -17,6 +17,7 @@ def text_search_stemmed(
     output_dir: str | None = None,
     *,
     term: str = DEFAULT_TERM,
+    shards: int = DEFAULT_SHARDS,
     reuse_index: bool = False,
 ) -> DataFrame:
     """Index the documents by English stems and fetch those that have every lexeme of a term.
@@ -32,12 +33,19 @@ def text_search_stemmed(
     workspace = Workspace(spark, output_dir)
     postings, vocabulary = InvertedIndex(workspace, "tokens", key="token"), InvertedIndex(workspace, "vocabulary")
     if not reuse_index:
-        postings.rebuild(tokens(spread(documents.select("doc_id", "text"), "doc_id"), "text"))
-        vocabulary.rebuild(with_lexemes(postings.read().select("token").distinct()))
-    asked = with_lexemes(tokens(spark.sql("SELECT :term AS term", args={"term": term}), "term"))
-    wanted = sorted({row.lexeme for row in asked.collect()})
+        postings.rebuild(tokens(spread(located_texts(documents), "doc_id"), "text"), shards)
+        vocabulary.rebuild(with_lexemes(postings.read().select("token").distinct()), shards)
+    wanted = _term_lexemes(spark, term, vocabulary)
     # The stemmer takes off a fixed set of endings, so a lexeme has a bounded number of forms.
     forms = vocabulary.lookup(wanted)
     hits = postings.lookup([row.token for row in forms.collect()]).join(forms, "token")
-    matches = documents_with_all(hits, len(wanted), comma_list(F.collect_set("token")).alias("matched_words"))
-    return documents.join(matches, "doc_id").select("doc_id", "lang", "source", "matched_words", "text")
+    matches = fetch_matches(documents, hits, len(wanted), comma_list(F.collect_set("token")).alias("matched_words"))
+    return matches.select("doc_id", "lang", "source", "matched_words", "text")
+
+
+def _term_lexemes(spark: SparkSession, term: str, vocabulary: InvertedIndex) -> list[str]:
+    """The term's lexemes. The stemmer is slow to plan, so it runs only for a word that the vocabulary lacks."""
+    asked = tokens(spark.sql("SELECT :term AS term", args={"term": term}), "term")
+    words = {row.token for row in asked.collect()}
+    known = vocabulary.read().where(F.col("token").isin(words)).collect()
+    return sorted({row.lexeme for row in (known if len(known) == len(words) else with_lexemes(asked).collect())})

@@ -13,7 +13,7 @@ from rowsteward.jobs.search.stemmed import text_search_stemmed
 from rowsteward.jobs.tables.generators import random_orders
 from rowsteward.sources.inputs import read_table
 from tests import plain_stemmer
-from tests.support import assert_matches_sql, deliver, rows_of, stored
+from tests.support import assert_matches_sql, corrupt, deliver, rows_of, stored
 
 # Pairs of a word and its stem, which between them pass through every rule of the stemmer.
 STEMS = """
@@ -112,3 +112,19 @@ def test_a_plural_term_finds_a_sixth_of_the_generated_orders(spark):
     assert matches.count() == orders.where(F.col("some_text").contains("Britain")).count() == pytest.approx(
         5000, rel=0.05
     )
+
+
+def test_addresses_and_paths_of_any_length_stay_whole(spark):
+    # The addresses are made up for the test.
+    whole = ["m" * 70 + "@example.com", "a" * 80 + ".b" * 200 + ".example", "/var/" + "step." * 20_000 + "x/file"]
+    texts = spark.createDataFrame([(f"({token}), ",) for token in whole], "text string")
+    assert rows_of(tokens(texts, "text")) == sorted((token,) for token in whole)
+
+
+@pytest.mark.parametrize("search", [postings_search, text_search_stemmed])
+def test_a_search_opens_only_the_document_files_with_a_match(spark, inputs, output, search):
+    for number, text in enumerate(["common words", "a rare word", "common again"]):
+        deliver(inputs, documents=[(number, text), (number + 10, "filler")])
+    search(spark, inputs, output, shards=3)
+    corrupt(Path(inputs).rglob("delivery-00[02].parquet"))
+    assert rows_of(search(spark, inputs, output, term="rare", reuse_index=True), "doc_id", "text") == [(1, "a rare word")]
