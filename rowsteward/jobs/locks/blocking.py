@@ -72,7 +72,10 @@ def root_blockers(spark: SparkSession, input_dir: str) -> DataFrame:
 def wait_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the groups of sessions that are deadlocked: each blocks every other, directly or through a chain."""
     waiters, holders = queue_members(read_table(spark, input_dir, "session_locks"))
-    components = graphs.strong_components(_wait_graph(waiters, holders), _SNAPSHOT)
+    # Only a session that both waits and is waited for can lie on a cycle, and few do.
+    waiters, holders = (scratch_table(members.distinct()) for members in (waiters, holders))
+    inner = _wait_graph(waiters.join(holders, _SESSION, "left_semi"), holders.join(waiters, _SESSION, "left_semi"))
+    components = graphs.strong_components(inner, _SNAPSHOT)
     group = ["snapshot_id", "component"]
     members = scratch_table(components.select(*group, F.col("node").try_cast("bigint").alias("pid")).dropna())
     groups = members.groupBy(*group).agg(F.min("pid").alias("lowest_pid"), F.count("*").alias("group_size"))

@@ -1,10 +1,12 @@
-"""Reports on the relations and views of each snapshot. A snapshot is one row, so nothing is shuffled."""
+"""Reports on the relations and views of each snapshot. A snapshot is one row, so the work stays within rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.units import readable_size
-from rowsteward.operators import graphs
+from rowsteward.operators.graphs.in_row import step_ranges
+from rowsteward.operators.joins import lookup_join
+from rowsteward.plans.shaping import evaluate_once
 from rowsteward.sources.inputs import read_table
 
 # The schemas of the server's own catalog, and the prefix of those that hold oversized values.
@@ -78,25 +80,27 @@ def view_rebuild_order(
     def is_complete(usage: Column) -> Column:
         return _node(usage["table_schema"], usage["table_name"]).isNotNull() & _view_node(usage).isNotNull()
 
-    steps = graphs.step_ranges(
-        F.transform("usage", lambda usage: _node(usage["table_schema"], usage["table_name"])),
-        F.transform("usage", _view_node),
-        _node(F.lit(schema), F.lit(table)),
-    )
-    view = F.col("usage")[F.col("edge")]
-    return (
+    def as_edge(usage: Column) -> Column:
+        source = _node(usage["table_schema"], usage["table_name"])
+        return F.struct(source.alias("source"), _view_node(usage).alias("target"))
+
+    snapshots = (
         read_table(spark, input_dir, "server_snapshots")
         .where(F.array_contains("view_usage.table_name", table))
-        .select("snapshot_id", F.filter("view_usage", is_complete).alias("usage"))
-        .select("*", F.inline(steps))
-        .select(
-            "snapshot_id",
-            view["view_schema"].alias("view_schema"),
-            view["view_name"].alias("view_name"),
-            F.col("fewest").alias("depth"),
-            F.col("most").alias("rebuild_round"),
-        )
+        .select("snapshot_id", F.sort_array(F.filter("view_usage", is_complete)).alias("usage"))
+        .withColumn("usage_hash", F.sha2(F.to_json("usage"), 256))
+    )
+    # Snapshots mostly repeat a few lists, so each distinct one is solved once.
+    lists = evaluate_once(snapshots.drop("snapshot_id").distinct(), "edges", F.transform("usage", as_edge))
+    view = F.element_at("usage", F.array_position("edges.target", F.col("node")).cast("int"))
+    orders = lists.select("*", F.inline_outer(step_ranges(F.col("edges"), _node(F.lit(schema), F.lit(table))))).select(
+        "usage_hash",
+        view["view_schema"].alias("view_schema"),
+        view["view_name"].alias("view_name"),
+        F.col("fewest").alias("depth"),
+        F.col("most").alias("rebuild_round"),
     )
+    return lookup_join(snapshots.drop("usage"), orders.dropna(subset=["depth"]), ["usage_hash"]).drop("usage_hash")
 
 
 def _node(schema: Column, name: Column) -> Column:

@@ -6,9 +6,12 @@ shuffle. A larger one is solved by repeated joins, with the same result.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rowsteward.operators.graphs import by_joins, in_task
 from rowsteward.operators.joins import lookup_join
@@ -55,15 +58,6 @@ def cycles(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     return found.union(_solve_in_tasks(separated, [*graph, "component"], in_task.cycles, columns).drop("component"))
 
 
-def step_ranges(sources: Column, targets: Column, start: Column) -> Column:
-    """For a graph held in one row: the fewest and most steps from ``start`` to each node it leads to.
-
-    A node is given as the index of an ``edge`` that ends in it. ``most`` is null on and behind a cycle.
-    """
-    solve = F.udf(in_task.step_ranges, "array<struct<edge int, fewest int, most int>>", useArrow=True)
-    return solve(sources, targets, start)
-
-
 def _node_type(edges: DataFrame) -> str:
     return edges.schema["source"].dataType.simpleString()
 
@@ -104,6 +98,7 @@ def _split_by_size(edges: DataFrame, graph: Sequence[str]) -> tuple[DataFrame, _
 
 
 def _solve_in_tasks(edges: DataFrame, graph: Sequence[str], solve: Callable, columns: str) -> DataFrame:
-    whole = edges.groupBy(*graph).agg(F.collect_list(F.struct(*_ENDS)).alias("edges"))
-    answers = F.udf(solve, f"array<struct<{columns}>>", useArrow=True)("edges.source", "edges.target")
-    return whole.select(*graph, F.inline(answers))
+    """Send the edges to Python as columns, many graphs to a batch."""
+    ordered = edges.select(*graph, *_ENDS).repartition(*graph).sortWithinPartitions(*graph)
+    schema = StructType([*ordered.schema[: len(graph)], *StructType.fromDDL(columns)]).toNullable()
+    return ordered.mapInArrow(partial(in_task.solve_each, solve, to_arrow_schema(schema)), schema)

@@ -1,12 +1,13 @@
 """Algorithms for one graph of any size, as loops of joins over distinct ``source``, ``target`` rows.
 
 Every pass is stored in the shared folder, and only counts come back from it. Chains are shortened by pointer
-jumping, so a chain of n nodes takes about log n passes. Adaptive execution splits the joins at busy nodes.
+jumping, so a chain of n nodes takes about log n passes. Joins at busy nodes are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsteward.operators.joins import salted_join
 from rowsteward.plans.checkpoints import checkpoint_and_measure, scratch_table, scratch_table_and_count
 from rowsteward.plans.shaping import side_by_side, union_all
 
@@ -21,7 +22,7 @@ def fewest_steps(edges: DataFrame) -> DataFrame:
     covered = 1
     while longest == covered:
         halfway = known.where(F.col("steps") == covered).select("source", F.col("target").alias("via"))
-        longer = halfway.join(known.withColumnRenamed("source", "via"), "via").where(is_pair)
+        longer = salted_join(halfway, known.withColumnRenamed("source", "via"), ["via"]).where(is_pair)
         candidates = known.union(longer.select("source", "target", F.col("steps") + covered))
         shortest = candidates.groupBy("source", "target").agg(F.min("steps").alias("steps"))
         known, longest = checkpoint_and_measure(shortest, F.max("steps"))
@@ -43,22 +44,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
         is_settled = F.col("upstream") == F.col("downstream")
         settled.append(labels.where(is_settled).select("node", F.col("upstream").alias("component")))
         unsettled = labels.where(~is_settled)
-        inside = edges.join(unsettled.withColumnRenamed("node", "source"), "source").join(
-            unsettled.withColumnRenamed("node", "target"), ["target", "upstream", "downstream"]
-        )
-        edges, remaining = scratch_table_and_count(inside.select("source", "target"), F.lit(True))
+        edges, remaining = scratch_table_and_count(_inside(edges, unsettled).select("source", "target"), F.lit(True))
     return union_all(settled)
 
 
 def edges_on_cycles(edges: DataFrame) -> DataFrame:
     """The edges whose two ends share a ``component``."""
     is_loop = F.col("source") == F.col("target")
-    components = strong_components(edges.where(~is_loop))
-    inside = (
-        edges.where(~is_loop)
-        .join(components.withColumnRenamed("node", "source"), "source")
-        .join(components.withColumnRenamed("node", "target"), ["target", "component"])
-    )
+    inside = _inside(edges.where(~is_loop), strong_components(edges.where(~is_loop)))
     return inside.unionByName(edges.where(is_loop).withColumn("component", F.col("source")))
 
 
@@ -76,22 +69,29 @@ def reach_from_roots(edges: DataFrame) -> DataFrame:
     )
     anchors = _anchors(nodes)
     junctions = nodes.where(F.col("parents") > 1).select(F.col("node").alias("target"))
+    into_junctions = salted_join(edges, junctions, ["target"])
     shortcuts = (
-        edges.join(junctions, "target")
-        .join(anchors.withColumnRenamed("node", "source"), "source")
+        salted_join(into_junctions, anchors.withColumnRenamed("node", "source"), ["source"], like=edges)
         .groupBy("anchor", "target")
         .agg((F.min("offset") + 1).alias("length"))
     )
     roots = nodes.where(F.col("parents") == 0).select(F.col("node").alias("root"))
+    distances = _anchor_distances(roots, scratch_table(shortcuts))
     return (
-        _anchor_distances(roots, scratch_table(shortcuts))
-        .join(anchors.groupBy("anchor", "offset").count(), "anchor")
+        salted_join(distances, anchors.groupBy("anchor", "offset").count(), ["anchor"])
         .groupBy("root", (F.col("distance") + F.col("offset")).alias("distance"))
         .agg(F.sum("count").alias("nodes"))
         .where(F.col("distance") > 0)
     )
 
 
+def _inside(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges whose two ends agree in all columns of ``labels`` but ``node``, with those columns."""
+    from_labelled = salted_join(edges, labels.withColumnRenamed("node", "source"), ["source"])
+    targets = labels.withColumnRenamed("node", "target")
+    return salted_join(from_labelled, targets, targets.columns)
+
+
 def _both_labels(edges: DataFrame) -> DataFrame:
     reverse = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
     upstream, downstream = side_by_side(
@@ -108,7 +108,7 @@ def _first_ancestors(edges: DataFrame) -> DataFrame:
     while improved:
         # A node hears from its predecessors and from the ancestor it knows, which is what skips along chains.
         jumps = labels.select(F.col("label").alias("source"), F.col("node").alias("target"))
-        heard = edges.union(jumps).join(labels.select(F.col("node").alias("source"), "label"), "source")
+        heard = salted_join(edges.union(jumps), labels.select(F.col("node").alias("source"), "label"), ["source"])
         offers = union_all(
             [labels.withColumn("before", F.col("label")), heard.select(F.col("target").alias("node"), "label")]
         )
@@ -130,8 +130,7 @@ def _anchors(nodes: DataFrame) -> DataFrame:
     while after > before:
         further = tied.toDF("anchor", "next_anchor", "next_offset", "is_tied")
         jumped = (
-            tied.drop("is_tied")
-            .join(further, "anchor")
+            salted_join(tied.drop("is_tied"), further, ["anchor"])
             .select("node", "next_anchor", F.col("offset") + F.col("next_offset"), "is_tied")
             .toDF(*tied.columns)
         )
@@ -147,10 +146,8 @@ def _anchor_distances(roots: DataFrame, shortcuts: DataFrame) -> DataFrame:
     )
     improved = True
     while improved:
-        onward = (
-            reached.where(is_better)
-            .join(shortcuts, "anchor")
-            .select("root", F.col("target").alias("anchor"), (F.col("distance") + F.col("length")).alias("distance"))
+        onward = salted_join(reached.where(is_better), shortcuts, ["anchor"]).select(
+            "root", F.col("target").alias("anchor"), (F.col("distance") + F.col("length")).alias("distance")
         )
         best = (
             union_all([reached.withColumn("before", F.col("distance")), onward])

@@ -1,0 +1,53 @@
+"""A question about a graph that already sits in one row, answered with array functions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rowsteward.functions.arrays import with_value
+
+
+def step_ranges(edges: Column, start: Column) -> Column:
+    """Each ``node`` that ``start`` leads to, with the ``fewest`` and the ``most`` steps that reach it.
+
+    ``edges`` is a column with an array of ``source`` and ``target``. ``most`` is null on and behind a cycle. Both
+    searches may take one pass per edge, which no path exceeds, and do nothing once they have ended.
+    """
+
+    def leaving(nodes: Column) -> Column:
+        return F.filter(edges, lambda edge: F.array_contains(nodes, edge["source"]))
+
+    def widen(levels: Column, _: Column) -> Column:
+        last, seen = F.element_at(levels, -1), F.flatten(F.slice(levels, 2, F.size(levels)))
+        unseen = F.array_except(leaving(last)["target"], seen)
+        return F.when(F.size(last) == 0, levels).otherwise(F.concat(levels, F.array(unseen)))
+
+    def place(state: Column, _: Column) -> Column:
+        """A node is placed once all that lead to it are, which never happens on or behind a cycle."""
+        last, waiting = F.element_at(state["rounds"], -1), state["waiting"]
+
+        def advanced(left: Column) -> Column:
+            rounds = F.concat(state["rounds"], F.array(F.array_except(waiting["target"], left["target"])))
+            return F.struct(rounds.alias("rounds"), left.alias("waiting"))
+
+        unplaced = F.filter(waiting, lambda edge: ~F.array_contains(last, edge["source"]))
+        return F.when(F.size(last) == 0, state).otherwise(with_value(unplaced, advanced))
+
+    def rounds_of(reached: Column) -> Column:
+        first = F.array(F.array_except(F.array(start), reached["target"]))
+        return F.aggregate(edges, F.struct(first.alias("rounds"), reached.alias("waiting")), place)["rounds"]
+
+    def ranges(levels: Column) -> Column:
+        rounds = with_value(with_value(F.flatten(levels), leaving), rounds_of)
+        both = F.map_zip_with(
+            _steps_by_node(levels),
+            _steps_by_node(rounds),
+            lambda node, fewest, most: F.struct(node.alias("node"), fewest.alias("fewest"), most.alias("most")),
+        )
+        return F.map_values(both)
+
+    return with_value(F.aggregate(edges, F.array(F.array(start)), widen), ranges)
+
+
+def _steps_by_node(levels: Column) -> Column:
+    numbered = F.transform(levels, lambda nodes, at: F.transform(nodes, lambda node: F.struct(node, at.alias("steps"))))
+    return F.map_from_entries(F.filter(F.flatten(numbered), lambda entry: entry["steps"] > 0))

@@ -2,9 +2,12 @@
 
 import sys
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import batched, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Sent along with each task, so that executors need not have this package installed.
@@ -12,6 +15,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Nodes = Sequence[Hashable]
 
+_ANSWERS_PER_BATCH = 10_000
+
+
+def solve_each(solve: Callable, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply a routine to each graph in batches of graph columns, source and target that are sorted by graph."""
+    answers = ((*graph, *answer) for graph, *ends in _graphs_in(batches) for answer in solve(*ends))
+    for rows in batched(answers, _ANSWERS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*rows))), schema)
+
 
 def strong_components(sources: Nodes, targets: Nodes) -> list[tuple]:
     """(node, component) for components of several nodes, by Kosaraju's two searches."""
@@ -76,23 +88,20 @@ def cycles(sources: Nodes, targets: Nodes) -> list[tuple]:
     return found
 
 
-def step_ranges(sources: Nodes, targets: Nodes, start: Hashable) -> list[tuple]:
-    """(edge, fewest steps, most steps) for each node that ``start`` leads to."""
-    forward = _neighbours(sources, targets)
-    levels = _levels(forward, forward.get(start, ()), set())
-    fewest = {node: steps for steps, level in enumerate(levels, start=1) for node in level}
-    # A node is placed once all that lead to it are, which never happens on or behind a cycle.
-    unplaced = Counter(target for node in {start, *fewest} for target in forward.get(node, ()))
-    most = {} if start in fewest else {start: 0}
-    placed = list(most)
-    for node in placed:
-        for target in forward.get(node, ()):
-            unplaced[target] -= 1
-            if not unplaced[target]:
-                most[target] = most[node] + 1
-                placed.append(target)
-    edge_into = {target: edge for edge, target in enumerate(targets)}
-    return [(edge_into[node], steps, most.get(node)) for node, steps in fewest.items()]
+def _graphs_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, list, list]]:
+    graph, sources, targets = None, [], []
+    for batch in filter(len, batches):
+        *keys, starts, ends = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        changes = np.flatnonzero(np.logical_or.reduce([key[1:] != key[:-1] for key in keys])) + 1
+        for first, last in pairwise([0, *changes, len(batch)]):
+            if (found := tuple(key.item(first) for key in keys)) != graph:
+                if sources:
+                    yield graph, sources, targets
+                graph, sources, targets = found, [], []
+            sources += starts[first:last].tolist()
+            targets += ends[first:last].tolist()
+    if sources:
+        yield graph, sources, targets
 
 
 def _neighbours(sources: Nodes, targets: Nodes) -> dict[Hashable, set]:

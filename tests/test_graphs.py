@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowsteward import settings
 from rowsteward.operators import graphs
-from rowsteward.operators.graphs import by_joins, in_task
+from rowsteward.operators.graphs import by_joins, in_row, in_task
 from tests.support import rows_of
 
 NODES = st.integers(0, 6)
@@ -53,16 +54,19 @@ def test_components_and_reach_in_a_task(edges):
     assert sorted(in_task.reach_from_roots(*zip(*edges))) == expected_reach(edges)
 
 
-@THOROUGH
-@given(EDGES)
-def test_step_ranges(edges):
-    nodes = len({node for edge in edges for node in edge})
-    expected = {
-        end: (min(lengths), max(lengths) if max(lengths) < nodes else None)
-        for (start, end), lengths in walks(edges).items()
+def test_step_ranges(spark):
+    rng = Random(2)
+    cases = [[(rng.randrange(7), rng.randrange(7)) for _ in range(rng.randrange(13))] for _ in range(300)]
+    cases += [[tuple(sorted(edge)) for edge in edges if edge[0] != edge[1]] for edges in cases]
+    cases += [[(node, node + 1) for node in range(length)] for length in (1, 40)]
+    expected = [
+        (number, end, min(lengths), max(lengths) if max(lengths) < len({*sum(edges, ())}) else None)
+        for number, edges in enumerate(cases)
+        for (start, end), lengths in sorted(walks(edges).items())
         if start == 0
-    }
-    assert {edges[edge][1]: (fewest, most) for edge, fewest, most in in_task.step_ranges(*zip(*edges), 0)} == expected
+    ]
+    rows = spark.createDataFrame(enumerate(cases), "number int, edges array<struct<source int, target int>>")
+    assert rows_of(rows.select("number", F.inline(in_row.step_ranges(F.col("edges"), F.lit(0))))) == expected
 
 
 @THOROUGH
@@ -112,3 +116,11 @@ def test_a_long_chain_takes_few_passes(as_edges, monkeypatch):
     reach = graphs.reach_from_roots(as_edges([[(node, node + 1) for node in range(1000)]]), ["number"])
     assert rows_of(reach) == [(0, 0, distance, 1) for distance in range(1, 1001)]
     assert len(passes) < 15
+
+
+def test_graphs_that_span_several_batches_of_a_task_stay_whole(as_edges, tune):
+    tune(settings.TASK_GRAPH_EDGES.key, 1000)
+    tune("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    cases = assorted_graphs()
+    expected = [(number, *row) for number, edges in enumerate(cases) for row in expected_reach(edges)]
+    assert rows_of(graphs.reach_from_roots(as_edges(cases), ["number"])) == expected
