@@ -1,8 +1,9 @@
 """A model of how settings affect throughput.
 
-Settings tend to multiply throughput, so it is a ridge regression on its logarithm. Each value of a setting
+Settings tend to multiply throughput, so it is a ridge regression on ``log(1 + tps)``. Each value of a setting
 is one *term*. A numeric setting has a further term for its trend on a log scale, which lets the model judge
-values that it has not seen. The trained model is a table with one weight per term, readable by people too.
+values that it has not seen. Terms are hashed to a bounded number of weights, so there may be any number of them.
+The trained model is a table with each term's weight, readable by people too.
 """
 
 import math
@@ -26,6 +27,13 @@ _TREND_STEPS = 16
 # The ridge penalty weighs about as much as this many runs, so that it fades as evidence grows.
 _PENALTY_IN_RUNS = 0.3
 
+_LEAST_TRUST = 0.001
+
+_SLOTS = 1 << 18
+
+# The logarithm of a throughput that is still a finite number.
+_HIGHEST_LABEL = 700.0
+
 
 class ThroughputModel:
     """A trained model, kept in a stored table."""
@@ -35,18 +43,16 @@ class ThroughputModel:
 
     @classmethod
     def train(cls, runs: DataFrame, table: StoredTable) -> "ThroughputModel":
-        """Fit to runs with ``mean_tps`` and ``settings``. A run that stalled at zero says nothing about them."""
-        is_usable = (F.col("mean_tps") > 0) & (F.col("mean_tps") < math.inf)
-        label = F.when(is_usable, F.log("mean_tps"))
-        summary = runs.agg(F.count(label), F.avg(label), F.stddev_pop(label), F.avg("mean_tps"))
+        """Fit to all stored ``runs``, with ``mean_tps`` and ``settings``, including those that stalled at zero."""
+        labelled = runs.withColumn("label", F.least(F.log1p("mean_tps"), F.lit(_HIGHEST_LABEL)))
+        summary = labelled.agg(F.count("*"), F.avg("label"), F.stddev_pop("label"), F.avg("mean_tps"))
         count, mean_label, spread, mean_tps = summary.first()
-        labelled = runs.where(is_usable).withColumn("label", label)
-        used = scratch_table(_terms(_entries(labelled, [*FILE, "label"])))
+        used = _terms(_entries(labelled, [*FILE, "label"]))
         terms, known = scratch_table_and_count(_informative_terms(used, count), F.lit(True))
         intercept, weights = mean_label or 0.0, _weight_table([], [])
         if known and spread:
             intercept, weights = _fit(checkpoint(_examples(used, terms)), _PENALTY_IN_RUNS * spread / count)
-        weighted = terms.join(runs.sparkSession.createDataFrame(weights), "term")
+        weighted = terms.withColumn("slot", _slot()).join(runs.sparkSession.createDataFrame(weights), "slot")
         return cls(table.replace(weighted, intercept=intercept, training_runs=count, training_mean=mean_tps))
 
     def effects(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,7 +63,8 @@ class ThroughputModel:
 
     def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``predicted_tps`` for each row's ``settings``. ``keys`` identify a row."""
-        predicted = F.exp(F.col("effect") + self.table.notes["intercept"])
+        label = F.col("effect") + self.table.notes["intercept"]
+        predicted = F.expm1(F.least(F.greatest(label, F.lit(0.0)), F.lit(_HIGHEST_LABEL)))
         return self.effects(_entries(rows, keys), keys).select(*keys, predicted.alias("predicted_tps"))
 
     def tried_values(self) -> DataFrame:
@@ -87,6 +94,7 @@ def _informative_terms(used: DataFrame, run_count: int) -> DataFrame:
         F.min("name").alias("name"),
         F.min(F.when(F.col("magnitude").isNull(), F.col("setting"))).alias("setting"),
         F.count("*").alias("runs"),
+        F.count_if(F.col("label") == 0).alias("stalls"),
         F.min("magnitude").alias("lowest"),
         F.max("magnitude").alias("highest"),
     )
@@ -100,18 +108,30 @@ def _strength() -> Column:
     return F.when(F.col("magnitude").isNull(), 1).otherwise(step)
 
 
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("term"), F.lit(_SLOTS)).cast("string")
+
+
 def _examples(used: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per run, with each informative term of its one settings list repeated by its strength."""
-    repeated = F.when(F.col("runs").isNotNull(), F.array_repeat("term", _strength()))
+    """One row per run, with the slot of each informative term of its settings repeated by its strength.
+
+    On a log scale a stall is a huge outlier, and it may be an accident. So it is trusted as far as the other runs
+    with one of its terms stalled too.
+    """
+    stall_rate = F.max(F.try_divide(F.col("stalls") - 1, F.col("runs") - 1))
+    trust = F.when(F.col("label") > 0, 1.0).otherwise(F.greatest(stall_rate**2, F.lit(_LEAST_TRUST)))
+    repeated = F.when(F.col("runs").isNotNull(), F.array_repeat(_slot(), _strength()))
     matched = lookup_join(used, terms.drop("name", "setting"), ["term"], "left")
-    return matched.groupBy(*FILE, "label").agg(F.flatten(F.collect_list(repeated)).alias("terms"))
+    return matched.groupBy(*FILE, "label").agg(F.flatten(F.collect_list(repeated)).alias("slots"), trust.alias("trust"))
 
 
 def _fit(examples: DataFrame, penalty: float) -> tuple[float, pa.Table]:
-    counter = CountVectorizer(inputCol="terms", outputCol="features").fit(examples)
-    fitted = LinearRegression(regParam=penalty, standardization=False).fit(counter.transform(examples))
+    # Numbering just the slots in use keeps the vectors short. There is room for every slot, so none is dropped.
+    counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=_SLOTS).fit(examples)
+    regression = LinearRegression(regParam=penalty, standardization=False, weightCol="trust")
+    fitted = regression.fit(counter.transform(examples))
     return fitted.intercept, _weight_table(counter.vocabulary, fitted.coefficients.toArray())
 
 
-def _weight_table(terms: Sequence[str], weights: Sequence[float]) -> pa.Table:
-    return pa.table({"term": pa.array(terms, pa.string()), "weight": pa.array(weights, pa.float64())})
+def _weight_table(slots: Sequence[str], weights: Sequence[float]) -> pa.Table:
+    return pa.table({"slot": pa.array(slots, pa.string()), "weight": pa.array(weights, pa.float64())})

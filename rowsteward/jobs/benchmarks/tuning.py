@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowsteward.jobs.benchmarks.model import ThroughputModel
 from rowsteward.jobs.benchmarks.runs import benchmark_snapshots, named_settings, runs_with_settings
-from rowsteward.operators.joins import latest_per_key, lookup_join
+from rowsteward.jobs.snapshots.history import RESTART_CONTEXT, current_settings
+from rowsteward.operators.joins import lookup_join
 from rowsteward.operators.ordered import Total, with_preceding
 from rowsteward.plans.checkpoints import scratch_table
 from rowsteward.sources.inputs import read_table
@@ -19,9 +20,6 @@ log = logging.getLogger(__name__)
 # Settings that buy speed with safety when they are switched off.
 DURABILITY_SETTINGS = ("fsync", "full_page_writes", "synchronous_commit")
 
-# The context of settings that take effect only when the server starts.
-RESTART_CONTEXT = "postmaster"
-
 
 def throughput_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, hold_out_every: int = 4
@@ -67,9 +65,7 @@ def settings_advice(
     candidates = model.effects(model.tried_values().where(F.col("runs") >= min_runs), ["name", "setting", "runs"])
     best = candidates.groupBy("name").agg(F.max(F.struct("effect", "runs", "setting")).alias("best"))
 
-    snapshots = read_table(spark, input_dir, "server_snapshots").dropna(subset=["settings"])
-    timed = snapshots.select("server", "settings", F.struct("taken_at", "snapshot_id").alias("moment"))
-    latest = latest_per_key(timed, ["server"], "moment")
+    latest = current_settings(read_table(spark, input_dir, "server_snapshots"))
     entries = latest.select("server", F.inline(named_settings(F.col("settings"))))
     current = model.effects(entries, ["server", "name", "setting", "unit", "context"])
 

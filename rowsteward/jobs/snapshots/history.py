@@ -12,6 +12,9 @@ from rowsteward.sources.inputs import read_table
 
 SETTING_CHANGE = ["name", "change_kind", "old_setting", "new_setting"]
 
+# The context of settings that take effect only when the server starts.
+RESTART_CONTEXT = "postmaster"
+
 _IN_TIME = ["taken_at", "snapshot_id"]
 _COUNTERS = ["log_bytes", "checkpoints_timed", "checkpoint_write_time", "checkpoint_sync_time"]
 
@@ -48,6 +51,12 @@ def settings_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def current_settings(snapshots: DataFrame) -> DataFrame:
+    """Each server's ``settings`` in its latest snapshot that has any."""
+    latest = F.max_by("settings", F.struct(*_IN_TIME)).alias("settings")
+    return snapshots.dropna(subset=["settings"]).groupBy("server").agg(latest)
+
+
 def changed_settings(rows: DataFrame, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """One row per setting in which a server's row differs from the one before, whose ``carried`` columns it gets.
 
