@@ -36,10 +36,11 @@ SELECT acc_no, (sum(amount) FILTER (is_committed))::DECIMAL(28,2) AS balance,
 FROM legs GROUP BY 1 HAVING bool_or(is_committed AND kind = 'OPEN')
 """
 
-OPEN_TRANSACTIONS_SQL = f"""{_LEGS}
-SELECT txid, min(logged_at) AS started_at, count(*) AS legs, count(DISTINCT acc_no) AS locked_accounts,
+OPEN_TRANSACTIONS_SQL = """
+SELECT txid, min(logged_at) AS started_at, count(acc_no) FILTER (kind IN ('OPEN', 'ADD')) AS legs,
+       count(DISTINCT acc_no) FILTER (kind IN ('OPEN', 'ADD')) AS locked_accounts,
        ((SELECT epoch_us(max(logged_at)) FROM account_journal) - epoch_us(min(logged_at))) // 1000000 AS open_s
-FROM legs WHERE is_pending GROUP BY 1
+FROM (SELECT DISTINCT * FROM account_journal) GROUP BY 1 HAVING NOT bool_or(kind IN ('COMMIT', 'ROLLBACK'))
 """
 
 UNBALANCED_TRANSFERS_SQL = f"""{_LEGS},
@@ -53,3 +54,11 @@ SELECT txid, (SELECT min(logged_at) FROM account_journal j WHERE j.txid = t.txid
        (sum(amount) FILTER (is_open))::DECIMAL(28,2) AS imbalance
 FROM transfers t GROUP BY txid HAVING imbalance <> 0
 """
+
+OPPOSITE_LOCK_ORDERS_SQL = """
+WITH locks AS (SELECT txid, acc_no, min(entry_id) AS place FROM account_journal WHERE kind = 'ADD' GROUP BY 1, 2)
+SELECT a.acc_no AS low_acc_no, b.acc_no AS high_acc_no, count(*) FILTER (a.place < b.place) AS low_first,
+       count(*) FILTER (a.place > b.place) AS high_first, min(txid) FILTER (a.place < b.place) AS low_first_txid,
+       min(txid) FILTER (a.place > b.place) AS high_first_txid
+FROM locks a JOIN locks b USING (txid) WHERE a.acc_no < b.acc_no GROUP BY 1, 2 HAVING low_first > 0 AND high_first > 0
+"""

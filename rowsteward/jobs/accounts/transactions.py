@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.times import seconds_between
 from rowsteward.jobs.accounts.balances import amount_where, committed_legs, is_kind, is_leg
-from rowsteward.operators.joins import lookup_join, mark_matches
+from rowsteward.operators.joins import mark_matches, salted_join
 from rowsteward.sources.inputs import read_table
 
 
 def open_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the transactions that have neither committed nor rolled back, and so still lock their accounts.
 
-    ``open_s`` counts from a transaction's first leg to the journal's last entry.
+    Any row opens a transaction, even one without an account. ``open_s`` counts from its first row to the
+    journal's last entry.
     """
     journal = read_table(spark, input_dir, "account_journal")
     ended = journal.where(is_kind("COMMIT", "ROLLBACK")).select("txid").distinct()
     return (
-        lookup_join(journal.where(is_leg()), ended, ["txid"], "left_anti")
+        salted_join(journal, ended, ["txid"], "left_anti")
         .distinct()
         .groupBy("txid")
         .agg(
             F.min("logged_at").alias("started_at"),
-            F.count("*").alias("legs"),
-            F.count_distinct("acc_no").alias("locked_accounts"),
+            F.count_if(is_leg()).alias("legs"),
+            F.count_distinct(F.when(is_leg(), F.col("acc_no"))).alias("locked_accounts"),
         )
         .withColumn("open_s", seconds_between("started_at", journal.agg(F.max("logged_at")).scalar()))
     )

@@ -71,3 +71,20 @@ HELD_OUT_RUNS_SQL = f"""{_RUNS}
 SELECT server, file_name, mean_tps FROM configured
 QUALIFY row_number() OVER (PARTITION BY server ORDER BY file_name) % 4 = 0
 """
+
+THROUGHPUT_DIPS_SQL = f"""{_RUNS},
+judged AS (
+    SELECT *, tps::DECIMAL(24,8) < 0.8 * median(tps::DECIMAL(24,8)) OVER run AS is_low,
+           median(tps) OVER run AS median_tps, max(line_no) OVER run AS last_no,
+           lag(time_s, 1, 0) OVER (run ORDER BY line_no) AS before_s, row_number() OVER (run ORDER BY line_no) AS place
+    FROM series WINDOW run AS (PARTITION BY server, file_name)
+)
+SELECT server, file_name, min(line_no) AS line_no, arg_min(before_s, line_no) AS start_s,
+       arg_max(time_s, line_no) - start_s AS duration_s, count(*) AS samples, min(tps) AS min_tps, median_tps,
+       max(line_no) < last_no AS is_recovered
+FROM (
+    SELECT *, place - row_number() OVER (PARTITION BY server, file_name ORDER BY line_no) AS dip
+    FROM judged WHERE is_low
+)
+GROUP BY server, file_name, dip, median_tps, last_no
+"""

@@ -1,16 +1,17 @@
 """Every job that the command line offers, by subject."""
 
 from rowsteward.jobs import adhoc
-from rowsteward.jobs.accounts import balances, live_balances, transactions
-from rowsteward.jobs.benchmarks import progress, runs, tuning
+from rowsteward.jobs.accounts import balances, live_balances, lock_order, transactions
+from rowsteward.jobs.benchmarks import dips, progress, runs, tuning
 from rowsteward.jobs.buses import fleet, timetables
 from rowsteward.jobs.flights import export, integrity, loading, migration, partitions, views
 from rowsteward.jobs.locks import blocking
-from rowsteward.jobs.logs import errors, events, housekeeping, waits
+from rowsteward.jobs.logs import causes, errors, events, housekeeping, waits
 from rowsteward.jobs.mart import maintenance, reports
-from rowsteward.jobs.replication import audits, feeds, subscriptions
+from rowsteward.jobs.mart.integrity import sales_constraints
+from rowsteward.jobs.replication import audits, feeds, status, subscriptions
 from rowsteward.jobs.search import simple, stemmed
-from rowsteward.jobs.snapshots import catalogs, history
+from rowsteward.jobs.snapshots import audit, catalogs, history
 from rowsteward.jobs.tables import bulk_changes, generators, inspection, ordered_copies
 
 SUBJECTS = {
@@ -24,6 +25,7 @@ SUBJECTS = {
         maintenance.mart_on_update,
         maintenance.mart_apply_changes,
         maintenance.mart_stream,
+        sales_constraints,
     ),
     "Change feeds": (
         feeds.apply_changes,
@@ -33,6 +35,7 @@ SUBJECTS = {
         subscriptions.subscribe_with_copy,
         subscriptions.replicate_fan_in,
         subscriptions.replicate_keyless,
+        status.replica_status,
         audits.table_diff,
         audits.feed_conflicts,
         audits.checksum_audit,
@@ -45,6 +48,7 @@ SUBJECTS = {
         live_balances.transfers_stream,
         transactions.open_transactions,
         transactions.unbalanced_transfers,
+        lock_order.lock_order_conflicts,
     ),
     "Flights": (
         views.flights_enriched,
@@ -103,6 +107,7 @@ SUBJECTS = {
         progress.bench_progress_stream,
         runs.bench_summary,
         runs.bench_compare,
+        dips.throughput_dips,
         runs.best_settings,
         tuning.throughput_model,
         tuning.settings_advice,
@@ -117,6 +122,9 @@ SUBJECTS = {
         waits.lock_wait_stream,
         waits.contention_hotspots,
         waits.deadlock_cycles,
+        causes.lock_holders,
+        causes.wait_statements,
+        causes.deadlock_statements,
         housekeeping.vacuum_activity,
         housekeeping.checkpoint_activity,
     ),
@@ -129,6 +137,7 @@ SUBJECTS = {
     "Server snapshots": (
         history.counter_deltas,
         history.settings_diff,
+        audit.settings_audit,
         history.live_row_changes,
         catalogs.table_sizes,
         catalogs.dependent_views,

@@ -137,3 +137,78 @@ SELECT server, count(*) AS checkpoints, sum(figures[1])::BIGINT AS buffers_writt
        min(gap) AS shortest_gap_s, max(gap) AS longest_gap_s
 FROM finished GROUP BY 1
 """
+
+_WHOLE_WAITS = rf"""{PARSED_LOGS},
+holders AS (
+    SELECT server, file_name, line_no,
+           lead(CASE WHEN log_level = 'DETAIL' THEN try_cast(
+               regexp_extract(txt, '(?s)^Process holding the lock: (\d{{1,10}})\. Wait queue: .*\.$', 1) AS BIGINT
+           ) END) OVER (PARTITION BY server, file_name, pid ORDER BY line_no) AS holder_pid
+    FROM headers
+),
+statements AS (
+    SELECT server, file_name, line_no,
+           lead(CASE WHEN log_level = 'STATEMENT' THEN message END)
+               OVER (PARTITION BY server, file_name, pid ORDER BY line_no) AS statement
+    FROM records WHERE log_level NOT IN ('DETAIL', 'HINT', 'CONTEXT')
+),
+whole_waits AS (
+    SELECT server, pid, max(wait_ms) AS wait_ms, bool_or(wait_state = 'deadlock') AS is_deadlock,
+           last(holder_pid ORDER BY file_name, line_no) FILTER (holder_pid IS NOT NULL) AS holder_pid,
+           last(statement ORDER BY file_name, line_no) AS statement
+    FROM (
+        SELECT *, count(*) FILTER (wait_state <> 'waiting') OVER (
+            PARTITION BY server, pid, lock_mode, lock_target ORDER BY file_name DESC, line_no DESC
+        ) AS endings_to_come
+        FROM waits NATURAL JOIN holders NATURAL JOIN statements
+    )
+    GROUP BY server, pid, lock_mode, lock_target, endings_to_come
+)
+"""
+
+LOCK_HOLDERS_SQL = f"""{_WHOLE_WAITS}
+SELECT server, holder_pid, count(*) AS waits, count(DISTINCT pid) AS waiters,
+       count(*) FILTER (is_deadlock) AS deadlocks, sum(wait_ms) AS total_ms, max(wait_ms) AS max_ms
+FROM whole_waits GROUP BY 1, 2
+"""
+
+WAITING_STATEMENT_SHAPES_SQL = rf"""{_WHOLE_WAITS}
+SELECT server,
+       regexp_replace(statement, '\x27[^\x27]*\x27', '?', 'g').regexp_replace('\d+', '?', 'g')
+           .regexp_replace('\?(, \?)+', '?', 'g') AS statement_shape,
+       count(*) AS waits, sum(wait_ms) AS total_ms, max(wait_ms) AS max_ms
+FROM whole_waits GROUP BY 1, 2
+"""
+
+DEADLOCKED_STATEMENTS_SQL = rf"""{PARSED_LOGS},
+report_lines AS (
+    SELECT server, file_name, line_no, own_no, piece,
+           regexp_extract(
+               piece, '(?s)^[\t ]*Process (\d{{1,10}}) waits for (.*); blocked by process (\d{{1,10}})\.$',
+               ['a', 'x', 'b']
+           ) AS e,
+           regexp_extract(piece, '(?s)^[\t ]*Process (\d{{1,10}}): (.*)$', ['a', 'rest']) AS s
+    FROM message_lines NATURAL JOIN headers WHERE log_level = 'DETAIL'
+),
+sections AS (
+    SELECT *, lead(own_no, 1, 9223372036854775807) OVER (PARTITION BY server, file_name, line_no ORDER BY own_no) AS stop
+    FROM report_lines WHERE e.a <> '' OR s.a <> ''
+),
+quoted AS (
+    SELECT server, file_name, line_no, try_cast(s.a AS BIGINT) AS waiter, arg_min(s.rest || coalesce(more, ''), own_no)
+               AS statement
+    FROM sections q, LATERAL (
+        SELECT string_agg(chr(10) || l.piece, '' ORDER BY l.own_no) AS more FROM report_lines l
+        WHERE (l.server, l.file_name, l.line_no) = (q.server, q.file_name, q.line_no)
+          AND l.own_no > q.own_no AND l.own_no < q.stop
+    )
+    WHERE s.a <> '' GROUP BY 1, 2, 3, 4
+),
+edges AS (
+    SELECT server, file_name, line_no, try_cast(e.a AS BIGINT) AS waiter, arg_min(e, own_no) AS edge
+    FROM sections WHERE e.a <> '' GROUP BY 1, 2, 3, 4
+)
+SELECT server, file_name, line_no, logged_at, waiter AS pid, edge.x AS awaited_lock, edge.b::BIGINT AS blocked_by,
+       statement, waiter = headers.pid AS is_victim
+FROM edges NATURAL JOIN headers NATURAL LEFT JOIN quoted
+"""

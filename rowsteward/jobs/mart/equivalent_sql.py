@@ -76,3 +76,17 @@ SELECT good_name, sum_sale AS mart_sum, report_sum,
        (coalesce(sum_sale, 0) - coalesce(report_sum, 0))::DECIMAL(38,2) AS drift
 FROM mart FULL JOIN report USING (good_name)
 """
+
+BROKEN_SALES_RULES_SQL = """
+WITH written AS (SELECT DISTINCT * FROM sale_changes WHERE op IN ('I', 'U'))
+SELECT 'goods_history' AS table_name, seq AS row_id, 'price' AS rule_name, goods_id AS good_id, good_price,
+       NULL::INTEGER AS sales_qty
+FROM goods_history WHERE good_price <= 0
+UNION ALL SELECT 'good_sales', sales_id, 'quantity', good_id, NULL, sales_qty FROM good_sales WHERE sales_qty <= 0
+UNION ALL SELECT 'good_sales', sales_id, 'product', good_id, NULL, sales_qty FROM good_sales
+          WHERE good_id IS NOT NULL AND good_id NOT IN (SELECT goods_id FROM goods_history)
+UNION ALL SELECT 'sale_changes', seq, 'quantity', new_good_id, NULL, new_sales_qty FROM written WHERE new_sales_qty <= 0
+UNION ALL SELECT 'sale_changes', seq, 'product', new_good_id, NULL, new_sales_qty FROM written w
+          WHERE new_good_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM goods_history g WHERE goods_id = new_good_id AND g.seq <= w.seq)
+"""

@@ -112,3 +112,21 @@ SELECT floor(sales_id / 8)::BIGINT AS bucket, count(a.sales_id) AS stored_rows,
 FROM good_sales a FULL JOIN ({FINAL_SALES_SQL}) b USING (shop, sales_id)
 GROUP BY 1
 """
+
+_REACHED = _position("2023-06-15")
+
+REPLICA_LAG_SQL = f"""
+WITH replica AS (SELECT * EXCLUDE (last_seq) FROM {replayed(f"seq <= {_REACHED}")}),
+source AS ({FINAL_SALES_SQL}),
+pending AS (SELECT DISTINCT * FROM sale_changes WHERE coalesce(seq > {_REACHED}, true))
+SELECT shop, (SELECT count(*) FROM replica WHERE shop = s.shop) AS replica_rows,
+       (SELECT count(*) FROM source WHERE shop = s.shop) AS source_rows,
+       (SELECT count(*) FROM source ANTI JOIN replica USING (shop, sales_id) WHERE shop = s.shop) AS missing_rows,
+       (SELECT count(*) FROM replica ANTI JOIN source USING (shop, sales_id) WHERE shop = s.shop) AS extra_rows,
+       (SELECT count(*) FROM (FROM replica EXCEPT FROM source) SEMI JOIN source USING (shop, sales_id)
+        WHERE shop = s.shop) AS stale_rows,
+       (SELECT count(*) FROM pending WHERE shop = s.shop) AS pending_changes,
+       coalesce(((SELECT epoch_us(max(committed_at)) FROM sale_changes)
+                 - (SELECT epoch_us(min(committed_at)) FROM pending WHERE shop = s.shop)) // 1000000, 0) AS lag_s
+FROM (SELECT shop FROM good_sales UNION SELECT shop FROM sale_changes) s
+"""

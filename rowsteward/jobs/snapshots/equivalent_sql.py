@@ -1,5 +1,7 @@
 """What the snapshot jobs return, stated in plain DuckDB SQL. The tests compare the two."""
 
+from rowsteward.jobs.snapshots.audit import SMALL_SERVER_PROFILE
+
 
 def entries_of(column: str) -> str:
     """One row per entry of a list in ``server_snapshots``, with its ``place`` in the list."""
@@ -106,3 +108,30 @@ SELECT snapshot_id, view_schema, view_name, min(taken) AS depth,
        CASE WHEN max(taken) <= max(n) THEN max(taken) END AS rebuild_round
 FROM walks GROUP BY 1, 2, 3
 """
+
+SETTING_VERDICTS_SQL = rf"""
+WITH units(label, bytes) AS (VALUES ('B', 1), ('kB', 1024), ('8kB', 8192), ('MB', 1048576), ('GB', 1073741824)),
+targets AS (
+    SELECT split_part(entry, '=', 1) AS name, split_part(entry, '=', 2) AS target
+    FROM unnest({list(SMALL_SERVER_PROFILE)}) AS profile(entry)
+),
+latest AS (
+    SELECT server, snapshot_id FROM server_snapshots WHERE settings IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY server ORDER BY taken_at DESC, snapshot_id DESC) = 1
+),
+compared AS (
+    SELECT server, name, setting, unit, context, target,
+           CASE WHEN regexp_full_match(setting, '-?\d{{1,18}}(\.\d{{1,9}})?') THEN
+               try_cast(setting AS DECIMAL(27,9)) * CASE WHEN wanted.bytes IS NULL THEN 1 ELSE own.bytes END
+               - try_cast(rtrim(target, 'kMGB') AS DECIMAL(27,9)) * coalesce(wanted.bytes, 1)
+           END AS excess
+    FROM latest CROSS JOIN targets LEFT JOIN {FIRST_SETTINGS} USING (server, snapshot_id, name)
+    LEFT JOIN units own ON own.label = unit LEFT JOIN units wanted ON wanted.label = right(target, 2)
+)
+SELECT server, name, setting, unit,
+       CASE WHEN setting IS NULL THEN 'missing'
+            WHEN name = 'synchronous_commit' THEN if(setting = target, 'equal', 'differs')
+            ELSE coalesce(['below', 'equal', 'above'][sign(excess)::INTEGER + 2], 'unreadable') END AS verdict,
+       coalesce(verdict <> 'equal' AND context = 'postmaster', false) AS needs_restart
+FROM compared
+"""

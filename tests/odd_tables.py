@@ -188,6 +188,9 @@ def _log(rng: Random, records: int) -> list[str]:
     def edge() -> str:
         return f"Process {rng.randrange(8, 12)} waits for a lock; blocked by process {rng.randrange(8, 12):02d}."
 
+    def holder() -> str:
+        return f"Process holding the lock: {rng.choice(['7', '07', '8', 'x'])}. Wait queue: {rng.choice(['', '1, 2'])}."
+
     states = ["still waiting for", "acquired", "detected deadlock while waiting for"]
     lines = ["\tFROM somewhere;", ""][: rng.randrange(3)]
     for _ in range(records):
@@ -196,11 +199,12 @@ def _log(rng: Random, records: int) -> list[str]:
         lines += rng.choice(
             [
                 [header(pid, "LOG", wait("acquired")), header(_often(rng, pid, 1), "CONTEXT", row)],
-                [header(pid, "LOG", wait(rng.choice(states)))],
+                [header(pid, "LOG", wait(rng.choice(states))), *[header(pid, "DETAIL", holder())][: rng.randrange(2)]],
                 [header(pid, rng.choice(["ERROR", "FATAL"]), rng.choice(["deadlock detected", "", wait("acquired")]))],
                 [
                     header(pid, rng.choice(["DETAIL", "DETAIL", "HINT"]), edge()),
                     *(rng.choice(["\t", " ", ""]) + edge() for _ in range(5)),
+                    *rng.choices(["\tProcess 8: UPDATE a", "Process 09: ", "Process 8: again", " WHERE b", edge()], k=4),
                 ],
                 [header(pid, "STATEMENT", "UPDATE t SET note = 'LOG:  x'"), *["", "\tWHERE due  "][: rng.randrange(3)]],
                 [

@@ -98,4 +98,12 @@ STATEMENTS = {
     "table_sizes": snapshots.RELATION_SIZES_SQL,
     "dependent_views": snapshots.DEPENDENT_VIEWS_SQL,
     "view_rebuild_order": snapshots.VIEW_REBUILD_ORDER_SQL,
+    "sales_constraints": mart.BROKEN_SALES_RULES_SQL,
+    "replica_status": replication.REPLICA_LAG_SQL,
+    "lock_order_conflicts": accounts.OPPOSITE_LOCK_ORDERS_SQL,
+    "throughput_dips": benchmarks.THROUGHPUT_DIPS_SQL,
+    "lock_holders": logs.LOCK_HOLDERS_SQL,
+    "wait_statements": logs.WAITING_STATEMENT_SHAPES_SQL,
+    "deadlock_statements": logs.DEADLOCKED_STATEMENTS_SQL,
+    "settings_audit": snapshots.SETTING_VERDICTS_SQL,
 }

@@ -1,8 +1,13 @@
 from decimal import Decimal
 
+import pytest
+
 from rowsteward.jobs.accounts.balances import apply_transfers
+from rowsteward.jobs.accounts.equivalent_sql import OPPOSITE_LOCK_ORDERS_SQL
 from rowsteward.jobs.accounts.live_balances import transfers_stream
-from tests.support import at, deliver, rows_of
+from rowsteward.jobs.accounts.lock_order import lock_order_conflicts
+from rowsteward.jobs.accounts.transactions import open_transactions, unbalanced_transfers
+from tests.support import assert_matches_sql, at, deliver, rows_of
 
 STATEMENTS = [
     *[(1, "OPEN", account, Decimal(1000 * account)) for account in (1, 2, 3)],
@@ -31,3 +36,39 @@ def test_legs_stay_pending_until_their_transaction_ends(spark, inputs, output):
     assert rows_of(transfers_stream(spark, inputs, output)) == [(1, 1000, 200), (2, 2000, -100), (3, 3000, -100)]
     deliver(inputs, account_journal=JOURNAL[-5:])
     assert rows_of(transfers_stream(spark, inputs, output)) == [(1, 900, 0), (2, 1900, 0), (3, 3200, 0)]
+
+
+def test_a_transaction_is_open_from_its_first_row_even_without_an_account(spark, inputs):
+    unfinished = [
+        (20, 7, at("2023-01-01"), "ADD"),
+        (21, 8, at("2023-01-02"), "ADD"),
+        (22, 7, at("2023-01-03"), "ADD", 1),
+        (23, 7, at("2023-01-03"), "ADD", 1),
+    ]
+    assert rows_of(open_transactions(spark, deliver(inputs, account_journal=JOURNAL + unfinished * 2))) == [
+        (7, at("2023-01-01"), 2, 1, 2 * 86_400), (8, at("2023-01-02"), 0, 0, 86_400)
+    ]
+
+
+def test_transfers_that_lose_money_are_found_with_their_causes(spark, inputs):
+    day = at("2023-01-02")
+    faulty = [(5, "ADD", 1, Decimal(-10)), (5, "ADD", 99, Decimal(10)), (5, "COMMIT")]
+    faulty += [(6, "ADD", 1, None), (6, "ADD", 2, Decimal(7)), (6, "COMMIT"), (7, "ADD", 1, Decimal(1))]
+    deliver(inputs, account_journal=JOURNAL + [(20 + n, txid, day, *rest) for n, (txid, *rest) in enumerate(faulty)])
+    assert rows_of(unbalanced_transfers(spark, inputs)) == [(5, day, 2, 0, 1, -10), (6, day, 2, 1, 0, 7)]
+
+
+def test_huge_transactions_are_compared_without_listing_their_pairs(spark, inputs):
+    common = [(account * 7919) % 40_000 for account in range(40_000)]
+    swapped = [common[1], common[0], *common[2:]]
+    orders = [common, common[::2], swapped, [common[9], common[3], common[9]], [-1, -2], [-2, None, 5, -1]]
+    locks = [(txid, account) for txid, accounts in enumerate(orders) for account in accounts]
+    journal = [(entry, txid, at("2023-01-01"), "ADD", account) for entry, (txid, account) in enumerate(locks)]
+    assert rows_of(lock_order_conflicts(spark, deliver(inputs, account_journal=journal))) == [
+        (-2, -1, 1, 1, 5, 4), (0, 7919, 1, 1, 0, 2), (common[3], common[9], 2, 1, 0, 3)
+    ]
+
+
+@pytest.mark.parametrize("short_locks", [1, 4])
+def test_the_border_between_short_and_long_transactions_changes_nothing(spark, odd_dir, short_locks):
+    assert_matches_sql(lock_order_conflicts(spark, odd_dir, short_locks=short_locks), OPPOSITE_LOCK_ORDERS_SQL, odd_dir)

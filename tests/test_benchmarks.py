@@ -5,10 +5,13 @@ from statistics import fmean
 
 import pytest
 
+from rowsteward.jobs.benchmarks import model
+from rowsteward.jobs.benchmarks.dips import throughput_dips
 from rowsteward.jobs.benchmarks.equivalent_sql import HELD_OUT_RUNS_SQL
 from rowsteward.jobs.benchmarks.progress import progress_series
+from rowsteward.jobs.benchmarks.runs import tuning_steps
 from rowsteward.jobs.benchmarks.tuning import settings_advice, throughput_model
-from tests.support import assert_matches_sql, at, deliver, rows_of, stored
+from tests.support import assert_matches_sql, at, deliver, rows_of, stored, text_file
 
 
 def trials(folder: str, held_out_factor: float = 1.0) -> str:
@@ -41,7 +44,7 @@ def trials(folder: str, held_out_factor: float = 1.0) -> str:
 
 
 def test_a_folder_of_outputs_is_parsed_and_bad_files_are_reported(spark, inputs, output):
-    # Made-up benchmark output; the second file is deliberately cut off.
+    # A progress line as the benchmark tool prints it. The second file is made up, and deliberately cut off.
     folder = Path(inputs) / "db 1+2"
     folder.mkdir(parents=True)
     (folder / "good.txt").write_bytes(b"starting, wait\r\nprogress: 60.0 s, 563.4 tps, lat 14.191 ms stddev 13.372\r\n")
@@ -82,3 +85,47 @@ def test_advice_names_the_setting_that_matters_and_its_risk(spark, inputs):
     assert rows_of(advice.where("server = 'db-0'"), *columns) == [
         (1, "on", "off", pytest.approx(1, abs=0.05), False, True)
     ]
+
+
+def run_of(name: str, *speeds: object) -> list[tuple]:
+    return text_file(name, *(f"progress: {step}.0 s, {tps} tps, lat 1.0 ms" for step, tps in enumerate(speeds, 1)))
+
+
+def configured_runs(folder: str, runs: list[tuple[float, dict]]) -> str:
+    snapshots = [
+        {"snapshot_id": number, "server": "db", "bench_file": f"{number:02d}.txt", "settings": settings}
+        for number, (_, values) in enumerate(runs)
+        for settings in [[{"name": name, "setting": value} for name, value in values.items()]]
+    ]
+    lines = [line for number, (tps, _) in enumerate(runs) for line in run_of(f"{number:02d}.txt", tps)]
+    return deliver(folder, file_lines=lines, server_snapshots=snapshots)
+
+
+def test_the_model_learns_from_stalled_runs_and_keeps_more_terms_than_slots(spark, monkeypatch, inputs, output):
+    monkeypatch.setattr(model, "_SLOTS", 16)
+    runs = [(500.0 * (n % 3 > 0), {"mode": "fine" if n % 3 else "stall", "tag": f"t{n // 4}"}) for n in range(80)]
+    predicted = rows_of(throughput_model(spark, configured_runs(inputs, runs), output), "mean_tps", "predicted_tps")
+    assert all(guess == pytest.approx(actual, abs=60) for actual, guess in predicted)
+    trained = stored(spark, output, "model")
+    assert (trained.notes["training_runs"], trained.read().count()) == (60, 22)
+
+
+def test_each_changed_setting_is_shown_with_what_throughput_did(spark, inputs):
+    runs = [(100.0, {"a": "1", "b": "x"}), (150.0, {"a": "2", "b": "x"}), (150.0, {"a": "2", "b": "x"}), (75.0, {"a": "2"})]
+    assert rows_of(tuning_steps(spark, configured_runs(inputs, runs))) == [
+        ("db", "01.txt", "00.txt", "a", "changed", "1", "2", 150, 1.5),
+        ("db", "03.txt", "02.txt", "b", "removed", "x", None, 75, 0.5),
+    ]
+
+
+def test_dips_are_stretches_strictly_below_four_fifths_of_the_median(spark, as_if_huge, inputs):
+    # In floating point, 0.8 * 0.1 is a little more than 0.08.
+    long_run = run_of("long.txt", 0.05, *[0.1] * 1000, 0.08, 0.07, 0.01, 0.1, 0.02)
+    runs = [*long_run, *long_run[:9], *run_of("even.txt", 10.0, 30.0, 15.9, 50.0), *run_of("bad.txt", 9.0, 1.0, 9.0, "-nan")]
+    assert rows_of(throughput_dips(spark, deliver(inputs, file_lines=runs))) == [
+        ("db", "even.txt", 1, 0, 1, 1, 10, 22.95, True),
+        ("db", "even.txt", 3, 2, 1, 1, 15.9, 22.95, True),
+        ("db", "long.txt", 1, 0, 1, 1, 0.05, 0.1, True),
+        ("db", "long.txt", 1003, 1002, 2, 2, 0.01, 0.1, True),
+        ("db", "long.txt", 1006, 1005, 1, 1, 0.02, 0.1, False),
+    ]

@@ -1,10 +1,18 @@
 from decimal import Decimal
 from pathlib import Path
 
+from rowsteward.jobs.logs.causes import deadlock_statements, lock_holders, wait_statements
 from rowsteward.jobs.logs.equivalent_sql import PARSED_LOGS
 from rowsteward.jobs.logs.errors import log_errors_stream
 from rowsteward.jobs.logs.events import log_events
-from rowsteward.jobs.logs.waits import deadlock_cycles, lock_wait_percentiles, lock_wait_stream, lock_waits
+from rowsteward.jobs.logs.housekeeping import checkpoint_activity, vacuum_activity
+from rowsteward.jobs.logs.waits import (
+    contention_hotspots,
+    deadlock_cycles,
+    lock_wait_percentiles,
+    lock_wait_stream,
+    lock_waits,
+)
 from tests.support import at, deliver, rows_of, run_sql, stored, text_file
 
 
@@ -69,3 +77,51 @@ def test_percentiles_are_real_waits_near_their_place(spark, odd_dir):
         for fraction, estimate in zip((0.5, 0.95, 0.99), percentiles):
             distances = [abs(place - count * fraction) for place, value in enumerate(values, 1) if value == estimate]
             assert min(distances) <= 0.005 * count + 1
+
+
+def wait(pid: int, state: str, millis: int) -> str:
+    return header(pid, "LOG", f"process {pid} {state} ShareLock on transaction 5 after {millis}.000 ms")
+
+
+def test_waits_are_charged_to_holders_statements_and_rows(spark, as_if_huge, inputs, output):
+    # Made-up logs: process 1 waits again and again, and process 2 waits across two files.
+    busy = [
+        wait(1, "still waiting for", 1),
+        header(1, "DETAIL", "Process holding the lock: 9. Wait queue: 1."),
+        wait(1, "acquired", 2),
+        header(1, "CONTEXT", 'while updating tuple (0,7) in relation "accounts"'),
+        header(1, "STATEMENT", "UPDATE t2 SET note = 'a"),
+        "b' WHERE id IN (1, 22, 'c')",
+    ]
+    first = [*busy * 200, wait(2, "still waiting for", 5), header(2, "DETAIL", "Process holding the lock: 09. Wait queue: .")]
+    second = [wait(2, "detected deadlock while waiting for", 30), wait(3, "still waiting for", 4)]
+    deliver(inputs, file_lines=text_file("a.log", *first) + text_file("b.log", *second) * 2)
+    assert rows_of(lock_holders(spark, inputs)) == [("db", None, 1, 1, 0, 4, 4), ("db", 9, 201, 2, 1, 430, 30)]
+    assert rows_of(wait_statements(spark, inputs, output)) == [
+        ("db", None, 2, 34, 30), ("db", "UPDATE t? SET note = ? WHERE id IN (?)", 200, 400, 2)
+    ]
+    assert rows_of(stored(spark, output, "waits").read(), "pid", "lock_target", "wait_ms", "statement")[0] == (
+        1, "transaction 5", 2, "UPDATE t2 SET note = 'a\nb' WHERE id IN (1, 22, 'c')"
+    )
+    assert rows_of(contention_hotspots(spark, inputs)) == [("db", "accounts", "0,7", 200, 400, 2)]
+
+
+def test_each_deadlocked_process_gets_its_own_statement(spark, as_if_huge, inputs):
+    quoted = ["\tProcess 30: UPDATE a", "\t  SET x = 1", "\tProcess 010: SELECT 2", "\tProcess 30: later", "Process 7: no"]
+    deliver(inputs, file_lines=text_file("a.log", *[*DEADLOCK[:5], *quoted, *DEADLOCK[5:]] * 100))
+    found = rows_of(deadlock_statements(spark, inputs))
+    assert len(found) == 300 and found[0][:4] == ("db", "a.log", 3, at("2023-05-08T00:00:00.250"))
+    assert [row[4:] for row in found[:3]] == [
+        (10, "ShareLock on transaction 766", 20, "SELECT 2", False),
+        (20, "ShareLock on transaction 764", 30, None, False),
+        (30, "ShareLock on transaction 765", 10, "UPDATE a\n\t  SET x = 1", True),
+    ]
+
+
+def test_cleanups_and_checkpoints_are_summed_per_server(spark, inputs):
+    cleanup = [header(1, "LOG", 'cleanup of table "t":'), "\tpages: 3 freed", "\trows: 40 dropped"]
+    done = header(2, "LOG", "checkpoint done: 10 buffers, write=2.500 s, sync=0.500 s")
+    lines = [*cleanup, *cleanup[:2], done, "\trows: 99 dropped", done.replace(":00:00.", ":00:30.").replace("2.5", "4.5")]
+    deliver(inputs, file_lines=text_file("a.log", *lines) * 2)
+    assert rows_of(vacuum_activity(spark, inputs)) == [("db", "t", 2, 6, 40, at("2023-05-08T00:00:00.250"))]
+    assert rows_of(checkpoint_activity(spark, inputs)) == [("db", 2, 20, 4, 5, 30, 30)]

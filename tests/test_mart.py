@@ -3,7 +3,14 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from rowsteward.jobs.mart.maintenance import mart_apply_changes, mart_build, mart_on_insert
+from rowsteward.jobs.mart.integrity import sales_constraints
+from rowsteward.jobs.mart.maintenance import (
+    mart_apply_changes,
+    mart_build,
+    mart_on_delete,
+    mart_on_insert,
+    mart_on_update,
+)
 from rowsteward.jobs.mart.reports import mart_ledger, mart_reconcile, sales_report
 from tests.support import at, deliver, rows_of, stored
 
@@ -97,3 +104,40 @@ def test_a_rebuild_replaces_the_mart_unless_a_sum_is_too_large(spark, shop, outp
     with pytest.raises(PySparkException, match="cannot hold the sum"):
         mart_build(spark, deliver(shop, good_sales=[(5, "shop", 2, None, 1_000_000)]), output)
     assert rows_of(stored(spark, output, "mart").read(), "good_name", "sum_sale") == [CAR, ("matches", 65.5)]
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (mart_on_insert, [("matches", 65.5, 90), ("milk", None, 75)]),
+        (mart_on_delete, [("matches", 65.5, 62)]),
+        (mart_on_update, [("matches", 65.5, 55)]),
+    ],
+)
+def test_the_opening_sum_stays_after_any_number_of_batches(spark, shop, output, job, expected):
+    job(spark, deliver(shop, sale_changes=[*DAY_OF_TRADE[:5], DAY_OF_TRADE[-1]]), output)
+    assert rows_of(job(spark, deliver(shop, sale_changes=DAY_OF_TRADE), output))[1:] == expected
+
+
+def test_a_rebuild_from_newer_sales_does_not_count_old_changes_again(spark, tmp_path, output):
+    def folder(name: str, sold: int, *changes: tuple) -> str:
+        tables = {"goods_history": [(1, 1, "tea", Decimal(1))], "good_sales": [(1, "shop", 1, None, sold)]}
+        return deliver(tmp_path / name, sale_changes=changes, **tables)
+
+    five, one = change(10, "I", 2, new=(1, 5)), change(20, "I", 3, new=(1, 1))
+    older, newer = folder("older", 10, five), folder("newer", 15, five, one)
+    steps = [(mart_build, older), (mart_apply_changes, older)] * 2 + [(mart_build, newer), (mart_apply_changes, newer)]
+    assert [job(spark, inputs, output).first().sum_sale for job, inputs in steps] == [10, 15, 10, 15, 15, 16]
+
+
+def test_constraints_of_products_sales_and_changes(spark, as_if_huge, shop):
+    sales = [(5, "shop", 99, None, 0), (6, "shop"), *((number, "shop", 1, None, 1) for number in range(10, 2000))]
+    changes = [change(14, "I", 7, new=(3, 1)), change(15, "U", 7, new=(3, -1)), change(16, "D", 7, (99, 0), (99, 0))]
+    deliver(shop, goods_history=[(80, 4, "air", Decimal(0))], good_sales=sales, sale_changes=changes * 2)
+    assert rows_of(sales_constraints(spark, shop)) == [
+        ("good_sales", 5, "product", 99, None, 0),
+        ("good_sales", 5, "quantity", 99, None, 0),
+        ("goods_history", 80, "price", 4, 0, None),
+        ("sale_changes", 14, "product", 3, None, 1),
+        ("sale_changes", 15, "quantity", 3, None, -1),
+    ]

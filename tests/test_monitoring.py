@@ -1,6 +1,7 @@
 import pytest
 
 from rowsteward.jobs.locks.blocking import blocking_sessions, lock_labels, root_blockers, wait_cycles
+from rowsteward.jobs.snapshots.audit import settings_audit
 from rowsteward.jobs.snapshots.catalogs import table_sizes, view_rebuild_order
 from rowsteward.jobs.snapshots.history import counter_deltas
 from tests.support import at, deliver, plan_of, rows_of
@@ -72,3 +73,21 @@ def test_a_view_is_rebuilt_after_everything_it_reads(spark, inputs):
     deliver(inputs, server_snapshots=[snapshot(1, view_usage=[("s", view, "s", table) for view, table in reads])])
     order = rows_of(view_rebuild_order(spark, inputs, schema="s", table="t"), "view_name", "depth", "rebuild_round")
     assert order == [("a", 1, 1), ("b", 1, 2), ("c", 2, None), ("d", 3, None)]
+
+
+def test_the_latest_settings_are_compared_exactly_and_across_units(spark, inputs):
+    expected = {
+        ("max_connections", "100.000000001", "kB", "postmaster"): ("above", True),
+        ("max_wal_size", "999999999999999999", "GB", "sighup"): ("above", False),
+        ("random_page_cost", "1e0", None, None): ("unreadable", False),
+        ("shared_buffers", "65536", "8kB", "postmaster"): ("equal", False),
+        ("synchronous_commit", "OFF", None, "user"): ("differs", False),
+        ("wal_buffers", "16", "mb", "postmaster"): ("unreadable", True),
+        ("work_mem", "2.5", "MB", "user"): ("below", False),
+    }
+    entries = [(name, value, unit, None, context) for name, value, unit, context in expected]
+    earlier = [snapshot(number, settings=[]) for number in range(500)]
+    latest = snapshot(500, settings=[*entries, ("work_mem", "2621", "kB", None, None)])
+    audit = settings_audit(spark, deliver(inputs, server_snapshots=[*earlier, latest, snapshot(501)]))
+    assert audit.count() == 18
+    assert rows_of(audit.where("verdict <> 'missing'")) == [("db", *key[:3], *value) for key, value in expected.items()]

@@ -2,10 +2,11 @@ import pytest
 
 from rowsteward import settings
 from rowsteward.jobs.replication import equivalent_sql
-from rowsteward.jobs.replication.audits import ChecksumMismatch, checksum_audit
-from rowsteward.jobs.replication.feeds import apply_changes, publish, published_feed, read_at_position
+from rowsteward.jobs.replication.audits import ChecksumMismatch, checksum_audit, feed_conflicts
+from rowsteward.jobs.replication.feeds import apply_changes, publish, read_at_position
 from rowsteward.jobs.replication.replay import SALE, final_sales
 from rowsteward.jobs.replication.replica import SalesReplica
+from rowsteward.jobs.replication.status import replica_status
 from rowsteward.jobs.replication.subscriptions import (
     replicate_fan_in,
     subscribe,
@@ -13,6 +14,8 @@ from rowsteward.jobs.replication.subscriptions import (
     subscribe_with_copy,
 )
 from rowsteward.plans.checkpoints import checkpoint
+from rowsteward.sources.change_feed import ChangeFeed
+from rowsteward.sources.files import Folder
 from rowsteward.sources.inputs import read_tables
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.runner import finish
@@ -32,7 +35,8 @@ def test_batches_merge_in_any_order_and_keep_the_previous_state(spark, inputs, o
     apply_changes(spark, deliver(inputs, good_sales=sales, sale_changes=first), output)
     merged = apply_changes(spark, deliver(inputs, sale_changes=late), output)
     assert rows_of(merged, "sales_id", "sales_qty") == [(1, 6), (2, 2), (3, 3)]
-    assert rows_of(SalesReplica(Workspace(spark, output)).read(version=1), "sales_id") == [(2,), (3,)]
+    assert rows_of(stored(spark, output, "sales").read()) == rows_of(merged)
+    assert rows_of(stored(spark, output, "sales").read(version=1), "sales_id") == [(2,), (3,)]
     assert rows_of(stored(spark, output, "quarantine").read(), "seq") == [(51,), (52,)]
 
 
@@ -68,7 +72,7 @@ def test_a_subscriber_of_a_published_feed_reaches_the_later_state(spark, tune, o
     sales, changes = read_tables(spark, odd_dir, "good_sales", "sale_changes")
     later = checkpoint(final_sales(sales, changes))
     workspace = Workspace(spark, output)
-    feed = published_feed(workspace)
+    feed = ChangeFeed(spark, workspace.folder("feed"))
     publish(feed, sales.limit(0), sales)
     published = rows_of(publish(feed, sales, later))
     assert rows_of(publish(feed, sales, later)) == published
@@ -77,7 +81,7 @@ def test_a_subscriber_of_a_published_feed_reaches_the_later_state(spark, tune, o
     replica = SalesReplica(workspace)
     replica.start_empty(changes, start_position=0)
     finish(subscribe(feed.follow(), replica, workspace))
-    assert rows_of(replica.read(), *SALE) == rows_of(later)
+    assert rows_of(replica.table.read(), *SALE) == rows_of(later)
 
 
 def test_checksums_find_exactly_the_altered_buckets(spark, odd_dir):
@@ -96,5 +100,57 @@ def test_an_audit_can_fail_warn_and_accept(spark, inputs, output, caplog):
     warned = checksum_audit(spark, inputs, output, accept="bucket = 0")
     assert rows_of(warned, "bucket", "is_intact") == [(0, False), (1, False), (2, True)]
     assert "2 buckets do not match" in caplog.text
-    assert rows_of(checksum_audit(spark, inputs, output), "bucket", "is_intact") == [(0, True), (1, False), (2, True)]
+    for accept in (None, None, "true"):
+        audit = checksum_audit(spark, inputs, output, accept=accept)
+        assert rows_of(audit, "bucket", "is_intact") == [(0, True), (1, False), (2, True)]
     assert rows_of(checksum_audit(spark, inputs, output, strict=True), "bucket", "is_intact") == [(0, True), (2, True)]
+
+
+def test_changes_below_the_start_position_that_miss_the_copy_still_apply(spark, inputs, output):
+    deliver(inputs, good_sales=[(1, "a")], sale_changes=[change(10, "I", 2, day="2023-04-01"), change(20, "I", 4)])
+    subscribe_with_copy(spark, inputs, output)
+    deliver(inputs, sale_changes=[change(5, "I", 7, day="2023-03-01"), change(6, "D", 1, day="2023-03-01")])
+    resumed = subscribe_with_copy(spark, inputs, output)
+    assert rows_of(resumed, "sales_id", "origin") == [(2, "copy"), (4, "stream"), (7, "copy")]
+
+
+def test_a_publication_that_crashes_before_its_commit_reaches_no_subscriber(spark, monkeypatch, inputs, output):
+    deliver(inputs, good_sales=[(1, "a"), (2, "a")], sale_changes=[])
+    sales, changes = read_tables(spark, inputs, "good_sales", "sale_changes")
+    workspace = Workspace(spark, output)
+    feed, replica = ChangeFeed(spark, workspace.folder("feed")), SalesReplica(workspace)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move_in", lambda *_: 1 / 0)
+        publish(feed, sales.limit(0), sales.where("sales_id = 1"))
+    publish(feed, sales.limit(0), sales.where("sales_id = 2"))
+    replica.start_empty(changes)
+    finish(subscribe(feed.follow(), replica, workspace))
+    assert rows_of(replica.table.read(), "sales_id") == [(2,)]
+
+
+def test_conflicts_reveal_lost_changes(spark, inputs):
+    changes = [
+        change(1, "I", 1, 5),
+        change(2, "U", 1, 6) | {"old_sales_qty": 5},
+        change(3, "D", 1) | {"old_sales_qty": 9},
+        change(4, "U", 1, 7),
+        change(5, "T", None),
+        change(6, "D", 2),
+        change(7, "I", 1, 1),
+    ]
+    found = feed_conflicts(spark, deliver(inputs, good_sales=[(1, "a"), (2, "a")], sale_changes=changes * 2))
+    assert rows_of(found, "seq", "conflict_kind") == [(1, "exists"), (3, "differs"), (4, "missing"), (6, "missing")]
+
+
+def test_a_replica_is_read_without_its_job_and_compared_shop_by_shop(spark, as_if_huge, inputs, output):
+    sales = [(0, "quiet"), *((number, "a") for number in range(1, 501))]
+    pending = [change(20, "I", 900, day="2023-06-15"), change(21, "D", 2, day="2023-06-16")]
+    pending += [change(22, "U", 3, 8, day="2023-06-16"), change(23, "X", 4, day="2023-06-17") | {"shop": "new"}]
+    deliver(inputs, good_sales=sales, sale_changes=[change(10, "D", 1), *pending, *pending])
+    assert rows_of(replica_status(spark, inputs, output)) == [
+        ("a", 499, 499, 1, 1, 1, 3, 2 * 86_400), ("new", 0, 0, 0, 0, 0, 1, 0), ("quiet", 1, 1, 0, 0, 0, 0, 0)
+    ]
+    later = replica_status(spark, deliver(inputs, sale_changes=[change(9, "D", 5)]), output, replayed_before=at("2024-01-01"))
+    assert rows_of(later)[0] == ("a", 498, 498, 0, 0, 0, 0, 0)
+    replica = stored(spark, output, "sales")
+    assert (replica.notes["position"], replica.read().count(), spark.table("sales_replica").count()) == (23, 499, 499)

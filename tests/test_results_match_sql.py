@@ -13,12 +13,8 @@ from tests.support import assert_matches_sql, deliver, plan_of
 
 READ_INPUT_TABLES = [name for name in JOBS if name != "stored_table"]
 
-# The jobs that slice ordered groups or salt joins once their input is large.
-SKEW_AWARE = """
-bench_compare blocking_sessions bus_model_outer checkpoint_activity contention_hotspots counter_deltas deadlock_cycles
-dump_load feed_conflicts guarded_load log_errors_stream mart_ledger read_as_of root_blockers settings_diff
-unbalanced_transfers
-""".split()
+# All pairs, and Python called for each row. Only the job that is a product by definition may pair all rows.
+SLOW_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +50,7 @@ def run(spark, request, outcomes):
 def test_on_sample_tables(run, small_dir, name):
     rows, plan = run(name, small_dir)
     assert_matches_sql(rows, STATEMENTS[name], small_dir)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert name == "bus_model_pairs" or not any(step in plan for step in SLOW_STEPS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -64,7 +60,7 @@ def test_on_odd_rows(run, odd_dir, name):
     assert rows.num_rows > 0
 
 
-@pytest.mark.parametrize("name", SKEW_AWARE)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_paths_for_huge_tables(run, odd_dir, as_if_huge, name):
     rows, _ = run(name, odd_dir)
     assert_matches_sql(rows, STATEMENTS[name], odd_dir)
