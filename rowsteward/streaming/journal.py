@@ -54,27 +54,24 @@ class Journal:
 
     def record(self, distinct_rows: DataFrame) -> None:
         """Append the rows that are new."""
-        if not self._table.has_data:
+        if self._table.has_data:
+            batch = distinct_rows.persist()
+            try:
+                repeats = self.near(batch).select(*self._keys).join(batch, self._keys, "left_semi")
+                self._table.append(self._stamped(batch.join(repeats, self._keys, "left_anti").select(*batch.columns)))
+            finally:
+                batch.unpersist()
+        else:
             self._table.append(self._stamped(distinct_rows))
-            return
-        batch = distinct_rows.persist()
-        try:
-            repeats = self.near(batch).select(*self._keys).join(batch, self._keys, "left_semi")
-            self._table.append(self._stamped(batch.join(repeats, self._keys, "left_anti").select(*batch.columns)))
-        finally:
-            batch.unpersist()
+        self._list_new_files()
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows recorded since the head was ``after``."""
         return self._table.written_after(after).where(F.col(DELIVERY) > after) if after else self._table.read()
 
     def ranges(self) -> DataFrame:
-        """Per ``file`` and block of places: the ``lowest`` and ``highest`` position. New files are added first."""
-        listed = self._ranges.notes.get("listed", 0)
-        if listed < self.head:
-            extremes = F.min(self._position).alias("lowest"), F.max(self._position).alias("highest")
-            rows = self._with_block(self._table.written_after(listed).withColumn("file", data_file()))
-            self._ranges.append(rows.groupBy("file", *self._block).agg(*extremes, *self._summaries), listed=self.head)
+        """Per ``file`` and block of places: the ``lowest`` and ``highest`` position, and the summaries."""
+        self._list_new_files()
         return self._ranges.read()
 
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
@@ -102,6 +99,14 @@ class Journal:
         """Append to ``table`` what follows from the deliveries that it has not taken in yet."""
         table.append(changes_after(table.notes.get("merged", 0)), merged=self.head)
 
+    def _list_new_files(self) -> None:
+        """Bring the ranges up to date, also after a crash between a batch and its listing."""
+        listed = self._ranges.notes.get("listed", 0)
+        if listed < self.head:
+            extremes = F.min(self._position).alias("lowest"), F.max(self._position).alias("highest")
+            rows = self._with_block(self._table.written_after(listed).withColumn("file", data_file()))
+            self._ranges.append(rows.groupBy("file", *self._block).agg(*extremes, *self._summaries), listed=self.head)
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DELIVERY, F.lit(self.head + 1).cast("bigint"))
 

@@ -82,7 +82,7 @@ def test_batches_restarts_and_files_dated_a_year_back_change_nothing(spark, tune
         ("replicate_keyless", "sales"),
         ("subscribe_from_now", "sales"),
         ("subscribe_with_copy", "sales"),
-        ("lock_wait_stream", "waits_ranges"),
+        ("lock_wait_stream", "waits"),
     ],
 )
 def test_a_crash_just_after_a_commit_loses_and_repeats_nothing(spark, monkeypatch, inputs, output, name, table):
