@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowsteward.functions.arrays import array_sum
-from rowsteward.llm.tokens import ID_BYTES, build_encoder, id_bytes
+from rowsteward.llm.tokens import ENCODING_BYTES, ID_BYTES, build_encoder
 from rowsteward.llm.words import in_chunks
 from rowsteward.operators.ordered import number_rows
 from rowsteward.plans.checkpoints import scratch_table, scratch_table_and_count
@@ -125,17 +125,17 @@ def _with_ids(sequences: DataFrame, level: int) -> DataFrame:
 
 
 def _pack_texts(tokenizer: Broadcast, layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # A worker keeps its copy of a broadcast between tasks, and with it the encoder's word cache.
+    # A worker keeps its copy of a broadcast between tasks, and with it the words that the encoder knows.
     kept = tokenizer.value
     if "encode" not in kept:
         kept["encode"] = build_encoder(kept["definition"])
 
     def pieces() -> Iterator[Piece]:
-        longest, end = layout.tiers[-1], id_bytes([layout.end_id])
-        for chunk in in_chunks(batches):
-            for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].cast(pa.large_binary()).to_pylist()):
-                ids = kept["encode"](text or b"") + end
-                whole = Piece(doc_id, 0, len(ids) // ID_BYTES, len(ids) // ID_BYTES, ids)
+        longest, end = layout.tiers[-1], layout.end_id.to_bytes(ID_BYTES, "little")
+        for chunk in in_chunks(batches, ENCODING_BYTES):
+            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), kept["encode"](chunk["text"]).to_pylist()):
+                length = len(ids) // ID_BYTES + 1
+                whole = Piece(doc_id, 0, length, length, ids + end)
                 yield from (whole.part(first, first + longest) for first in range(0, whole.length, longest))
 
     return _as_batches(_pack_in_pools(pieces(), layout))

@@ -1,22 +1,33 @@
 """Turning texts into token ids inside tasks. Ids are kept as bytes: unsigned, 32 bits, little-endian."""
 
 import os
-import struct
-from collections.abc import Callable, Sequence
+import re
+from array import array
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from rowsteward.llm.words import Words
+
 ID_BYTES = 4
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_CACHED_WORDS = 750_000
-_LONGEST_CACHED_WORD = 48
-_TRAILING_MARKS = b".,;:!?*#$%&"
+# Texts are best encoded this many bytes at a time: the more, the more often their words recur.
+ENCODING_BYTES = 4 << 20
+
+_REMEMBERED_WORDS = 200_000
 
-# A made-up text with every case in which the word cache takes a shortcut.
-_PROBE = " The  QUICK, unheardofwordling's\tfox.\n\nGröße: 12 été; why?! a*** b#$%& it's\r\nOver. "
+# Latin and Cyrillic letters, which are normalised one by one, and the marks that often follow a letter.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]"
+_MARK = "[.,;:!?*#$%&]"
+
+# A made-up text with every case in which encoding by words takes a shortcut.
+_PROBE = " The  QUICK, unheardofwordling's\tfox.\n\nGröße: 12 Été; Ёжик?! a*** b#$%& it's\r\nOver. "
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -24,47 +35,69 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
 
 
-def build_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a whole UTF-8 text to its ids, without added special tokens.
+def build_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from whole texts to their ids, without added special tokens. A null text has none.
 
-    It works word by word if a probe shows that this tokenizer gives the same ids that way.
+    It works word by word, about ten times as fast, if a probe shows that this tokenizer gives the same ids that way.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cache, probe = _WordCache(tokenizer), _PROBE.encode()
-    return cache.by_words if cache.by_words(probe) == cache.directly(probe) else cache.directly
+    encoder = _Encoder(tokenizer)
+    probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+    return encoder.by_words if encoder.by_words(probe) == encoder.by_texts(probe) else encoder.by_texts
 
 
-class _WordCache(dict):
-    """The ids of recent words, for tokenizers that ignore case and white space and split marks from letters.
+def id_bytes(id_lists: Iterable[list[int]]) -> pa.Array:
+    """One binary value per list of ids."""
+    ids, ends = array("I"), array("i", [0])
+    for more in id_lists:
+        ids.fromlist(more)
+        ends.append(len(ids) * ID_BYTES)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.asarray(ids, "<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
 
-    Most words recur, so looking them up is about ten times as fast as tokenizing whole texts.
-    """
+
+class _Encoder:
+    """A tokenizer that remembers the ids of the first words it meets, among which are all the common ones."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-
-    def by_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def directly(self, text: bytes) -> bytes:
-        return id_bytes(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_TRAILING_MARKS)
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif word.isalpha():
-            ids = id_bytes([token.id for token in self._model.tokenize(word.lower().decode())])
-        else:
-            ids = self.directly(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), id_bytes([])
+        letters = re.findall(_LETTER, "".join(map(chr, range(0x500))))
+        self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in letters}
+
+    def by_texts(self, texts: pa.Array) -> pa.Array:
+        return id_bytes(self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist())
+
+    def by_words(self, texts: pa.Array) -> pa.Array:
+        """Encode each distinct word once, with the marks after its letters apart."""
+        words = Words(texts.cast(pa.string()))
+        parts = Words(pc.replace_substring_regex(words.vocabulary, f"({_LETTER})({_MARK})", r"\1 \2"))
+        return _per_text(words, _per_text(parts, self._look_up(parts.vocabulary)))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        ids = self._ids.take(pc.index_in(words, self._words))
+        is_new = ids.is_null()
+        is_plain = pc.and_(is_new, pc.match_substring_regex(words, f"^{_LETTER}+$"))
+        ids = pc.replace_with_mask(ids, is_plain, self._by_model(words.filter(is_plain)))
+        ids = pc.replace_with_mask(ids, ids.is_null(), self.by_texts(words.filter(ids.is_null())))
+        if len(self._words) < _REMEMBERED_WORDS and self._ids.nbytes < ENCODING_BYTES:
+            self._words = pa.concat_arrays([self._words, words.filter(is_new)])
+            self._ids = pa.concat_arrays([self._ids, ids.filter(is_new)])
         return ids
 
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        """Words of letters alone need no splitting, which is most of a tokenizer's time."""
+        spelled = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spellings).split()
+        return id_bytes([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled))
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
 
-def id_bytes(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _per_text(words: Words, ids: pa.Array) -> pa.Array:
+    """Given the ids of each word of the vocabulary, those of each text."""
+    return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(words.per_row)), ids.take(words.ids)), b"")

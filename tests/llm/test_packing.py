@@ -1,21 +1,27 @@
 import os
+import struct
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from rowsteward.llm.packing import Layout, pack_documents, pieces_of, schedule_steps
 from rowsteward.llm.queries import packed_pieces
-from rowsteward.llm.tokens import build_encoder, id_bytes, read_tokenizer
+from rowsteward.llm.tokens import build_encoder, read_tokenizer
 from tests.llm.support import corpus, prose
 from tests.support import deliver, rows_of
 
 SMALL = Layout(tiers=(32, 64, 128), ranks=2, rank_tokens=256, pool_tokens=6000)
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_str(read_tokenizer())
@@ -26,9 +32,11 @@ def ids_of():
 def test_the_encoder_agrees_with_its_tokenizer_on_any_text(file):
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], file))
     tokenizer, encode, rng = Tokenizer.from_str(definition), build_encoder(definition), Random(1)
-    parts = [*"aZ9 .,!*#'\n\x0b\x1c\x85 ̸́Σİß文\U0001f600", "'s", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    for text in ("".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(3000)):
-        assert encode(text.encode()) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    parts = [*"aZ9 .,!*#'\n\x0b\x1c\x85 ̸́Σİß文\U0001f600", "'s", "Word", "ÉéÿЁй", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(3000)]
+    expected = [id_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    batches = [encode(pa.array(batch, pa.string())) for batch in (texts[:500], [], texts[500:])]
+    assert pa.concat_arrays(batches).to_pylist() == expected
 
 
 def test_documents_survive_packing_in_full_tiers_and_balanced_steps(spark, ids_of):
