@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rowsteward.sources.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -38,13 +40,14 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through Parquet.
+    """Like ``checkpoint``, but through Parquet, in a new folder that lasts until the application ends.
 
     Long loops need this form. A checkpoint inherits its plan's size estimate, which every join multiplies,
     until the planner spends its time on numbers with millions of digits.
     """
     path = f"{shared_folder(rows.sparkSession)}/rowsteward-scratch-{uuid.uuid4().hex}"
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

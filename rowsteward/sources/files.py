@@ -46,6 +46,10 @@ class Folder:
             stream.close()
         self.move_in(f"{self.path}/{draft}", name)
 
+    def remove_at_exit(self) -> None:
+        """Have this folder removed when the application ends. Only for a folder that this run has made."""
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def move_in(self, source: str, name: str) -> None:
         """Give ``source`` a name in this folder. An existing name is never replaced."""
         target = self._at(name)
