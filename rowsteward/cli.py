@@ -6,7 +6,7 @@ A job's options are the parameters of its function, and its help is that functio
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from types import NoneType, UnionType
@@ -14,9 +14,11 @@ from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 
-from rowsteward.jobs.catalogue import JOBS, SUBJECTS
+from rowsteward.jobs.catalogue import SUBJECTS
 from rowsteward.session import build_session
 
+Subjects = Mapping[str, Sequence[Callable]]
+
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     str: {},
     int: {"type": int},
@@ -29,9 +31,9 @@ _OPTION_KINDS: dict[Any, dict[str, Any]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_dir, shown = JOBS[arguments.pop("job")], arguments.pop("result_dir"), arguments.pop("show")
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, subjects: Subjects = SUBJECTS) -> None:
+    arguments = vars(build_parser(subjects).parse_args(argv))
+    job, result_dir, shown = arguments.pop("job"), arguments.pop("result_dir"), arguments.pop("show")
     conf = dict(entry.split("=", 1) for entry in arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowsteward").setLevel(logging.INFO)
@@ -42,16 +44,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(shown, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(subjects: Subjects = SUBJECTS) -> argparse.ArgumentParser:
     listing = "\n\n".join(
         "\n".join([f"{subject}:", *(f"  {job.__name__:<25}{_summary(job)}" for job in jobs)])
-        for subject, jobs in SUBJECTS.items()
+        for subject, jobs in subjects.items()
     )
     as_written = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(prog="rowsteward", epilog=listing, formatter_class=as_written)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="one of the jobs below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
+    commands = parser.add_subparsers(required=True, metavar="JOB", help="one of the jobs below")
+    for job in (job for jobs in subjects.values() for job in jobs):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job), formatter_class=as_written)
+        command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--result-dir", help="write the result to this new Parquet folder instead of showing it")

@@ -191,12 +191,13 @@ report_lines AS (
     FROM message_lines NATURAL JOIN headers WHERE log_level = 'DETAIL'
 ),
 sections AS (
-    SELECT *, lead(own_no, 1, 9223372036854775807) OVER (PARTITION BY server, file_name, line_no ORDER BY own_no) AS stop
+    SELECT *,
+        lead(own_no, 1, 9223372036854775807) OVER (PARTITION BY server, file_name, line_no ORDER BY own_no) AS stop
     FROM report_lines WHERE e.a <> '' OR s.a <> ''
 ),
 quoted AS (
-    SELECT server, file_name, line_no, try_cast(s.a AS BIGINT) AS waiter, arg_min(s.rest || coalesce(more, ''), own_no)
-               AS statement
+    SELECT server, file_name, line_no, try_cast(s.a AS BIGINT) AS waiter,
+           arg_min(s.rest || coalesce(more, ''), own_no) AS statement
     FROM sections q, LATERAL (
         SELECT string_agg(chr(10) || l.piece, '' ORDER BY l.own_no) AS more FROM report_lines l
         WHERE (l.server, l.file_name, l.line_no) = (q.server, q.file_name, q.line_no)

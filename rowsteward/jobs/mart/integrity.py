@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.jobs.replication.replay import image
-from rowsteward.operators.constraints import Rules, violations
+from rowsteward.operators.constraints import violations
 from rowsteward.operators.joins import lookup_join
 from rowsteward.plans.shaping import union_all
 from rowsteward.sources.inputs import read_tables
@@ -23,13 +23,14 @@ def sales_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
     stored = sales.withColumnRenamed("sales_id", "row_id")
     sold = union_all([_named(stored, "good_sales"), _named(written, "sale_changes")])
     exists = F.coalesce(F.col("created_seq") <= F.col("seq"), F.col("created_seq").isNotNull())
-    rules: Rules = {"quantity": F.col("sales_qty") > 0, "product": F.col("good_id").isNull() | exists}
+    rules = {"quantity": F.col("sales_qty") > 0, "product": F.col("good_id").isNull() | exists}
     broken = [
         violations(_named(versions, "goods_history"), {"price": F.col("good_price") > 0}, "rule_name"),
         violations(lookup_join(sold, products, ["good_id"], "left"), rules, "rule_name"),
     ]
+    columns = ["table_name", "row_id", "rule_name", "good_id", "good_price", "sales_qty"]
     # Repeated deliveries are dropped last, so that only the few offenders are shuffled for it.
-    return union_all(broken).select("table_name", "row_id", "rule_name", "good_id", "good_price", "sales_qty").distinct()
+    return union_all(broken).select(*columns).distinct()
 
 
 def _named(rows: DataFrame, table: str) -> DataFrame:

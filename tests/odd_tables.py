@@ -204,7 +204,7 @@ def _log(rng: Random, records: int) -> list[str]:
                 [
                     header(pid, rng.choice(["DETAIL", "DETAIL", "HINT"]), edge()),
                     *(rng.choice(["\t", " ", ""]) + edge() for _ in range(5)),
-                    *rng.choices(["\tProcess 8: UPDATE a", "Process 09: ", "Process 8: again", " WHERE b", edge()], k=4),
+                    *rng.choices(["\tProcess 8: UPDATE a", "Process 09: ", "Process 8: x", " WHERE b", edge()], k=4),
                 ],
                 [header(pid, "STATEMENT", "UPDATE t SET note = 'LOG:  x'"), *["", "\tWHERE due  "][: rng.randrange(3)]],
                 [

@@ -111,7 +111,7 @@ def test_the_model_learns_from_stalled_runs_and_keeps_more_terms_than_slots(spar
 
 
 def test_each_changed_setting_is_shown_with_what_throughput_did(spark, inputs):
-    runs = [(100.0, {"a": "1", "b": "x"}), (150.0, {"a": "2", "b": "x"}), (150.0, {"a": "2", "b": "x"}), (75.0, {"a": "2"})]
+    runs = [(100.0, {"a": "1", "b": "x"}), *[(150.0, {"a": "2", "b": "x"})] * 2, (75.0, {"a": "2"})]
     assert rows_of(tuning_steps(spark, configured_runs(inputs, runs))) == [
         ("db", "01.txt", "00.txt", "a", "changed", "1", "2", 150, 1.5),
         ("db", "03.txt", "02.txt", "b", "removed", "x", None, 75, 0.5),
@@ -121,7 +121,8 @@ def test_each_changed_setting_is_shown_with_what_throughput_did(spark, inputs):
 def test_dips_are_stretches_strictly_below_four_fifths_of_the_median(spark, as_if_huge, inputs):
     # In floating point, 0.8 * 0.1 is a little more than 0.08.
     long_run = run_of("long.txt", 0.05, *[0.1] * 1000, 0.08, 0.07, 0.01, 0.1, 0.02)
-    runs = [*long_run, *long_run[:9], *run_of("even.txt", 10.0, 30.0, 15.9, 50.0), *run_of("bad.txt", 9.0, 1.0, 9.0, "-nan")]
+    runs = [*long_run, *long_run[:9], *run_of("even.txt", 10.0, 30.0, 15.9, 50.0)]
+    runs += run_of("bad.txt", 9.0, 1.0, 9.0, "-nan")
     assert rows_of(throughput_dips(spark, deliver(inputs, file_lines=runs))) == [
         ("db", "even.txt", 1, 0, 1, 1, 10, 22.95, True),
         ("db", "even.txt", 3, 2, 1, 1, 15.9, 22.95, True),

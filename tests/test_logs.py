@@ -93,7 +93,8 @@ def test_waits_are_charged_to_holders_statements_and_rows(spark, as_if_huge, inp
         header(1, "STATEMENT", "UPDATE t2 SET note = 'a"),
         "b' WHERE id IN (1, 22, 'c')",
     ]
-    first = [*busy * 200, wait(2, "still waiting for", 5), header(2, "DETAIL", "Process holding the lock: 09. Wait queue: .")]
+    first = [*busy * 200, wait(2, "still waiting for", 5)]
+    first += [header(2, "DETAIL", "Process holding the lock: 09. Wait queue: .")]
     second = [wait(2, "detected deadlock while waiting for", 30), wait(3, "still waiting for", 4)]
     deliver(inputs, file_lines=text_file("a.log", *first) + text_file("b.log", *second) * 2)
     assert rows_of(lock_holders(spark, inputs)) == [("db", None, 1, 1, 0, 4, 4), ("db", 9, 201, 2, 1, 430, 30)]
@@ -107,7 +108,7 @@ def test_waits_are_charged_to_holders_statements_and_rows(spark, as_if_huge, inp
 
 
 def test_each_deadlocked_process_gets_its_own_statement(spark, as_if_huge, inputs):
-    quoted = ["\tProcess 30: UPDATE a", "\t  SET x = 1", "\tProcess 010: SELECT 2", "\tProcess 30: later", "Process 7: no"]
+    quoted = ["\tProcess 30: UPDATE a", "\t  SET x = 1", "\tProcess 010: SELECT 2", "Process 30: x", "Process 7: y"]
     deliver(inputs, file_lines=text_file("a.log", *[*DEADLOCK[:5], *quoted, *DEADLOCK[5:]] * 100))
     found = rows_of(deadlock_statements(spark, inputs))
     assert len(found) == 300 and found[0][:4] == ("db", "a.log", 3, at("2023-05-08T00:00:00.250"))
@@ -121,7 +122,8 @@ def test_each_deadlocked_process_gets_its_own_statement(spark, as_if_huge, input
 def test_cleanups_and_checkpoints_are_summed_per_server(spark, inputs):
     cleanup = [header(1, "LOG", 'cleanup of table "t":'), "\tpages: 3 freed", "\trows: 40 dropped"]
     done = header(2, "LOG", "checkpoint done: 10 buffers, write=2.500 s, sync=0.500 s")
-    lines = [*cleanup, *cleanup[:2], done, "\trows: 99 dropped", done.replace(":00:00.", ":00:30.").replace("2.5", "4.5")]
+    slower = done.replace(":00:00.", ":00:30.").replace("2.5", "4.5")
+    lines = [*cleanup, *cleanup[:2], done, "\trows: 99 dropped", slower]
     deliver(inputs, file_lines=text_file("a.log", *lines) * 2)
     assert rows_of(vacuum_activity(spark, inputs)) == [("db", "t", 2, 6, 40, at("2023-05-08T00:00:00.250"))]
     assert rows_of(checkpoint_activity(spark, inputs)) == [("db", 2, 20, 4, 5, 30, 30)]

@@ -150,7 +150,8 @@ def test_a_replica_is_read_without_its_job_and_compared_shop_by_shop(spark, as_i
     assert rows_of(replica_status(spark, inputs, output)) == [
         ("a", 499, 499, 1, 1, 1, 3, 2 * 86_400), ("new", 0, 0, 0, 0, 0, 1, 0), ("quiet", 1, 1, 0, 0, 0, 0, 0)
     ]
-    later = replica_status(spark, deliver(inputs, sale_changes=[change(9, "D", 5)]), output, replayed_before=at("2024-01-01"))
+    deliver(inputs, sale_changes=[change(9, "D", 5)])
+    later = replica_status(spark, inputs, output, replayed_before=at("2024-01-01"))
     assert rows_of(later)[0] == ("a", 498, 498, 0, 0, 0, 0, 0)
     replica = stored(spark, output, "sales")
     assert (replica.notes["position"], replica.read().count(), spark.table("sales_replica").count()) == (23, 499, 499)

@@ -127,4 +127,5 @@ def test_a_search_opens_only_the_document_files_with_a_match(spark, inputs, outp
         deliver(inputs, documents=[(number, text), (number + 10, "filler")])
     search(spark, inputs, output, shards=3)
     corrupt(Path(inputs).rglob("delivery-00[02].parquet"))
-    assert rows_of(search(spark, inputs, output, term="rare", reuse_index=True), "doc_id", "text") == [(1, "a rare word")]
+    found = search(spark, inputs, output, term="rare", reuse_index=True)
+    assert rows_of(found, "doc_id", "text") == [(1, "a rare word")]
