@@ -136,7 +136,7 @@ def _count_grams(languages: list[str], buckets: int, batches: Iterable[pa.Record
 
 
 class _Evidence:
-    """The distinct words of several documents, ``sizes`` each: their ``uses``, and their ``likelihoods`` by language."""
+    """The distinct words of several documents, ``sizes`` each, with their ``uses`` and ``likelihoods``."""
 
     def __init__(self, likelihoods: np.ndarray, uses: np.ndarray, sizes: np.ndarray):
         self.likelihoods, self.uses, self.sizes = likelihoods, uses, sizes

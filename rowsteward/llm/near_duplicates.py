@@ -151,9 +151,8 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
     for chunk in in_chunks(batches):
         sets = ShingleSets(chunk["text"], similarity.shingle_words)
         sketches = [sketch.tobytes() for sketch in sets.sketches(similarity.bins)]
-        yield pa.record_batch(
-            {"doc_id": chunk["doc_id"], "n_shingles": sets.sizes, "fingerprint": sets.fingerprints(), "sketch": sketches}
-        )
+        columns = [chunk["doc_id"], sets.sizes, sets.fingerprints(), sketches]
+        yield pa.record_batch(columns, names=["doc_id", "n_shingles", "fingerprint", "sketch"])
 
 
 def _screen_tile(similarity: Similarity, tile: Tile) -> Tile:

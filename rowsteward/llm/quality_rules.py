@@ -147,7 +147,8 @@ def apply_limits(measured: DataFrame, limits: DataFrame, rules: Rules = Rules())
         allowed = F.col("limits")[signal.name]
         return F.when(~signal.value.between(allowed["low"], allowed["high"]), signal.name)
 
-    judged = joined.select(*measured.columns, F.array_compact(F.array(*map(if_outside, rules.signals))).alias("outliers"))
+    outliers = F.array_compact(F.array(*map(if_outside, rules.signals)))
+    judged = joined.select(*measured.columns, outliers.alias("outliers"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 

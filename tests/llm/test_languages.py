@@ -34,8 +34,9 @@ def test_mixtures_get_their_languages_and_proportions(spark, model):
 def test_odd_rows(spark, model):
     rng = Random(3)
     late_majority = f"{prose(rng, 80_000, SYLLABLES['aa'])} {prose(rng, 120_000, SYLLABLES['dd'])}"
-    rows = [(None, "SCHEIN!"), (1, None), (2, ""), (3, "12 + ² \x00 \U0001f600"), (4, late_majority), (5, "ñ"), (5, "ñ")]
-    found = rows_of(identify_languages(corpus(spark, [*rows, (6, "文")]), model), "doc_id", "lang_pred", "score")
+    rows = [(None, "SCHEIN!"), (1, None), (2, ""), (3, "12 + ² \x00 \U0001f600"), (4, late_majority)]
+    rows += [(5, "ñ"), (5, "ñ"), (6, "文")]
+    found = rows_of(identify_languages(corpus(spark, rows), model), "doc_id", "lang_pred", "score")
     assert [lang for _, lang, _ in found[:-1]] == ["bb", "und", "und", "und", "dd", "cc", "cc"]
     assert found[-1][1] in model.languages == tuple(SYLLABLES)
     assert all((score == 0) == (lang == "und") and score <= 1 for _, lang, score in found)

@@ -25,7 +25,7 @@ def test_the_bands_meet_the_asked_miss_probability():
 def test_every_template_is_found_at_any_offset_and_told_from_its_family(spark):
     rng = Random(1)
     cases = [(template, offset) for template in TEMPLATES for offset in range(5)]
-    texts = [f"{prose(rng, offset)}\n{template.text.upper()} {prose(rng, offset % 2 * 9)}" for template, offset in cases]
+    texts = [f"{prose(rng, at)}\n{template.text.upper()} {prose(rng, at % 2 * 9)}" for template, at in cases]
     found = find_licenses(corpus(spark, enumerate(texts)))
     expected = [(number, template.license, template.terms, 1.0) for number, (template, _) in enumerate(cases)]
     assert rows_of(found, "doc_id", "license", "terms", "containment") == expected

@@ -58,7 +58,8 @@ def test_groups_match_comparing_all_pairs(spark, request, monkeypatch, is_huge):
     texts = dict(enumerate(families(), start=-20))
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     overlapping = ((a, b) for a, b in combinations(sets, 2) if not sets[a].isdisjoint(sets[b]))
-    groups = components_of(sets, ((a, b) for a, b in overlapping if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])))
+    links = ((a, b) for a, b in overlapping if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]))
+    groups = components_of(sets, links)
     expected = [(doc_id, len(sets[doc_id]), groups[doc_id], 1, groups[doc_id] == doc_id) for doc_id in sets]
     assert rows_of(near_duplicate_groups(corpus(spark, texts.items()))) == expected
 
@@ -86,6 +87,6 @@ def test_tiles_hold_every_pair_of_different_parts_once_and_spare_the_bulk(spark)
 def test_contraction_solves_a_long_chain_and_a_hub_that_no_task_may_hold(spark, tune):
     tune(settings.TASK_GRAPH_EDGES.key, 60)
     ids = Random(3).sample(range(-5000, 5000), 700)
-    links = [*zip(ids[:300], ids[1:300]), *((ids[300], spoke) for spoke in ids[301:600]), *zip(ids[600::2], ids[601::2])]
+    links = [*zip(ids[:300], ids[1:300]), *((ids[300], end) for end in ids[301:600]), *zip(ids[600::2], ids[601::2])]
     found = connected_components(spark.createDataFrame(links + links[:9], "a bigint, b bigint"))
     assert rows_of(found) == sorted(components_of(ids, links).items())

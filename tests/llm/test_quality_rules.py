@@ -58,7 +58,7 @@ def test_limits_follow_each_source_and_small_groups_borrow_their_language(spark,
     junk = [(code(), "en", "news"), (code(), "en", "tiny"), (prose(rng, 60).upper(), "rare", "tiny")]
     judged = judge_documents(corpus(spark, ((at, *row) for at, row in enumerate(junk + usual))))
     rejected = rows_of(judged.where(~F.col("kept")), "doc_id", "outliers")
-    assert [(doc_id, outliers[-1]) for doc_id, outliers in rejected] == [(0, "symbols"), (1, "symbols"), (2, "capitals")]
+    assert [(doc_id, names[-1]) for doc_id, names in rejected] == [(0, "symbols"), (1, "symbols"), (2, "capitals")]
 
 
 def test_filtering_keeps_whole_rows_even_if_ids_repeat_or_are_null(spark):
