@@ -1,28 +1,30 @@
 """A model of how settings affect throughput.
 
 Settings tend to multiply throughput, so it is a ridge regression on ``log(1 + tps)``. Each value of a setting
-is one *term*. A numeric setting has a further term for its trend on a log scale, which lets the model judge
-values that it has not seen. Terms are hashed to a bounded number of weights, so there may be any number of them.
-The trained model is a table with each term's weight, readable by people too.
+is one *term*. A number has further terms for the ranges around it, from coarse to fine on a log scale, which let
+the model judge values that it has not seen. A run's terms are hashed, within its row, to a bounded number of
+weights, so there may be any number of them. The trained model is a table with each term's weight, readable by
+people too.
 """
 
 import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.jobs.benchmarks.runs import named_settings
 from rowsteward.operators.joins import lookup_join
-from rowsteward.plans.checkpoints import checkpoint, scratch_table, scratch_table_and_count
+from rowsteward.plans.checkpoints import scratch_table_and_measure
+from rowsteward.plans.shaping import side_by_side
 from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.text_files import FILE
 
-# A trend places a value on this many steps between the lowest and the highest one seen in training.
-_TREND_STEPS = 16
+# The widths of the ranges around a number, in natural logarithms.
+_RANGE_WIDTHS = (2, 1, 0.25, 0.0625)
 
 # The ridge penalty weighs about as much as this many runs, so that it fades as evidence grows.
 _PENALTY_IN_RUNS = 0.3
@@ -44,22 +46,24 @@ class ThroughputModel:
     @classmethod
     def train(cls, runs: DataFrame, table: StoredTable) -> "ThroughputModel":
         """Fit to all stored ``runs``, with ``mean_tps`` and ``settings``, including those that stalled at zero."""
+        spark = runs.sparkSession
         labelled = runs.withColumn("label", F.least(F.log1p("mean_tps"), F.lit(_HIGHEST_LABEL)))
         summary = labelled.agg(F.count("*"), F.avg("label"), F.stddev_pop("label"), F.avg("mean_tps"))
-        count, mean_label, spread, mean_tps = summary.first()
-        used = _terms(_entries(labelled, [*FILE, "label"]))
-        terms, known = scratch_table_and_count(_informative_terms(used, count), F.lit(True))
-        intercept, weights = mean_label or 0.0, _weight_table([], [])
-        if known and spread:
-            intercept, weights = _fit(checkpoint(_examples(used, terms)), _PENALTY_IN_RUNS * spread / count)
-        weighted = terms.withColumn("slot", _slot()).join(runs.sparkSession.createDataFrame(weights), "slot")
+        (count, mean_label, spread, mean_tps), (terms, slots) = side_by_side(
+            spark, summary.first, lambda: scratch_table_and_measure(_shared_terms(labelled), F.collect_set("slot"))
+        )
+        slots = sorted(slots)
+        intercept, weights = mean_label or 0.0, [0.0] * len(slots)
+        if slots and spread:
+            intercept, weights = _fit(_examples(labelled, terms), slots, _PENALTY_IN_RUNS * spread / count)
+        fitted = pa.table({"slot": pa.array(slots, pa.string()), "weight": pa.array(weights, pa.float64())})
+        weighted = terms.join(F.broadcast(spark.createDataFrame(fitted)), "slot")
         return cls(table.replace(weighted, intercept=intercept, training_runs=count, training_mean=mean_tps))
 
     def effects(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per key, the ``effect`` on log throughput of all its rows' ``name`` and ``setting`` together."""
-        weights = self.table.read().select("term", "lowest", "highest", "weight")
-        effect = F.coalesce(F.sum(F.col("weight") * _strength()), F.lit(0.0))
-        return lookup_join(_terms(entries), weights, ["term"], "left").groupBy(*keys).agg(effect.alias("effect"))
+        weighted = lookup_join(_with_terms(entries), self.table.read().select("term", "weight"), ["term"], "left")
+        return weighted.groupBy(*keys).agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("effect"))
 
     def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``predicted_tps`` for each row's ``settings``. ``keys`` identify a row."""
@@ -68,70 +72,63 @@ class ThroughputModel:
         return self.effects(_entries(rows, keys), keys).select(*keys, predicted.alias("predicted_tps"))
 
     def tried_values(self) -> DataFrame:
-        """Each ``name`` and ``setting`` that the model knows, with the number of ``runs`` that had it."""
-        return self.table.read().where(F.col("lowest").isNull()).select("name", "setting", "runs")
+        """Each ``name`` and ``setting`` that tells some runs from others, with the number of ``runs`` that had it."""
+        values = self.table.read().select("name", "setting", "runs").dropna()
+        return values.where(F.col("runs") < self.table.notes["training_runs"])
 
 
 def _entries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys, F.inline_outer(named_settings(F.col("settings")))).select(*keys, "name", "setting")
 
 
-def _terms(entries: DataFrame) -> DataFrame:
-    """One row per entry and ``term``. A trend term has a ``magnitude``; "0.1" and "0.10" share their terms."""
-    parsed = F.col("setting").try_cast("double")
+def _terms(entry: Column) -> Column:
+    """An entry's terms, that of its value first. "0.1" and "0.10" share theirs, and a null setting has none."""
+    name, parsed = entry["name"], entry["setting"].try_cast("double")
     number = F.when(F.abs(parsed) < math.inf, parsed)
-    value = F.struct(
-        F.concat("name", F.lit(" = "), F.coalesce(number.cast("string"), "setting")).alias("term"),
-        F.lit(None).cast("double").alias("magnitude"),
-    )
-    trend = F.struct(F.concat(F.lit("trend of "), "name").alias("term"), F.asinh(number).alias("magnitude"))
-    return entries.select("*", F.inline(F.when(number.isNull(), F.array(value)).otherwise(F.array(value, trend))))
+    value = F.concat(name, F.lit(" = "), F.coalesce(number.cast("string"), entry["setting"]))
+    magnitude = F.asinh(number)
+    ranges = (F.concat(name, F.lit(f" in {width}-wide range "), F.floor(magnitude / width)) for width in _RANGE_WIDTHS)
+    return F.array_compact(F.array(value, *ranges))
 
 
-def _informative_terms(used: DataFrame, run_count: int) -> DataFrame:
-    """The terms that several runs share and that tell some runs from others."""
-    terms = used.dropna(subset=["term"]).groupBy("term").agg(
-        F.min("name").alias("name"),
-        F.min(F.when(F.col("magnitude").isNull(), F.col("setting"))).alias("setting"),
-        F.count("*").alias("runs"),
-        F.count_if(F.col("label") == 0).alias("stalls"),
-        F.min("magnitude").alias("lowest"),
-        F.max("magnitude").alias("highest"),
-    )
-    return terms.where((F.col("runs") > 1) & F.coalesce(F.col("lowest") < F.col("highest"), F.col("runs") < run_count))
+def _with_terms(entries: DataFrame) -> DataFrame:
+    return entries.select("*", F.posexplode_outer(_terms(F.struct("name", "setting"))).alias("place", "term"))
 
 
-def _strength() -> Column:
-    """How often a term counts: once for a value, and for a trend its step within the range seen in training."""
-    share = F.try_divide(F.col("magnitude") - F.col("lowest"), F.col("highest") - F.col("lowest"))
-    step = F.rint(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * _TREND_STEPS).cast("int")
-    return F.when(F.col("magnitude").isNull(), 1).otherwise(step)
+def _slot(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(_SLOTS)).cast("string")
 
 
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("term"), F.lit(_SLOTS)).cast("string")
+def _shared_terms(runs: DataFrame) -> DataFrame:
+    """The terms of several runs. That of a single run could only explain away its noise."""
+    terms = _with_terms(_entries(runs, ["label"])).dropna(subset=["term"]).groupBy("term").agg(
+        F.min("name").alias("name"),
+        F.min(F.when(F.col("place") == 0, F.col("setting"))).alias("setting"),
+        F.count("*").alias("runs"),
+        F.count_if(F.col("label") == 0).alias("stalls"),
+    )
+    return terms.where(F.col("runs") > 1).withColumn("slot", _slot(F.col("term")))
 
 
-def _examples(used: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per run, with the slot of each informative term of its settings repeated by its strength.
+def _examples(runs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each run's ``label``, the ``slots`` of its terms, and how much to ``trust`` it.
 
     On a log scale a stall is a huge outlier, and it may be an accident. So it is trusted as far as the other runs
-    with one of its terms stalled too.
+    with one of its terms stalled too. Only such runs are taken apart for that.
     """
-    stall_rate = F.max(F.try_divide(F.col("stalls") - 1, F.col("runs") - 1))
-    trust = F.when(F.col("label") > 0, 1.0).otherwise(F.greatest(stall_rate**2, F.lit(_LEAST_TRUST)))
-    repeated = F.when(F.col("runs").isNotNull(), F.array_repeat(_slot(), _strength()))
-    matched = lookup_join(used, terms.drop("name", "setting"), ["term"], "left")
-    return matched.groupBy(*FILE, "label").agg(F.flatten(F.collect_list(repeated)).alias("slots"), trust.alias("trust"))
-
-
-def _fit(examples: DataFrame, penalty: float) -> tuple[float, pa.Table]:
-    # Numbering just the slots in use keeps the vectors short. There is room for every slot, so none is dropped.
-    counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=_SLOTS).fit(examples)
+    own_terms = F.flatten(F.transform(named_settings(F.col("settings")), _terms))
+    described = runs.select(*FILE, "label", own_terms.alias("terms"))
+    stalled = described.where(F.col("label") == 0).withColumn("term", F.explode_outer("terms"))
+    stall_rate = F.max((F.col("stalls") - 1) / (F.col("runs") - 1))
+    trust = F.greatest(stall_rate**2, F.lit(_LEAST_TRUST)).alias("trust")
+    doubted = lookup_join(stalled, terms, ["term"], "left").groupBy(*described.columns).agg(trust)
+    examples = described.where(F.col("label") > 0).withColumn("trust", F.lit(1.0)).union(doubted)
+    return examples.select("label", "trust", F.transform("terms", _slot).alias("slots"))
+
+
+def _fit(examples: DataFrame, slots: list[str], penalty: float) -> tuple[float, Sequence[float]]:
+    # Numbering just the slots in use keeps the vectors short.
+    counter = CountVectorizerModel.from_vocabulary(slots, inputCol="slots", outputCol="features")
     regression = LinearRegression(regParam=penalty, standardization=False, weightCol="trust")
     fitted = regression.fit(counter.transform(examples))
-    return fitted.intercept, _weight_table(counter.vocabulary, fitted.coefficients.toArray())
-
-
-def _weight_table(slots: Sequence[str], weights: Sequence[float]) -> pa.Table:
-    return pa.table({"slot": pa.array(slots, pa.string()), "weight": pa.array(weights, pa.float64())})
+    return fitted.intercept, fitted.coefficients.toArray()

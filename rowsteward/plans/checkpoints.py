@@ -51,8 +51,13 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def scratch_table_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Store ``rows`` as a scratch table and count those that meet ``condition`` in the same pass."""
+def scratch_table_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Store ``rows`` as a scratch table and evaluate one aggregate over them in the same pass."""
     observation = Observation()
-    stored = scratch_table(rows.observe(observation, F.count_if(condition).alias("value")))
+    stored = scratch_table(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
+
+
+def scratch_table_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Store ``rows`` as a scratch table and count those that meet ``condition`` in the same pass."""
+    return scratch_table_and_measure(rows, F.count_if(condition))
