@@ -32,7 +32,7 @@ _TOKEN = r"[\p{L}\p{N}]+"
 _WIDTHS = (8, 4, 1)
 
 # A template takes the widest window in which it is sure of this similarity; less would need too many bands.
-_USEFUL_SIMILARITY = 0.4
+_USEFUL_SIMILARITY = 0.55
 
 _INDEX_ROW_BYTES = 48
 

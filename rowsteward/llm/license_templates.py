@@ -1,14 +1,14 @@
 """The license notices that are recognised by default, in the public wording of each license."""
 
-from dataclasses import dataclass
-
-# What a license allows, from the freest to the strictest.
-TERMS = ("public_domain", "permissive", "copyleft", "non_commercial", "reserved")
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a license. Licenses of one ``family`` are worded so alike that only the closest counts."""
+    """One wording of a license. Licenses of one ``family`` are worded so alike that only the closest counts.
+
+    Its ``terms`` are public_domain, permissive, copyleft, non_commercial or reserved.
+    """
 
     license: str
     family: str
@@ -59,7 +59,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "reserved"),
 )
 
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", "MIT", "permissive", _MIT_GRANT),
     Template("MIT", "MIT", "permissive", "Released under the MIT License."),
     Template("MIT", "MIT", "permissive", "Licensed under the MIT License."),
@@ -87,3 +87,12 @@ TEMPLATES = (
         for wording in (f"Licensed under CC {code} 4.0", f"Creative Commons {name} 4.0 International License")
     ),
 )
+
+# Source files often name their license by its identifier alone.
+_TAGS = {
+    notice.license: replace(notice, text=f"SPDX-License-Identifier: {notice.license}")
+    for notice in _NOTICES
+    if notice.family != "reserved"
+}
+
+TEMPLATES = (*_NOTICES, *_TAGS.values())
