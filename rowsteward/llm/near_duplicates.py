@@ -93,16 +93,19 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, that with the smallest id, with all its columns. Rows without an id all stay."""
+    """One row of each group, that with the smallest id, with all its columns.
+
+    Of rows that share that id, the one with the longest text stays. Rows without an id all stay.
+    """
     groups = near_duplicate_groups(documents, similarity)
     special = groups.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept")
     special, repeated = scratch_table_and_count(special, F.col("kept"))
-    kept = lookup_join(documents, special.select("doc_id"), ["doc_id"], "anti")
+    keyed = documents.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup_join(keyed, special.select("doc_id"), ["doc_id"], "anti")
     if repeated:
-        copies = lookup_join(documents, special.where("kept").select("doc_id"), ["doc_id"], "semi")
-        longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
-        kept = kept.union(copies.groupBy("doc_id").agg(longest).select("row.*"))
-    return kept.to(documents.schema.toNullable())
+        copies = lookup_join(keyed, special.where("kept").select("doc_id"), ["doc_id"], "semi")
+        kept = kept.union(copies.groupBy("doc_id").agg(F.max_by("row", F.struct(F.length("row.text"), "row.text"))))
+    return kept.select("row.*")
 
 
 def _members_of_shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
