@@ -16,6 +16,7 @@ Rotated coordinates are rounded to integers, which makes every task agree on whe
 import math
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -186,7 +187,7 @@ def _candidates(min_cosine: float, tile: Tile, block: np.ndarray, *earlier: np.n
     """The pairs of rows that are close in ``block``, in no ``earlier`` block, and have their midpoint in this cell."""
     left, right, pairs = sides_of(tile)
     pairs &= _is_close(min_cosine, tile, block[left], block[right])
-    for other in earlier:
+    for other in takewhile(lambda _: pairs.any(), earlier):
         pairs &= ~_is_close(min_cosine, tile, other[left], other[right])
     first, second = (side[index] for side, index in zip((left, right), np.nonzero(pairs)))
     cells = np.zeros(len(first), np.int64)
