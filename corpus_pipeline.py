@@ -11,7 +11,7 @@ from rowsteward.llm.mixing import Recipe, mix_sources
 from rowsteward.llm.near_duplicates import drop_near_duplicates
 from rowsteward.llm.packing import pack_documents
 from rowsteward.llm.quality_rules import keep_good_documents
-from rowsteward.llm.queries import piece_manifest
+from rowsteward.llm.queries import placed_pieces
 from rowsteward.llm.secret_scan import redact_secrets
 from rowsteward.llm.tables import read_corpus_table
 from rowsteward.llm.tokens import read_tokenizer
@@ -43,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences. One row per piece, with its place and its training step."""
-    return piece_manifest(pack_documents(docs, read_tokenizer()))
+    """Pack the documents into sequences. One row per piece, with its token ids, its place and its training step."""
+    return placed_pieces(pack_documents(docs, read_tokenizer()))
 
 
 STAGES = [

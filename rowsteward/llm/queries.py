@@ -18,6 +18,7 @@ from rowsteward.llm.similar_vectors import similar_vector_groups
 from rowsteward.llm.tables import read_corpus_table, read_documents
 from rowsteward.llm.tokens import read_tokenizer
 from rowsteward.llm.tool_calls import format_chats
+from rowsteward.operators.joins import lookup_join
 
 
 def license_notices(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,14 +81,14 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece of a document went."""
-    return piece_manifest(pack_documents(read_documents(spark, input_dir), read_tokenizer(tokenizer_file)))
+    return placed_pieces(pack_documents(read_documents(spark, input_dir), read_tokenizer(tokenizer_file))).drop("ids")
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum in place of its ids, and its training step."""
+def placed_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences: where it comes from and went, its training step, and its ``ids``."""
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "rank"]
     pieces = pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.join(schedule_steps(sequences), "sequence_id").select(*columns)
+    return lookup_join(pieces, schedule_steps(sequences), ["sequence_id"]).select(*columns, "ids")
 
 
 def duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
