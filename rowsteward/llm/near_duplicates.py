@@ -2,8 +2,8 @@
 
 1. Every text is sketched, and texts with equal shingle sets collapse into one.
 2. Texts that agree in a band of their sketches share a bucket.
-3. Each text is verified against the text that leads most of its buckets. This joins up a group of near copies
-   with work in proportion to its size.
+3. A bucket is led by its most central text, and each text is verified against the leader of most of its
+   buckets. This joins up a group of near copies with work in proportion to its size.
 4. Buckets that still hold several components are searched completely, in tiles, so that no link is lost.
 
 Every link is confirmed on full shingle sets, and a tile returns only a spanning forest of its links.
@@ -12,11 +12,12 @@ Every link is confirmed on full shingle sets, and a tile returns only a spanning
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsteward.llm.components import connected_components, smallest_reachable
@@ -109,18 +110,24 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _members_of_shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each text in each bucket of several texts, with the bucket's smallest id as ``leader``."""
+    """A row for each text in each bucket of several texts, with the bucket's ``count``."""
     band_bytes = 2 * similarity.rows
     banded = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64(F.substring("sketch", F.col("band") * band_bytes + 1, band_bytes))
     placed = banded.select("band", bucket.alias("bucket"), "doc_id", "n_shingles")
-    buckets = placed.groupBy(*_BUCKET).agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    return salted_join(placed, buckets.where(F.col("size") > 1).drop("size"), _BUCKET)
+    return salted_join(placed, placed.groupBy(*_BUCKET).count().where(F.col("count") > 1), _BUCKET)
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
-    """Tiles in which each text meets the leader of most of its buckets."""
-    votes = members.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id", "n_shingles", "leader").count()
+    """Tiles in which each text meets the leader of most of its buckets.
+
+    Copies are closer to their source than to each other, and the source is the text with the fullest buckets.
+    """
+    # A text has one row per band, so this window is small.
+    rated = members.withColumn("centrality", F.sum("count").over(Window.partitionBy("doc_id")))
+    most_central = F.max_by("doc_id", F.struct("centrality", F.bitwise_not("doc_id"))).alias("leader")
+    led = lookup_join(members, rated.groupBy(*_BUCKET).agg(most_central), _BUCKET)
+    votes = led.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id", "n_shingles", "leader").count()
     favourite = F.max_by("leader", F.struct("count", F.bitwise_not("leader"))).alias("leader")
     followers = scratch_table(votes.groupBy("doc_id", "n_shingles").agg(favourite))
     leaders = followers.select(F.col("leader").alias("doc_id"), F.lit(0).alias("n_shingles"), "leader").distinct()
@@ -131,7 +138,7 @@ def _around_leaders(members: DataFrame) -> DataFrame:
 
 def _across_components(members: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles of the texts whose sketch is close to that of a text of another component in the same bucket."""
-    tiled = cut_into_tiles(members.drop("leader"), _BUCKET, "doc_id", _load(), _SLICE_SHINGLES, part="component")
+    tiled = cut_into_tiles(members.drop("count"), _BUCKET, "doc_id", _load(), _SLICE_SHINGLES, part="component")
     sketched = tiled.join(originals.drop("fingerprint"), ["doc_id", "n_shingles"])
     return map_tiles(sketched, _BUCKET, partial(_screen_tile, similarity), [*_BUCKET, *TILE, "doc_id", "component"])
 
@@ -164,12 +171,17 @@ def _screen_tile(similarity: Similarity, tile: Tile) -> Tile:
     sizes, components = tile["n_shingles"], tile["component"]
     smaller, larger = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
     is_open = meets & (components[left, None] != components[right]) & (100 * smaller >= similarity.percent * larger)
-    first, second = (side[index] for side, index in zip((left, right), np.nonzero(is_open)))
     sketches = unpack(tile["sketch"], np.uint16)
-    agrees = sketches[first] == sketches[second]
-    first_band = agrees.reshape(-1, similarity.bands, similarity.rows).all(axis=2).argmax(axis=1)
-    is_plausible = (first_band == tile["band"][0]) & (agrees.sum(axis=1) >= similarity.least_agreement)
-    return rows_at(tile, np.union1d(first[is_plausible], second[is_plausible]))
+    has_partner = np.zeros(len(sketches), bool)
+    for row, is_partner in zip(left, is_open):
+        others = right[is_partner]
+        agrees = sketches[others] == sketches[row]
+        whole_bands = reduce(and_, (agrees[:, offset :: similarity.rows] for offset in range(similarity.rows)))
+        is_here = whole_bands.argmax(axis=1) == tile["band"][0]
+        partners = others[is_here][agrees[is_here].sum(axis=1) >= similarity.least_agreement]
+        has_partner[partners] = True
+        has_partner[row] |= len(partners) > 0
+    return rows_at(tile, has_partner)
 
 
 def _verify_tile(similarity: Similarity, tile: Tile) -> Tile:
