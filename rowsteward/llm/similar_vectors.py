@@ -41,6 +41,8 @@ _CELL_DEVIATIONS = 1.5
 _GRID = ("dimensions", "axes", "width")
 _CELL = ("space", *_GRID, "block", "cell")
 
+Sides = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def similar_vector_groups(vectors: DataFrame, min_cosine: float = 0.98, tile_vectors: int = 1024) -> DataFrame:
     """Link the vectors that have equal ``label`` and a cosine of at least ``min_cosine``.
@@ -183,13 +185,19 @@ def _is_close(min_cosine: float, tile: Tile, left: np.ndarray, right: np.ndarray
     return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - (2 * left) @ right.T <= budget
 
 
-def _candidates(min_cosine: float, tile: Tile, block: np.ndarray, *earlier: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The pairs of rows that are close in ``block``, in no ``earlier`` block, and have their midpoint in this cell."""
+def _close_pairs(min_cosine: float, tile: Tile, block: np.ndarray, *earlier: np.ndarray) -> Sides:
+    """The sides of a tile, and which of their pairs are close in ``block`` but in no ``earlier`` block."""
     left, right, pairs = sides_of(tile)
     pairs &= _is_close(min_cosine, tile, block[left], block[right])
     for other in takewhile(lambda _: pairs.any(), earlier):
         pairs &= ~_is_close(min_cosine, tile, other[left], other[right])
-    first, second = (side[index] for side, index in zip((left, right), np.nonzero(pairs)))
+    return left, right, pairs
+
+
+def _centred_here(tile: Tile, block: np.ndarray, close: Sides) -> tuple[np.ndarray, np.ndarray]:
+    """The two rows of each close pair whose midpoint lies in the tile's cell."""
+    *sides, pairs = close
+    first, second = (side[index] for side, index in zip(sides, np.nonzero(pairs)))
     cells = np.zeros(len(first), np.int64)
     for coordinates in block.T[: tile["axes"][0]].astype(np.int64):
         cells = _narrowed(cells, (coordinates[first] + coordinates[second]) // (2 * tile["width"][0]))
@@ -198,13 +206,18 @@ def _candidates(min_cosine: float, tile: Tile, block: np.ndarray, *earlier: np.n
 
 
 def _range_join(min_cosine: float, tile: Tile) -> Tile:
-    return rows_at(tile, np.flatnonzero(np.bincount(np.hstack(_candidates(min_cosine, tile, _points(tile))))))
+    """The rows with a close partner. Midpoints are checked only if pairs are few; in a crowd they rule out little."""
+    block = _points(tile)
+    close = left, right, pairs = _close_pairs(min_cosine, tile, block)
+    if np.count_nonzero(pairs) > len(block):
+        return rows_at(tile, np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)]))
+    return rows_at(tile, np.union1d(*_centred_here(tile, block, close)))
 
 
 def _verify(min_cosine: float, tile: Tile) -> Tile:
     """For each linked row: its number of ``links`` here, copies included, and one id that they lead ``to``."""
     *earlier, block = _blocks(_points(tile))[: tile["block"][0] + 1]
-    first, second = _candidates(min_cosine, tile, block, *earlier)
+    first, second = _centred_here(tile, block, _close_pairs(min_cosine, tile, block, *earlier))
     units = _normalised(np.stack(tile["embedding"]))
     is_link = ((units @ units.T)[first, second] >= min_cosine) & (tile["label"][first] == tile["label"][second])
     first, second = first[is_link], second[is_link]
