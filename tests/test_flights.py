@@ -1,5 +1,6 @@
 import os
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from rowsteward.jobs.flights.loading import dump_load, guarded_load
 from rowsteward.jobs.flights.migration import MigrationError, partition_migrate
 from rowsteward.jobs.flights.partitions import partition_range_read
 from rowsteward.jobs.flights.rules import FLIGHT_COLUMNS
-from rowsteward.jobs.flights.views import flights_enriched
+from rowsteward.jobs.flights.views import flights_enriched, route_revenue
 from rowsteward.sources.catalog import Schema
 from rowsteward.sources.workspace import Workspace
 from tests.support import assert_matches_sql, at, deliver, plan_of, rows_of, stored, text_file
@@ -150,3 +151,14 @@ def test_exported_dumps_load_back_exactly(spark, inputs, output):
     assert rows_of(stored(spark, output, "quarantine").read()) == refused
     assert {path.read_text()[-4:] for path in Path(manifest.notes["folder"]).glob("*.sql")} == {"\n\\.\n"}
     assert rows_of(dump_load(spark, manifest.notes["folder"], raw_files=True), *FLIGHT_COLUMNS) == plain
+
+
+def test_revenue_counts_a_repeated_flight_once_and_an_ambiguous_one_not_at_all(spark, inputs):
+    flights = [flight(1, "2017-05-31T19:00")] * 2 + [flight(2, "2017-06-02"), flight(2, "2017-06-03")]
+    flights += [flight(3, "2017-06-30T18:59"), flight(4, "2017-06-30T19:00")]
+    legs = [("a", 1, 10), ("a", 1, 10), ("b", 1, 20), ("c", 2, 1000), ("d", 3, 5), ("e", 4, 7), ("f", 9, 1000)]
+    tickets = [(ticket, flight_id, "Economy", Decimal(amount)) for ticket, flight_id, amount in legs]
+    deliver(inputs, airports=AIRPORTS, flights=flights, ticket_flights=[*tickets, ("g", 3)])
+    assert rows_of(route_revenue(spark, inputs)) == [
+        ("2017-06", "Berlin", "Kathmandu", 3, 2, 35), ("2017-07", "Berlin", "Kathmandu", 1, 1, 7)
+    ]
