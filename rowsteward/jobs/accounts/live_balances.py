@@ -66,4 +66,4 @@ def _touched_transactions(entries: Journal, merged: int) -> DataFrame:
     if not merged:
         return entries.read()
     touched = entries.read(after=merged).select("txid")
-    return lookup_join(entries.near(touched), touched.distinct(), ["txid"], "left_semi")
+    return lookup_join(entries.ranges.near(touched), touched.distinct(), ["txid"], "left_semi")

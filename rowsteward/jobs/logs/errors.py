@@ -21,6 +21,7 @@ from rowsteward.sources.text_files import FILE, LINE, stream_lines
 from rowsteward.sources.upserts import UpsertRule, latest_by
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.journal import DELIVERY, Journal
+from rowsteward.streaming.key_ranges import KeyRanges
 
 _HEADER = [*LINE, "pid", "log_level"]
 _STORED_ERRORS = (
@@ -43,15 +44,19 @@ def log_errors_stream(spark: SparkSession, input_dir: str, output_dir: str | Non
     workspace = Workspace(spark, output_dir)
     first_header = F.min(F.when(F.col("log_level").isNotNull(), F.col("line_no"))).alias("first_header_no")
     lines = Journal(workspace, "lines", LINE, summaries=[first_header])
-    errors = workspace.table("errors", rule=_LATEST_REVISION).create(StructType.fromDDL(_STORED_ERRORS))
+    errors = KeyRanges(workspace, "errors", LINE, rule=_LATEST_REVISION)
+    table = errors.table.create(StructType.fromDDL(_STORED_ERRORS))
 
     def revised_errors(merged: int) -> DataFrame:
-        tails, open_errors = _affected(lines, errors.merged(), merged) if merged else (lines.read(), errors.merged())
+        tails, open_errors = _affected(lines, errors, merged) if merged else (lines.read(), table.read_files([]))
         return _errors(tails, open_errors).withColumn(DELIVERY, F.lit(lines.head).cast("bigint"))
 
-    parsed = _parse(stream_lines(spark, input_dir, LOG_ENDING))
-    lines.follow(parsed, workspace.progress("errors"), then=lambda: lines.fold_into(errors, revised_errors))
-    return errors.read()
+    def revise() -> None:
+        lines.fold_into(table, revised_errors)
+        errors.list_new_files()
+
+    lines.follow(_parse(stream_lines(spark, input_dir, LOG_ENDING)), workspace.progress("errors"), then=revise)
+    return table.read()
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -93,11 +98,11 @@ def _errors(lines: DataFrame, open_errors: DataFrame) -> DataFrame:
     )
 
 
-def _affected(lines: Journal, errors: DataFrame, merged: int) -> tuple[DataFrame, DataFrame]:
+def _affected(lines: Journal, errors: KeyRanges, merged: int) -> tuple[DataFrame, DataFrame]:
     """The lines to look at again after new deliveries, and the errors above them that may still change."""
     line_no, restart = F.col("line_no"), F.col("restart_no")
     touched = checkpoint(lines.read(after=merged).groupBy(*FILE).agg(F.min(line_no).alias("first_new_no")))
-    history = _from_a_header_before(lines, touched)
+    history = _from_a_header_before(lines.ranges, touched)
     header_before = F.max(F.when(F.col("log_level").isNotNull() & (line_no < F.col("first_new_no")), line_no))
     restarts = scratch_table(
         lookup_join(history, touched, FILE)
@@ -107,13 +112,14 @@ def _affected(lines: Journal, errors: DataFrame, merged: int) -> tuple[DataFrame
     tails = lookup_join(history, restarts, FILE).where(line_no >= restart)
     # An error above the restart is final if the next record of its process lies above the restart too.
     is_open = (line_no < restart) & (F.col("next_line_no").isNull() | (F.col("next_line_no") >= restart))
-    return scratch_table(tails), scratch_table(lookup_join(errors, restarts, FILE).where(is_open))
+    stored = _LATEST_REVISION.merged(errors.read(lookup_join(errors.listing(), touched, FILE, "left_semi")))
+    return scratch_table(tails), scratch_table(lookup_join(stored, restarts, FILE).where(is_open))
 
 
-def _from_a_header_before(lines: Journal, touched: DataFrame) -> DataFrame:
+def _from_a_header_before(lines: KeyRanges, touched: DataFrame) -> DataFrame:
     """Stored lines that include, for each touched file, all from some header above its ``first_new_no`` on."""
-    ranges = scratch_table(lookup_join(lines.ranges(), touched, FILE))
+    ranges = scratch_table(lookup_join(lines.listing(), touched, FILE))
     header_no, first_new_no = F.col("first_header_no"), F.col("first_new_no")
     start = F.coalesce(F.max(F.when(header_no < first_new_no, header_no)), F.min(first_new_no))
     starts = ranges.groupBy(*FILE).agg(start.alias("start"))
-    return lines.read_ranges(lookup_join(ranges, starts, FILE).where(F.col("highest") >= F.col("start")))
+    return lines.read(lookup_join(ranges, starts, FILE).where(F.col("highest") >= F.col("start")))

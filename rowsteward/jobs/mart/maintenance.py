@@ -61,7 +61,7 @@ class SalesMart:
             # An old delta can start to count only if its name now exists from an earlier position than it did.
             moved, lowest = checkpoint_and_measure(earlier_starts(self.table.read(), deltas), F.min("start"))
             if lowest is not None:
-                later = self.deltas.read_ranges(self.deltas.ranges().where(F.col("highest") > lowest))
+                later = self.deltas.ranges.read(self.deltas.ranges.listing().where(F.col("highest") > lowest))
                 offered = later.where(F.col(DELIVERY).between(absorbed + 1, merged))
                 deltas = deltas.unionByName(lookup_join(offered, moved, ["good_name"], "left_semi"))
         updated = add_deltas(self.table.read(), deltas, is_new=F.col(DELIVERY) > merged)

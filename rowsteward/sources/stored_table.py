@@ -92,10 +92,6 @@ class StoredTable:
         merged = self._read_parts(state.parts, schema)
         return self._rule.visible(merged, self._scan(state.parts, schema)) if self._rule else merged
 
-    def merged(self) -> DataFrame:
-        """For the writer of an upserted table: its rows and columns including those that the rule hides."""
-        return self._read_parts(self._current.parts, self._schema)
-
     def written_after(self, version: int) -> DataFrame:
         """The rows in the files written since ``version``, which include older rows that were folded in."""
         return self._scan([part for part in self._current.parts if part > _part_prefix(version + 1)], self._schema)

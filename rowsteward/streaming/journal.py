@@ -14,22 +14,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.sources.stored_table import StoredTable, data_file
+from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.upserts import UpsertRule
 from rowsteward.sources.workspace import Workspace
+from rowsteward.streaming.key_ranges import KeyRanges
 from rowsteward.streaming.runner import finish, start_batches
 
 DELIVERY = "delivery"
 
-# A range covers at most 2**14 consecutive positions, so a late row does not stretch the range of its batch.
-_BLOCK_BITS = 14
-
 
 class Journal:
     """Rows identified by ``keys``. Column ``delivery`` rises with every recorded batch.
 
-    Rows are filed by ``place``, by default their keys: any columns followed by an integer position, none of them
-    null and all equal in copies of a row. ``summaries`` are further aggregates to keep for each range.
+    Rows are filed in ``ranges`` of ``place``, by default their keys, which must be equal in copies of a row.
     """
 
     def __init__(
@@ -41,11 +38,8 @@ class Journal:
         summaries: Sequence[Column] = (),
     ):
         self._keys = list(keys)
-        *self._group, self._position = place or keys
-        self._block = [*self._group, "block"]
-        self._summaries = summaries
-        self._table = workspace.table(name, layout=self._arrange)
-        self._ranges = workspace.table(f"{name}_ranges")
+        self.ranges = KeyRanges(workspace, name, place or keys, summaries)
+        self._table = self.ranges.table
 
     @property
     def head(self) -> int:
@@ -57,33 +51,18 @@ class Journal:
         if self._table.has_data:
             batch = distinct_rows.persist()
             try:
-                repeats = self.near(batch).select(*self._keys).join(batch, self._keys, "left_semi")
+                repeats = self.ranges.near(batch).select(*self._keys).join(batch, self._keys, "left_semi")
                 self._table.append(self._stamped(batch.join(repeats, self._keys, "left_anti").select(*batch.columns)))
             finally:
                 batch.unpersist()
         else:
             self._table.append(self._stamped(distinct_rows))
-        self._list_new_files()
+        self.ranges.list_new_files()
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows recorded since the head was ``after``."""
         return self._table.written_after(after).where(F.col(DELIVERY) > after) if after else self._table.read()
 
-    def ranges(self) -> DataFrame:
-        """Per ``file`` and block of places: the ``lowest`` and ``highest`` position, and the summaries."""
-        self._list_new_files()
-        return self._ranges.read()
-
-    def read_ranges(self, ranges: DataFrame) -> DataFrame:
-        """All rows of the files that hold some of ``ranges``. Only the names of those files are collected."""
-        return self._table.read_files([row.file for row in ranges.select("file").distinct().collect()])
-
-    def near(self, rows: DataFrame) -> DataFrame:
-        """Recorded rows that include all those which share their place with one of ``rows``."""
-        places = self._with_block(rows.select(*self._group, self._position).distinct())
-        is_inside = F.col(self._position).between(F.col("lowest"), F.col("highest"))
-        return self.read_ranges(places.join(self.ranges(), self._block).where(is_inside))
-
     def follow(self, stream: DataFrame, progress: str, then: Callable[[], object] | None = None) -> None:
         """Record a stream until it ends, calling ``then`` after each batch."""
         self._table.create(self._stamped(stream).schema)
@@ -99,24 +78,9 @@ class Journal:
         """Append to ``table`` what follows from the deliveries that it has not taken in yet."""
         table.append(changes_after(table.notes.get("merged", 0)), merged=self.head)
 
-    def _list_new_files(self) -> None:
-        """Bring the ranges up to date, also after a crash between a batch and its listing."""
-        listed = self._ranges.notes.get("listed", 0)
-        if listed < self.head:
-            extremes = F.min(self._position).alias("lowest"), F.max(self._position).alias("highest")
-            rows = self._with_block(self._table.written_after(listed).withColumn("file", data_file()))
-            self._ranges.append(rows.groupBy("file", *self._block).agg(*extremes, *self._summaries), listed=self.head)
-
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DELIVERY, F.lit(self.head + 1).cast("bigint"))
 
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("block", F.shiftright(self._position, _BLOCK_BITS))
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing, unlike repartitioning, splits a block that is too large for a task.
-        return self._with_block(rows).hint("rebalance", *self._block).drop("block")
-
 
 def keep_aggregate(
     stream: DataFrame, workspace: Workspace, name: str, row_key: Sequence[str], rule: UpsertRule

@@ -140,10 +140,11 @@ def test_after_twenty_batches_a_small_one_opens_only_the_ranges_that_it_touches(
 
 
 def traffic(number: int) -> dict[str, list]:
-    """Made-up rows of every feed, at a position that rises with ``number``."""
+    """Made-up rows of every feed, at a position that rises with ``number``, in logs that are rotated."""
     place, now = 10 * number, at("2023-05-08")
     texts = ["ERROR:  failed", "STATEMENT:  SELECT 1", "LOG:  process 1 acquired ShareLock on it after 300.000 ms"]
-    lines = [("a.log", place + step, f"2023-05-08 10:00:00.000 UTC [1] {text}") for step, text in enumerate(texts)]
+    log = f"{max(number // 2, 1)}.log"
+    lines = [(log, place + step, f"2023-05-08 10:00:00.000 UTC [1] {text}") for step, text in enumerate(texts)]
     return {
         "file_lines": [(server, *line) for server in "az" for line in [*lines, ("run.txt", place, "1.0, 2.0, 3.0")]],
         "sale_changes": [(place, now, "shop", "I", number, None, None, None, 1, None, 1)],
@@ -157,24 +158,28 @@ def traffic(number: int) -> dict[str, list]:
         ("mart_stream", "deltas"),
         ("transfers_stream", "entries"),
         ("log_errors_stream", "lines"),
+        ("log_errors_stream", "errors"),
         ("log_hourly_stream", "hourly_counts_input"),
         ("bench_progress_stream", "summaries_input"),
+        ("lock_wait_stream", "waits"),
     ],
 )
 def test_a_very_late_row_does_not_pull_in_the_history_after_it(spark, inputs, output, name, journal):
     def run(*numbers: int) -> set[Path]:
         for number in numbers:
             deliver(inputs, **traffic(number))
-        assert_matches_sql(JOBS[name](spark, inputs, output), STATEMENTS[name], inputs)
+        JOBS[name](spark, inputs, output)
         return set(Path(output, journal).rglob("*.parquet"))
 
     deliver(inputs, goods_history=[(0, 1, "milk", Decimal(1))], good_sales=[(0, "shop", 1, None, 1)])
     oldest = run(1, 3)
-    between = run(4, 5) - oldest
+    between = {path: path.read_bytes() for path in run(4, 5) - oldest}
     run(6)
     corrupt(between)
-    # A late line has the rest of its log file looked at again, so for errors the old rows merely come again.
-    run(1 if name == "log_errors_stream" else 2, 7)
+    run(2, 3, 7)
+    for path, content in between.items():
+        path.write_bytes(content)
+    assert_matches_sql(JOBS[name](spark, inputs, output), STATEMENTS[name], inputs)
 
 
 def test_streams_quarantine_what_they_cannot_use_once(spark, inputs, output):
