@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.llm.words import CHUNK_BYTES, Words, count_pairs, in_chunks, scramble
+from rowsteward.llm.words import CHUNK_BYTES, Words, count_pairs, in_chunks, map_texts, scramble
 
 UNDETERMINED = "und"
 
@@ -63,7 +63,7 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
     if len(languages) > room:
         raise ValueError(f"lang has over {room} values, which is more than there are languages")
     buckets = min(_MOST_BUCKETS, _MODEL_ENTRIES // max(len(languages), 1))
-    seen = labelled.mapInArrow(partial(_count_grams, languages, buckets), "entry bigint, n double")
+    seen = map_texts(labelled, partial(_count_grams, languages, buckets), "entry bigint, n double")
     summed = seen.groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), buckets))
     counts.flat[summed["entry"].to_numpy()] = summed["n"].to_numpy()
@@ -84,7 +84,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: Pena
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    inferred = texts.mapInArrow(partial(_infer, shared, penalty), "doc_id bigint, proportions array<double>")
+    inferred = map_texts(texts, partial(_infer, shared, penalty), "doc_id bigint, proportions array<double>")
     named = F.zip_with(
         "proportions",
         F.lit(list(model.languages)).cast("array<string>"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rowsteward.llm.components import connected_components, smallest_reachable
 from rowsteward.llm.shingles import ShingleSets
 from rowsteward.llm.tiles import TILE, Tile, cut_into_tiles, map_tiles, rows_at, sides_of, unpack
-from rowsteward.llm.words import in_chunks
+from rowsteward.llm.words import in_chunks, map_texts
 from rowsteward.operators.joins import lookup_join, salted_join
 from rowsteward.plans.checkpoints import scratch_table, scratch_table_and_count
 
@@ -70,7 +70,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna(subset=["doc_id"])
     columns = "doc_id bigint, n_shingles bigint, fingerprint binary, sketch binary"
-    sketched = scratch_table(texts.mapInArrow(partial(_sketch, similarity), columns))
+    sketched = scratch_table(map_texts(texts, partial(_sketch, similarity), columns))
     equal_sets = sketched.where(F.col("n_shingles") > 0).groupBy("fingerprint", "n_shingles", "sketch")
     originals = scratch_table(equal_sets.agg(F.min("doc_id").alias("doc_id")))
 

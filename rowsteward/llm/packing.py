@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowsteward.functions.arrays import array_sum
-from rowsteward.llm.tokens import ENCODING_BYTES, ID_BYTES, build_encoder
-from rowsteward.llm.words import in_chunks
+from rowsteward.llm.tokens import ID_BYTES, build_encoder
+from rowsteward.llm.words import BATCH_BYTES, in_chunks, map_texts
 from rowsteward.operators.ordered import number_rows
 from rowsteward.plans.checkpoints import scratch_table, scratch_table_and_count
 
@@ -80,7 +80,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, layout: Layout = Layout
     shared = documents.sparkSession.sparkContext.broadcast({"definition": tokenizer})
     schema = from_arrow_schema(_SEQUENCE)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    packed = texts.mapInArrow(partial(_pack_texts, shared, layout), schema)
+    packed = map_texts(texts, partial(_pack_texts, shared, layout), schema)
     packed, unfinished = scratch_table_and_count(_with_ids(packed, level=0), ~F.col("is_full"))
     tasks = max(math.ceil(unfinished * layout.tiers[-1] / layout.pool_tokens), 1)
     leftovers = pieces_of(packed.where(~F.col("is_full"))).repartition(tasks, "sequence_id").select(*Piece._fields)
@@ -132,7 +132,8 @@ def _pack_texts(tokenizer: Broadcast, layout: Layout, batches: Iterable[pa.Recor
 
     def pieces() -> Iterator[Piece]:
         longest, end = layout.tiers[-1], layout.end_id.to_bytes(ID_BYTES, "little")
-        for chunk in in_chunks(batches, ENCODING_BYTES):
+        # The larger the chunk, the more often its words recur.
+        for chunk in in_chunks(batches, BATCH_BYTES):
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), kept["encode"](chunk["text"]).to_pylist()):
                 length = len(ids) // ID_BYTES + 1
                 whole = Piece(doc_id, 0, length, length, ids + end)

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.llm.words import Words, count_pairs, hash_strings, in_chunks, is_first, scramble
+from rowsteward.llm.words import Words, count_pairs, hash_strings, in_chunks, is_first, map_texts, scramble
 from rowsteward.operators.joins import lookup_join
 from rowsteward.plans.checkpoints import checkpoint_and_measure, scratch_table_and_count
 
@@ -75,7 +75,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
     state = np.zeros((2, FEATURES))
     for _ in range(training.epochs if size else 0):
         shared = documents.sparkSession.sparkContext.broadcast(state)
-        changes = examples.mapInArrow(partial(_learn, shared, training), "feature bigint, z float, n float")
+        changes = map_texts(examples, partial(_learn, shared, training), "feature bigint, z float, n float")
         total = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
         shared.destroy()
         state[:, total["feature"].to_numpy()] += np.array([total["z"], total["n"]]) / size
@@ -89,7 +89,7 @@ def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(weights)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.mapInArrow(partial(_score, shared), "doc_id bigint, score double")
+    return map_texts(texts, partial(_score, shared), "doc_id bigint, score double")
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.llm.words import is_first
+from rowsteward.llm.words import is_first, map_texts
 from rowsteward.operators.joins import salted_join
 
 Tile = dict[str, np.ndarray]
@@ -71,7 +71,7 @@ def map_tiles(
             yield pa.record_batch(list(np.hstack(some)), names=list(columns))
 
     schema = ", ".join(f"{name} bigint" for name in columns)
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return map_texts(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
 def sides_of(tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

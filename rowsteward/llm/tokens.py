@@ -17,10 +17,7 @@ ID_BYTES = 4
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# Texts are best encoded this many bytes at a time: the more, the more often their words recur.
-ENCODING_BYTES = 4 << 20
-
-_REMEMBERED_WORDS = 200_000
+_REMEMBERED_BYTES = 4 << 20
 
 # Latin and Cyrillic letters, which are normalised one by one, and the marks that often follow a letter.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]"
@@ -82,7 +79,7 @@ class _Encoder:
         is_plain = pc.and_(is_new, pc.match_substring_regex(words, f"^{_LETTER}+$"))
         ids = pc.replace_with_mask(ids, is_plain, self._by_model(words.filter(is_plain)))
         ids = pc.replace_with_mask(ids, ids.is_null(), self.by_texts(words.filter(ids.is_null())))
-        if len(self._words) < _REMEMBERED_WORDS and self._ids.nbytes < ENCODING_BYTES:
+        if self._ids.nbytes < _REMEMBERED_BYTES:
             self._words = pa.concat_arrays([self._words, words.filter(is_new)])
             self._ids = pa.concat_arrays([self._ids, ids.filter(is_new)])
         return ids

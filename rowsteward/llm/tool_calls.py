@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowsteward.llm.json_values import canonical, parse_object, violations
-from rowsteward.llm.words import in_chunks
+from rowsteward.llm.words import in_chunks, map_texts
 from rowsteward.operators.joins import salted_join
 from rowsteward.operators.ordered import Total, with_preceding
 from rowsteward.plans.checkpoints import scratch_table
@@ -57,7 +57,7 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     numbers = (F.col(name).cast("bigint") for name in ("conv_id", "turn"))
     distinct = messages.select(*numbers, "role", "text").distinct()
     hashed = distinct.withColumn("message", F.xxhash64(F.isnull("role"), "role", "text"))
-    events = scratch_table(hashed.mapInArrow(partial(_parse, dict(tools)), from_arrow_schema(_EVENT)))
+    events = scratch_table(map_texts(hashed, partial(_parse, dict(tools)), from_arrow_schema(_EVENT)))
     place = F.struct(F.isnull("turn").alias("is_last"), "turn", "message", "layer", "slot")
     events = events.withColumns({"conversation": F.struct("conv_id"), "place": place})
 

@@ -1,17 +1,32 @@
-"""The words of a batch of texts as NumPy arrays, for work inside tasks."""
+"""Working on texts inside tasks: bounded batches, and their words as NumPy arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Texts are handled this many bytes at a time, which bounds a task's memory. A longer text is handled alone.
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches of ``BATCH_BYTES``, which becomes the session's size unless it has chosen one.
+
+    Spark's own batches of texts are many times larger, and their buffers outlive the task, outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
 
 def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts with about ``chunk_bytes`` of ``text``."""
@@ -20,6 +35,7 @@ def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES)
         starts = np.flatnonzero(is_first((np.cumsum(sizes) - sizes) // chunk_bytes))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 class Words:

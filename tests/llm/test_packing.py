@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from rowsteward.llm.packing import Layout, pack_documents, pieces_of, schedule_steps
 from rowsteward.llm.queries import packed_pieces
 from rowsteward.llm.tokens import build_encoder, read_tokenizer
+from rowsteward.llm.words import BATCH_BYTES, map_texts
 from tests.llm.support import corpus, prose
 from tests.support import deliver, rows_of
 
@@ -87,3 +88,11 @@ def test_the_manifest_has_the_checksum_of_every_piece(spark, inputs, ids_of):
         lengths[piece.sequence_id] += piece.length
     assert 4 * lengths.total() == sum(len(ids_of(text)) for text in texts)
     assert sum(length not in Layout().tiers for length in lengths.values()) <= 1
+
+
+def test_texts_reach_python_in_bounded_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(3000, numPartitions=1).selectExpr("repeat('word ', 1000) AS text")
+    assert max(rows_of(map_texts(texts, sizes, "size bigint"))) < (1.1 * BATCH_BYTES,)
