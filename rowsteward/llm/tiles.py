@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.llm.words import is_first, map_texts
-from rowsteward.operators.joins import salted_join
+from rowsteward.operators.joins import lookup_join
 
 Tile = dict[str, np.ndarray]
 
@@ -48,7 +48,7 @@ def cut_into_tiles(
     own = F.when(in_bulk, slices + F.pmod(draw, bulk_slices)).otherwise(F.pmod(draw, slices))
     partners = F.sequence(F.lit(0), slices - 1 + F.when(in_bulk, 0).otherwise(bulk_slices))
     return (
-        salted_join(members, groups.where(F.col("parts") > 1), group)
+        lookup_join(members, groups.where(F.col("parts") > 1), group)
         .select(*members.columns, own.alias("slice"), F.explode(partners).alias("partner"))
         .withColumns({TILE[0]: F.least("slice", "partner"), TILE[1]: F.greatest("slice", "partner")})
         .drop("partner")
