@@ -126,7 +126,7 @@ def _around_leaders(members: DataFrame) -> DataFrame:
     # A text has one row per band, so this window is small.
     rated = members.withColumn("centrality", F.sum("count").over(Window.partitionBy("doc_id")))
     most_central = F.max_by("doc_id", F.struct("centrality", F.bitwise_not("doc_id"))).alias("leader")
-    led = lookup_join(members, rated.groupBy(*_BUCKET).agg(most_central), _BUCKET)
+    led = salted_join(members, scratch_table(rated.groupBy(*_BUCKET).agg(most_central)), _BUCKET)
     votes = led.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id", "n_shingles", "leader").count()
     favourite = F.max_by("leader", F.struct("count", F.bitwise_not("leader"))).alias("leader")
     followers = scratch_table(votes.groupBy("doc_id", "n_shingles").agg(favourite))
