@@ -62,16 +62,21 @@ CHARACTER_CLASSES = (
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.6),
 )
 
+# What stands between the longer words of an identifier.
+_ABBREVIATION = r"(?:[A-Za-z][a-z]{1,2}|[A-Z]{1,5}|[0-9]{1,4}+|[/_-])"
+
 # Strings that look random but are not secret.
 ALLOW_LIST = (
     r"(?i)example|sample|dummy|placeholder|changeme|xxxxxx",  # documentation
     r"(?i)abcdefgh|01234567|12345678|qwertyui",  # alphabets and keyboard rows
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     r"^sha(1|256|384|512)-",  # integrity digests
-    r"^(?:[A-Z]?[a-z]{2,}+|[/_-])++$",  # words and identifiers
-    r"^[/_-]*+(?:(?:[A-Z]?[a-z]++[0-9]{0,2}|[A-Z]++|[0-9]++)(?:[/_-]++|$))++$",  # paths, slugs and constants
+    rf"^(?:{_ABBREVIATION}{{0,2}}?(?:[A-Za-z][a-z]{{3,}}+|$))++$",  # words and identifiers
+    r"^[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]*+(?:[/_-]++|$))++$",  # paths, slugs and constants
 )
 
+_BYTE_ORDER_MARK = bytes.fromhex("0000feff")
+
 
 def find_secrets(
     documents: DataFrame,
@@ -98,19 +103,23 @@ def redact_secrets(
 
     Overlapping secrets share one marker, and a null text stays null.
     """
-    text = F.col("text")
 
-    def rebuilt(spans: Column, reach: Column) -> Column:
+    def rebuilt(spans: Column, wide: Column, reach: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+
         def lead_up(span: Column, index: Column) -> Column:
             covered = F.coalesce(F.get(reach, index - 1), F.lit(0))
-            between = F.substring(text, covered + 1, span["start"] - covered)
-            return F.when(span["start"] >= covered, F.concat(between, F.lit(marker)))
+            return F.when(span["start"] >= covered, F.concat(cut(covered, span["start"]), F.lit(marker)))
 
-        rest = F.substr(text, F.coalesce(F.array_max(reach), F.lit(0)) + 1)
-        return F.concat(F.array_join(F.transform(spans, lead_up), ""), rest)
+        return F.concat(F.array_join(F.transform(spans, lead_up), ""), cut(F.array_max(reach), F.length("text")))
 
     def redacted(spans: Column) -> Column:
-        return with_value(running(spans["end"], F.greatest), lambda reach: rebuilt(spans, reach))
+        # With four bytes per character, a piece is cut out without counting through the text before it.
+        both = F.struct(F.encode("text", "UTF-32").alias("wide"), running(spans["end"], F.greatest).alias("reach"))
+        changed = with_value(both, lambda known: rebuilt(spans, known["wide"], known["reach"]))
+        return F.when(F.size(spans) > 0, changed).otherwise(F.col("text"))
 
     return documents.withColumn("text", with_value(secret_spans(text_or_empty(), classes, allow_list), redacted))
 

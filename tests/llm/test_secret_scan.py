@@ -67,6 +67,8 @@ def test_a_window_finds_a_key_in_padding_and_the_allow_list_clears_look_alikes(s
     harmless = [
         "123e4567-e89b-42d3-a456-f26614174c0b",
         "QuickBrownFoxJumpsOverLazyDog",
+        "_writeJSONToBucket2WithRetry",
+        "MAX_DECIMAL16_PRECISION",
         "/usr/lib/python3/dist-packages/my_tool",
         "abcdefghijklmnopqrstuvwxyz0189",
         f"sha256-{RANDOM_KEY}",
@@ -88,3 +90,8 @@ def test_redaction_keeps_all_rows_and_columns_and_leaves_nothing_to_find(spark):
     assert not any(secrets for _, secrets in find_secrets(redacted).collect())
     assert_runs_no_python(redacted)
     assert redact_secrets(corpus(spark, [])).isEmpty() and find_secrets(corpus(spark, [])).isEmpty()
+
+
+def test_a_long_text_with_very_many_secrets_is_redacted(spark):
+    redacted = redact_secrets(corpus(spark, [(1, "\ufeffé password=abcdefgh1" * 30_000)]), marker="[X]")
+    assert redacted.first().text == "\ufeffé [X]" * 30_000
