@@ -16,9 +16,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsteward.functions.arrays import with_value
 from rowsteward.jobs.benchmarks.runs import named_settings
 from rowsteward.operators.joins import lookup_join
-from rowsteward.plans.checkpoints import scratch_table_and_measure
+from rowsteward.plans.checkpoints import checkpoint, scratch_table_and_measure
 from rowsteward.plans.shaping import side_by_side
 from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.text_files import FILE
@@ -29,6 +30,8 @@ _RANGE_WIDTHS = (2, 1, 0.25, 0.0625)
 # The ridge penalty weighs about as much as this many runs, so that it fades as evidence grows.
 _PENALTY_IN_RUNS = 0.3
 
+_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+
 _LEAST_TRUST = 0.001
 
 _SLOTS = 1 << 18
@@ -83,12 +86,16 @@ def _entries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _terms(entry: Column) -> Column:
     """An entry's terms, that of its value first. "0.1" and "0.10" share theirs, and a null setting has none."""
-    name, parsed = entry["name"], entry["setting"].try_cast("double")
-    number = F.when(F.abs(parsed) < math.inf, parsed)
-    value = F.concat(name, F.lit(" = "), F.coalesce(number.cast("string"), entry["setting"]))
-    magnitude = F.asinh(number)
-    ranges = (F.concat(name, F.lit(f" in {width}-wide range "), F.floor(magnitude / width)) for width in _RANGE_WIDTHS)
-    return F.array_compact(F.array(value, *ranges))
+    name, setting = entry["name"], entry["setting"]
+
+    def named(parsed: Column) -> Column:
+        number = F.when(F.abs(parsed) < math.inf, parsed)
+        value = F.concat(name, F.lit(" = "), F.coalesce(number.cast("string"), setting))
+        size = F.asinh(number)
+        ranges = (F.concat(name, F.lit(f" in {width}-wide range "), F.floor(size / width)) for width in _RANGE_WIDTHS)
+        return F.array_compact(F.array(value, *ranges))
+
+    return with_value(F.when(setting.rlike(_NUMBER), setting.cast("double")), named)
 
 
 def _with_terms(entries: DataFrame) -> DataFrame:
@@ -130,5 +137,5 @@ def _fit(examples: DataFrame, slots: list[str], penalty: float) -> tuple[float,
     # Numbering just the slots in use keeps the vectors short.
     counter = CountVectorizerModel.from_vocabulary(slots, inputCol="slots", outputCol="features")
     regression = LinearRegression(regParam=penalty, standardization=False, weightCol="trust")
-    fitted = regression.fit(counter.transform(examples))
+    fitted = regression.fit(checkpoint(counter.transform(examples).drop("slots")))
     return fitted.intercept, fitted.coefficients.toArray()

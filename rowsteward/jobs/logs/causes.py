@@ -13,6 +13,7 @@ from rowsteward.jobs.logs.parsing import (
     is_header,
     is_wait_line,
     joined_lines,
+    number_in,
     wait_fields,
 )
 from rowsteward.operators.joins import salted_join
@@ -74,9 +75,8 @@ def deadlock_statements(spark: SparkSession, input_dir: str) -> DataFrame:
     header, starts_record, text = header_fields(), F.col("is_header"), F.col("text")
     own_text = F.when(starts_record, header["message"]).otherwise(F.col("line"))
     texts = evaluate_once(lines.withColumn("is_header", is_header()), "text", own_text)
-    waiter, awaited, blocker = (F.regexp_extract(text, WAITS_FOR, group) for group in (1, 2, 3))
-    quoted = F.regexp_extract(text, _STATEMENT_START, 1).try_cast("bigint")
-    subject = F.coalesce(waiter.try_cast("bigint"), quoted)
+    quoted = number_in(text, _STATEMENT_START)
+    subject = F.coalesce(number_in(text, WAITS_FOR), quoted)
     # A section is a line about one process, with the lines that follow it.
     section = F.struct("line_no", subject.alias("pid"), quoted.isNotNull().alias("is_statement"))
     record = F.struct("line_no", *(header[name].alias(name) for name in ("logged_at", "pid", "log_level")))
@@ -103,8 +103,8 @@ def deadlock_statements(spark: SparkSession, input_dir: str) -> DataFrame:
             "record.line_no",
             "record.logged_at",
             "pid",
-            awaited.alias("awaited_lock"),
-            blocker.cast("bigint").alias("blocked_by"),
+            F.regexp_extract(text, WAITS_FOR, 2).alias("awaited_lock"),
+            number_in(text, WAITS_FOR, 3).alias("blocked_by"),
             "statement",
             (F.col("pid") == F.col("record.pid")).alias("is_victim"),
         )
@@ -122,7 +122,7 @@ def whole_waits(lines: DataFrame) -> DataFrame:
         *LINE,
         "pid",
         F.when(is_wait_line(), F.struct(*(value.alias(name) for name, value in fields.items()))).alias("wait"),
-        F.when(level == "DETAIL", F.regexp_extract("message", _HOLDER, 1).try_cast("bigint")).alias("holder_pid"),
+        F.when(level == "DETAIL", number_in("message", _HOLDER)).alias("holder_pid"),
         F.when(level == "STATEMENT", F.col("line_no")).alias("statement_no"),
         level.isin(*REMARK_LEVELS).alias("is_remark"),
     )

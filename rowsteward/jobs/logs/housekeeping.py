@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.times import seconds_between
-from rowsteward.jobs.logs.parsing import LOG_ENDING, carry_down, header_fields, headers, is_header
+from rowsteward.jobs.logs.parsing import LOG_ENDING, carry_down, header_fields, headers, is_header, number_in
 from rowsteward.operators.ordered import Latest, with_preceding
 from rowsteward.sources.text_files import LINE, read_lines
 
@@ -30,7 +30,7 @@ def vacuum_activity(spark: SparkSession, input_dir: str) -> DataFrame:
         F.when(starts_record, table).alias("relation"),
         F.when(starts_record & (table != ""), header["logged_at"]).alias("logged_at"),
         *(
-            F.when(~starts_record, F.regexp_extract("line", pattern, 1).try_cast("bigint")).alias(name)
+            F.when(~starts_record, number_in("line", pattern)).alias(name)
             for name, pattern in _CLEANUP_FIGURES.items()
         ),
     )

@@ -45,6 +45,11 @@ def is_header() -> Column:
     return F.col("line").rlike(_HEADER)
 
 
+def number_in(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """The digits in a pattern's group, or null without a match. A cast that fails is slow, so none is tried then."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0).cast("bigint")
+
+
 def header_fields() -> dict[str, Column]:
     """The fields of a ``line`` that starts with a header. ``logged_at`` is null if no such instant exists.
 

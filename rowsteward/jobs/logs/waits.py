@@ -13,6 +13,7 @@ from rowsteward.jobs.logs.parsing import (
     headers,
     is_header,
     is_wait_line,
+    number_in,
     wait_fields,
     wait_lines,
 )
@@ -33,7 +34,7 @@ _PERCENTILES = {"p50_ms": 0.50, "p95_ms": 0.95, "p99_ms": 0.99}
 
 def lock_waits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell how long each process waited for a transaction, and whether it got the lock or hit a deadlock."""
-    txid = F.regexp_extract("lock_target", _TRANSACTION, 1).try_cast("bigint")
+    txid = number_in("lock_target", _TRANSACTION)
     waits = wait_lines(read_lines(spark, input_dir, LOG_ENDING))
     state = F.col("wait_state")
     outcome = F.when(F.bool_or(state == "deadlock"), "deadlock").when(F.bool_or(state == "acquired"), "acquired")
@@ -125,7 +126,7 @@ def reported_waits(lines: DataFrame) -> DataFrame:
     header = header_fields()
     text = F.when(F.col("is_header"), header["message"]).otherwise(F.col("line"))
     ends = [
-        F.when(F.col("line").endswith("."), F.regexp_extract(text, WAITS_FOR, group).try_cast("bigint")).alias(end)
+        F.when(F.col("line").endswith("."), number_in(text, WAITS_FOR, group)).alias(end)
         for group, end in ((1, "source"), (3, "target"))
     ]
     record = F.when(F.col("is_header"), F.struct("line_no", (header["log_level"] == "DETAIL").alias("is_detail")))
