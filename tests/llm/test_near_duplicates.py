@@ -64,7 +64,7 @@ def test_groups_match_comparing_all_pairs(spark, request, monkeypatch, is_huge):
     assert rows_of(near_duplicate_groups(corpus(spark, texts.items()))) == expected
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_if_huge):
     rows = [(2, "same"), (2, "same"), (3, "Same"), (None, "same"), (4, None), (5, None), (6, "own"), (6, "same")]
     documents = corpus(spark, rows)
     kept = drop_near_duplicates(documents)

@@ -61,7 +61,7 @@ def test_limits_follow_each_source_and_small_groups_borrow_their_language(spark,
     assert [(doc_id, names[-1]) for doc_id, names in rejected] == [(0, "symbols"), (1, "symbols"), (2, "capitals")]
 
 
-def test_filtering_keeps_whole_rows_even_if_ids_repeat_or_are_null(spark):
+def test_filtering_keeps_whole_rows_even_if_ids_repeat_or_are_null(spark, as_if_huge):
     good = prose(Random(4), 40)
     documents = corpus(spark, [(1, good), (1, good), (1, "short"), (None, good), (None, None), (2, "")])
     kept = keep_good_documents(documents)
