@@ -18,7 +18,6 @@ from rowsteward.llm.similar_vectors import similar_vector_groups
 from rowsteward.llm.tables import read_corpus_table, read_documents
 from rowsteward.llm.tokens import read_tokenizer
 from rowsteward.llm.tool_calls import format_chats
-from rowsteward.operators.joins import lookup_join
 
 
 def license_notices(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def placed_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences: where it comes from and went, its training step, and its ``ids``."""
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "rank"]
     pieces = pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids"))
-    return lookup_join(pieces, schedule_steps(sequences), ["sequence_id"]).select(*columns, "ids")
+    return pieces.join(schedule_steps(sequences), "sequence_id").select(*columns, "ids")
 
 
 def duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
