@@ -63,28 +63,36 @@ def with_preceding(
     order: Sequence[str | Column],
     folds: Mapping[str, Latest | Total],
     like: DataFrame | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add one column per fold, computed over the rows that come strictly earlier in the same group.
 
     ``order`` is ascending and must be unique within a group. ``like`` is a cheaper DataFrame with about the
     same keys and order, such as ``rows`` before removing copies; it only decides where slices are cut.
+
+    With ``drop_copies``, rows that tie are copies and one of them stays, at no further shuffle of whole rows.
+    All copies of a row meet in one task, so the caller should thin them out within its own tasks first.
     """
+
+    def folded(part: DataFrame, by: Sequence[str]) -> DataFrame:
+        unique = _first_of_ties(part, by, order) if drop_copies else part
+        return unique.withColumns({name: fold.over(_preceding(by, order)) for name, fold in folds.items()})
+
     position = F.struct(*order)
     group = F.xxhash64(*keys)
     cuts, most_cuts = _cut_points(rows if like is None else like, group, position)
     if not most_cuts:
-        return rows.withColumns({name: fold.over(_preceding(keys, order)) for name, fold in folds.items()})
+        return folded(rows, keys)
 
     # There is one cut per slice, and the number of slices is set by the session.
     located = rows.join(F.broadcast(cuts), group == F.col("_group"), "left")
     sliced = count_up_to(located, "_slice", F.col("_cuts"), position, most_cuts).drop("_cuts")
     if not is_plain_scan(rows):
         sliced = scratch_table(sliced)
-    summaries = (
-        sliced.where(F.col("_group").isNotNull())
-        .groupBy(*keys, "_slice")
-        .agg(*(fold.of_slice(position).alias(name) for name, fold in folds.items()))
-    )
+    hot = sliced.where(F.col("_group").isNotNull())
+    if drop_copies:
+        hot = hot.withColumn("_position", position).dropDuplicates([*keys, "_position"])
+    summaries = hot.groupBy(*keys, "_slice").agg(*(fold.of_slice(position).alias(name) for name, fold in folds.items()))
     earlier_slices = _preceding(keys, ["_slice"])
     carried = summaries.select(
         F.struct(*keys, "_slice").alias("_carried_to"),
@@ -93,9 +101,8 @@ def with_preceding(
     carried, size = checkpoint_and_measure(carried, F.sum(row_bytes(carried)))
     if (size or 0) <= broadcast_limit(rows.sparkSession):
         carried = F.broadcast(carried)
-    own_slice = _preceding([*keys, "_slice"], order)
     return (
-        sliced.withColumns({name: fold.over(own_slice) for name, fold in folds.items()})
+        folded(sliced, [*keys, "_slice"])
         .join(carried, F.struct(*keys, "_slice") == F.col("_carried_to"), "left")
         .select(
             *rows.columns,
@@ -147,6 +154,12 @@ def _preceding(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _first_of_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    marked = rows.withColumn("_is_first", F.row_number().over(group) == F.rank().over(group))
+    return marked.where("_is_first").drop("_is_first")
+
+
 def _cut_points(rows: DataFrame, group: Column, position: Column) -> tuple[DataFrame | None, int]:
     """The sorted positions at which to cut each hot group, and the length of the longest such list."""
     sample, per_slice = slice_sample(rows, group.alias("_group"), position.alias("cut"))

@@ -28,11 +28,15 @@ def is_broadcast_unasked(rows: DataFrame) -> bool:
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether ``rows`` only filters and projects one source, so that reading it twice beats storing it."""
-    step = rows._jdf.queryExecution().optimizedPlan()
-    while step.nodeName() in ("Project", "Filter"):
-        step = step.child()
-    return step.children().isEmpty()
+    """Whether ``rows`` only filters, projects and stacks sources, so that reading it twice beats storing it."""
+    steps = [rows._jdf.queryExecution().optimizedPlan()]
+    while steps:
+        step = steps.pop()
+        children = step.children()
+        if children.nonEmpty() and step.nodeName() not in ("Project", "Filter", "Union"):
+            return False
+        steps += map(children.apply, range(children.size()))
+    return True
 
 
 def measured_bytes(rows: DataFrame) -> int:

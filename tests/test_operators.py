@@ -107,3 +107,14 @@ def test_only_omitted_columns_get_their_default(spark):
     assert rows_of(conform(rows, schema, {"given": F.lit(5), "defaulted": F.lit(6)})) == [(1, None, 6, None)]
     with pytest.raises(ValueError, match="no column typo"):
         conform(rows.withColumn("typo", F.lit(1)), schema)
+
+
+@pytest.mark.parametrize("small_input_bytes", [1 << 40, -1])
+def test_copies_count_once_whether_or_not_their_group_is_sliced(skewed, tune, small_input_bytes):
+    tune(settings.SMALL_INPUT_BYTES.key, small_input_bytes)
+    tune(settings.MIN_SLICE_ROWS.key, 500)
+    rows = skewed.select("key", "position")
+    repeated = rows.union(rows.where("position % 5 = 0"))
+    found = with_preceding(repeated, ["key"], ["position"], {"before": Total(F.lit(1))}, drop_copies=True)
+    expected = rows.withColumn("before", F.row_number().over(Window.partitionBy("key").orderBy("position")) - 1)
+    assert rows_of(found) == rows_of(expected)
