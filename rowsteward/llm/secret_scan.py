@@ -139,7 +139,7 @@ def secret_spans(
     def is_random(kind: CharacterClass) -> Callable[[Column], Column]:
         def test(run: Column) -> Column:
             is_allowed = run.rlike("|".join(f"(?:{entry})" for entry in allow_list)) if allow_list else F.lit(False)
-            return ~is_allowed & (peak_entropy(run, kind) >= kind.min_bits)
+            return ~is_allowed & (peak_entropy(run, kind, enough=kind.min_bits) >= kind.min_bits)
 
         return test
 
@@ -157,35 +157,40 @@ def secret_spans(
     )
 
 
-def peak_entropy(run: Column, kind: CharacterClass) -> Column:
+def peak_entropy(run: Column, kind: CharacterClass, enough: float = math.inf) -> Column:
     """The highest entropy, in bits per character, of any window of a run that is at least one window long.
 
     A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over its character counts. A step changes two
-    counts, so the sum is corrected by two table entries instead of being computed again.
+    counts, so the sum is corrected by two table entries instead of being computed again. Counting stops at the
+    first window that has ``enough`` bits, which spares nearly all the work on a long encoded attachment.
     """
     weights = [count * math.log2(count) if count else 0.0 for count in range(kind.window + 2)]
     gains = F.lit([more - fewer for fewer, more in zip(weights, weights[1:])])
 
+    def bits(total: Column) -> Column:
+        return math.log2(kind.window) - total / kind.window
+
     def lowest_sum(symbols: Column) -> Column:
         def slide(state: Column, at: Column) -> Column:
             entering, leaving = F.get(symbols, at), F.coalesce(F.get(symbols, at - kind.window), F.lit(-1))
             counts = state["counts"]
             lost = F.coalesce(F.get(gains, F.get(counts, leaving) - 1), F.lit(0.0))
             total = state["total"] - lost + F.get(gains, F.get(counts, entering) - (entering == leaving).cast("int"))
-            return F.struct(
+            moved = F.struct(
                 F.transform(
                     counts, lambda count, of: count + (of == entering).cast("int") - (of == leaving).cast("int")
                 ).alias("counts"),
                 total.alias("total"),
                 F.when(at >= kind.window - 1, F.least(state["lowest"], total)).alias("lowest"),
             )
+            return F.when(bits(state["lowest"]) >= enough, state).otherwise(moved)
 
         empty = F.struct(F.array_repeat(F.lit(0), len(kind.alphabet)), F.lit(0.0), F.lit(None))
         start = empty.cast("struct<counts array<int>, total double, lowest double>")
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), start, slide)["lowest"]
 
     numbered = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(kind.alphabet), character) - 1)
-    return math.log2(kind.window) - with_value(numbered, lowest_sum) / kind.window
+    return bits(with_value(numbered, lowest_sum))
 
 
 def _run_of(alphabet: str, shortest: int) -> str:
