@@ -7,7 +7,7 @@ An assistant's message holds calls, and a tool's message holds results, in any o
 
 A call can depend on calls of its own message or of earlier ones. So all reordering of calls, and any cycle, lies
 within one message, where the calls are sorted topologically into layers. Everything that crosses messages is a
-hash join on the call's id, and no conversation ever has to fit in one task.
+hash join on the call's id, and no conversation ever has to fit in one task. Prose is shuffled once, to be numbered.
 """
 
 import graphlib
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowsteward.llm.json_values import canonical, parse_object, violations
 from rowsteward.llm.words import in_chunks, map_texts
-from rowsteward.operators.joins import salted_join
+from rowsteward.operators.joins import lookup_join, salted_join
 from rowsteward.operators.ordered import Total, with_preceding
 from rowsteward.plans.checkpoints import scratch_table
 
@@ -41,6 +41,8 @@ _EVENT = pa.schema(
 
 _CALL = ("conversation", "call_id")
 
+_REMEMBERED_MESSAGES = 200_000
+
 
 def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per text, call and result, with its ``position`` in its conversation from 0 and its canonical ``json``.
@@ -51,19 +53,20 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     ``malformed``, ``unknown_tool``, ``path:keyword`` for an argument, ``dependency_cycle``, ``missing_dependency``,
     ``duplicate_id``, ``unanswered``, ``orphan`` and ``duplicate_result``.
 
-    Repeated rows count once. Messages of one turn are ordered by a hash of their content, and a null turn comes
-    last. A null ``conv_id`` is a conversation of its own, and a null role or text is written as JSON null.
+    Repeated rows count once. Messages of one turn are told apart and ordered by a 64-bit hash of their content,
+    and a null turn comes last. A null ``conv_id`` is a conversation of its own, and a null role or text is written
+    as JSON null.
     """
     numbers = (F.col(name).cast("bigint") for name in ("conv_id", "turn"))
-    distinct = messages.select(*numbers, "role", "text").distinct()
-    hashed = distinct.withColumn("message", F.xxhash64(F.isnull("role"), "role", "text"))
+    hashed = messages.select(*numbers, "role", "text", F.xxhash64(F.isnull("role"), "role", "text").alias("message"))
     events = scratch_table(map_texts(hashed, partial(_parse, dict(tools)), from_arrow_schema(_EVENT)))
     place = F.struct(F.isnull("turn").alias("is_last"), "turn", "message", "layer", "slot")
     events = events.withColumns({"conversation": F.struct("conv_id"), "place": place})
 
     unlinked = events.where(F.col("call_id").isNull()).withColumn("anchor", F.col("place"))
     placed = unlinked.unionByName(scratch_table(_link(events.where(F.col("call_id").isNotNull()))))
-    numbered = with_preceding(placed, ["conversation"], ["anchor", "place"], {"position": Total(F.lit(1))})
+    position = {"position": Total(F.lit(1))}
+    numbered = with_preceding(placed, ["conversation"], ["anchor", "place"], position, drop_copies=True)
     return numbered.select("conv_id", "position", "turn", "role", "kind", "call_id", "tool", "problems", "json")
 
 
@@ -89,8 +92,7 @@ def _link(events: DataFrame) -> DataFrame:
     problems = F.array_compact(F.array(*(F.when(applies, name) for name, applies in found.items())))
     after_call = F.when(~is_call, made_at.withField("layer", made_at["layer"] + 1))
     return (
-        salted_join(events, ledger, _CALL)
-        .join(blocked, ["conversation", "place"], "left")
+        lookup_join(salted_join(events, ledger, _CALL), blocked, ["conversation", "place"], "left", like=events)
         .withColumns(
             {
                 "tool": F.when(is_call, F.col("tool")).otherwise(F.col("call.tool")),
@@ -102,12 +104,19 @@ def _link(events: DataFrame) -> DataFrame:
 
 
 def _parse(tools: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task skips the repeats that it remembers, so that few copies of a very common row are left to meet."""
+    seen = set()
     for chunk in in_chunks(batches):
+        messages = {(row["conv_id"], row["turn"], row["message"]): row for row in chunk.to_pylist()}
         events = [
             {**message, "layer": 0, "slot": slot, "needs": [], "problems": [], **event}
-            for message in chunk.to_pylist()
+            for key, message in messages.items()
+            if key not in seen
             for slot, event in enumerate(_events_of(message["role"], message["text"], tools))
         ]
+        if len(seen) > _REMEMBERED_MESSAGES:
+            seen.clear()
+        seen.update(messages)
         yield pa.RecordBatch.from_pylist(events, _EVENT)
 
 

@@ -104,6 +104,14 @@ def test_one_huge_conversation_is_numbered_across_tasks(spark, as_if_huge):
     assert formatted(spark, rows, "position", "kind", "call_id", "problems") == expected
 
 
+def test_rows_repeated_in_other_tasks_count_once(spark, as_if_huge):
+    rows = [(1, turn, "assistant", call(str(turn))) for turn in range(60)]
+    rows += [(1, 60 + turn, "tool", result(str(turn))) for turn in range(60)]
+    messages = table(spark, MESSAGES, rows + rows[:1] * 100).coalesce(2)
+    found = rows_of(format_chats(messages.union(messages), TOOLS), "position", "kind", "call_id", "problems")
+    assert found == [(at, ("call", "result")[at % 2], str(at // 2), []) for at in range(120)]
+
+
 def test_odd_rows(spark):
     quoted = call("a") + "x" * 2_000_000
     rows = [(None, None, None, None), (None, 5, "tool", result("a")), (None, 5, "assistant", call("a"))]
