@@ -2,7 +2,8 @@
 
 Texts and templates become three-word shingles, ignoring case, punctuation and line breaks. Overlapping windows
 of every text get MinHash bands, which retrieve the templates that have a similar window. A retrieved template is
-then verified: enough of its shingles must occur around that window, compared as exact strings.
+then verified: enough of its shingles must occur around that window, compared as exact strings. Both happen in
+the task that reads the text, so no text is shuffled, and only the templates are broadcast.
 
 The bands are not tuned by hand. For each template, ``_weakest_similarity`` works out how similar the best window
 of its most damaged acceptable copy must still be, and enough bands are used to find even that one.
@@ -10,7 +11,7 @@ of its most damaged acceptable copy must still be, and enough bands are used to
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import regex
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.llm.expressions import sliding, text_or_empty
 from rowsteward.llm.license_templates import TEMPLATES, Template
-from rowsteward.operators.joins import lookup_join
-from rowsteward.plans.shaping import evaluate_once
+from rowsteward.plans.shaping import evaluate_once, union_all
 from rowsteward.settings import BROADCAST_BYTES
 
 SHINGLE_WORDS = 3
@@ -28,6 +28,9 @@ ROWS_PER_BAND = 2
 
 _TOKEN = r"[\p{L}\p{N}]+"
 
+# Looks ahead from the start of each word, so that its matches overlap.
+_SHINGLE = rf"(?<!\S)(?=(\S++(?: \S++){{{SHINGLE_WORDS - 1}}}))"
+
 # Window widths in shingles, widest first. Windows overlap by half.
 _WIDTHS = (8, 4, 1)
 
@@ -62,20 +65,14 @@ def find_licenses(
     that has ``min_containment`` is overlooked with at most ``miss_probability``. Of one family of licenses only
     the best contained is reported, or all that tie. Null, empty and shorter texts than a shingle give no rows.
     Rows that share an id, null included, are one document. A template needs at least three words.
-    """
-    spark = documents.sparkSession
-    bandings = plan_bands(templates, min_containment, miss_probability)
-    catalogue = _catalogue(spark, templates, bandings)
-    every_window = _with_hashes(catalogue).withColumn("stride", F.lit(1))
-    index = _band_keys(every_window, "template", "length").drop("start").distinct()
-    index_rows = sum(_length(template) * banding.bands for template, banding in zip(templates, bandings))
-    if index_rows * _INDEX_ROW_BYTES <= BROADCAST_BYTES.of(spark):
-        index, catalogue = F.broadcast(index), F.broadcast(catalogue)
 
-    texts = documents.select(F.struct("doc_id").alias("document"), "text")
-    suspects = lookup_join(texts, _retrieve(texts, index, set(bandings)), ["document"])
-    verified = _containments(suspects, catalogue).where(F.col("containment") >= min_containment)
-    return _closest_of_each_family(verified)
+    Templates whose index is too large to broadcast are split into parts, and the texts are read once per part.
+    """
+    bandings = dict(zip(templates, plan_bands(templates, min_containment, miss_probability)))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("content"), "text")
+    parts = _in_parts(bandings, BROADCAST_BYTES.of(documents.sparkSession))
+    candidates = union_all(_containments(_retrieve(texts, part)) for part in parts)
+    return _closest_of_each_family(candidates.where(F.col("containment") >= min_containment))
 
 
 def plan_bands(templates: Sequence[Template], min_containment: float, miss_probability: float) -> list[Banding]:
@@ -115,19 +112,29 @@ def _length(template: Template) -> int:
     return len(regex.findall(_TOKEN, template.text)) - SHINGLE_WORDS + 1
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0)
+def _in_parts(bandings: Mapping[Template, Banding], most_bytes: int) -> Iterator[dict[Template, Banding]]:
+    """Runs of templates whose index takes at most ``most_bytes``. A template that is larger stands alone."""
+    part, taken = {}, 0
+    for template, banding in bandings.items():
+        size = _length(template) * (banding.bands + 1) * _INDEX_ROW_BYTES
+        if part and taken + size > most_bytes:
+            yield part
+            part, taken = {}, 0
+        part[template] = banding
+        taken += size
+    yield part
 
 
-def _shingles() -> Column:
-    return sliding(_tokens(), SHINGLE_WORDS, lambda *words: F.concat_ws(" ", *words))
+def _shingles(tokens: Column) -> Column:
+    """Found by a pattern, since a lambda would end the generated loop and have the text copied for every hit."""
+    return F.regexp_extract_all(F.array_join(tokens, " "), F.lit(_SHINGLE), 1)
 
 
-def _catalogue(spark: SparkSession, templates: Sequence[Template], bandings: Sequence[Banding]) -> DataFrame:
+def _catalogue(spark: SparkSession, bandings: Mapping[Template, Banding]) -> DataFrame:
     """The templates as a table. It is parsed from one literal, which needs no Python on the executors."""
     rows = [
         {"template": number, "length": _length(template), **asdict(template), **asdict(banding)}
-        for number, (template, banding) in enumerate(zip(templates, bandings))
+        for number, (template, banding) in enumerate(bandings.items())
     ]
     columns = "template int, license string, family string, terms string, text string, length int, width int, bands int"
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")))
@@ -151,48 +158,51 @@ def _band_keys(rows: DataFrame, *carried: str) -> DataFrame:
 
 
 def _with_hashes(rows: DataFrame) -> DataFrame:
-    return evaluate_once(rows, "hashes", sliding(_tokens(), SHINGLE_WORDS, F.xxhash64))
+    """Replace ``text`` by its ``tokens`` and the ``hashes`` of its shingles."""
+    split = evaluate_once(rows, "tokens", F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0))
+    return evaluate_once(split.drop("text"), "hashes", sliding(F.col("tokens"), SHINGLE_WORDS, F.xxhash64))
 
 
-def _retrieve(texts: DataFrame, index: DataFrame, bandings: set[Banding]) -> DataFrame:
-    """Each document's ``hits``: a colliding ``template`` and ``start``, once per template length of text."""
+def _retrieve(texts: DataFrame, bandings: Mapping[Template, Banding]) -> DataFrame:
+    """A row for each band in which the window at ``start`` collides with a template, with both their contents."""
+    catalogue = _with_hashes(_catalogue(texts.sparkSession, bandings))
+    index = _band_keys(catalogue.withColumn("stride", F.lit(1)), "template").drop("start").distinct()
+    wanted = F.array_distinct(_shingles(F.col("tokens"))).alias("wanted")
     scales = [
         F.struct(*(F.lit(value) for value in (banding.width, _stride(banding.width), banding.bands)))
-        for banding in sorted(bandings)
+        for banding in sorted(set(bandings.values()))
     ]
     scaled = _with_hashes(texts).select("*", F.inline(F.array(*scales)).alias("width", "stride", "bands"))
     return (
-        _band_keys(scaled, "document")
-        .join(index, "key")
-        .groupBy("document", "template", "length", F.floor(F.col("start") / F.col("length")))
-        .agg(F.min("start").alias("start"))
-        .groupBy("document")
-        .agg(F.collect_list(F.struct("template", "length", "start")).alias("hits"))
+        _band_keys(scaled, "doc_id", "content", "tokens")
+        .join(F.broadcast(index), "key")
+        .join(F.broadcast(catalogue.select("template", "length", "license", "family", "terms", wanted)), "template")
     )
 
 
-def _containments(suspects: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The share of each hit's template that occurs around the hit, with room for inserted words."""
-    hits = evaluate_once(suspects, "shingles", _shingles()).select("*", F.inline("hits"))
-    reach = 2 * F.col("length") + max(_WIDTHS)
-    first = F.greatest(F.col("start") - reach, F.lit(0))
-    around = F.slice("shingles", first + 1, F.col("start") + F.col("length") + reach - first)
-    wanted = F.array_distinct(_shingles())
-    return (
-        hits.select("document", "template", "start", around.alias("around"))
-        .join(catalogue.select("template", "license", "family", "terms", wanted.alias("wanted")), "template")
-        .withColumn("containment", F.size(F.array_intersect("wanted", "around")) / F.size("wanted"))
+def _containments(hits: DataFrame) -> DataFrame:
+    """The share of a template that occurs around each stretch of text with hits, with room for inserted words.
+
+    A stretch is as long as the template. All its hits have the same surroundings, so only the first is measured.
+    """
+    start, length = F.col("start"), F.col("length")
+    stretch, reach = start - start % length, 2 * length + max(_WIDTHS)
+    first = F.greatest(stretch - reach, F.lit(0))
+    around = _shingles(F.slice("tokens", first + 1, stretch + length + reach + SHINGLE_WORDS - 1 - first))
+    containment = F.size(F.array_intersect("wanted", around)) / F.size("wanted")
+    return hits.groupBy("doc_id", "content", "template", "license", "family", "terms", stretch).agg(
+        F.min("start").alias("start"), F.first(containment).alias("containment")
     )
 
 
 def _closest_of_each_family(verified: DataFrame) -> DataFrame:
-    best = verified.groupBy("document", "family", "license", "terms").agg(
+    best = verified.groupBy("doc_id", "family", "license", "terms").agg(
         F.max("containment").alias("containment"),
         F.min_by("start", F.struct(-F.col("containment"), "start")).cast("bigint").alias("near_word"),
     )
-    families = best.groupBy("document", "family").agg(
+    families = best.groupBy("doc_id", "family").agg(
         F.max("containment").alias("closest"),
         F.collect_list(F.struct("license", "terms", "containment", "near_word")).alias("found"),
     )
     closest = F.filter("found", lambda match: match["containment"] == F.col("closest"))
-    return families.select("document.doc_id", F.inline(closest))
+    return families.select("doc_id", F.inline(closest))

@@ -7,7 +7,7 @@ from rowsteward import settings
 from rowsteward.llm.license_scan import find_licenses, plan_bands
 from rowsteward.llm.license_templates import TEMPLATES, Template
 from tests.llm.support import assert_runs_no_python, corpus, prose
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def shingles(text: str) -> set[tuple]:
@@ -55,6 +55,16 @@ def test_edited_copies_match_exact_containment(spark, tune, broadcast_bytes):
     assert rows_of(found, "doc_id", "license", "containment") == expected
 
 
+def test_texts_are_read_once_and_each_text_of_an_id_is_verified(spark, output):
+    template = Template("L", "L", "reserved", prose(Random(4), 40))
+    opening = " ".join(template.text.split()[:20])
+    rows = [(1, opening), (1, template.text), (2, template.text), (2, opening), (3, opening)]
+    corpus(spark, rows).coalesce(1).write.parquet(output)
+    found = find_licenses(spark.read.parquet(output), [template])
+    assert plan_of(found).count("FileScan") == 1
+    assert rows_of(found, "doc_id", "containment") == [(1, 1.0), (2, 1.0)]
+
+
 def test_odd_rows(spark):
     notice, filler = "Released under the MIT License.", prose(Random(3), 60_000)
     scattered = f"released under the {filler[:900]} under the MIT {filler[:900]} the MIT license"
