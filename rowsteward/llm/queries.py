@@ -6,11 +6,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsteward.functions.arrays import comma_list
+from rowsteward.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
+from rowsteward.llm.digests import joined_sha256
 from rowsteward.llm.languages import identify_languages, train_language_model
 from rowsteward.llm.license_scan import find_licenses
 from rowsteward.llm.mixing import mix_sources
 from rowsteward.llm.near_duplicates import near_duplicate_groups
 from rowsteward.llm.packing import pack_documents, pieces_of, schedule_steps
+from rowsteward.llm.page_text import extract_main_text
+from rowsteward.llm.prefix_trie import Trie, prefix_trie
 from rowsteward.llm.quality_model import score_quality, train_quality_model
 from rowsteward.llm.quality_rules import judge_documents
 from rowsteward.llm.secret_scan import ENTROPY_KIND, SHAPES, find_secrets
@@ -18,6 +23,9 @@ from rowsteward.llm.similar_vectors import similar_vector_groups
 from rowsteward.llm.tables import read_corpus_table, read_documents
 from rowsteward.llm.tokens import read_tokenizer
 from rowsteward.llm.tool_calls import format_chats
+from rowsteward.sources.inputs import spread
+
+_IDS_PER_PIECE = 1 << 12
 
 
 def license_notices(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -112,5 +120,51 @@ def duplicate_vectors(spark: SparkSession, input_dir: str, min_cosine: float = 0
     return similar_vector_groups(read_corpus_table(spark, input_dir, "embeddings"), min_cosine)
 
 
+def shared_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with its members and the tokens that sharing it saves."""
+    return digested_nodes(prefix_trie(read_corpus_table(spark, input_dir, "conversations")))
+
+
+def digested_nodes(trie: Trie) -> DataFrame:
+    """A trie's nodes, each with ``ends_sha256`` of the ascending, comma-joined ids of the members that end there."""
+    ordered = trie.ends.repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
+    cut = ordered.withColumn("piece_no", F.call_function("div", F.monotonically_increasing_id(), F.lit(_IDS_PER_PIECE)))
+    pieces = cut.groupBy("node", "piece_no").agg(
+        F.min("conv_id").alias("first"), comma_list(F.collect_list("conv_id")).alias("piece")
+    )
+    counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    digested = trie.nodes.join(joined_sha256(pieces, "node", "first", ","), "node", "left")
+    return digested.select(*counts, _sha256_or_of_nothing().alias("ends_sha256"))
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract every web page's article, without the template that it shares with the page next to it."""
+    return extract_main_text(spread(read_corpus_table(spark, input_dir, "pages"), "page_id"))
+
+
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rewrite all conversations with the cheapest edits that make user and assistant alternate."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, input_dir, "conversations")))
+
+
+def conversation_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report each conversation's faults, and the cost and the edits of its cheapest repair."""
+    return digested_repairs(repair_conversations(read_corpus_table(spark, input_dir, "conversations")))
+
+
+def digested_repairs(spans: DataFrame) -> DataFrame:
+    """The report on repaired spans, with ``repaired_sha256`` of each conversation's ``role:text`` lines."""
+    lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    pieces = spans.withColumn("piece", F.array_join(lines, "\n"))
+    short = pieces.where("is_whole").select("conv_id", F.sha2("piece", 256).alias("sha256"))
+    long = joined_sha256(pieces.where(~F.col("is_whole") & (F.col("piece") != "")), "conv_id", "span", "\n")
+    digested = repair_report(spans).join(short.union(long), "conv_id", "left")
+    return digested.withColumn("repaired_sha256", _sha256_or_of_nothing()).drop("sha256")
+
+
+def _sha256_or_of_nothing() -> Column:
+    return F.coalesce("sha256", F.sha2(F.lit(""), 256))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -4,6 +4,7 @@
 - ``labels``: doc_id, quality, toxic
 - ``embeddings``: vec_id, embedding, label
 - ``conversations``: conv_id, turn, role, text
+- ``pages``: page_id, url, html
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -13,8 +13,8 @@ _DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.str
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
-band block component count document draw epoch fingerprint hashes ids key kept label lines n_tokens origin position
-row score secrets start weight words _salt
+address audit band block component content copy count depth document draw epoch fault fingerprint hashes ids key kept
+label lines n_tokens node origin place position row rows score secrets span start weight words _salt
 """.split()
 
 
