@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
 from rowsteward.functions.times import utc_text
-from rowsteward.settings import shuffle_partitions
+from rowsteward.plans.shaping import in_few_tasks
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -68,13 +68,13 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
                 F.least(F.hll_sketch_estimate(sketch), F.count(name)).alias("distinct_estimate"),
             )
         )
-    return _in_few_tasks(rows).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return in_few_tasks(rows).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def equal_depth_bounds(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     """The ``ranges + 1`` values that divide a column into equally filled ranges. The outer two are exact."""
     fractions = F.expr(f"array({', '.join(f'{step / ranges!r}D' for step in range(ranges + 1))})")
-    sketched = _in_few_tasks(rows).agg(
+    sketched = in_few_tasks(rows).agg(
         F.min(column).alias("lowest"),
         F.max(column).alias("highest"),
         F.percentile_approx(column, fractions, QUANTILE_ACCURACY).alias("bounds"),
@@ -96,7 +96,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     if tracked > _MOST_TRACKED_ITEMS:
         counted = known.groupBy(column).agg(F.count("*").alias("row_estimate"))
         return counted.where(F.col("row_estimate") >= share * known.agg(F.count("*")).scalar())
-    sketched = _in_few_tasks(known).agg(
+    sketched = in_few_tasks(known).agg(
         F.count("*").alias("total"),
         F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(tracked)).alias("top"),
     )
@@ -107,12 +107,6 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Let each task sketch many splits, so that the number of sketches to merge does not grow with the table."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
-
-
 def _as_text(value: Column, kind: DataType) -> Column:
     return utc_text(value) if isinstance(kind, TimestampType) else value.cast("string")
 

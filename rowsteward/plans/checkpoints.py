@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rowsteward.sources.files import Folder
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -26,10 +31,26 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the checkpoints and scratch tables made within the block when it ends, as a long stream must."""
+    made: list[Folder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Folder(rows.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()))
+    return stored
 
 
 def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -40,14 +61,17 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through Parquet, in a new folder that lasts until the application ends.
+    """Like ``checkpoint``, but through Parquet, in a new folder that lasts until its scope or the application ends.
 
     Long loops need this form. A checkpoint inherits its plan's size estimate, which every join multiplies,
     until the planner spends its time on numbers with millions of digits.
     """
     path = f"{shared_folder(rows.sparkSession)}/rowsteward-scratch-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    Folder(rows.sparkSession, path).remove_at_exit()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Folder(rows.sparkSession, path))
+    else:
+        Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

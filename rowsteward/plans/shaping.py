@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -9,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsteward.settings import shuffle_partitions
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column whose expression is not copied into later filters.
@@ -24,8 +27,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def few_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep the cluster busy, whatever the size of the input."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task sketch many splits, so that the number of sketches to merge does not grow with the table."""
+    return rows.coalesce(few_tasks(rows.sparkSession))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that a short one does not leave executors idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -27,6 +27,11 @@ class Folder:
         matches = self._files.globStatus(self._at(f"{folder}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        found = (match.getPath().toString().split("/") for match in self._files.globStatus(self._at(pattern)) or ())
+        return ["/".join(steps[-pattern.count("/") - 1 :]) for steps in found]
+
     def size(self, name: str) -> int:
         return self._files.getContentSummary(self._at(name)).getLength()
 
@@ -46,6 +51,10 @@ class Folder:
             stream.close()
         self.move_in(f"{self.path}/{draft}", name)
 
+    def remove(self) -> None:
+        """Remove this folder. Only for a folder that this run has made."""
+        self._files.delete(self._hadoop_path(self.path), True)
+
     def remove_at_exit(self) -> None:
         """Have this folder removed when the application ends. Only for a folder that this run has made."""
         self._files.deleteOnExit(self._hadoop_path(self.path))

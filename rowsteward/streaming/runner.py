@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rowsteward.plans.checkpoints import scratch_scope
 from rowsteward.settings import STREAM_POLL_SECONDS
 from rowsteward.sources.workspace import Workspace
 
@@ -20,8 +21,13 @@ _WATCH_SECONDS = 5
 
 
 def start_batches(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
-    """Call ``handle`` with every micro-batch and its number."""
-    return _writer(stream, progress).foreachBatch(handle).start()
+    """Call ``handle`` with every micro-batch and its number. The batch's scratch data is removed afterwards."""
+    return _writer(stream, progress).foreachBatch(scratch_scope()(handle)).start()
+
+
+def start_updates(aggregate: DataFrame, progress: str, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    """Keep a streaming aggregate in Spark's state store, and call ``handle`` with the rows that each batch updates."""
+    return _writer(aggregate, progress).outputMode("update").foreachBatch(scratch_scope()(handle)).start()
 
 
 def start_appending(

@@ -1,7 +1,8 @@
 """Writing input tables and comparing results."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -100,6 +101,51 @@ def plan_of(result: DataFrame) -> str:
 
 
 def corrupt(paths: Iterable[Path]) -> None:
-    """Deliberately corrupt some Parquet files, at least one, so that reading any of them would fail."""
-    spoiled = [path.write_bytes(bytes(path.stat().st_size)) for path in paths]
+    """Deliberately corrupt some Parquet files, at least one, so that only reading them would show it."""
+    spoiled = {path: path.stat() for path in paths}
+    for path, status in spoiled.items():
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
     assert spoiled
+
+
+def measured(result: DataFrame, step_name: str, metric: str) -> int:
+    """Run a plan and add up one of Spark's metrics over its steps of one kind."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    steps, total = [execution.executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        name, children = step.getClass().getSimpleName(), step.children()
+        if name == step_name:
+            total += step.metrics().apply(metric).value()
+        elif name == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        steps += map(children.apply, range(children.size()))
+    return total
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    return measured(result, "ShuffleExchangeExec", "shuffleBytesWritten")
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """The rows in the parts of files that a plan could not skip."""
+    return measured(result, "FileSourceScanExec", "numOutputRows")
+
+
+@contextmanager
+def crash_before_commit(table_path: str) -> Iterator[None]:
+    """Expect a job to die when it has written a table's next state but not yet committed it."""
+    commit = StoredTable._commit
+
+    def crash(table: StoredTable, *arguments: object) -> StoredTable:
+        if table.path == table_path:
+            raise RuntimeError("simulated crash")
+        return commit(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(StoredTable, "_commit", crash)
+        yield
