@@ -5,31 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsteward.operators.bloom import BloomFilter
 from rowsteward.operators.ordered import Latest, count_up_to, with_preceding
 from rowsteward.plans.checkpoints import checkpoint_and_measure
 from rowsteward.plans.sampling import slice_sample
 from rowsteward.plans.shaping import union_all
-from rowsteward.plans.sizes import is_broadcast_unasked, is_small, row_bytes
+from rowsteward.plans.sizes import is_broadcast_unasked, is_plain_scan, is_small, row_bytes
 from rowsteward.settings import broadcast_limit
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    few_match: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows``, which may be skewed, to a ``lookup`` with few rows per key.
 
     ``how`` is inner, left, left_semi or left_anti. The lookup is measured before ``rows`` is touched: if it
     fits it is broadcast, and ``rows`` is not shuffled at all. Otherwise the hot keys of ``rows`` are salted.
     They are looked for in ``like`` if that is given: a cheaper DataFrame with about the same keys.
+
+    Semi and anti joins, and others in which ``few_match``, then broadcast a Bloom filter of the lookup if that fits,
+    and shuffle only the rows that pass it.
     """
     keys = list(keys)
     if is_broadcast_unasked(lookup):
         return rows.join(lookup, keys, how)
     limit = broadcast_limit(rows.sparkSession)
     if limit > 0:
-        lookup, size = checkpoint_and_measure(lookup, F.sum(row_bytes(lookup)))
+        lookup, (size, count) = checkpoint_and_measure(lookup, F.array(F.sum(row_bytes(lookup)), F.count("*")))
         if (size or 0) <= limit:
             return rows.join(F.broadcast(lookup), keys, how)
+        keeps_misses = how in ("left", "left_anti")
+        # The rows that miss are found by a second pass, which pays only for a plain scan.
+        is_screened = (few_match or how in ("left_semi", "left_anti")) and (not keeps_misses or is_plain_scan(rows))
+        if is_screened and (bloom := BloomFilter.of(lookup, keys, count, limit)):
+            joined = salted_join(bloom.passing(rows), lookup, keys, how, like)
+            return union_all([joined, bloom.failing(rows)]) if keeps_misses else joined
     return salted_join(rows, lookup, keys, how, like)
 
 
@@ -48,7 +63,8 @@ def salted_join(
     slices = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
     salts = F.when(key_hash.isin(list(hot)), slices[key_hash]).otherwise(1)
     # The source partition separates wholly equal rows. Nothing is random, so a retried task salts alike.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -63,18 +79,27 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
 
 
 def mark_matches(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str, like: DataFrame | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    like: DataFrame | None = None,
+    few_match: bool = False,
 ) -> DataFrame:
     """Add ``flag``: whether ``other`` holds the row's key, however often. Null keys match nothing."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(rows, present, keys, "left", like).select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    marked = lookup_join(rows, present, keys, "left", like, few_match)
+    return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], position: str, has_copies: bool = True
+) -> DataFrame:
     """Give each distinct row the columns of its key's latest version at or before the row's ``position``.
 
     They are null where no version is in force. Rows are never paired with all versions of their key: a
     history that is measured to be small is broadcast and searched, and a larger one is merged in order.
+    Without ``has_copies``, the rows are taken to be distinct already, which saves a shuffle.
     """
     keys = list(keys)
     values = [name for name in versions.columns if name not in (*keys, position)]
@@ -83,11 +108,11 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], positi
     if is_small(rows):
         # A small batch, as in a stream, must not shuffle the histories of all the keys that it lacks.
         needed = packed if is_small(packed) else packed.join(rows.select(*keys), keys, "left_semi")
-        joined = _merge_versions(rows, needed, keys, position)
+        joined = _merge_versions(rows, needed, keys, position, has_copies)
     elif (longest := _longest_history_if_small(versions, keys)) is not None:
-        joined = _search_versions(rows, packed, keys, position, longest)
+        joined = _search_versions(rows.distinct() if has_copies else rows, packed, keys, position, longest)
     else:
-        joined = _merge_versions(rows, packed, keys, position)
+        joined = _merge_versions(rows, packed, keys, position, has_copies)
     return joined.select(*rows.columns, "_in_force.*")
 
 
@@ -103,15 +128,16 @@ def _search_versions(rows: DataFrame, packed: DataFrame, keys: list[str], positi
         .agg(F.sort_array(F.collect_list(F.struct(position, "_version"))).alias("history"))
         .select(*keys, F.col("history")[position].alias("_positions"), F.col("history._version").alias("_versions"))
     )
-    located = rows.distinct().join(F.broadcast(histories), keys, "left")
+    located = rows.join(F.broadcast(histories), keys, "left")
     counted = count_up_to(located, "_passed", F.col("_positions"), F.col(position), longest)
     return counted.withColumn("_in_force", F.get("_versions", F.col("_passed") - 1))
 
 
-def _merge_versions(rows: DataFrame, packed: DataFrame, keys: list[str], position: str) -> DataFrame:
+def _merge_versions(rows: DataFrame, packed: DataFrame, keys: list[str], position: str, has_copies: bool) -> DataFrame:
     timeline = union_all([rows.withColumn("_is_row", F.lit(True)), packed.withColumn("_is_row", F.lit(False))])
     folds = {"_in_force": Latest(F.col("_version"))}
-    return with_preceding(timeline.distinct(), keys, [position, "_is_row"], folds, like=timeline).where("_is_row")
+    unique = timeline.distinct() if has_copies else timeline
+    return with_preceding(unique, keys, [position, "_is_row"], folds, like=timeline).where("_is_row")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

@@ -38,7 +38,7 @@ def update_from(
     rows: DataFrame, source: DataFrame, keys: Sequence[str], assignments: Mapping[str, Column]
 ) -> DataFrame:
     """Assign to the rows whose key occurs in ``source`` and flag them: once, however often it occurs."""
-    return _assign_flagged(mark_matches(rows, source, keys, UPDATED), assignments)
+    return _assign_flagged(mark_matches(rows, source, keys, UPDATED, few_match=True), assignments)
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
@@ -46,6 +46,19 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~is_true(condition))
 
 
+def overwrite_keys(table: DataFrame, writes: DataFrame, keys: Sequence[str], is_removal: Column) -> DataFrame:
+    """The table after ``writes``, each of which sets or removes its key's row. Keys are unique and not null.
+
+    This is a single join, so a table that is bucketed by ``keys`` is read once and not shuffled.
+    """
+    values = F.struct(*(name for name in table.columns if name not in keys))
+    paired = table.select(*keys, values.alias("_old")).join(
+        writes.select(*keys, values.alias("_new"), is_removal.alias("_is_removal")), list(keys), "full"
+    )
+    kept = paired.where(~is_true(F.col("_is_removal"))).withColumn("_row", F.coalesce("_new", "_old"))
+    return kept.select(*keys, "_row.*").select(*table.columns)
+
+
 def survive_truncates(rows: DataFrame, truncates: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The rows written after the last of their scope's ``truncates``. Both have the ``scope`` columns and ``seq``."""
     last = truncates.groupBy(*scope).agg(F.max("seq").alias("truncated_at"))
