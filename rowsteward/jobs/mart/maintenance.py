@@ -1,83 +1,106 @@
 """Jobs that fill the stored mart and keep it current."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rowsteward.jobs.mart.pricing import deltas_at_current_prices, deltas_at_own_prices, lacking_quantity
-from rowsteward.jobs.mart.totals import add_deltas, checked, earlier_starts, opening_mart
-from rowsteward.operators.compare import table_digest
+from rowsteward.jobs.mart.lots import lot_deltas, priced, stale_spans, summed
+from rowsteward.jobs.mart.pricing import lacking_quantity, movements
+from rowsteward.jobs.mart.totals import add_deltas, checked, opening_mart
+from rowsteward.jobs.replication.replay import BEFORE_FEED
+from rowsteward.operators.compare import digest
 from rowsteward.operators.joins import lookup_join
-from rowsteward.plans.checkpoints import checkpoint_and_measure, scratch_table
-from rowsteward.plans.shaping import side_by_side
+from rowsteward.plans.checkpoints import scratch_table, scratch_table_and_measure
+from rowsteward.plans.shaping import side_by_side, union_all
 from rowsteward.sources.inputs import read_table, read_tables, stream_table
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.journal import DELIVERY, Journal
 from rowsteward.streaming.runner import finish, start_batches
 
-Pricing = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 class SalesMart:
-    """The tables ``mart``, ``deltas`` (every priced change, once) and ``quarantine`` in one workspace."""
+    """The table ``mart`` in a workspace, with what it is made from.
+
+    ``sold`` has each product's quantity in the copied sales, ``movements`` every change once and unpriced, and
+    ``lots`` those movements priced and summed. The mart is committed last and names the versions of the others that
+    it holds, so a crash between two writes changes nothing.
+    """
 
     def __init__(self, workspace: Workspace):
-        self.table = workspace.table("mart")
-        self.quarantine = workspace.table("quarantine")
-        self.deltas = Journal(workspace, "deltas", ["seq"])
+        self.table, self.sold, self.lots, self.quarantine = map(workspace.table, ["mart", "sold", "lots", "quarantine"])
+        self.movements = Journal(workspace, "movements", ["seq"], summaries=[F.count("pinned_at").alias("pinned")])
 
-    def fill(self, sales: DataFrame, history: DataFrame) -> None:
-        """Replace the mart with the opening sums. Nothing is committed unless all of them pass the checks.
+    def fill(self, sales: DataFrame, history: DataFrame, position: int | None = None) -> None:
+        """Replace the mart with the opening sums. It stays as it was unless all of them pass the checks.
 
-        A newer copy of the sales holds the changes received so far, so those are ``absorbed`` and never added
-        again. A copy that gives the same opening sums as before cannot hold them, so the next merge adds them.
+        The copied ``sales`` hold the changes up to ``position``, so those are never added, whenever they arrive.
         """
-        opening, absorbed = checked(opening_mart(sales, history)), self.table.notes.get("absorbed", 0)
-        if self.table.exists:
-            opening = scratch_table(opening)
-            old, new = (rows.select("good_name", "sum_before").dropna() for rows in (self.table.read(), opening))
-            if table_digest(old) != table_digest(new):
-                absorbed = self.deltas.head
-        self.table.replace(opening, merged=absorbed, absorbed=absorbed)
+        sold = sales.dropna(subset=["sales_qty"]).groupBy("good_id").agg(F.sum("sales_qty").alias("sales_qty"))
+        _, prices = side_by_side(self.table.spark, lambda: self.sold.replace(sold), lambda: _state_of(history))
+        notes = {"position": BEFORE_FEED if position is None else position, "filled_at": prices.latest, "merged": 0}
+        self.table.replace(checked(opening_mart(self.sold.read(), history)), sold=self.sold.version, **notes)
 
     def fill_if_new(self, sales: DataFrame, history: DataFrame) -> None:
         if not self.table.exists:
             self.fill(sales, history)
 
-    def receive(self, changes: DataFrame, history: DataFrame, pricing: Pricing) -> None:
-        """Price and record the changes that were not received before."""
+    def receive(self, changes: DataFrame, pinned_at: int | None = None) -> None:
+        """Record the changes that are new, to be priced as of ``pinned_at`` or else of their own positions."""
+        moved = movements(changes).distinct().withColumn("pinned_at", F.lit(pinned_at).cast("bigint"))
         side_by_side(
             self.table.spark,
-            lambda: self.deltas.record(pricing(changes, history)),
+            lambda: self.movements.record(moved),
             lambda: self.quarantine.append_missing(lacking_quantity(changes), ["seq"]),
         )
 
-    def merge(self) -> None:
-        """Add everything that has been received since the last merge."""
-        merged, absorbed = self.table.notes["merged"], self.table.notes.get("absorbed", 0)
-        deltas = self.deltas.read(after=merged)
-        if merged > absorbed:
-            # An old delta can start to count only if its name now exists from an earlier position than it did.
-            moved, lowest = checkpoint_and_measure(earlier_starts(self.table.read(), deltas), F.min("start"))
-            if lowest is not None:
-                later = self.deltas.ranges.read(self.deltas.ranges.listing().where(F.col("highest") > lowest))
-                offered = later.where(F.col(DELIVERY).between(absorbed + 1, merged))
-                deltas = deltas.unionByName(lookup_join(offered, moved, ["good_name"], "left_semi"))
-        updated = add_deltas(self.table.read(), deltas, is_new=F.col(DELIVERY) > merged)
-        self.table.replace(checked(updated), merged=self.deltas.head)
+    def merge(self, history: DataFrame) -> None:
+        """Add what has been received since the last merge, and price again what new versions in ``history`` affect."""
+        notes, head, prices = self.table.notes, self.movements.head, _state_of(history).digest
+        has_new_prices = prices != notes.get("prices")
+        if not head or (notes["merged"] == head and not has_new_prices):
+            return
+        pending = self._counted(self.movements.read(after=notes["merged"]))
+        kept = self.lots.read(notes["lots"]) if notes["merged"] else None
+        if kept is not None and has_new_prices:
+            kept, pending = self._retract(kept, pending, history)
+        added = scratch_table(priced(pending, history))
+        self.lots.replace(summed(added if kept is None else added.unionByName(kept)))
+        updated = add_deltas(opening_mart(self.sold.read(notes["sold"]), history), lot_deltas(self.lots.read()))
+        self.table.replace(checked(updated), lots=self.lots.version, merged=head, prices=prices)
 
     def read(self) -> DataFrame:
         return self.table.read().select("good_name", "sum_sale")
 
-
-def mart_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    def _counted(self, recorded: DataFrame) -> DataFrame:
+        """The movements that the copied sales do not hold. After a fill, no current price is older than that fill."""
+        notes, pinned_at = self.table.notes, F.col("pinned_at")
+        current = F.when(pinned_at.isNotNull(), F.greatest(pinned_at, F.lit(notes["filled_at"])))
+        return recorded.where(F.col("seq") > notes["position"]).withColumn("priced_at", F.coalesce(current, "seq"))
+
+    def _retract(self, lots: DataFrame, pending: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take the stale lots out and make their movements pending again. Only files in their span are opened."""
+        extent = F.array(F.min("stale_from"), F.max("stale_to"))
+        stale, (lowest, highest) = scratch_table_and_measure(stale_spans(lots, history), extent)
+        if lowest is None:
+            return lots, pending
+        span, ranges = (F.col("stale_from"), F.col("stale_to")), self.movements.ranges
+        overlaps = (F.col("highest") >= lowest) & (F.col("lowest") <= highest)
+        near = ranges.read(ranges.listing().where(overlaps | (F.col("pinned") > 0)))
+        merged = self._counted(near.where(F.col(DELIVERY) <= self.table.notes["merged"]))
+        again = lookup_join(merged, stale, ["good_id"], few_match=True).where(F.col("priced_at").between(*span))
+        kept = lookup_join(lots, stale, ["good_id"], "left").where(~F.col("first_at").between(*span).eqNullSafe(True))
+        return kept.select(*lots.columns), pending.union(again.select(*pending.columns))
+
+
+def mart_build(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, position: int | None = None
+) -> DataFrame:
     """Fill the sales mart from the copied sales, at opening prices. A second run replaces it.
 
-    If the sales have changed since the last fill, they are taken to hold every change received until now.
+    ``position`` is that of the last change which the copy already holds; by default it holds none. The next job that
+    applies changes adds all later ones, including those that were received before this fill.
     """
     mart = SalesMart(Workspace(spark, output_dir))
-    mart.fill(*read_tables(spark, input_dir, "good_sales", "goods_history"))
+    mart.fill(*read_tables(spark, input_dir, "good_sales", "goods_history"), position)
     return mart.read()
 
 
@@ -102,34 +125,50 @@ def mart_apply_changes(spark: SparkSession, input_dir: str, output_dir: str | No
     Changes without a needed quantity are quarantined, and changes that were applied before are ignored.
     """
     changes = read_table(spark, input_dir, "sale_changes")
-    return _apply(spark, input_dir, output_dir, changes, deltas_at_own_prices).read()
+    return _apply(spark, input_dir, output_dir, changes, at_current_prices=False).read()
 
 
 def mart_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the stored mart current while sales changes arrive, however late or often."""
+    """Keep the stored mart current while sales changes and price versions arrive, however late or often."""
     workspace = Workspace(spark, output_dir)
     mart = SalesMart(workspace)
-    mart.fill_if_new(*read_tables(spark, input_dir, "good_sales", "goods_history"))
+    sales, history = read_tables(spark, input_dir, "good_sales", "goods_history")
+    if mart.table.exists:
+        mart.merge(history)
+    else:
+        mart.fill(sales, history)
 
     def apply_batch(changes: DataFrame, _: int) -> None:
-        mart.receive(changes, read_table(spark, input_dir, "goods_history"), deltas_at_own_prices)
-        mart.merge()
+        mart.receive(changes)
+        mart.merge(read_table(spark, input_dir, "goods_history"))
 
-    finish(start_batches(stream_table(spark, input_dir, "sale_changes"), workspace.progress("mart"), apply_batch))
+    # A version enters as a change without an op, which only sets off a batch.
+    changes, versions = (stream_table(spark, input_dir, name) for name in ("sale_changes", "goods_history"))
+    finish(start_batches(union_all([changes, versions.select("seq")]), workspace.progress("mart"), apply_batch))
     return mart.read()
 
 
 def _apply_one_kind(spark: SparkSession, input_dir: str, output_dir: str | None, op: str) -> DataFrame:
     changes = read_table(spark, input_dir, "sale_changes").where(F.col("op") == op)
-    mart = _apply(spark, input_dir, output_dir, changes, deltas_at_current_prices)
+    mart = _apply(spark, input_dir, output_dir, changes, at_current_prices=True)
     return mart.table.read().select("good_name", "sum_before", "sum_sale")
 
 
 def _apply(
-    spark: SparkSession, input_dir: str, output_dir: str | None, changes: DataFrame, pricing: Pricing
+    spark: SparkSession, input_dir: str, output_dir: str | None, changes: DataFrame, at_current_prices: bool
 ) -> SalesMart:
     sales, history = read_tables(spark, input_dir, "good_sales", "goods_history")
     mart = SalesMart(Workspace(spark, output_dir))
-    side_by_side(spark, lambda: mart.fill_if_new(sales, history), lambda: mart.receive(changes, history, pricing))
-    mart.merge()
+    side_by_side(
+        spark,
+        lambda: mart.fill_if_new(sales, history),
+        lambda: mart.receive(changes, _state_of(history).latest if at_current_prices else None),
+    )
+    mart.merge(history)
     return mart
+
+
+def _state_of(history: DataFrame) -> Row:
+    """The position of the ``latest`` version, and a ``digest`` of all of them."""
+    latest = F.coalesce(F.max("seq"), F.lit(BEFORE_FEED))
+    return history.agg(latest.alias("latest"), digest(history.columns).alias("digest")).first()

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.operators.joins import as_of_join, lookup_join
+from rowsteward.operators.joins import as_of_join
 
 
 def opening_goods(history: DataFrame) -> DataFrame:
@@ -38,28 +38,21 @@ def lacking_quantity(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op").isin("I", "U", "D") & _quantity_change().isNull()).distinct()
 
 
-def deltas_at_current_prices(changes: DataFrame, history: DataFrame) -> DataFrame:
-    """What each distinct change adds to a name, by its product's latest version."""
-    return _deltas(lookup_join(_movements(changes), current_goods(history), ["good_id"]).distinct())
+def movements(changes: DataFrame) -> DataFrame:
+    """The ``quantity`` that each change adds to a product. Repeated changes stay."""
+    # An update is charged to the old product, so moving a sale to another one moves no money.
+    product = F.when(F.col("op") == "I", F.col("new_good_id")).otherwise(F.col("old_good_id"))
+    return changes.select("seq", "op", product.alias("good_id"), _quantity_change().alias("quantity")).dropna()
 
 
 def deltas_at_own_prices(changes: DataFrame, history: DataFrame) -> DataFrame:
     """What each distinct change adds to a name, by the version in force at the change's own position."""
     versions = history.withColumnRenamed("goods_id", "good_id")
-    return _deltas(as_of_join(_movements(changes), versions, ["good_id"], "seq").dropna(subset=["good_name"]))
+    priced = as_of_join(movements(changes), versions, ["good_id"], "seq").dropna(subset=["good_name"])
+    delta = F.col("good_price") * F.col("quantity").cast("decimal(10,0)")
+    return priced.select("seq", "good_name", "op", delta.alias("delta"))
 
 
 def _quantity_change() -> Column:
     op, old, new = F.col("op"), F.col("old_sales_qty").cast("bigint"), F.col("new_sales_qty").cast("bigint")
     return F.when(op == "I", new).when(op == "D", -old).when(op == "U", new - old)
-
-
-def _movements(changes: DataFrame) -> DataFrame:
-    # An update is charged to the old product, so moving a sale to another one moves no money.
-    product = F.when(F.col("op") == "I", F.col("new_good_id")).otherwise(F.col("old_good_id"))
-    return changes.select("seq", "op", product.alias("good_id"), _quantity_change().alias("quantity")).dropna()
-
-
-def _deltas(priced: DataFrame) -> DataFrame:
-    delta = F.col("good_price") * F.col("quantity").cast("decimal(10,0)")
-    return priced.select("seq", "good_name", "op", delta.alias("delta"))

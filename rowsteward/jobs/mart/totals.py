@@ -5,7 +5,7 @@ row carries ``since_seq``, the position from which its name exists, and its sum
 there on. A late insert can move that position back, and earlier updates and deletes then count after all.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.jobs.mart.pricing import opening_goods, value_by_name
@@ -24,31 +24,12 @@ def opening_mart(sales: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def counted_deltas(mart: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The deltas whose name exists at their position. ``was_counted`` tells if it did in ``mart`` alone.
-
-    Inserts always count, so only updates and deletes are looked up.
-    """
+    """The deltas whose name exists at their position. Inserts always count, so only the others are looked up."""
     is_insert = F.col("op") == "I"
-    starts = union_all(
-        [
-            mart.select("good_name", "since_seq", F.col("since_seq").alias("was_since_seq")),
-            deltas.where(is_insert).select("good_name", F.col("seq").alias("since_seq")),
-        ]
-    )
-    names = starts.groupBy("good_name").agg(*(F.min(name).alias(name) for name in ("since_seq", "was_since_seq")))
-    corrections = (
-        lookup_join(deltas.where(~is_insert), names, ["good_name"])
-        .where(F.col("seq") >= F.col("since_seq"))
-        .select(*deltas.columns, (F.col("seq") >= F.col("was_since_seq")).eqNullSafe(True).alias("was_counted"))
-    )
-    return deltas.where(is_insert).withColumn("was_counted", F.lit(True)).union(corrections)
-
-
-def earlier_starts(mart: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The names that ``deltas`` create, or show to have existed earlier, each with its new ``start``."""
-    starts = deltas.where(F.col("op") == "I").groupBy("good_name").agg(F.min("seq").alias("start"))
-    is_earlier = F.col("since_seq").isNull() | (F.col("start") < F.col("since_seq"))
-    return starts.join(mart, "good_name", "left").where(is_earlier).select("good_name", "start")
+    starts = mart.select("good_name", "since_seq").union(deltas.where(is_insert).select("good_name", "seq"))
+    names = starts.groupBy("good_name").agg(F.min("since_seq").alias("since_seq"))
+    corrections = lookup_join(deltas.where(~is_insert), names, ["good_name"]).where(F.col("seq") >= F.col("since_seq"))
+    return deltas.where(is_insert).union(corrections.select(*deltas.columns))
 
 
 def condensed(mart: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -64,14 +45,9 @@ def condensed(mart: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
-def add_deltas(mart: DataFrame, deltas: DataFrame, is_new: Column | None = None) -> DataFrame:
-    """The mart's next state. ``sum_before`` stays each name's opening sum, and is null for a created name.
-
-    Deltas that fail ``is_new`` were offered before; they are added only if their name did not exist then.
-    """
+def add_deltas(mart: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The mart's next state. ``sum_before`` stays each name's opening sum, and is null for a created name."""
     counted = counted_deltas(mart, deltas)
-    if is_new is not None:
-        counted = counted.where(is_new | ~F.col("was_counted"))
     entries = union_all(
         [
             mart.select("good_name", "since_seq", "sum_sale", "sum_before"),

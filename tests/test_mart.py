@@ -1,4 +1,5 @@
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -126,7 +127,8 @@ def test_a_rebuild_from_newer_sales_does_not_count_old_changes_again(spark, tmp_
 
     five, one = change(10, "I", 2, new=(1, 5)), change(20, "I", 3, new=(1, 1))
     older, newer = folder("older", 10, five), folder("newer", 15, five, one)
-    steps = [(mart_build, older), (mart_apply_changes, older)] * 2 + [(mart_build, newer), (mart_apply_changes, newer)]
+    steps = [(mart_build, older), (mart_apply_changes, older)] * 2
+    steps += [(partial(mart_build, position=10), newer), (mart_apply_changes, newer)]
     assert [job(spark, inputs, output).first().sum_sale for job, inputs in steps] == [10, 15, 10, 15, 15, 16]
 
 
