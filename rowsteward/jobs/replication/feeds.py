@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsteward.jobs.replication.plain_replica import PlainReplica
 from rowsteward.jobs.replication.replay import (
     SALE,
     SALE_KEY,
@@ -14,7 +15,6 @@ from rowsteward.jobs.replication.replay import (
     position_before,
     replay,
 )
-from rowsteward.jobs.replication.replica import SalesReplica
 from rowsteward.operators.compare import digest, keyed_difference
 from rowsteward.operators.ordered import number_rows
 from rowsteward.plans.checkpoints import checkpoint_and_measure
@@ -24,20 +24,23 @@ from rowsteward.sources.inputs import read_table, read_tables
 from rowsteward.sources.workspace import Workspace
 
 
-def apply_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_changes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, schema: str | None = None
+) -> DataFrame:
     """Merge a batch of inserts, updates, deletes and truncates into the stored sales table.
 
     The first run starts from ``good_sales``. Changes with an unknown op or without a sales_id go to
     ``quarantine``. The previous state stays readable, and a batch that was applied before changes nothing.
+    Any session finds the table in the catalog as ``<schema>.sales``; by default the schema is named after the folder.
     """
     sales, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
     workspace = Workspace(spark, output_dir)
-    replica = SalesReplica(workspace)
+    replica = PlainReplica(workspace, schema)
     unusable = changes.where(~(is_row_change() | is_truncate())).distinct()
     side_by_side(
         spark,
         lambda: workspace.table("quarantine").append_missing(unusable, ["seq"]),
-        lambda: replica.merge(changes) if replica.table.exists else replica.start_from_copy(sales, changes),
+        lambda: replica.apply(sales, changes),
     )
     return replica.table.read()
 

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.times import seconds_between
+from rowsteward.jobs.replication.plain_replica import PlainReplica
 from rowsteward.jobs.replication.replay import SALE_KEY, SALE_VALUES, final_sales, position_before
-from rowsteward.jobs.replication.replica import SalesReplica
 from rowsteward.plans.shaping import union_all
-from rowsteward.sources.catalog import as_view
 from rowsteward.sources.inputs import read_tables
-from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.workspace import Workspace
 
 
@@ -21,25 +19,20 @@ def replica_status(
     output_dir: str | None = None,
     *,
     replayed_before: datetime = datetime(2023, 6, 15, tzinfo=UTC),
-    view: str = "sales_replica",
+    schema: str | None = None,
 ) -> DataFrame:
     """Store a replica of the sales as of a moment, read it back, and tell per shop how far it is behind its source.
 
-    The replica is the table ``sales``, with the ``position`` that it has reached in its notes, and SQL users find
-    it as ``view``. A later run merges into it whatever has arrived since, and never moves it back.
+    The replica is the catalog table ``<schema>.sales``, with the ``position`` that it has reached as a property. By
+    default the schema is named after the output folder. A later run merges in whatever has arrived since, and never
+    moves the replica back.
     """
     sales, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
-    workspace = Workspace(spark, output_dir)
-    replica = SalesReplica(workspace)
+    replica = PlainReplica(Workspace(spark, output_dir), schema)
     position = position_before(changes, replayed_before)
     position = max(position, replica.table.notes.get("position", position))
-    replayed = changes.where(F.col("seq") <= position)
-    if replica.table.exists:
-        replica.merge(replayed, position=position)
-    else:
-        replica.start_from_copy(sales, replayed, position=position)
-    stored = StoredTable(spark, replica.table.path)
-    return lag_by_shop(as_view(stored.read(), view), stored.notes["position"], sales, changes)
+    replica.apply(sales, changes.where(F.col("seq") <= position), position=position)
+    return lag_by_shop(replica.table.read(), position, sales, changes)
 
 
 def lag_by_shop(replica: DataFrame, position: int, sales: DataFrame, changes: DataFrame) -> DataFrame:

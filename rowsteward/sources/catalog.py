@@ -1,7 +1,7 @@
 """Naming stored data in Spark's catalog. All tables are external: dropping one leaves its files."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,6 +53,24 @@ class Schema:
                 f"LOCATION {_text(location)} TBLPROPERTIES ({_text(_ATTACHED_TO)} = {_text(_fingerprint(location))})"
             )
 
+    def attach_bucketed(
+        self, table: str, owner: str, location: str, columns: StructType, keys: Sequence[str], buckets: int
+    ) -> None:
+        """Give bucketed files a name, or switch it over to them in one step. Fails if it is not that ``owner``'s."""
+        if self.names(table, owner):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_text(location)}")
+            return
+        listed = ", ".join(map(_identifier, keys))
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(table)} ({columns.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {buckets} BUCKETS "
+            f"LOCATION {_text(location)} TBLPROPERTIES ({_text(_ATTACHED_TO)} = {_text(_fingerprint(owner))})"
+        )
+
+    def set_properties(self, table: str, properties: Mapping[str, object]) -> None:
+        listed = ", ".join(f"{_text(name)} = {_text(str(value))}" for name, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({listed})")
+
     def add_partitions(self, table: str, column: str, values: Sequence[str]) -> None:
         """Register one partition per value, whether or not it holds files yet."""
         partitions = " ".join(f"PARTITION ({_identifier(column)} = {_text(value)})" for value in values)

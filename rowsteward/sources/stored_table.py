@@ -127,13 +127,13 @@ class StoredTable:
             return rows
         return rows.join(self.read().select(*keys), list(keys), "left_anti").select(*rows.columns)
 
-    def adopt(self, source: str | None, schema: StructType, *, append: bool) -> None:
+    def adopt(self, source: str | None, schema: StructType, *, append: bool, **notes: Any) -> None:
         """Commit a Parquet folder that this run has just written elsewhere; None stands for no rows."""
         parts = list(self._current.parts) if append else []
         if source:
             parts.append(self._new_part())
             self._folder.move_in(source, parts[-1])
-        self._commit(schema, parts, {})
+        self._commit(schema, parts, notes)
 
     @property
     def _schema(self) -> StructType:

@@ -151,7 +151,9 @@ def test_a_replica_is_read_without_its_job_and_compared_shop_by_shop(spark, as_i
         ("a", 499, 499, 1, 1, 1, 3, 2 * 86_400), ("new", 0, 0, 0, 0, 0, 1, 0), ("quiet", 1, 1, 0, 0, 0, 0, 0)
     ]
     deliver(inputs, sale_changes=[change(9, "D", 5)])
-    later = replica_status(spark, inputs, output, replayed_before=at("2024-01-01"))
+    later = replica_status(spark, inputs, output, replayed_before=at("2024-01-01"), schema="standby")
     assert rows_of(later)[0] == ("a", 498, 498, 0, 0, 0, 0, 0)
     replica = stored(spark, output, "sales")
-    assert (replica.notes["position"], replica.read().count(), spark.table("sales_replica").count()) == (23, 499, 499)
+    other = spark.newSession()
+    assert (replica.notes["position"], replica.read().count(), other.table("standby.sales").count()) == (23, 499, 499)
+    assert other.sql("SHOW TBLPROPERTIES standby.sales (position)").first().value == "23"
