@@ -24,6 +24,18 @@ def replayed(changes: str = "true", copy: str = "true") -> str:
     )"""
 
 
+def repairs_of(replica: str) -> str:
+    """What must be done to a replica to make it the final sales."""
+    return f"""
+        SELECT shop, sales_id,
+               CASE WHEN r.shop IS NULL THEN 'insert' WHEN s.shop IS NULL THEN 'delete' ELSE 'update' END
+               AS repair_kind, s.good_id, s.sales_time, s.sales_qty
+        FROM {replica} r FULL JOIN {replayed()} s USING (shop, sales_id)
+        WHERE r.shop IS NULL OR s.shop IS NULL OR r.good_id IS DISTINCT FROM s.good_id
+           OR r.sales_time IS DISTINCT FROM s.sales_time OR r.sales_qty IS DISTINCT FROM s.sales_qty
+    """
+
+
 def _position(day: str) -> str:
     return f"(SELECT max(seq) FROM sale_changes WHERE committed_at < TIMESTAMPTZ '{day} 00:00:00+00')"
 
@@ -130,3 +142,13 @@ SELECT shop, (SELECT count(*) FROM replica WHERE shop = s.shop) AS replica_rows,
                  - (SELECT epoch_us(min(committed_at)) FROM pending WHERE shop = s.shop)) // 1000000, 0) AS lag_s
 FROM (SELECT shop FROM good_sales UNION SELECT shop FROM sale_changes) s
 """
+
+COPY_REPAIRS_SQL = repairs_of("good_sales")
+
+PRODUCT_AND_TIME_LOOKUPS_SQL = f"""
+WITH sales AS ({FINAL_SALES_SQL}),
+in_range AS (FROM sales WHERE sales_time >= '2023-02-25 00:00:00+00' AND sales_time < '2023-03-05 00:00:00+00')
+SELECT 'product' AS lookup_name, * FROM sales WHERE good_id = 2
+UNION ALL SELECT 'time', * FROM in_range
+UNION ALL SELECT 'both', * FROM in_range WHERE good_id = 2
+"""
