@@ -206,3 +206,22 @@ WHERE NOT regexp_matches(concat(flight_no, departure_airport, arrival_airport, s
   AND epoch_us(scheduled_departure) % 1000000 = 0 AND epoch_us(scheduled_arrival) % 1000000 = 0
   AND coalesce(epoch_us(actual_departure), 0) % 1000000 = 0 AND coalesce(epoch_us(actual_arrival), 0) % 1000000 = 0
 """
+
+CHANGED_MONTHS_SQL = f"""
+WITH marked AS (
+    SELECT *, {_MONTH} AS old_month,
+           coalesce(status = 'Cancelled' AND scheduled_departure < '2017-07-01 00:00:00+05', false) AS is_deleted,
+           coalesce(status = 'Delayed' AND old_month = '2017-10', false) AS is_postponed
+    FROM flights
+),
+changed AS (
+    SELECT coalesce({_MONTH}, 'none') AS departure_month, * FROM (
+        SELECT * REPLACE (scheduled_departure + to_hours(576 * is_postponed::INT) AS scheduled_departure,
+                          scheduled_arrival + to_hours(576 * is_postponed::INT) AS scheduled_arrival)
+        FROM marked
+    )
+),
+touched AS (SELECT unnest([old_month, departure_month]) FROM changed WHERE is_deleted OR is_postponed)
+SELECT * EXCLUDE (old_month, is_deleted, is_postponed), departure_month IN (FROM touched) AS is_rewritten
+FROM changed WHERE NOT is_deleted
+"""

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.arrays import comma_list
@@ -79,6 +79,11 @@ def with_month(flights: DataFrame, zone: str) -> DataFrame:
     return flights.select(month_label(DEPARTURE, zone).alias(MONTH), "*")
 
 
+def month_or_none(zone: str) -> Column:
+    """The month of departure, or "none" for a flight without one."""
+    return F.coalesce(month_label(DEPARTURE, zone), F.lit("none"))
+
+
 def monthly_table(workspace: Workspace, name: str) -> StoredTable:
     """Every task writes its own rows to their months, so nothing is shuffled and no month is one task's work."""
     return workspace.table(name, partition_by=[MONTH], layout=lambda rows: rows.sortWithinPartitions(MONTH, DEPARTURE))
