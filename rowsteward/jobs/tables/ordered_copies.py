@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.times import instant
 from rowsteward.jobs.replication.replay import SALE
+from rowsteward.operators.curves import curve_clustered
 from rowsteward.operators.ordered import number_rows
 from rowsteward.plans.shaping import union_all
+from rowsteward.plans.sizes import estimated_bytes
 from rowsteward.sources.inputs import read_table, row_origin
 from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.workspace import Workspace
@@ -22,6 +24,8 @@ from rowsteward.sources.workspace import Workspace
 # Spark pads the partition number in a file name to five digits, so more files would not sort by name.
 _MOST_ORDERED_FILES = 100_000
 
+_FILE_BYTES = 128 << 20
+
 
 def clustered_lookup(
     spark: SparkSession,
@@ -35,8 +39,39 @@ def clustered_lookup(
     """Store the sales ordered by shop and time, and look up a shop, a time range, and both, in that copy."""
     sales = clustered(read_table(spark, input_dir, "good_sales"), ["shop", "sales_time"])
     copy = Workspace(spark, output_dir).table("sales_by_shop_and_time").replace(sales).read()
+    return _lookups(copy, shop, (F.col("sales_time") >= instant(start)) & (F.col("sales_time") < instant(end)))
+
+
+def curve_lookup(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    shop: str = "shop-00001",
+    start: datetime = datetime(2023, 2, 1, tzinfo=UTC),
+    end: datetime = datetime(2023, 2, 8, tzinfo=UTC),
+    fewest_files: int = 64,
+    reuse_copy: bool = False,
+) -> DataFrame:
+    """Store the sales along a Hilbert curve of shop and time, so that a lookup on either key skips most files.
+
+    Answers the same lookups as ``clustered_lookup``, whose sorted copy can skip nothing for a time range alone. With
+    ``reuse_copy``, the copy that is already in the output folder is read as it is.
+    """
+    copy = Workspace(spark, output_dir).table("sales_along_curve")
+    if not reuse_copy:
+        sales = read_table(spark, input_dir, "good_sales")
+        files = max(fewest_files, estimated_bytes(sales) // _FILE_BYTES)
+        # Spark's default encoding of a timestamp has no statistics to skip by, so the time is stored as a number.
+        micros = F.unix_micros("sales_time").alias("sales_micros")
+        copy.replace(curve_clustered(sales, ["shop", "sales_time"], files).select("*", micros).drop("sales_time"))
+    micros, first, after = F.col("sales_micros"), F.unix_micros(instant(start)), F.unix_micros(instant(end))
+    rows = copy.read().withColumn("sales_time", F.timestamp_micros(micros))
+    return _lookups(rows, shop, (micros >= first) & (micros < after))
+
+
+def _lookups(copy: DataFrame, shop: str, in_range: Column) -> DataFrame:
     in_shop = F.col("shop") == shop
-    in_range = (F.col("sales_time") >= instant(start)) & (F.col("sales_time") < instant(end))
     lookups = {"first_key": in_shop, "second_key": in_range, "both_keys": in_shop & in_range}
     return union_all(
         copy.where(wanted).select(F.lit(name).alias("lookup_name"), *SALE) for name, wanted in lookups.items()
