@@ -12,6 +12,8 @@ from rowsteward.sources.workspace import Workspace
 
 DEFAULT_SHARDS = 16
 
+_MOST_LISTED_FILES = 5000
+
 
 class InvertedIndex:
     """Rows that are found by a text ``key``: one folder per hash shard of it, and sorted within each file.
@@ -49,23 +51,56 @@ class InvertedIndex:
         return rows.hint("rebalance", self._key).sortWithinPartitions("shard", self._key)
 
 
+class StaleIndex(Exception):
+    """The documents are no longer those that an index was built from."""
+
+
+class DocumentIndex(InvertedIndex):
+    """An index whose rows name their documents' ``file``. The files that it covers are listed in a table beside it."""
+
+    def __init__(self, workspace: Workspace, name: str = "postings", key: str = "lexeme"):
+        super().__init__(workspace, name, key)
+        self._files = workspace.table(f"{name}_files")
+
+    def rebuild(self, rows: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
+        self._files.adopt(None, rows.select("file").schema, append=False, listed=self.table.version)
+        super().rebuild(rows, shards)
+        self._list_files()
+
+    def add(self, rows: DataFrame, **notes: Any) -> None:
+        super().add(rows, **notes)
+        self._list_files()
+
+    def unindexed(self, scan: DataFrame, path: str) -> DataFrame:
+        """The documents of a scan of ``path`` whose files are new, renamed or rewritten, or gave no rows."""
+        unknown = scan.sparkSession.read.format("binaryFile").load(path).select(_file().alias("file"))
+        return fetch(scan, self._files.missing(unknown, ["file"]).distinct(), ["file"])
+
+    def _list_files(self) -> None:
+        added = self.table.written_after(self._files.notes.get("listed", 0))
+        self._files.append(added.select("file").distinct(), listed=self.table.version)
+
+
 def located_texts(scan: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of a scan of documents, and a hash of the name of each one's ``file``."""
+    """The ``doc_id`` and ``text`` of a scan of documents, and a number that stands for each one's ``file``."""
     return scan.select("doc_id", _file().alias("file"), "text")
 
 
-def fetch_matches(scan: DataFrame, hits: DataFrame, lexeme_count: int, *aggregates: Column) -> DataFrame:
-    """Given the postings of some lexemes, the documents that have all of them, with aggregates over their hits.
+def fetch(scan: DataFrame, matches: DataFrame, keys: Sequence[str] = ("file", "doc_id")) -> DataFrame:
+    """The documents that ``matches`` names, with its other columns.
 
-    One number per file with a match is collected. The other files are dropped while the scan is planned.
+    If they lie in few files, those files' numbers are collected and the others are dropped while the scan is planned.
     """
-    found = hits.groupBy("doc_id", "file").agg(F.size(F.collect_set("lexeme")).alias("found"), *aggregates)
-    matches, files = checkpoint_and_measure(found.where(F.col("found") == lexeme_count), F.collect_set("file"))
-    return lookup_join(scan.where(_file().isin(files)), matches.drop("file", "found"), ["doc_id"])
+    matches, spread = checkpoint_and_measure(matches, F.approx_count_distinct("file"))
+    located = scan.withColumn("file", _file())
+    if spread <= _MOST_LISTED_FILES:
+        files = [row.file for row in matches.select("file").distinct().collect()] if spread else []
+        located = located.where(F.col("file").isin(files))
+    return lookup_join(located, matches, keys, few_match=True)
 
 
 def _file() -> Column:
-    return F.hash("_metadata.file_name")
+    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
 
 
 def _shard(key: Column, shards: int) -> Column:

@@ -1,10 +1,12 @@
 """Search by simple lexemes. A document matches a term if it has all of the term's lexemes, and there are any."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.lexemes import lexemes
-from rowsteward.jobs.search.index import DEFAULT_SHARDS, InvertedIndex, fetch_matches, located_texts
+from rowsteward.jobs.search.index import DEFAULT_SHARDS, DocumentIndex, fetch, located_texts
+from rowsteward.operators import bitmaps
+from rowsteward.plans.shaping import evaluate_once
 from rowsteward.sources.inputs import read_table, spread, stream_table, table_path
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.runner import finish, start_batches
@@ -24,22 +26,20 @@ def text_lexemes(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def text_match(spark: SparkSession, input_dir: str, *, term: str = DEFAULT_TERM) -> DataFrame:
     """Flag every document that matches a search term, without an index. Null text gives a null flag."""
-    wanted = term_lexemes(spark, term)
-    text = F.col("text")
-    # A word contains its lexeme up to a final "y", so most texts are ruled out without being split into words.
-    may_match = F.lower(text).contains(max(wanted, key=len).removesuffix("y")) if wanted else F.lit(False)
-    has_all = F.size(F.array_except(F.lit(wanted).cast("array<string>"), lexemes(text))) == 0
     documents = spread(read_table(spark, input_dir, "documents"), "doc_id")
-    return documents.select("doc_id", F.when(text.isNotNull(), may_match & has_all).alias("is_match"))
+    return documents.select("doc_id", _has_all(term_lexemes(spark, term)).alias("is_match"))
 
 
 def postings_build(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
-    """Build and store an inverted index over all documents. A second run replaces it."""
-    index = InvertedIndex(Workspace(spark, output_dir))
+    """Build and store an inverted index over all documents. A second run replaces it.
+
+    A lexeme's documents are stored as blocks of ids: bitmaps where it is common, and short lists where it is rare.
+    """
+    index = DocumentIndex(Workspace(spark, output_dir))
     index.rebuild(postings(spread(located_texts(read_table(spark, input_dir, "documents")), "doc_id")), shards)
-    return index.read().drop("file")
+    return bitmaps.unpack(index.read(), "doc_id").drop("file")
 
 
 def postings_search(
@@ -53,14 +53,21 @@ def postings_search(
 ) -> DataFrame:
     """Index the documents, find the matches for a term in that index and fetch their rows.
 
-    With ``reuse_index``, the index that is already in the output folder is searched as it is.
+    The blocks of the term's lexemes are intersected, and each fetched text is checked again. With ``reuse_index``,
+    the index that is already in the output folder is searched as it is, and files that it does not cover are scanned.
     """
     documents = read_table(spark, input_dir, "documents")
-    index = InvertedIndex(Workspace(spark, output_dir))
+    index = DocumentIndex(Workspace(spark, output_dir))
     if not reuse_index:
         index.rebuild(postings(spread(located_texts(documents), "doc_id")), shards)
     wanted = term_lexemes(spark, term)
-    return fetch_matches(documents, index.lookup(wanted), len(wanted)).select("doc_id", "lang", "source", "text")
+    common = bitmaps.intersect(index.lookup(wanted), len(wanted), within=["file"])
+    candidates = fetch(documents, bitmaps.unpack(common, "doc_id"))
+    if reuse_index:
+        candidates = candidates.unionByName(index.unindexed(documents, table_path(input_dir, "documents")))
+    # A plain filter would be pushed below the join, to every text of a file.
+    checked = evaluate_once(candidates, "is_match", _has_all(wanted))
+    return checked.where("is_match").select("doc_id", "lang", "source", "text")
 
 
 def postings_stream(
@@ -68,7 +75,7 @@ def postings_stream(
 ) -> DataFrame:
     """Keep the inverted index current while documents arrive. Returns each lexeme's count and range of documents."""
     workspace = Workspace(spark, output_dir)
-    index = InvertedIndex(workspace)
+    index = DocumentIndex(workspace)
     documents = located_texts(stream_table(spark, input_dir, "documents"))
     index.start_empty(postings(documents), shards)
 
@@ -77,16 +84,26 @@ def postings_stream(
             index.add(postings(spread(batch, "doc_id")), last_batch=batch_id)
 
     finish(start_batches(documents, workspace.progress("postings"), add_batch))
-    return index.read().groupBy("lexeme").agg(
+    return bitmaps.unpack(index.read(), "doc_id").groupBy("lexeme").agg(
         F.count("*").alias("doc_count"), F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")
     )
 
 
 def postings(documents: DataFrame) -> DataFrame:
-    """Distinct pairs of ``lexeme`` and located document. Repeats within a text are dropped inside its row."""
-    return documents.select(F.explode(lexemes(F.col("text"))).alias("lexeme"), "doc_id", "file")
+    """The blocks of document ids per ``lexeme`` and ``file``. Repeats within a text are dropped inside its row."""
+    pairs = documents.select(F.explode(lexemes(F.col("text"))).alias("lexeme"), "file", "doc_id")
+    return bitmaps.pack(pairs, ["lexeme", "file"], "doc_id")
 
 
 def term_lexemes(spark: SparkSession, term: str) -> list[str]:
     """A search term's lexemes, by the very expression that is applied to documents."""
     return spark.sql("SELECT :term AS term", args={"term": term}).select(lexemes(F.col("term"))).first()[0]
+
+
+def _has_all(wanted: list[str]) -> Column:
+    """Whether ``text`` has all of some lexemes, and there are any. Null for a null text."""
+    text = F.col("text")
+    # A word contains its lexeme up to a final "y", so most texts are ruled out without being split into words.
+    may_match = F.lower(text).contains(max(wanted, key=len).removesuffix("y")) if wanted else F.lit(False)
+    has_all = F.size(F.array_except(F.lit(wanted).cast("array<string>"), lexemes(text))) == 0
+    return F.when(text.isNotNull(), may_match & has_all)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.arrays import comma_list
 from rowsteward.functions.english import tokens, with_lexemes
-from rowsteward.jobs.search.index import DEFAULT_SHARDS, InvertedIndex, fetch_matches, located_texts
+from rowsteward.jobs.search.index import DEFAULT_SHARDS, DocumentIndex, InvertedIndex, StaleIndex, fetch, located_texts
 from rowsteward.jobs.search.simple import DEFAULT_TERM
-from rowsteward.sources.inputs import read_table, spread
+from rowsteward.sources.inputs import read_table, spread, table_path
 from rowsteward.sources.workspace import Workspace
 
 
@@ -24,22 +24,27 @@ def text_search_stemmed(
 
     E-mail addresses, URLs, paths and numbers can be searched as well. ``matched_words`` lists the forms in
     which the document has the term. A term of stop words alone matches nothing. With ``reuse_index``, the
-    index that is already in the output folder is searched as it is.
+    index that is already in the output folder is searched as it is, and refused if it lacks some of the documents.
 
     The index has two tables: ``tokens`` leads from a token to its documents, and ``vocabulary`` from a lexeme
     to its tokens. So each word is stemmed once, however many documents have it.
     """
     documents = read_table(spark, input_dir, "documents")
     workspace = Workspace(spark, output_dir)
-    postings, vocabulary = InvertedIndex(workspace, "tokens", key="token"), InvertedIndex(workspace, "vocabulary")
+    postings, vocabulary = DocumentIndex(workspace, "tokens", key="token"), InvertedIndex(workspace, "vocabulary")
     if not reuse_index:
         postings.rebuild(tokens(spread(located_texts(documents), "doc_id"), "text"), shards)
         vocabulary.rebuild(with_lexemes(postings.read().select("token").distinct()), shards)
+    elif not tokens(postings.unindexed(documents, table_path(input_dir, "documents")), "text").isEmpty():
+        raise StaleIndex(f"Document files were added or changed since the index in {workspace.path} was built")
     wanted = _term_lexemes(spark, term, vocabulary)
     # The stemmer takes off a fixed set of endings, so a lexeme has a bounded number of forms.
     forms = vocabulary.lookup(wanted)
     hits = postings.lookup([row.token for row in forms.collect()]).join(forms, "token")
-    matches = fetch_matches(documents, hits, len(wanted), comma_list(F.collect_set("token")).alias("matched_words"))
+    found = hits.groupBy("file", "doc_id").agg(
+        F.size(F.collect_set("lexeme")).alias("found"), comma_list(F.collect_set("token")).alias("matched_words")
+    )
+    matches = fetch(documents, found.where(F.col("found") == len(wanted)))
     return matches.select("doc_id", "lang", "source", "matched_words", "text")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rowsteward.functions.english import tokens, with_lexemes
 from rowsteward.functions.lexemes import lexemes
 from rowsteward.functions.stemming import with_stems
-from rowsteward.jobs.search.simple import postings_build, postings_search, text_lexemes, text_match
+from rowsteward.jobs.search import index
+from rowsteward.jobs.search.index import StaleIndex
+from rowsteward.jobs.search.simple import postings_build, postings_search, postings_stream, text_lexemes, text_match
 from rowsteward.jobs.search.stemmed import text_search_stemmed
 from rowsteward.jobs.tables.generators import random_orders
 from rowsteward.sources.inputs import read_table
@@ -95,7 +97,7 @@ def test_a_rebuild_replaces_the_index_and_a_search_opens_one_shard(spark, odd_di
     deliver(inputs, documents=[(1, "things and other words here")])
     assert rows_of(postings_build(spark, inputs, output)) == [("here", 1), ("other", 1), ("thing", 1), ("word", 1)]
     # All files without the lexeme are deliberately corrupted, so reading one would fail.
-    for path in Path(output).rglob("*.parquet"):
+    for path in Path(output, "postings").rglob("*.parquet"):
         if b"thing" not in path.read_bytes():
             path.write_bytes(bytes(path.stat().st_size))
     assert rows_of(postings_search(spark, inputs, output, reuse_index=True), "doc_id") == [(1,)]
@@ -129,3 +131,30 @@ def test_a_search_opens_only_the_document_files_with_a_match(spark, inputs, outp
     corrupt(Path(inputs).rglob("delivery-00[02].parquet"))
     found = search(spark, inputs, output, term="rare", reuse_index=True)
     assert rows_of(found, "doc_id", "text") == [(1, "a rare word")]
+
+
+def test_a_reused_index_never_misses_renamed_new_or_rewritten_files(spark, inputs, output):
+    for number, text in enumerate(["rare words", "rare words too", "plain", "rare words that go"]):
+        deliver(inputs, documents=[(number, text)])
+    postings_build(spark, inputs, output, shards=2)
+    text_search_stemmed(spark, inputs, output, shards=2)
+    deliver(deliver(inputs, documents=[(3, "rewritten")]), documents=[(9, "new rare words")])
+    folder = Path(inputs, "documents.parquet")
+    (folder / "delivery-004.parquet").replace(folder / "delivery-003.parquet")
+    (folder / "delivery-000.parquet").rename(folder / "renamed.parquet")
+    found = postings_search(spark, inputs, output, term="rare word", reuse_index=True)
+    assert rows_of(found, "doc_id") == [(0,), (1,), (9,)]
+    with pytest.raises(StaleIndex):
+        text_search_stemmed(spark, inputs, output, term="rare", reuse_index=True)
+
+
+def test_several_words_are_found_in_dense_and_sparse_blocks_of_a_streamed_index(spark, monkeypatch, inputs, output):
+    def text(doc_id: int) -> str:
+        return " ".join(word for word, step in (("even", 2), ("third", 3), ("seldom", 1001)) if doc_id % step == 0)
+
+    for ids in (range(-9000, 20_000), range(20_000, 50_000)):
+        postings_stream(spark, deliver(inputs, documents=[(doc_id, text(doc_id)) for doc_id in ids]), output, shards=2)
+    monkeypatch.setattr(index, "_MOST_LISTED_FILES", 1)
+    for term, step in (("even third", 6), ("third seldom even", 6006)):
+        found = postings_search(spark, inputs, output, term=term, reuse_index=True).select("doc_id")
+        assert rows_of(found) == [(doc_id,) for doc_id in range(-9000, 50_000) if doc_id % step == 0]
