@@ -1,11 +1,11 @@
-"""A stored copy of the sales table that changes can be merged into."""
+"""A stored copy of the sales table for streams, to which each small batch of changes is only appended."""
 
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from rowsteward.jobs.replication.replay import BEFORE_FEED, SALE, SALE_KEY, SALE_VALUES, writes_after, writes_of_changes
-from rowsteward.sources.stored_table import StoredTable
+from rowsteward.sources.stored_table import StoredTable, Transform
 from rowsteward.sources.upserts import UpsertRule, latest_by
 from rowsteward.sources.workspace import Workspace
 
@@ -20,9 +20,10 @@ class SalesReplica:
     undo them. ``extra`` columns are SQL expressions over ``seq``, the position of a row's latest write.
     """
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, layout: Transform | None = None):
         self._workspace = workspace
-        self.table = workspace.table("sales")
+        self._layout = layout
+        self.table = workspace.table("sales", layout=layout)
 
     def start_empty(self, changes: DataFrame, *extra: str, **notes: Any) -> None:
         self._define(extra).create(writes_of_changes(changes).schema, **notes)
@@ -44,5 +45,5 @@ class SalesReplica:
             truncate="sales_id IS NULL",
             scope=["shop"],
         )
-        self.table = self._workspace.table("sales", rule=rule)
+        self.table = self._workspace.table("sales", rule=rule, layout=self._layout)
         return self.table

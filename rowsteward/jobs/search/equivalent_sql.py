@@ -1,16 +1,20 @@
 """What the simple search jobs return, stated in plain DuckDB SQL. The tests compare the two."""
 
-_POSTINGS = r"""
-WITH postings AS (
-    SELECT DISTINCT
-           CASE WHEN length(word) < 4 THEN word WHEN word LIKE '%ies' THEN word[:-4] || 'y'
-                ELSE regexp_replace(word, '([^su])s$', '\1') END AS lexeme,
-           doc_id
-    FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\pL\p{Nd}]+')) AS word FROM documents)
-    WHERE word NOT IN ('a', 'an', 'and', 'are', 'as', 'at', 'be', 'by', 'for', 'from', 'in', 'is', 'it', 'of', 'on',
-                       'or', 'some', 'that', 'the', 'this', 'to', 'was', 'with')
-)
-"""
+
+def _lexemes(table: str, key: str, text: str) -> str:
+    """The distinct pairs of a lexeme and the key of a row whose text has it."""
+    return rf"""(
+        SELECT DISTINCT
+               CASE WHEN length(word) < 4 THEN word WHEN word LIKE '%ies' THEN word[:-4] || 'y'
+                    ELSE regexp_replace(word, '([^su])s$', '\1') END AS lexeme,
+               {key}
+        FROM (SELECT {key}, unnest(regexp_extract_all(lower({text}), '[\pL\p{{Nd}}]+')) AS word FROM {table})
+        WHERE word NOT IN ('a', 'an', 'and', 'are', 'as', 'at', 'be', 'by', 'for', 'from', 'in', 'is', 'it', 'of', 'on',
+                           'or', 'some', 'that', 'the', 'this', 'to', 'was', 'with')
+    )"""
+
+
+_POSTINGS = f"WITH postings AS {_lexemes('documents', 'doc_id', 'text')}"
 
 _MATCHES = "doc_id IN (SELECT doc_id FROM postings WHERE lexeme = 'thing')"
 
@@ -32,3 +36,18 @@ MATCHING_DOCUMENTS_SQL = f"{_POSTINGS} SELECT doc_id, lang, source, text FROM do
 LEXEME_COUNTS_SQL = f"""{_POSTINGS}
 SELECT lexeme, count(*) AS doc_count, min(doc_id) AS first_doc_id, max(doc_id) AS last_doc_id FROM postings GROUP BY 1
 """
+
+PRODUCT_HITS_SQL = f"""
+WITH products AS (SELECT goods_id, arg_max(good_name, seq) AS good_name FROM goods_history GROUP BY 1),
+searches AS (SELECT DISTINCT good_name AS search_text FROM goods_history),
+asked AS (
+    SELECT *, count(*) OVER (PARTITION BY search_text) AS needed
+    FROM {_lexemes("searches", "search_text", "search_text")}
+),
+matches AS (
+    SELECT search_text, goods_id FROM asked JOIN {_lexemes("products", "goods_id", "good_name")} USING (lexeme)
+    GROUP BY search_text, goods_id, needed HAVING count(*) = needed
+)
+SELECT search_text, count(goods_id) AS hits, min(goods_id) AS first_goods_id, max(goods_id) AS last_goods_id
+FROM searches LEFT JOIN matches USING (search_text) GROUP BY 1
+"""
