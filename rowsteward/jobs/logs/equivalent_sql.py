@@ -213,3 +213,16 @@ SELECT server, file_name, line_no, logged_at, waiter AS pid, edge.x AS awaited_l
        statement, waiter = headers.pid AS is_victim
 FROM edges NATURAL JOIN headers NATURAL LEFT JOIN quoted
 """
+
+OPEN_WAITS_SQL = f"""{PARSED_LOGS},
+last_events AS (
+    SELECT server, h.pid, file_name, line_no, lock_mode, lock_target, wait_state,
+           h.logged_at - to_microseconds((wait_ms * 1000)::BIGINT) AS waiting_since
+    FROM headers h LEFT JOIN waits USING (server, file_name, line_no)
+    WHERE wait_state IS NOT NULL OR log_level IN ('ERROR', 'FATAL')
+    QUALIFY row_number() OVER (PARTITION BY server, h.pid ORDER BY file_name DESC, line_no DESC) = 1
+)
+SELECT * EXCLUDE (wait_state, latest), (epoch_us(latest) - epoch_us(waiting_since)) // 1000000 AS open_s
+FROM last_events JOIN (SELECT server, max(logged_at) AS latest FROM headers GROUP BY 1) USING (server)
+WHERE wait_state = 'waiting'
+"""
