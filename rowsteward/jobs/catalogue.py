@@ -2,17 +2,17 @@
 
 from rowsteward.jobs import adhoc
 from rowsteward.jobs.accounts import balances, live_balances, lock_order, transactions
-from rowsteward.jobs.benchmarks import dips, progress, runs, tuning
+from rowsteward.jobs.benchmarks import dips, progress, runs, significance, tuning
 from rowsteward.jobs.buses import fleet, timetables
-from rowsteward.jobs.flights import export, integrity, loading, migration, partitions, views
+from rowsteward.jobs.flights import export, integrity, loading, migration, partitions, rescheduling, views
 from rowsteward.jobs.locks import blocking
-from rowsteward.jobs.logs import causes, errors, events, housekeeping, waits
+from rowsteward.jobs.logs import causes, errors, events, housekeeping, open_waits, waits
 from rowsteward.jobs.mart import maintenance, reports
 from rowsteward.jobs.mart.integrity import sales_constraints
-from rowsteward.jobs.replication import audits, feeds, status, subscriptions
-from rowsteward.jobs.search import simple, stemmed
+from rowsteward.jobs.replication import audits, feeds, indexed_sales, repair, status, subscriptions
+from rowsteward.jobs.search import products, simple, stemmed
 from rowsteward.jobs.snapshots import audit, catalogs, history
-from rowsteward.jobs.tables import bulk_changes, generators, inspection, ordered_copies
+from rowsteward.jobs.tables import bulk_changes, generators, inspection, live_statistics, ordered_copies
 
 SUBJECTS = {
     "Sales mart": (
@@ -35,7 +35,9 @@ SUBJECTS = {
         subscriptions.subscribe_with_copy,
         subscriptions.replicate_fan_in,
         subscriptions.replicate_keyless,
+        indexed_sales.indexed_sales_stream,
         status.replica_status,
+        repair.replica_repair,
         audits.table_diff,
         audits.feed_conflicts,
         audits.checksum_audit,
@@ -64,6 +66,7 @@ SUBJECTS = {
         partitions.partition_plan,
         partitions.partition_range_read,
         partitions.partition_ingest_stream,
+        rescheduling.partition_update,
         migration.partition_migrate,
         export.dump_export,
     ),
@@ -83,6 +86,7 @@ SUBJECTS = {
         bulk_changes.update_from,
         bulk_changes.delete_where,
         ordered_copies.clustered_lookup,
+        ordered_copies.curve_lookup,
         ordered_copies.filtered_extract,
         ordered_copies.sorted_export,
         inspection.table_preview,
@@ -91,6 +95,7 @@ SUBJECTS = {
         inspection.distinct_estimates,
         inspection.histogram_bounds,
         inspection.common_values,
+        live_statistics.statistics_stream,
         generators.gen_flag_table,
         generators.gen_text_orders,
     ),
@@ -101,12 +106,14 @@ SUBJECTS = {
         simple.postings_search,
         simple.postings_stream,
         stemmed.text_search_stemmed,
+        products.product_search_stream,
     ),
     "Benchmarks": (
         progress.progress_series,
         progress.bench_progress_stream,
         runs.bench_summary,
         runs.bench_compare,
+        significance.bench_significance,
         dips.throughput_dips,
         runs.best_settings,
         tuning.throughput_model,
@@ -120,6 +127,7 @@ SUBJECTS = {
         waits.lock_waits,
         waits.lock_wait_percentiles,
         waits.lock_wait_stream,
+        open_waits.open_waits_stream,
         waits.contention_hotspots,
         waits.deadlock_cycles,
         causes.lock_holders,

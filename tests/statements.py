@@ -106,4 +106,10 @@ STATEMENTS = {
     "wait_statements": logs.WAITING_STATEMENT_SHAPES_SQL,
     "deadlock_statements": logs.DEADLOCKED_STATEMENTS_SQL,
     "settings_audit": snapshots.SETTING_VERDICTS_SQL,
+    "partition_update": flights.CHANGED_MONTHS_SQL,
+    "curve_lookup": tables.SALES_LOOKUPS_SQL,
+    "replica_repair": replication.COPY_REPAIRS_SQL,
+    "indexed_sales_stream": replication.PRODUCT_AND_TIME_LOOKUPS_SQL,
+    "product_search_stream": search.PRODUCT_HITS_SQL,
+    "open_waits_stream": logs.OPEN_WAITS_SQL,
 }

@@ -10,16 +10,20 @@ from pyspark.errors import StreamingQueryException
 
 from rowsteward import settings
 from rowsteward.jobs.catalogue import JOBS
+from rowsteward.plans.checkpoints import checkpoint, scratch_table
+from rowsteward.plans.shaping import side_by_side
+from rowsteward.sources.inputs import stream_table
 from rowsteward.sources.stored_table import StoredTable
 from rowsteward.sources.text_files import LINE
 from rowsteward.sources.workspace import Workspace
 from rowsteward.streaming.journal import Journal
+from rowsteward.streaming.runner import finish, start_batches
 from tests.odd_tables import odd_tables
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, at, corrupt, deliver, in_deliveries, rows_of, stored
 
 FOLLOWED_TABLES = {
-    "mart_stream": ["sale_changes"],
+    "mart_stream": ["sale_changes", "goods_history"],
     "subscribe_from_now": ["sale_changes"],
     "subscribe_with_copy": ["sale_changes"],
     "replicate_keyless": ["sale_changes"],
@@ -31,6 +35,9 @@ FOLLOWED_TABLES = {
     "log_errors_stream": ["file_lines"],
     "lock_wait_stream": ["file_lines"],
     "partition_ingest_stream": ["flights"],
+    "indexed_sales_stream": ["sale_changes"],
+    "product_search_stream": ["goods_history"],
+    "open_waits_stream": ["file_lines"],
 }
 
 # The stored table that any reader sees as the stream's result.
@@ -42,6 +49,7 @@ RESULT_TABLES = {
     "bench_progress_stream": "summaries",
     "log_hourly_stream": "hourly_counts",
     "log_errors_stream": "errors",
+    "open_waits_stream": "open_waits",
 }
 
 
@@ -72,7 +80,8 @@ def test_batches_restarts_and_files_dated_a_year_back_change_nothing(spark, tune
 @pytest.mark.parametrize(
     ("name", "table"),
     [
-        ("mart_stream", "deltas"),
+        ("mart_stream", "movements"),
+        ("mart_stream", "lots"),
         ("mart_stream", "mart"),
         ("transfers_stream", "entries"),
         ("transfers_stream", "balances"),
@@ -83,6 +92,9 @@ def test_batches_restarts_and_files_dated_a_year_back_change_nothing(spark, tune
         ("subscribe_from_now", "sales"),
         ("subscribe_with_copy", "sales"),
         ("lock_wait_stream", "waits"),
+        ("indexed_sales_stream", "sales"),
+        ("product_search_stream", "by_lexeme"),
+        ("open_waits_stream", "open_waits"),
     ],
 )
 def test_a_crash_just_after_a_commit_loses_and_repeats_nothing(spark, monkeypatch, inputs, output, name, table):
@@ -155,7 +167,7 @@ def traffic(number: int) -> dict[str, list]:
 @pytest.mark.parametrize(
     ("name", "journal"),
     [
-        ("mart_stream", "deltas"),
+        ("mart_stream", "movements"),
         ("transfers_stream", "entries"),
         ("log_errors_stream", "lines"),
         ("log_errors_stream", "errors"),
@@ -190,3 +202,22 @@ def test_streams_quarantine_what_they_cannot_use_once(spark, inputs, output):
         JOBS["partition_ingest_stream"](spark, inputs, f"{output}/flights")
     assert rows_of(stored(spark, output, "mart/quarantine").read(), "seq") == [(5,)]
     assert rows_of(spark.read.parquet(f"{output}/flights/quarantine"), "flight_id") == [(1,)]
+
+
+def test_each_batch_releases_its_own_scratch_data(spark, tune, inputs, output):
+    tune(settings.STREAM_BATCH_BYTES.key, 1)
+    for number in range(20):
+        deliver(inputs, model_bus=[(number, "model")])
+    outside, made = scratch_table(spark.range(3)), []
+
+    def folders() -> set[Path]:
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {*shared.glob("rowsteward-scratch-*"), *shared.glob("*/rdd-*")}
+
+    def handle(batch, _) -> None:
+        side_by_side(spark, lambda: scratch_table(batch), lambda: checkpoint(batch))
+        made.append(len(folders() - before))
+
+    before = folders()
+    finish(start_batches(stream_table(spark, inputs, "model_bus"), output, handle))
+    assert made == [2] * 20 and folders() <= before and outside.count() == 3
