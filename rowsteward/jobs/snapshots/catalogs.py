@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.units import readable_size
-from rowsteward.operators.graphs.in_row import step_ranges
+from rowsteward.operators.graphs import step_ranges
 from rowsteward.operators.joins import lookup_join
-from rowsteward.plans.shaping import evaluate_once
 from rowsteward.sources.inputs import read_table
 
 # The schemas of the server's own catalog, and the prefix of those that hold oversized values.
@@ -91,16 +90,17 @@ def view_rebuild_order(
         .withColumn("usage_hash", F.sha2(F.to_json("usage"), 256))
     )
     # Snapshots mostly repeat a few lists, so each distinct one is solved once.
-    lists = evaluate_once(snapshots.drop("snapshot_id").distinct(), "edges", F.transform("usage", as_edge))
-    view = F.element_at("usage", F.array_position("edges.target", F.col("node")).cast("int"))
-    orders = lists.select("*", F.inline_outer(step_ranges(F.col("edges"), _node(F.lit(schema), F.lit(table))))).select(
+    edges = snapshots.drop("snapshot_id").distinct().select("usage_hash", F.inline(F.transform("usage", as_edge)))
+    length = F.substring_index("node", ":", 1)
+    names = F.substr("node", F.length(length) + 2)
+    orders = step_ranges(edges, ["usage_hash"], f"{len(schema)}:{schema}{table}").select(
         "usage_hash",
-        view["view_schema"].alias("view_schema"),
-        view["view_name"].alias("view_name"),
+        F.left(names, length.cast("int")).alias("view_schema"),
+        F.substr(names, length.cast("int") + 1).alias("view_name"),
         F.col("fewest").alias("depth"),
         F.col("most").alias("rebuild_round"),
     )
-    return lookup_join(snapshots.drop("usage"), orders.dropna(subset=["depth"]), ["usage_hash"]).drop("usage_hash")
+    return lookup_join(snapshots.drop("usage"), orders, ["usage_hash"]).drop("usage_hash")
 
 
 def _node(schema: Column, name: Column) -> Column:

@@ -58,6 +58,15 @@ def cycles(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     return found.union(_solve_in_tasks(separated, [*graph, "component"], in_task.cycles, columns).drop("component"))
 
 
+def step_ranges(edges: DataFrame, graph: Sequence[str], start: object) -> DataFrame:
+    """Each ``node`` that ``start`` leads to, with the ``fewest`` and the ``most`` steps, null on or behind a cycle.
+
+    This is for graphs that each came out of one row and so are known to fit a task. It takes linear time.
+    """
+    columns = f"node {_node_type(edges)}, fewest int, most int"
+    return _solve_in_tasks(edges, graph, partial(in_task.step_ranges, start), columns)
+
+
 def _node_type(edges: DataFrame) -> str:
     return edges.schema["source"].dataType.simpleString()
 

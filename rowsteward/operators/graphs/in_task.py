@@ -88,6 +88,22 @@ def cycles(sources: Nodes, targets: Nodes) -> list[tuple]:
     return found
 
 
+def step_ranges(start: Hashable, sources: Nodes, targets: Nodes) -> list[tuple]:
+    """(node, fewest, most) steps for each node that ``start`` leads to. On and behind a cycle there is no most."""
+    forward = _neighbours(sources, targets)
+    levels = _levels(forward, forward.get(start, ()), set())
+    fewest = {node: steps for steps, level in enumerate(levels, start=1) for node in level}
+    # A node is placed once all that lead to it are.
+    waiting = Counter(target for node in {start, *fewest} for target in forward.get(node, ()))
+    most, placed, steps = {}, [] if start in fewest else [start], 0
+    while placed:
+        most |= dict.fromkeys(placed, steps)
+        reached = [target for node in placed for target in forward.get(node, ())]
+        waiting.subtract(reached)
+        placed, steps = {target for target in reached if not waiting[target]}, steps + 1
+    return [(node, distance, most.get(node)) for node, distance in fewest.items()]
+
+
 def _graphs_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, list, list]]:
     graph, sources, targets = None, [], []
     for batch in filter(len, batches):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowsteward import settings
 from rowsteward.operators import graphs
-from rowsteward.operators.graphs import by_joins, in_row, in_task
+from rowsteward.operators.graphs import by_joins, in_task
 from tests.support import rows_of
 
 NODES = st.integers(0, 6)
@@ -66,7 +66,7 @@ def test_step_ranges(spark):
         if start == 0
     ]
     rows = spark.createDataFrame(enumerate(cases), "number int, edges array<struct<source int, target int>>")
-    assert rows_of(rows.select("number", F.inline(in_row.step_ranges(F.col("edges"), F.lit(0))))) == expected
+    assert rows_of(graphs.step_ranges(rows.select("number", F.inline("edges")), ["number"], 0)) == expected
 
 
 @THOROUGH

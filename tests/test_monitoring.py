@@ -91,3 +91,12 @@ def test_the_latest_settings_are_compared_exactly_and_across_units(spark, inputs
     audit = settings_audit(spark, deliver(inputs, server_snapshots=[*earlier, latest, snapshot(501)]))
     assert audit.count() == 18
     assert rows_of(audit.where("verdict <> 'missing'")) == [("db", *key[:3], *value) for key, value in expected.items()]
+
+
+def test_fifty_thousand_views_side_by_side_and_in_a_chain_are_ordered(spark, inputs):
+    chain = ["flights", *(f"deep{number}" for number in range(25_000))]
+    usage = [("bookings", view, "bookings", table) for table, view in zip(chain, chain[1:])]
+    usage += [("отчёты:1", f"flat{number}", "bookings", "flights") for number in range(25_000)]
+    order = view_rebuild_order(spark, deliver(inputs, server_snapshots=[{"snapshot_id": 1, "view_usage": usage}]))
+    expected = [("bookings", steps, steps) for steps in range(1, 25_001)] + [("отчёты:1", 1, 1)] * 25_000
+    assert rows_of(order, "view_schema", "depth", "rebuild_round") == expected
