@@ -4,14 +4,19 @@ The result is about pairs, but a transaction may lock a third of all accounts. S
 their pairs. A pair that conflicts is either one of those, or two long transactions disagree about it; and such
 disagreements are found with work in proportion to their number. Long transactions are then asked about just
 these pairs.
+
+Long transactions are mostly batch jobs, which repeat themselves. Those with equal sequences count as one, and they
+are compared only on accounts that lie on a cycle of consecutive locks, as the two of a disputed pair must.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.jobs.accounts.balances import is_kind
-from rowsteward.operators.joins import salted_join
-from rowsteward.operators.ordered import Total, with_preceding
+from rowsteward.operators.compare import digest
+from rowsteward.operators.graphs import strong_components
+from rowsteward.operators.joins import lookup_join, salted_join
+from rowsteward.operators.ordered import Latest, Total, with_preceding
 from rowsteward.plans.checkpoints import scratch_table, scratch_table_and_count
 from rowsteward.sources.inputs import read_table
 
@@ -31,17 +36,17 @@ def lock_order_conflicts(spark: SparkSession, input_dir: str, *, short_locks: in
     sizes = firsts.groupBy("txid").count().where(F.col("count") > 1)
     is_long = F.col("count") > short_locks
     locks, long_locks = scratch_table_and_count(salted_join(firsts, sizes, ["txid"], like=adds), is_long)
-    orders = _listed_orders(locks.where(~is_long))
+    orders = _listed_orders(locks.where(~is_long)).withColumn("copies", F.lit(1))
     if long_locks:
-        long = locks.where(is_long).select(*firsts.columns)
-        suspects = scratch_table(orders.select(*_PAIR).union(_disputed_pairs(long)).distinct())
+        long = _distinct_sequences(locks.where(is_long).select(*firsts.columns))
+        suspects = scratch_table(orders.select(*_PAIR).union(_disputed_pairs(_on_cycles(long))).distinct())
         orders = orders.unionByName(_looked_up_orders(suspects, long))
     low_first = F.col("is_low_first")
     return (
         orders.groupBy(*_PAIR)
         .agg(
-            F.count_if(low_first).alias("low_first"),
-            F.count_if(~low_first).alias("high_first"),
+            F.sum(F.when(low_first, F.col("copies"))).alias("low_first"),
+            F.sum(F.when(~low_first, F.col("copies"))).alias("high_first"),
             F.min(F.when(low_first, F.col("txid"))).alias("low_first_txid"),
             F.min(F.when(~low_first, F.col("txid"))).alias("high_first_txid"),
         )
@@ -60,10 +65,25 @@ def _listed_orders(locks: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_sequences(locks: DataFrame) -> DataFrame:
+    """The locks of the first transaction with each sequence, with its ``copies`` and the account ``before``."""
+    steps = scratch_table(with_preceding(locks, ["txid"], ["locked_at"], {"before": Latest(F.col("acc_no"))}))
+    sequences = steps.groupBy("txid").agg(digest(["before", "acc_no"]).alias("sequence")).groupBy("sequence")
+    firsts = sequences.agg(F.min("txid").alias("txid"), F.count("*").alias("copies")).drop("sequence")
+    return scratch_table(lookup_join(steps, firsts, ["txid"]))
+
+
+def _on_cycles(locks: DataFrame) -> DataFrame:
+    edges = locks.select(F.lit(0), "before", "acc_no").toDF("graph", "source", "target").dropna().distinct()
+    tangled = strong_components(edges, ["graph"]).select(F.col("node").alias("acc_no"))
+    return scratch_table(lookup_join(locks, tangled, ["acc_no"], "left_semi").select("txid", "acc_no", "locked_at"))
+
+
 def _looked_up_orders(pairs: DataFrame, locks: DataFrame) -> DataFrame:
-    with_low = salted_join(pairs, locks.toDF("txid", "low_acc_no", "low_at"), ["low_acc_no"])
-    with_both = salted_join(with_low, locks.toDF("txid", "high_acc_no", "high_at"), ["txid", "high_acc_no"])
-    return with_both.select("txid", *_PAIR, (F.col("low_at") < F.col("high_at")).alias("is_low_first"))
+    held = locks.select("txid", "acc_no", "locked_at", "copies")
+    with_low = salted_join(pairs, held.toDF("txid", "low_acc_no", "low_at", "copies"), ["low_acc_no"])
+    with_both = salted_join(with_low, held.drop("copies").toDF("txid", "high_acc_no", "high_at"), ["txid", _PAIR[1]])
+    return with_both.select("txid", *_PAIR, (F.col("low_at") < F.col("high_at")).alias("is_low_first"), "copies")
 
 
 def _disputed_pairs(locks: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from decimal import Decimal
 
 import pytest
 
+from rowsteward.jobs.accounts import lock_order
 from rowsteward.jobs.accounts.balances import apply_transfers
 from rowsteward.jobs.accounts.equivalent_sql import OPPOSITE_LOCK_ORDERS_SQL
 from rowsteward.jobs.accounts.live_balances import transfers_stream
@@ -72,3 +73,19 @@ def test_huge_transactions_are_compared_without_listing_their_pairs(spark, input
 @pytest.mark.parametrize("short_locks", [1, 4])
 def test_the_border_between_short_and_long_transactions_changes_nothing(spark, odd_dir, short_locks):
     assert_matches_sql(lock_order_conflicts(spark, odd_dir, short_locks=short_locks), OPPOSITE_LOCK_ORDERS_SQL, odd_dir)
+
+
+def test_batch_jobs_are_compared_only_once_and_only_where_their_orders_tangle(spark, monkeypatch, inputs):
+    # Of 1,000 jobs over 600 accounts, every other one skips an account of its own, and the last swaps two.
+    account = "if(id div 600 = 999 AND id % 600 >= 598, 1197 - id % 600, id % 600) AS acc_no"
+    journal = spark.range(600_000).selectExpr("id AS entry_id", "id div 600 AS txid", "'ADD' AS kind", account)
+    journal.where("2 * acc_no <> txid").write.parquet(f"{inputs}/account_journal.parquet")
+    compared, disputed_pairs = [], lock_order._disputed_pairs
+
+    def record(locks):
+        compared.append(locks.count())
+        return disputed_pairs(locks)
+
+    monkeypatch.setattr(lock_order, "_disputed_pairs", record)
+    assert rows_of(lock_order_conflicts(spark, inputs)) == [(598, 599, 999, 1, 0, 999)]
+    assert compared == [2 * 502]
