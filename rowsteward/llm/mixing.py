@@ -33,6 +33,9 @@ class Recipe:
     ``size`` is its tokens as a multiple of the corpus's, and no source is read more than ``max_epochs`` times.
     ``target_bits`` is the entropy wanted of the weights; by default it lies ``evenness`` of the way from the
     corpus's own entropy to that of equal weights.
+
+    A mixture that ``grows`` takes ``size`` as its least, and becomes as large as its weights and ``max_epochs`` allow.
+    With one epoch, sources that already have their weights then come through whole.
     """
 
     size: float = 1.0
@@ -41,6 +44,7 @@ class Recipe:
     evenness: float = 0.8
     block_documents: int = 256
     seed: int = 0
+    grows: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.size <= self.max_epochs:
@@ -57,6 +61,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column
 
     A null source is a source of its own. A null text or count is zero tokens, and a source with no tokens at all
     gets no weight and no rows. Rows that share an id and a length, repeated rows among them, are drawn together.
+    An empty table gives no rows. A very long text is only counted, and is taken whole or not at all.
     """
     counted = F.regexp_count(text_or_empty(), F.lit(WORD)) if tokens is None else tokens
     rows = documents.select(
@@ -83,7 +88,8 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     sources = scratch_table(totals.where(F.col("tokens") > 0))
     chosen = _bisect(sources, recipe)
     weight = F.pow("tokens", chosen.exponent) / chosen.scale
-    budget = F.round(weight * (recipe.size * chosen.tokens)).cast("bigint")
+    size = recipe.size * recipe.max_epochs / chosen.epochs if recipe.grows else recipe.size
+    budget = F.round(weight * (size * chosen.tokens)).cast("bigint")
     return sources.select(
         "origin",
         F.lit(chosen.exponent).alias("exponent"),
@@ -104,7 +110,7 @@ def _bisect(sources: DataFrame, recipe: Recipe) -> Row:
     for _ in range(_PASSES):
         outcomes = _outcomes(sources, [low + (high - low) * step / steps for step in range(steps + 1)], recipe)
         if not outcomes:
-            return Row(exponent=1.0, scale=1.0, tokens=0)
+            return Row(exponent=1.0, scale=1.0, tokens=0, epochs=recipe.size)
         if target is None:
             target = outcomes[-1].bits + recipe.evenness * (outcomes[0].bits - outcomes[-1].bits)
         if outcomes[-1].bits >= target or math.isclose(outcomes[-1].bits, target, rel_tol=1e-12, abs_tol=1e-12):

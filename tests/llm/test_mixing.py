@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsteward.llm.mixing import Recipe, mix_sources
+from rowsteward.llm.queries import source_mixture
 from tests.llm.support import assert_runs_no_python, corpus
 from tests.support import rows_of
 
@@ -53,3 +54,31 @@ def test_odd_rows(spark):
     assert mix_sources(corpus(spark, []), tokens=F.length("text")).isEmpty()
     with pytest.raises(ValueError, match="max_epochs"):
         Recipe(size=2, max_epochs=1)
+
+
+def test_a_mixture_matches_trying_every_exponent_and_reading_the_blocks_in_turn(spark):
+    def weights(exponent: float) -> dict:
+        return {source: own**exponent / sum(n**exponent for n in TOKENS.values()) for source, own in TOKENS.items()}
+
+    def bits(exponent: float) -> float:
+        return -sum(weight * math.log2(weight) for weight in weights(exponent).values())
+
+    rows = mixture(spark, Recipe(size=0.1, max_epochs=1, target_bits=1.3, block_documents=16, grows=True))
+    exponent = max(step / 10_000 for step in range(10_001) if bits(step / 10_000) >= 1.3)
+    assert rows[0].exponent == pytest.approx(exponent, abs=1e-4)
+    size = min(TOKENS[source] / weight for source, weight in weights(rows[0].exponent).items())
+    # One whole epoch shows every block's place in the permutation.
+    everything = mix_sources(corpus(spark, ROWS), Recipe(evenness=0, block_documents=16))
+    order = everything.orderBy("position", F.xxhash64(F.lit(0), "document.doc_id", "n_tokens")).collect()
+    left, expected = {source: round(weight * size) for source, weight in weights(rows[0].exponent).items()}, []
+    for row in order:
+        expected += [row.document.doc_id] * (2 * left[row.document.source] >= row.n_tokens)
+        left[row.document.source] -= row.n_tokens
+    assert sorted(row.doc_id for row in rows) == sorted(expected)
+    assert sum(row.source == "rare" for row in rows) == SIZES["rare"]
+
+
+def test_the_sample_mixture_is_as_large_as_its_corpus(spark, medium_dir):
+    texts = rows_of(spark.read.parquet(f"{medium_dir}/documents.parquet"), "text")
+    tokens = sum(count for count, in rows_of(source_mixture(spark, medium_dir), "n_tokens"))
+    assert tokens == pytest.approx(sum(len(text.split()) for text, in texts), rel=0.05)
