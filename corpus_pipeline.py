@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All but the last
-return the columns of ``documents``. The operators' own docstrings define what happens to odd rows.
+return the columns of ``documents``. Every stage reads whole texts of any length, passes further columns of any type
+on, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,31 +20,48 @@ from rowsteward.plans.checkpoints import scratch_table
 from rowsteward.sources.inputs import spread
 
 # Copies have just been removed, so sources are evened out by thinning the large ones, not by repeating the small.
-MIXTURE = Recipe(size=0.8, max_epochs=1.0)
+# Only as much goes as the weights need, so a balanced corpus stays whole. The weights stop short of their target
+# rather than cost over a fifth, since otherwise one tiny source would have nearly all the others dropped.
+MIXTURE = Recipe(size=0.8, max_epochs=1.0, grows=True)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break the base rules or are outliers for their language and source."""
+    """Drop the documents that break the base rules or are outliers for their language and source.
+
+    Null and empty texts go. Repeated rows share their verdict, and a value exactly on a limit stays.
+    """
     return keep_good_documents(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Null and empty texts are copies of nothing and stay, as do rows without an id. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by a marker and ``n_chars`` counted again."""
+    """Keep every document, with its secrets replaced by a marker and ``n_chars`` counted again.
+
+    Null and empty texts stay as they are, and so does the number of repeated rows.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each source as many tokens as its weight in ``MIXTURE`` allows."""
+    """Keep of each source as many tokens as its weight in ``MIXTURE`` allows.
+
+    A null source is a source, a null or empty text weighs nothing, and repeated rows stay or go together.
+    """
     return mix_sources(docs, MIXTURE).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences. One row per piece, with its token ids, its place and its training step."""
+    """Pack the documents into sequences. One row per piece, with its token ids, its place and its training step.
+
+    A null or empty text is just the end token, and a repeated row is packed each time.
+    """
     return placed_pieces(pack_documents(docs, read_tokenizer()))
 
 
