@@ -76,6 +76,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, layout: Layout = Layout
     Every id of every row lies in exactly one piece. All sequences fill their tier (``is_full``), but for one in
     each task of the second level. A null or empty text is the end id alone. A repeated row is packed once per
     copy, and a null ``doc_id`` stays null. The result is stored, so it is the same whenever it is read.
+    A very long text is tokenised whole and cut into full sequences. Pieces of equal length are interchangeable, and
+    which goes where follows the order of the input. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"definition": tokenizer})
     schema = from_arrow_schema(_SEQUENCE)

@@ -65,7 +65,8 @@ def judge_documents(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per input row with its counts, ``base_failed``, its ``outliers`` by signal name, and ``kept``.
 
     A null text has no words, so it fails the base rules. A null language or source is a group like any other.
-    Repeated rows each count and get the same verdict, and a value exactly on a limit is kept.
+    Repeated rows each count and get the same verdict, and a value exactly on a limit is kept. An empty table gives
+    no rows, and a task holds the words of one text at a time.
     """
     measured = scratch_table(measure(documents))
     return apply_limits(measured, learn_limits(sketch_signals(measured, rules), rules), rules)

@@ -51,6 +51,7 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = 0.98, tile_vec
     A vector is linked with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths are never linked. Rows that share an id count once, as the
     greatest of them, and rows without an id are left out. ``tile_vectors`` bounds a task's work, not the result.
+    A cosine exactly at ``min_cosine`` links, and an empty table gives no rows.
     """
     rows = scratch_table(_one_per_id(vectors))
     equal_vectors = rows.dropna(subset=["fingerprint"]).groupBy("fingerprint", "label", "embedding")

@@ -1,6 +1,8 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from rowsteward.plans.checkpoints import scratch_table
 from tests.llm.support import corpus, prose
@@ -31,3 +33,30 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
 
 def test_no_documents_give_no_pieces(spark, inputs):
     assert corpus_pipeline.run(spark, deliver(inputs, documents=[])).isEmpty()
+
+
+@pytest.mark.parametrize("sources", [1, 3])
+def test_a_balanced_corpus_comes_through_whole(spark, inputs, sources):
+    rng = Random(2)
+    documents = [(doc_id, prose(rng, 40), "en", f"source {doc_id % sources}") for doc_id in range(300)]
+    pieces = corpus_pipeline.run(spark, deliver(inputs, documents=documents))
+    assert sorted(set(rows_of(pieces, "doc_id"))) == [(doc_id,) for doc_id in range(300)]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", [None, 3, 4, 4]),
+        ("near_dedup", [None, 1, 2, 3, 4]),
+        ("secret_scan", [None, 1, 2, 3, 4, 4]),
+        ("source_mixing", [None, 1, 2, 3, 4, 4]),
+        ("packing", [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_each_stage_meets_odd_rows_and_a_map_column_on_the_paths_for_huge_tables(spark, as_if_huge, name, expected):
+    rng = Random(3)
+    rows = [(None, prose(rng, 30)), (1, None), (2, ""), (3, prose(rng, 30_000)), *[(4, prose(rng, 30))] * 2]
+    docs = corpus(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars", "map('a', text) AS extras")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    kept = result.where("start = 0" if name == "packing" else "extras['a'] <=> text")
+    assert [doc_id for doc_id, in rows_of(kept.select("doc_id"))] == expected

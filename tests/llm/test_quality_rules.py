@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsteward.llm import quantiles
-from rowsteward.llm.quality_rules import judge_documents, keep_good_documents, measure
+from rowsteward.llm.quality_rules import SIGNALS, judge_documents, keep_good_documents, measure
+from rowsteward.llm.queries import quality_verdicts
 from tests.llm.support import assert_runs_no_python, corpus, prose
 from tests.support import rows_of
 
@@ -68,3 +69,26 @@ def test_filtering_keeps_whole_rows_even_if_ids_repeat_or_are_null(spark, as_if_
     assert kept.columns == documents.columns
     assert rows_of(kept, "doc_id", "text", "key") == [(None, good, "extra"), (1, good, "extra"), (1, good, "extra")]
     assert keep_good_documents(corpus(spark, [])).isEmpty()
+
+
+def test_verdicts_match_exact_quartiles_except_within_the_error_of_the_sketch(spark, medium_dir):
+    counted = measure(spark.read.parquet(f"{medium_dir}/documents.parquet")).toArrow().to_pylist()
+    usable = [row for row in counted if not row["base_failed"]]
+
+    def is_kept(row: dict, leeway: float) -> bool:
+        language = [other for other in usable if other["lang"] == row["lang"]]
+        source = [other for other in language if other["source"] == row["source"]]
+        group = next(peers for peers in (source, language, usable) if len(peers) >= 50)
+        for signal in SIGNALS:
+            values = sorted(other[signal.count] / other[signal.per] for other in group)
+            lower, upper = (values[math.ceil(share * len(values)) - 1] for share in (0.25, 0.75))
+            lower, upper, value = lower * (1 - leeway), upper * (1 + leeway), row[signal.count] / row[signal.per]
+            reach = 6 * max(upper - lower, signal.resolution)
+            if value > upper + reach or (signal.can_be_too_low and value < lower - reach):
+                return False
+        return True
+
+    error = quantiles.RELATIVE_ERROR
+    surely, perhaps = ({row["doc_id"] for row in usable if is_kept(row, leeway)} for leeway in (-error, error))
+    kept = {doc_id for doc_id, in rows_of(quality_verdicts(spark, medium_dir).where("kept"), "doc_id")}
+    assert surely <= kept <= perhaps and len(perhaps) - 10 < len(surely) and len(perhaps) < len(usable)

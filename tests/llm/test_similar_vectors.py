@@ -38,3 +38,8 @@ def test_odd_rows(spark, as_if_huge):
         *((at, 0, at, True) for at in range(len(alone))),
     ]
     assert similar_vector_groups(table(spark, VECTORS, [])).isEmpty()
+
+
+def test_a_cosine_exactly_on_the_threshold_links(spark):
+    rows = table(spark, VECTORS, [(1, [1.0, 0, 0, 0], "a"), (2, [1.0] * 4, "a"), (3, [-1e-9, 1.0, 0, 0], "a")])
+    assert rows_of(similar_vector_groups(rows, min_cosine=0.5), "vec_id", "n_links") == [(1, 1), (2, 1), (3, 0)]
