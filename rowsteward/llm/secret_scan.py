@@ -68,9 +68,10 @@ _ABBREVIATION = r"(?:[A-Za-z][a-z]{1,2}|[A-Z]{1,5}|[0-9]{1,4}+|[/_-])"
 # Strings that look random but are not secret.
 ALLOW_LIST = (
     r"(?i)example|sample|dummy|placeholder|changeme|xxxxxx",  # documentation
-    r"(?i)abcdefgh|01234567|12345678|qwertyui",  # alphabets and keyboard rows
+    r"^.*EXAMPLE(?:KEY)?$",  # the keys that vendors print in their manuals
+    r"(?i)(?:abcdefgh|01234567|12345678|qwertyui)[a-z0-9]*+",  # alphabets and keyboard rows
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
-    r"^sha(1|256|384|512)-",  # integrity digests
+    r"^sha(1|256|384|512)-.*",  # integrity digests
     rf"^(?:{_ABBREVIATION}{{0,2}}?(?:[A-Za-z][a-z]{{3,}}+|$))++$",  # words and identifiers
     r"^[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]*+(?:[/_-]++|$))++$",  # paths, slugs and constants
 )
@@ -85,7 +86,7 @@ def find_secrets(
 ) -> DataFrame:
     """One row per input row, repeated or not: its ``doc_id`` and its ``secrets`` (see ``secret_spans``).
 
-    A null or empty text has none.
+    A null or empty text has none, and an empty table gives no rows. Time is linear in the length of a text.
     """
     scanned = evaluate_once(
         documents.select("doc_id", "text"), "secrets", secret_spans(text_or_empty(), classes, allow_list)
@@ -130,18 +131,20 @@ def secret_spans(
     """The secrets of a text as an array of ``kind``, ``start`` and ``end``, in code points with the end excluded.
 
     Spans are ordered by start, then by the order of ``SHAPES``, with entropy findings last; different kinds
-    may overlap. ``allow_list`` holds patterns that clear an entropy finding. It never clears a known shape.
+    may overlap. A match of a pattern in ``allow_list`` clears the entropy windows that it overlaps, and so does a
+    match of all that it leaves of a run on either side. It never clears a known shape.
     """
+    allowed = "|".join(f"(?:{entry})" for entry in allow_list) or "(?!)"
 
     def is_long_enough(shape: Shape) -> Callable[[Column], Column]:
         return lambda match: F.length(F.regexp_extract(match, shape.pattern, shape.group)) >= shape.shortest
 
     def is_random(kind: CharacterClass) -> Callable[[Column], Column]:
-        def test(run: Column) -> Column:
-            is_allowed = run.rlike("|".join(f"(?:{entry})" for entry in allow_list)) if allow_list else F.lit(False)
-            return ~is_allowed & (peak_entropy(run, kind, enough=kind.min_bits) >= kind.min_bits)
+        def test(piece: Column) -> Column:
+            is_open = (F.length(piece) >= kind.window) & ~piece.rlike(allowed)
+            return is_open & (peak_entropy(piece, kind, enough=kind.min_bits) >= kind.min_bits)
 
-        return test
+        return lambda run: F.exists(F.split(run, allowed), test)
 
     found = [_matches(text, shape.pattern, is_long_enough(shape), rank) for rank, shape in enumerate(SHAPES)]
     found += [_matches(text, kind.pattern, is_random(kind), len(SHAPES)) for kind in classes]

@@ -95,3 +95,8 @@ def test_redaction_keeps_all_rows_and_columns_and_leaves_nothing_to_find(spark):
 def test_a_long_text_with_very_many_secrets_is_redacted(spark):
     redacted = redact_secrets(corpus(spark, [(1, "\ufeffé password=abcdefgh1" * 30_000)]), marker="[X]")
     assert redacted.first().text == "\ufeffé [X]" * 30_000
+
+
+def test_an_allowed_word_clears_only_the_windows_that_it_overlaps(spark):
+    texts = [f"/hooks/{word}/{RANDOM_KEY}" for word in ("prod", "samples", "12345678")] + [f"dummy{RANDOM_KEY}"]
+    assert rows_of(redact_secrets(corpus(spark, enumerate(texts))), "text") == [("[REDACTED]",)] * len(texts)
