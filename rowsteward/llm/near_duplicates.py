@@ -5,6 +5,7 @@
 3. A bucket is led by its most central text, and each text is verified against the leader of most of its
    buckets. This joins up a group of near copies with work in proportion to its size.
 4. Buckets that still hold several components are searched completely, in tiles, so that no link is lost.
+   Where a shared template crowds a bucket, an exact prefix filter first finds the texts that need not meet.
 
 Every link is confirmed on full shingle sets, and a tile returns only a spanning forest of its links.
 """
@@ -33,6 +34,9 @@ _BUCKET = ("band", "bucket")
 _TEXT_OVERHEAD_SHINGLES = 2048
 _SLICE_SHINGLES = 128 * _TEXT_OVERHEAD_SHINGLES
 
+# A bucket is crowded if its texts outside the largest component fill more slices than this.
+_CROWD_SLICES = 2
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -67,6 +71,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     A null or wordless text is linked with nothing. Rows that share an id are one document, linked through any
     of their texts; ``n_rows`` counts them, and ``n_shingles`` is their largest. Rows without an id are left out.
+    A similarity exactly on the threshold links. An empty table gives no rows, and a very long text is sketched alone.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna(subset=["doc_id"])
     columns = "doc_id bigint, n_shingles bigint, fingerprint binary, sketch binary"
@@ -77,7 +82,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     members = scratch_table(_members_of_shared_buckets(originals, similarity))
     suspects = scratch_table(lookup_join(texts, members.select("doc_id").distinct(), ["doc_id"], "semi").distinct())
     links = scratch_table(_verify(_around_leaders(members), ["leader"], suspects, similarity))
-    undecided = _across_components(scratch_table(_with_component(members, links)), originals, similarity)
+    parted = _with_part(scratch_table(_with_component(members, links)), suspects, similarity)
+    undecided = _across_components(parted, originals, similarity)
     links = links.union(_verify(undecided, _BUCKET, suspects, similarity))
 
     classes = _with_component(originals, links).select("fingerprint", "component")
@@ -136,10 +142,47 @@ def _around_leaders(members: DataFrame) -> DataFrame:
     return tiled.withColumn("component", F.col("doc_id"))
 
 
+def _with_part(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``part``, which is equal for members of a bucket that need not be compared with each other.
+
+    That holds within a component. It also holds among texts that are too much their own to be the smaller of a
+    linked pair, such as pages that share only a template. Those of a crowded bucket become one part.
+    """
+    component = F.col("component")
+    loads = members.groupBy(*_BUCKET, component).agg(F.sum(_load()).alias("load")).groupBy(*_BUCKET)
+    sized = loads.agg((F.sum("load") - F.max("load")).alias("rest"), F.max_by(component, "load").alias("largest"))
+    crowded, crowds = scratch_table_and_count(sized.where(F.col("rest") > _CROWD_SLICES * _SLICE_SHINGLES), F.lit(True))
+    if not crowds:
+        return members.withColumn("part", F.struct(component))
+    located = lookup_join(members, crowded.drop("rest"), _BUCKET, "left")
+    crowd = located.dropna(subset=["largest"]).select("doc_id", "component").distinct()
+    judged = lookup_join(located, _too_distinct(texts.join(crowd, "doc_id"), similarity), ["doc_id"], "left")
+    is_apart = F.col("is_distinct") & (component != F.col("largest"))
+    part = F.struct(F.when(is_apart, None).otherwise(component).alias("component"))
+    return scratch_table(judged.select(*members.columns, part.alias("part")))
+
+
+def _too_distinct(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that cannot be the smaller of a link between two components of a crowd.
+
+    At similarity ``t``, the smaller set shares at least ``2t / (1 + t)`` of its shingles. It cannot if its prefix, the
+    rarest shingles beyond that share, occurs in no other component.
+    """
+    columns = "doc_id bigint, component bigint, shingles array<bigint>"
+    sets = scratch_table(map_texts(crowd, partial(_list_shingles, similarity), columns))
+    held = sets.select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    is_common = (F.min("component") < F.max("component")).alias("is_common")
+    common = held.groupBy("shingle").agg(is_common).where("is_common").select("shingle")
+    shared = lookup_join(held, common, ["shingle"], "left_semi").groupBy("doc_id", "size").count()
+    can_link = (100 + similarity.percent) * F.col("count") >= 2 * similarity.percent * F.col("size").cast("bigint")
+    distinct = sets.select("doc_id").distinct().join(shared.where(can_link), "doc_id", "left_anti")
+    return distinct.withColumn("is_distinct", F.lit(True))
+
+
 def _across_components(members: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles of the texts whose sketch is close to that of a text of another component in the same bucket."""
-    tiled = cut_into_tiles(members.drop("count"), _BUCKET, "doc_id", _load(), _SLICE_SHINGLES, part="component")
-    sketched = tiled.join(originals.drop("fingerprint"), ["doc_id", "n_shingles"])
+    tiled = cut_into_tiles(members.drop("count"), _BUCKET, "doc_id", _load(), _SLICE_SHINGLES, part="part")
+    sketched = tiled.drop("part").join(originals.drop("fingerprint"), ["doc_id", "n_shingles"])
     return map_tiles(sketched, _BUCKET, partial(_screen_tile, similarity), [*_BUCKET, *TILE, "doc_id", "component"])
 
 
@@ -165,6 +208,13 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch(columns, names=["doc_id", "n_shingles", "fingerprint", "sketch"])
 
 
+def _list_shingles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches):
+        sets = ShingleSets(chunk["text"], similarity.shingle_words)
+        lists = pa.ListArray.from_arrays(np.cumsum([0, *sets.sizes]), sets.hashes.view(np.int64))
+        yield chunk.select(["doc_id", "component"]).append_column("shingles", lists)
+
+
 def _screen_tile(similarity: Similarity, tile: Tile) -> Tile:
     """The rows that have a plausible partner here. A pair is left to the first band in which it agrees."""
     left, right, meets = sides_of(tile)

@@ -90,3 +90,21 @@ def test_contraction_solves_a_long_chain_and_a_hub_that_no_task_may_hold(spark,
     links = [*zip(ids[:300], ids[1:300]), *((ids[300], end) for end in ids[301:600]), *zip(ids[600::2], ids[601::2])]
     found = connected_components(spark.createDataFrame(links + links[:9], "a bigint, b bigint"))
     assert rows_of(found) == sorted(components_of(ids, links).items())
+
+
+def test_texts_that_share_only_a_template_are_not_tiled_with_each_other(spark, monkeypatch):
+    rng, tiled = Random(4), []
+    passage = prose(rng, 200)
+    texts = [f"{passage} {prose(rng, 45)}" for _ in range(4000)]
+    # This one is linked with a single text of the crowd, and with no leader of a bucket.
+    texts.append(f"{' '.join(texts[7].split()[:-12])} {prose(rng, 12)}")
+
+    def record(members, group, *arguments, **options):
+        tiles = cut_into_tiles(members, group, *arguments, **options)
+        tiled.append((members.count(), tiles.count()))
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "cut_into_tiles", record)
+    groups = near_duplicate_groups(corpus(spark, enumerate(texts)))
+    assert rows_of(groups.where(~F.col("kept")), "doc_id", "component_id") == [(4000, 7)]
+    assert all(copies < 1.1 * members for members, copies in tiled)
