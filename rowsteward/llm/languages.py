@@ -6,6 +6,7 @@ Expectation-maximisation estimates the proportions, and a language joins the doc
 log-likelihood by more than a penalty.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,12 +23,13 @@ from rowsteward.llm.words import CHUNK_BYTES, Words, count_pairs, in_chunks, map
 UNDETERMINED = "und"
 
 LONGEST_GRAM = 4
-EM_STEPS = 15
+BUCKETS = 1 << 18
 
-# The model never has more entries than this (32 MiB); many languages get fewer hash buckets each.
-_MODEL_ENTRIES = 1 << 23
-_MOST_BUCKETS = 1 << 18
-_FEWEST_BUCKETS = 1 << 10
+# A document's proportions have converged once a step moves them by less than this in all.
+EM_TOLERANCE = 2e-4
+
+# A counting task hands its tables on when it holds more than this many.
+_HELD_LANGUAGES = 16
 
 # The share of each language's probability that goes to what any language has.
 _SMOOTHING = 0.01
@@ -38,10 +40,13 @@ _STRONGEST_EVIDENCE = 10.0
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """``log_probabilities`` has a row per language and a column per hash bucket."""
+    """For each language, the hash buckets that it was seen in and how much likelier each is than an unseen one.
+
+    Those log ratios are all that tells languages apart. They take at most 2 MiB per language, however large the corpus.
+    """
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    lifts: tuple[tuple[np.ndarray, np.ndarray], ...]
 
 
 @dataclass(frozen=True)
@@ -57,22 +62,19 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
 
     A language whose texts have no letters is not learned, and no texts give a model without languages.
     """
-    labelled = documents.select("text", "lang").dropna(subset=["lang"])
-    room = _MODEL_ENTRIES // _FEWEST_BUCKETS
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(room + 1))
-    if len(languages) > room:
-        raise ValueError(f"lang has over {room} values, which is more than there are languages")
-    buckets = min(_MOST_BUCKETS, _MODEL_ENTRIES // max(len(languages), 1))
-    seen = map_texts(labelled, partial(_count_grams, languages, buckets), "entry bigint, n double")
-    summed = seen.groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), buckets))
-    counts.flat[summed["entry"].to_numpy()] = summed["n"].to_numpy()
-
-    is_learned = counts.any(axis=1)
-    shares = counts[is_learned] / counts[is_learned].sum(axis=1, keepdims=True)
-    background = (shares.sum(axis=0) + 1 / buckets) / (len(shares) + 1)
-    smoothed = np.log((1 - _SMOOTHING) * shares + _SMOOTHING * background, dtype=np.float32)
-    return LanguageModel(tuple(name for name, learned in zip(languages, is_learned) if learned), smoothed)
+    labelled = documents.select("text", F.col("lang").cast("string")).dropna(subset=["lang"])
+    seen = map_texts(labelled, _count_grams, "lang string, bucket int, n double")
+    summed = seen.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).groupBy("lang")
+    tables = summed.agg(F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("grams"))
+    learned = tables.select("lang", "grams.bucket", "grams.n").toArrow().sort_by("lang")
+    buckets, counts = ([row.values.to_numpy() for row in learned[name]] for name in ("bucket", "n"))
+
+    shares, background = [row / row.sum() for row in counts], np.full(BUCKETS, 1 / BUCKETS)
+    for own, share in zip(buckets, shares):
+        background[own] += share
+    floor = _SMOOTHING * background / (len(shares) + 1)
+    lifts = (np.log1p((1 - _SMOOTHING) * share / floor[own], dtype=np.float32) for own, share in zip(buckets, shares))
+    return LanguageModel(tuple(learned["lang"].to_pylist()), tuple(zip(buckets, lifts)))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, penalty: Penalty = Penalty()) -> DataFrame:
@@ -80,9 +82,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: Pena
 
     ``languages`` lists each ``lang`` of the chosen set with its ``proportion`` of the words, largest first and ties
     by name. A text that is null or has no letter is ``und`` with score 0 and no languages, and so is every text
-    for a model without languages. Only ``text`` affects the result, and nothing is shuffled.
+    for a model without languages. Only ``text`` affects the result, and nothing is shuffled. A text takes memory
+    in proportion to its distinct words times the languages. An empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    shared = documents.sparkSession.sparkContext.broadcast(model.lifts)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     inferred = map_texts(texts, partial(_infer, shared, penalty), "doc_id bigint, proportions array<double>")
     named = F.zip_with(
@@ -101,7 +104,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: Pena
     )
 
 
-def _grams(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def word_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of the vocabulary's words that have a letter: each one's word and hash bucket.
 
     ASCII digits and punctuation count as spaces, and an n-gram has a space only at either end.
@@ -119,20 +122,28 @@ def _grams(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         is_whole = is_whole[:-1] & ~(is_space[:-1] & is_space[1:] if extra == 1 else is_space[extra - 1 : -1])
         found.append((owners[is_whole], hashes[is_whole]))
     owners, hashes = map(np.concatenate, zip(*found))
-    return owners, ((hashes >> 32) * buckets >> 32).view(np.int64)
+    return owners, ((hashes >> 32) * BUCKETS >> 32).view(np.int64)
 
 
-def _count_grams(languages: list[str], buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(languages), buckets))
+def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = defaultdict(partial(np.zeros, BUCKETS))
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        while counts:
+            lang, table = counts.popitem()
+            seen = np.flatnonzero(table).astype(np.int32)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": table[seen]})
+
     for batch in batches:
         for lang in batch["lang"].unique():
             for chunk in in_chunks([batch.filter(pc.equal(batch["lang"], lang))]):
                 words = Words(pc.utf8_lower(chunk["text"]))
-                owners, grams = _grams(words, buckets)
+                owners, grams = word_grams(words)
                 uses = np.bincount(words.ids, minlength=len(words.vocabulary))
-                counts[languages.index(lang.as_py())] += np.bincount(grams, uses[owners], buckets)
-    entries = np.flatnonzero(counts)
-    yield pa.record_batch({"entry": entries, "n": counts.ravel()[entries]})
+                counts[lang.as_py()] += np.bincount(grams, uses[owners], BUCKETS)
+            if len(counts) > _HELD_LANGUAGES:
+                yield from handed_on()
+    yield from handed_on()
 
 
 class _Evidence:
@@ -151,13 +162,18 @@ class _Evidence:
     def mixed(self, proportions: np.ndarray) -> np.ndarray:
         return np.einsum("lw,lw->w", np.repeat(proportions, self.sizes, axis=1), self.likelihoods)
 
-    def fit(self, allowed: np.ndarray, steps: int = EM_STEPS) -> tuple[np.ndarray, np.ndarray]:
+    def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest proportions of each document's ``allowed`` languages, and their log-likelihood."""
         proportions = (allowed / allowed.sum(axis=0)).astype(np.float32)
-        for _ in range(steps):
-            expected_words = proportions * self.per_document(self.likelihoods * (self.uses / self.mixed(proportions)))
+        moving, goes_on, rest = np.arange(len(self.sizes)), allowed.sum(axis=0) > 1, self
+        while goes_on.any():
+            if not goes_on.all():
+                moving, rest = moving[goes_on], rest.of(goes_on)
+            old = proportions[:, moving]
+            expected_words = old * rest.per_document(rest.likelihoods * (rest.uses / rest.mixed(old)))
             # The floor keeps clear of denormal numbers, which are very slow.
-            proportions = np.maximum(expected_words / expected_words.sum(axis=0), 1e-12) * allowed
+            proportions[:, moving] = np.maximum(expected_words / expected_words.sum(axis=0), 1e-12) * allowed[:, moving]
+            goes_on = np.abs(proportions[:, moving] - old).sum(axis=0) > EM_TOLERANCE
         return proportions, self.per_document(self.uses * np.log(self.mixed(proportions)))
 
 
@@ -166,7 +182,7 @@ def _select_languages(evidence: _Evidence, penalty: Penalty) -> np.ndarray:
     unrestricted, ceiling = evidence.fit(np.ones((len(evidence.likelihoods), len(evidence.sizes)), bool))
     ranks = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
     cost = penalty.fixed + penalty.per_word * evidence.per_document(evidence.uses)
-    proportions, reached = evidence.fit(ranks == 0, steps=0)
+    proportions, reached = evidence.fit(ranks == 0)
     for rank in range(1, len(ranks)):
         can_gain = ceiling - reached > cost
         if not can_gain.any():
@@ -178,15 +194,22 @@ def _select_languages(evidence: _Evidence, penalty: Penalty) -> np.ndarray:
     return proportions
 
 
+def _looked_up(buckets: np.ndarray, lifts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    table = np.zeros(BUCKETS, np.float32)
+    table[buckets] = lifts
+    return table[grams]
+
+
 def _infer(model: Broadcast, penalty: Penalty, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = model.value
     for chunk in in_chunks(batches, CHUNK_BYTES // (1 + len(table) // 16)):
         words = Words(pc.utf8_lower(chunk["text"]))
-        owners, grams = _grams(words, table.shape[1])
+        owners, grams = word_grams(words)
         proportions = np.zeros((len(chunk), len(table)))
         if len(grams) and len(table):
             # The n-grams of a word overlap, so each length gets a share of one vote.
-            logs = np.array([np.bincount(owners, row[grams], len(words.vocabulary)) for row in table]) / LONGEST_GRAM
+            votes = (_looked_up(*lifts, grams) / LONGEST_GRAM for lifts in table)
+            logs = np.array([np.bincount(owners, vote, len(words.vocabulary)) for vote in votes])
             likelihoods = np.exp(np.maximum(logs - logs.max(axis=0), -_STRONGEST_EVIDENCE), dtype=np.float32)
             counts = np.bincount(owners, minlength=len(words.vocabulary))[words.ids] > 0
             rows, ids, uses = count_pairs(words.rows[counts], words.ids[counts])

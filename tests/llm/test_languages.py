@@ -1,11 +1,14 @@
 import zlib
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rowsteward.llm.languages import identify_languages, train_language_model
+from rowsteward.llm.languages import BUCKETS, Penalty, identify_languages, train_language_model, word_grams
 from rowsteward.llm.queries import language_predictions
+from rowsteward.llm.words import Words
 from tests.llm.support import corpus, prose
 from tests.support import deliver, rows_of
 
@@ -53,3 +56,36 @@ def test_held_out_documents_are_predicted_well_without_their_labels(spark, mediu
     guesses = dict(rows_of(predicted, "doc_id", "lang_pred"))
     assert guesses.keys() == truth.keys()
     assert len(guesses.items() & truth.items()) >= 0.98 * len(truth)
+
+
+def test_proportions_and_language_sets_match_a_search_over_all_mixtures(spark):
+    def grams(word: str) -> np.ndarray:
+        return word_grams(Words(pa.array([word])))[1]
+
+    # The languages are so alike that the proportions converge slowly.
+    rng, syllables = Random(4), ["ta ta ta mi mi ko", "ta ta mi mi ko ko"]
+    training = [prose(rng, 1500, own) for own in syllables]
+    counts = np.array([np.bincount(np.hstack([*map(grams, text.split())]), minlength=BUCKETS) for text in training])
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    logs = np.log(0.99 * shares + 0.01 * (shares.sum(axis=0) + 1 / BUCKETS) / 3)
+    texts = [f"{prose(rng, first, syllables[0])} {prose(rng, 900 - first, syllables[1])}" for first in (0, 250, 600)]
+    texts.append(prose(rng, 900, "ko ko mi"))
+    model = train_language_model(corpus(spark, zip((0, 1), training, "ab")))
+    found = rows_of(identify_languages(corpus(spark, enumerate(texts)), model, Penalty(fixed=3, per_word=0)))
+    grid = np.linspace(0, 1, 1001)
+    for (*_, languages), text in zip(found, texts, strict=True):
+        first, second = np.exp([logs[:, grams(word)].sum(axis=1) / 4 for word in text.split()]).T
+        fits = np.log(np.outer(grid, first) + np.outer(1 - grid, second)).sum(axis=1) - 3 * (grid % 1 > 0)
+        share = {entry["lang"]: entry["proportion"] for entry in languages}.get("a", 0)
+        assert share == pytest.approx(grid[fits.argmax()], abs=0.005)
+    assert [len(row[-1]) for row in found[1:]] == [2, 2, 1]
+
+
+def test_many_languages_keep_their_buckets_and_twins_go_by_name(spark, model):
+    rng = Random(1)
+    rows = [(0, prose(rng, 80, syllables), lang) for lang, syllables in SYLLABLES.items() for _ in range(10)]
+    rows += [(number, chr(0x4E00 + number // 2) * 3, f"x{number:03d}") for number in range(200)]
+    many = train_language_model(corpus(spark, rows))
+    assert len(many.languages) == 204 and np.array_equal(many.lifts[0][0], model.lifts[0][0])
+    found = rows_of(identify_languages(corpus(spark, rows[-200:]), many), "doc_id", "lang_pred")
+    assert found == [(number, f"x{number - number % 2:03d}") for number in range(200)]
