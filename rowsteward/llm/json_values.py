@@ -4,8 +4,14 @@ import json
 import math
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from functools import reduce
+from operator import getitem
 from typing import Any
 
+# Deeper nesting is refused, so that no later step can run out of stack.
+MAX_DEPTH = 64
+
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -22,8 +28,17 @@ _BOUNDS = {
     float: ("minimum", "maximum"),
     str: ("minLength", "maxLength"),
     list: ("minItems", "maxItems"),
+    dict: ("minProperties", "maxProperties"),
 }
 
+# The JSON Schema keywords that hold further schemas, the other ones that are checked, and those that only describe.
+_ONE_SCHEMA = ("items", "additionalProperties", "not")
+_LISTED_SCHEMAS = ("allOf", "anyOf", "oneOf")
+_NAMED_SCHEMAS = ("properties", "$defs", "definitions")
+_RULES = "$ref type enum const exclusiveMinimum exclusiveMaximum multipleOf pattern uniqueItems required".split()
+_NOTES = "$schema $id $comment title description default examples deprecated readOnly writeOnly format".split()
+_KEYWORDS = {*_ONE_SCHEMA, *_LISTED_SCHEMAS, *_NAMED_SCHEMAS, *_RULES, *_NOTES}.union(*_BOUNDS.values())
+
 
 def canonical(value: Any) -> str:
     """One spelling per value: sorted keys, no spaces, and no escapes but those that JSON requires."""
@@ -31,7 +46,7 @@ def canonical(value: Any) -> str:
 
 
 def parse_object(text: str) -> dict | None:
-    """A JSON object with whole numbers as integers, or None for anything else or anything without one spelling."""
+    """A JSON object with whole numbers as integers, or None if it is none, too deep or without one spelling."""
 
     def number(literal: str) -> int | float:
         value = float(literal)
@@ -47,35 +62,90 @@ def parse_object(text: str) -> dict | None:
         canonical(value).encode()
     except (ValueError, RecursionError):
         return None
-    return value if isinstance(value, dict) else None
+    return value if isinstance(value, dict) and not _is_too_deep(value) else None
+
 
+def checkable(schema: Mapping | bool) -> Mapping | bool:
+    """A schema with its numbers spelled as in parsed values. One with a rule that is not checked is refused."""
+    root = parse_object(json.dumps({"schema": schema}))["schema"]
+    waiting = [root]
+    while waiting:
+        if isinstance(part := waiting.pop(), bool):
+            continue
+        if unknown := sorted(part.keys() - _KEYWORDS) if isinstance(part, dict) else [part]:
+            raise ValueError(f"Cannot check a schema with {unknown}")
+        if "$ref" in part:
+            _referenced(root, part["$ref"])
+        waiting += (part[name] for name in _ONE_SCHEMA if name in part)
+        waiting += (inner for name in _LISTED_SCHEMAS for inner in part.get(name, ()))
+        waiting += (inner for name in _NAMED_SCHEMAS for inner in part.get(name, {}).values())
+    return root
 
-def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
-    """Each ``path:keyword`` at which a value breaks a JSON Schema.
 
-    The keywords checked are type, enum, pattern, required, properties, additionalProperties, items and the bounds.
-    """
+def violations(value: Any, schema: Mapping | bool, path: str = "$", root: Mapping | None = None) -> Iterator[str]:
+    """Each ``path:keyword`` at which a value breaks a ``checkable`` JSON Schema. All bounds count as ``range``."""
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path}:unexpected"]
         return
+    root = root or schema
     allowed = schema.get("type", list(_TYPES))
     if not any(type(value) in _TYPES[name] for name in ([allowed] if isinstance(allowed, str) else allowed)):
         yield f"{path}:type"
         return
-    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
-        yield f"{path}:enum"
-    if type(value) in _BOUNDS:
-        low, high = _BOUNDS[type(value)]
-        size = len(value) if isinstance(value, str | list) else value
-        if not schema.get(low, -math.inf) <= size <= schema.get(high, math.inf):
-            yield f"{path}:range"
-    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
-        yield f"{path}:pattern"
+    yield from (f"{path}:{keyword}" for keyword in _broken_here(value, schema, root))
+    for part in [*schema.get("allOf", ()), *([_referenced(root, schema["$ref"])] if "$ref" in schema else [])]:
+        yield from violations(value, part, path, root)
     if isinstance(value, list) and "items" in schema:
         for index, item in enumerate(value):
-            yield from violations(item, schema["items"], f"{path}[{index}]")
+            yield from violations(item, schema["items"], f"{path}[{index}]", root)
     if isinstance(value, dict):
         yield from (f"{path}.{name}:required" for name in schema.get("required", ()) if name not in value)
         for name in sorted(value):
             rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], rule, f"{path}.{name}")
+            yield from violations(value[name], rule, f"{path}.{name}", root)
+
+
+def _broken_here(value: Any, schema: Mapping, root: Mapping) -> Iterator[str]:
+    def fitting(options: list) -> int:
+        return sum(not any(violations(value, option, root=root)) for option in options)
+
+    is_number = type(value) in _TYPES["number"]
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+        yield "enum"
+    if "const" in schema and canonical(value) != canonical(schema["const"]):
+        yield "const"
+    if type(value) in _BOUNDS:
+        (low, high), size = _BOUNDS[type(value)], value if is_number else len(value)
+        above, below = schema.get("exclusiveMinimum", -math.inf), schema.get("exclusiveMaximum", math.inf)
+        is_within = schema.get(low, -math.inf) <= size <= schema.get(high, math.inf)
+        if not is_within or (is_number and not above < value < below):
+            yield "range"
+    if is_number and "multipleOf" in schema and Fraction(str(value)) % Fraction(str(schema["multipleOf"])):
+        yield "multipleOf"
+    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
+        yield "pattern"
+    if isinstance(value, list) and schema.get("uniqueItems") and len(set(map(canonical, value))) < len(value):
+        yield "uniqueItems"
+    if "anyOf" in schema and not fitting(schema["anyOf"]):
+        yield "anyOf"
+    if "oneOf" in schema and fitting(schema["oneOf"]) != 1:
+        yield "oneOf"
+    if "not" in schema and fitting([schema["not"]]):
+        yield "not"
+
+
+def _referenced(root: Mapping, reference: str) -> Mapping | bool:
+    steps = (step.replace("~1", "/").replace("~0", "~") for step in reference.split("/"))
+    try:
+        return reduce(getitem, steps, {"#": root})
+    except (KeyError, TypeError):
+        raise ValueError(f"Cannot check a schema that refers to {reference}") from None
+
+
+def _is_too_deep(value: dict) -> bool:
+    level = [value]
+    for _ in range(MAX_DEPTH):
+        inner = (item for outer in level for item in (outer.values() if isinstance(outer, dict) else outer))
+        if not (level := [item for item in inner if isinstance(item, dict | list)]):
+            return False
+    return True

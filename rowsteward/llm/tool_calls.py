@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowsteward.llm.json_values import canonical, parse_object, violations
+from rowsteward.llm.json_values import canonical, checkable, parse_object, violations
 from rowsteward.llm.words import in_chunks, map_texts
 from rowsteward.operators.joins import lookup_join, salted_join
 from rowsteward.operators.ordered import Total, with_preceding
@@ -39,7 +39,9 @@ _EVENT = pa.schema(
     | dict.fromkeys(["needs", "problems"], pa.list_(pa.string()))
 )
 
-_CALL = ("conversation", "call_id")
+# An id can be used again, so a call is also known by the number of earlier calls with its id.
+_ID = ("conversation", "call_id")
+_CALL = (*_ID, "use")
 
 _REMEMBERED_MESSAGES = 200_000
 
@@ -51,15 +53,18 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     layer of its calls, followed by that layer's results. The other columns are ``conv_id``, ``turn``, ``role``,
     ``kind``, ``call_id``, ``tool`` and ``problems``. Nothing faulty is dropped; its problems are named:
     ``malformed``, ``unknown_tool``, ``path:keyword`` for an argument, ``dependency_cycle``, ``missing_dependency``,
-    ``duplicate_id``, ``unanswered``, ``orphan`` and ``duplicate_result``.
+    ``duplicate_id``, ``unanswered``, ``orphan`` and ``duplicate_result``. A result belongs to the nearest earlier
+    call of its id, or else to the first. JSON nested over 64 deep is malformed, and a schema with a keyword that
+    cannot be checked is refused.
 
     Repeated rows count once. Messages of one turn are told apart and ordered by a 64-bit hash of their content,
     and a null turn comes last. A null ``conv_id`` is a conversation of its own, and a null role or text is written
-    as JSON null.
+    as JSON null. An empty table gives no rows, and a message takes time in proportion to its length.
     """
+    schemas = {name: checkable(schema) for name, schema in tools.items()}
     numbers = (F.col(name).cast("bigint") for name in ("conv_id", "turn"))
     hashed = messages.select(*numbers, "role", "text", F.xxhash64(F.isnull("role"), "role", "text").alias("message"))
-    events = scratch_table(map_texts(hashed, partial(_parse, dict(tools)), from_arrow_schema(_EVENT)))
+    events = scratch_table(map_texts(hashed, partial(_parse, schemas), from_arrow_schema(_EVENT)))
     place = F.struct(F.isnull("turn").alias("is_last"), "turn", "message", "layer", "slot")
     events = events.withColumns({"conversation": F.struct("conv_id"), "place": place})
 
@@ -71,20 +76,23 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
 
 
 def _link(events: DataFrame) -> DataFrame:
-    """Join calls and results to the first call and first result of their id, and anchor results to their call."""
-    is_call, place = F.col("kind") == "call", F.col("place")
+    """Join calls and results to their call and its first result, and anchor results to their call."""
+    is_call, place, columns = F.col("kind") == "call", F.col("place"), events.columns
+    counted = with_preceding(events, _ID, ["place"], {"use": Total(is_call.cast("int"))}, drop_copies=True)
+    events = scratch_table(counted.withColumn("use", F.greatest(F.col("use") - (~is_call).cast("int"), F.lit(0))))
     ledger = events.groupBy(*_CALL).agg(
         F.min(F.when(is_call, F.struct("place", "tool"))).alias("call"), F.min(F.when(~is_call, place)).alias("answer")
     )
     ledger = scratch_table(ledger).hint("shuffle_hash")
     made_at = F.col("call.place")
-    needs = events.select("conversation", "place", F.explode("needs").alias("call_id"))
+    first_use = F.lit(0).cast("bigint").alias("use")
+    needs = events.select("conversation", "place", F.explode("needs").alias("call_id"), first_use)
     unmet = salted_join(needs, ledger, _CALL, "left").where(made_at.isNull() | (made_at > place))
     blocked = unmet.select("conversation", "place", F.lit(True).alias("is_blocked")).distinct()
 
     found = {
         "missing_dependency": F.col("is_blocked"),
-        "duplicate_id": is_call & (place != made_at),
+        "duplicate_id": is_call & (F.col("use") > 0),
         "unanswered": is_call & F.col("answer").isNull(),
         "orphan": made_at.isNull(),
         "duplicate_result": ~is_call & (place != F.col("answer")),
@@ -99,7 +107,7 @@ def _link(events: DataFrame) -> DataFrame:
                 "problems": F.concat("problems", problems),
             }
         )
-        .select(*events.columns, F.coalesce(after_call, place).alias("anchor"))
+        .select(*columns, F.coalesce(after_call, place).alias("anchor"))
     )
 
 

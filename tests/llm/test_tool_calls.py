@@ -4,8 +4,9 @@ import json
 from random import Random
 
 import pyarrow as pa
+import pytest
 
-from rowsteward.llm.json_values import canonical, parse_object, violations
+from rowsteward.llm.json_values import canonical, checkable, parse_object, violations
 from rowsteward.llm.queries import formatted_chats
 from rowsteward.llm.tool_calls import format_chats
 from tests.llm.support import table, with_clashes
@@ -90,7 +91,7 @@ def test_faults_are_reported_and_nothing_is_dropped(spark):
         ("result", "b", []),
         ("result", None, ["malformed"]),
         ("call", "later", ["$.city:type", "unanswered"]),
-        ("call", "a", ["duplicate_id"]),
+        ("call", "a", ["duplicate_id", "unanswered"]),
         ("call", None, ["malformed"]),
         ("result", "later", ["orphan"]),
     ]
@@ -126,3 +127,57 @@ def test_plain_conversations_come_back_from_their_json(spark, small_dir):
     written = rows_of(formatted_chats(spark, small_dir), "conv_id", "position", "json")
     restored = [(conv_id, turn, *map(json.loads(text).get, ("role", "content"))) for conv_id, turn, text in written]
     assert restored == rows_of(spark.read.parquet(f"{small_dir}/conversations.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("schema", "valid", "invalid"),
+    [
+        ({"enum": [1.0]}, 1, True),
+        ({"const": {"a": 2.0}}, {"a": 2}, {"a": 3}),
+        ({"exclusiveMinimum": 0, "exclusiveMaximum": 1}, 0.5, 0),
+        ({"multipleOf": 0.1}, 0.3, 0.35),
+        ({"uniqueItems": True}, [1, True], [{}, {}]),
+        ({"anyOf": [{"type": "null"}, {"type": "string"}]}, None, 1),
+        ({"oneOf": [{"minimum": 1}, {"maximum": 2}]}, 3, 2),
+        ({"allOf": [{"not": {"maxProperties": 0}}]}, {"a": 1}, {}),
+        ({"$ref": "#/$defs/tree", "$defs": {"tree": {"type": "array", "items": {"$ref": "#"}}}}, [[], [[]]], [[1]]),
+    ],
+)
+def test_further_schema_keywords(schema, valid, invalid):
+    assert [len(list(violations(value, checkable(schema)))) for value in (valid, invalid)] == [0, 1]
+
+
+@pytest.mark.parametrize("schema", [{"properties": {"a": {"if": {}}}}, {"$ref": "other.json"}, {"items": [{}]}])
+def test_a_schema_that_cannot_be_checked_is_refused(schema):
+    with pytest.raises(ValueError, match="Cannot check"):
+        checkable(schema)
+
+
+def test_no_depth_of_nesting_fails_the_job(spark):
+    depths = [60, 70, 990, *range(9980, 10_010), 100_000]
+    calls = [call(str(depth)).replace('"Oslo"', "[" * depth + "]" * depth) for depth in depths]
+    found = formatted(spark, [(1, turn, "assistant", text) for turn, text in enumerate(calls)], "problems")
+    assert found == [(["$.city:type", "unanswered"],), *[(["malformed"],)] * (len(depths) - 1)]
+
+
+def test_links_match_walking_through_each_conversation(spark):
+    rng, rows, expected = Random(2), [], []
+    for conv_id in range(40):
+        events = [(turn, rng.choice(["call", "result"]), rng.choice("abcd")) for turn in range(12)]
+        for turn, kind, name in events:
+            rows.append((conv_id, turn, *(("assistant", call(name)) if kind == "call" else ("tool", result(name)))))
+        calls = {name: [turn for turn, *event in events if event == ["call", name]] for name in "abcd"}
+        owners = {
+            turn: max((made for made in calls[name] if made < turn), default=calls[name][0])
+            for turn, kind, name in events
+            if kind == "result" and calls[name]
+        }
+        for turn, kind, name in events:
+            answers = [answer for answer, owner in owners.items() if owner == turn]
+            if kind == "call":
+                expected.append((turn, ["duplicate_id"] * (turn > calls[name][0]) + ["unanswered"] * (not answers)))
+                expected += [(answer, ["duplicate_result"] * (answer > answers[0])) for answer in answers]
+            elif turn not in owners:
+                is_repeated = any(earlier == name for *_, earlier in events[:turn])
+                expected.append((turn, ["orphan"] + ["duplicate_result"] * is_repeated))
+    assert formatted(spark, rows, "turn", "problems") == expected
