@@ -39,6 +39,13 @@ _USEFUL_SIMILARITY = 0.55
 
 _INDEX_ROW_BYTES = 48
 
+# Overlapping matches meet in regions of this size, so a text with very many notices is not compared with itself.
+_REGION_WORDS = 64
+
+# An SPDX tag, and the next operand of its expression with the operator after it.
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_OPERAND = rf"({_SPDX_TAG}|\G(?!\A))[ (]*+([\w.+-]++)(?: ++WITH ++[\w.+-]++)?[ )]++(?:OR|AND)\b"
+
 
 @dataclass(frozen=True, order=True)
 class Banding:
@@ -62,17 +69,20 @@ def find_licenses(
     """One row per ``doc_id`` and ``license`` found, with its ``terms``, ``containment`` and ``near_word``.
 
     ``containment`` is the share of the template's shingles that occur around word number ``near_word``. A copy
-    that has ``min_containment`` is overlooked with at most ``miss_probability``. Of one family of licenses only
-    the best contained is reported, or all that tie. Null, empty and shorter texts than a shingle give no rows.
-    Rows that share an id, null included, are one document. A template needs at least three words.
+    that has ``min_containment`` is overlooked with at most ``miss_probability``. Where matches of one family
+    overlap, an edited copy yields to one with more shingles, and a tie keeps both. Each license in an SPDX expression
+    counts. Null, empty and shorter texts than a shingle give no rows, nor does an empty table. Rows that share an id,
+    null included, are one document. Time is linear in the length of a text. A template needs at least three words.
 
     Templates whose index is too large to broadcast are split into parts, and the texts are read once per part.
     """
     bandings = dict(zip(templates, plan_bands(templates, min_containment, miss_probability)))
-    texts = documents.select("doc_id", F.xxhash64("text").alias("content"), "text")
+    text = F.col("text")
+    tagged = F.when(text.contains(_SPDX_TAG), F.regexp_replace(text, _SPDX_OPERAND, f"$1 $2 {_SPDX_TAG}"))
+    texts = documents.select("doc_id", F.xxhash64(text).alias("content"), tagged.otherwise(text).alias("text"))
     parts = _in_parts(bandings, BROADCAST_BYTES.of(documents.sparkSession))
     candidates = union_all(_containments(_retrieve(texts, part)) for part in parts)
-    return _closest_of_each_family(candidates.where(F.col("containment") >= min_containment))
+    return _unbeaten(candidates.where(F.col("containment") >= min_containment))
 
 
 def plan_bands(templates: Sequence[Template], min_containment: float, miss_probability: float) -> list[Banding]:
@@ -125,6 +135,10 @@ def _in_parts(bandings: Mapping[Template, Banding], most_bytes: int) -> Iterator
     yield part
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
+
+
 def _shingles(tokens: Column) -> Column:
     """Found by a pattern, since a lambda would end the generated loop and have the text copied for every hit."""
     return F.regexp_extract_all(F.array_join(tokens, " "), F.lit(_SHINGLE), 1)
@@ -136,7 +150,10 @@ def _catalogue(spark: SparkSession, bandings: Mapping[Template, Banding]) -> Dat
         {"template": number, "length": _length(template), **asdict(template), **asdict(banding)}
         for number, (template, banding) in enumerate(bandings.items())
     ]
-    columns = "template int, license string, family string, terms string, text string, length int, width int, bands int"
+    columns = (
+        "template int, license string, family string, terms string, text string, required array<string>, "
+        "length int, width int, bands int"
+    )
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")))
 
 
@@ -159,7 +176,7 @@ def _band_keys(rows: DataFrame, *carried: str) -> DataFrame:
 
 def _with_hashes(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``tokens`` and the ``hashes`` of its shingles."""
-    split = evaluate_once(rows, "tokens", F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0))
+    split = evaluate_once(rows, "tokens", _tokens(text_or_empty()))
     return evaluate_once(split.drop("text"), "hashes", sliding(F.col("tokens"), SHINGLE_WORDS, F.xxhash64))
 
 
@@ -168,6 +185,8 @@ def _retrieve(texts: DataFrame, bandings: Mapping[Template, Banding]) -> DataFra
     catalogue = _with_hashes(_catalogue(texts.sparkSession, bandings))
     index = _band_keys(catalogue.withColumn("stride", F.lit(1)), "template").drop("start").distinct()
     wanted = F.array_distinct(_shingles(F.col("tokens"))).alias("wanted")
+    required = F.flatten(F.transform("required", lambda phrase: _shingles(_tokens(phrase)))).alias("required")
+    contents = catalogue.select("template", "length", "license", "family", "terms", wanted, required)
     scales = [
         F.struct(*(F.lit(value) for value in (banding.width, _stride(banding.width), banding.bands)))
         for banding in sorted(set(bandings.values()))
@@ -176,7 +195,7 @@ def _retrieve(texts: DataFrame, bandings: Mapping[Template, Banding]) -> DataFra
     return (
         _band_keys(scaled, "doc_id", "content", "tokens")
         .join(F.broadcast(index), "key")
-        .join(F.broadcast(catalogue.select("template", "length", "license", "family", "terms", wanted)), "template")
+        .join(F.broadcast(contents), "template")
     )
 
 
@@ -189,20 +208,39 @@ def _containments(hits: DataFrame) -> DataFrame:
     stretch, reach = start - start % length, 2 * length + max(_WIDTHS)
     first = F.greatest(stretch - reach, F.lit(0))
     around = _shingles(F.slice("tokens", first + 1, stretch + length + reach + SHINGLE_WORDS - 1 - first))
-    containment = F.size(F.array_intersect("wanted", around)) / F.size("wanted")
-    return hits.groupBy("doc_id", "content", "template", "license", "family", "terms", stretch).agg(
-        F.min("start").alias("start"), F.first(containment).alias("containment")
+    common = F.array_intersect("wanted", around)
+    ends = [first + F.array_position(around, F.try_element_at(common, F.lit(end))) for end in (1, -1)]
+    found = hits.groupBy("doc_id", "content", "template", "license", "family", "terms", stretch).agg(
+        F.min("start").alias("start"),
+        F.first(F.size("wanted")).alias("shingles"),
+        F.first(F.size(common)).alias("matched"),
+        F.first(F.size(F.array_except("required", around))).alias("lacking"),
+        F.first(F.least(*ends)).alias("first_word"),
+        F.first(F.greatest(*ends)).alias("last_word"),
     )
+    return found.where(F.col("lacking") == 0).withColumn("containment", F.col("matched") / F.col("shingles"))
 
 
-def _closest_of_each_family(verified: DataFrame) -> DataFrame:
-    best = verified.groupBy("doc_id", "family", "license", "terms").agg(
-        F.max("containment").alias("containment"),
-        F.min_by("start", F.struct(-F.col("containment"), "start")).cast("bigint").alias("near_word"),
-    )
-    families = best.groupBy("doc_id", "family").agg(
-        F.max("containment").alias("closest"),
-        F.collect_list(F.struct("license", "terms", "containment", "near_word")).alias("found"),
+def _unbeaten(verified: DataFrame) -> DataFrame:
+    """Each license's best match, leaving out an edited one that overlaps a larger match of its family."""
+
+    def is_beaten_by(rival: Column) -> Column:
+        overlaps = (rival["first_word"] <= F.col("last_word")) & (rival["last_word"] >= F.col("first_word"))
+        return overlaps & (rival["matched"] > F.col("matched")) & (F.col("containment") < 1)
+
+    match = ["license", "terms", "containment", "matched", "start", "first_word", "last_word"]
+    regions = F.sequence(*(F.floor(F.col(end) / _REGION_WORDS) for end in ("first_word", "last_word")))
+    return (
+        verified.withColumn("region", F.explode(regions))
+        .groupBy("doc_id", "content", "family", "region")
+        .agg(F.collect_list(F.struct(*match)).alias("rivals"))
+        .select("*", F.inline("rivals"))
+        .groupBy("doc_id", "content", *match)
+        .agg(F.bool_or(F.exists("rivals", is_beaten_by)).alias("is_beaten"))
+        .where(~F.col("is_beaten"))
+        .groupBy("doc_id", "license", "terms")
+        .agg(
+            F.max("containment").alias("containment"),
+            F.min_by("start", F.struct(-F.col("containment"), "start")).cast("bigint").alias("near_word"),
+        )
     )
-    closest = F.filter("found", lambda match: match["containment"] == F.col("closest"))
-    return families.select("doc_id", F.inline(closest))

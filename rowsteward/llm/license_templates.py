@@ -5,15 +5,17 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a license. Licenses of one ``family`` are worded so alike that only the closest counts.
+    """One wording of a license. Those of one ``family`` are so alike that a passage counts for the closest only.
 
-    Its ``terms`` are public_domain, permissive, copyleft, non_commercial or reserved.
+    Its ``terms`` are public_domain, permissive, copyleft, non_commercial or reserved. A copy may be edited anywhere
+    but in the ``required`` phrases, each of three words or more, such as the one that names the version.
     """
 
     license: str
     family: str
     terms: str
     text: str
+    required: tuple[str, ...] = ()
 
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -66,8 +68,8 @@ _NOTICES = (
     Template("ISC", "ISC", "permissive", _ISC_GRANT),
     Template("BSD-2-Clause", "BSD", "permissive", _BSD_CONDITIONS + " THIS SOFTWARE IS PROVIDED"),
     Template("BSD-3-Clause", "BSD", "permissive", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"),
-    Template("Apache-2.0", "Apache", "permissive", "Licensed under the Apache License, Version 2.0"),
-    Template("MPL-2.0", "MPL", "copyleft", _MPL_NOTICE),
+    Template("Apache-2.0", "Apache", "permissive", "Licensed under the Apache License, Version 2.0", ("Version 2.0",)),
+    Template("MPL-2.0", "MPL", "copyleft", _MPL_NOTICE, ("v. 2.0",)),
     Template(
         "Unlicense",
         "Unlicense",
@@ -77,22 +79,29 @@ _NOTICES = (
     Template("CC0-1.0", "CC0", "public_domain", "CC0 1.0 Universal Public Domain Dedication"),
     Template("All-Rights-Reserved", "reserved", "reserved", "All rights reserved."),
     *(
-        Template(identifier, "GNU", "copyleft", wording.format(name=name, version=version))
+        Template(identifier, "GNU", "copyleft", wording, (f"GNU {name}", versioned))
         for identifier, name, version in _GNU
-        for wording in (_GNU_NOTICE, "licensed under the GNU {name}, version {version}")
+        for wording, versioned in (
+            (_GNU_NOTICE.format(name=name, version=version), f"either version {version}"),
+            (f"licensed under the GNU {name}, version {version}", f"License, version {version}"),
+        )
     ),
     *(
-        Template(f"CC-{code}-4.0", "CC", terms, wording)
+        Template(f"CC-{code}-4.0", "CC", terms, wording.format(versioned), (versioned,))
         for code, name, terms in _CREATIVE_COMMONS
-        for wording in (f"Licensed under CC {code} 4.0", f"Creative Commons {name} 4.0 International License")
+        for wording, versioned in (
+            ("Licensed under {}", f"CC {code} 4.0"),
+            ("Creative {} International License", f"Commons {name} 4.0"),
+        )
     ),
 )
 
 # Source files often name their license by its identifier alone.
 _TAGS = {
-    notice.license: replace(notice, text=f"SPDX-License-Identifier: {notice.license}")
+    notice.license: replace(notice, text=tag, required=(tag,))
     for notice in _NOTICES
     if notice.family != "reserved"
+    for tag in [f"SPDX-License-Identifier: {notice.license}"]
 }
 
 TEMPLATES = (*_NOTICES, *_TAGS.values())

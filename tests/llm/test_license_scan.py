@@ -6,6 +6,7 @@ import pytest
 from rowsteward import settings
 from rowsteward.llm.license_scan import find_licenses, plan_bands
 from rowsteward.llm.license_templates import TEMPLATES, Template
+from rowsteward.llm.queries import license_notices
 from tests.llm.support import assert_runs_no_python, corpus, prose
 from tests.support import plan_of, rows_of
 
@@ -73,3 +74,33 @@ def test_odd_rows(spark):
     assert [row[:2] for row in found] == [(None, "MIT"), (4, "All-Rights-Reserved"), (4, "MIT"), (6, "MIT")]
     assert found[2][-1] == pytest.approx(60_000, abs=8)
     assert find_licenses(corpus(spark, [])).isEmpty()
+
+
+def test_edited_distant_versioned_and_combined_notices(spark):
+    wording = {template.license: template.text for template in sorted(TEMPLATES, key=lambda one: len(one.text))}
+    affero = wording["AGPL-3.0"].replace("is free software", "is libre software")
+    owned = wording["BSD-3-Clause"].replace("copyright holder", "University")
+    cases = {
+        f"{owned} THIS SOFTWARE IS PROVIDED": "BSD-3-Clause",
+        f"{affero} {prose(Random(5), 3000)} {wording['GPL-2.0']}": "AGPL-3.0 GPL-2.0",
+        "licensed under the GNU General Public License, version 1": "",
+        wording["GPL-2.0"].replace("version 2", "version 1"): "",
+        "SPDX-License-Identifier: MIT OR GPL-3.0": "GPL-3.0 MIT",
+        "// SPDX-License-Identifier: (GPL-2.0+ WITH Some-note OR ISC) AND MIT\nThis OR Unlicense": "GPL-2.0 ISC MIT",
+    }
+    found = rows_of(find_licenses(corpus(spark, enumerate(cases))), "doc_id", "license")
+    assert found == [(number, name) for number, names in enumerate(cases.values()) for name in names.split()]
+
+
+def test_relatives_that_match_equally_are_both_reported(spark):
+    text = prose(Random(6), 30)
+    templates = [Template(name, "family", "reserved", f"{text} {name}") for name in "AB"]
+    assert rows_of(find_licenses(corpus(spark, [(1, text)]), templates), "license") == [("A",), ("B",)]
+
+
+def test_every_whole_notice_in_the_sample_documents_is_reported(spark, medium_dir):
+    wanted = [(template.license, shingles(template.text)) for template in TEMPLATES]
+    texts = rows_of(spark.read.parquet(f"{medium_dir}/documents.parquet"), "doc_id", "text")
+    sets = ((doc_id, shingles(text)) for doc_id, text in texts)
+    expected = sorted({(doc_id, name) for doc_id, held in sets for name, needed in wanted if needed <= held})
+    assert expected and rows_of(license_notices(spark, medium_dir), "doc_id", "license") == expected
