@@ -27,7 +27,7 @@ class InvertedIndex:
         self._key = key
 
     def rebuild(self, rows: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
-        self.table.replace(self._with_shard(rows, shards), shards=shards)
+        self.table.replace(self._with_shard(rows, shards), shards=shards, rebuilt=self.table.version + 1)
 
     def start_empty(self, rows: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
         self.table.create(self._with_shard(rows, shards).schema, shards=shards)
@@ -63,7 +63,6 @@ class DocumentIndex(InvertedIndex):
         self._files = workspace.table(f"{name}_files")
 
     def rebuild(self, rows: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
-        self._files.adopt(None, rows.select("file").schema, append=False, listed=self.table.version)
         super().rebuild(rows, shards)
         self._list_files()
 
@@ -73,12 +72,16 @@ class DocumentIndex(InvertedIndex):
 
     def unindexed(self, scan: DataFrame, path: str) -> DataFrame:
         """The documents of a scan of ``path`` whose files are new, renamed or rewritten, or gave no rows."""
+        self._list_files()
         unknown = scan.sparkSession.read.format("binaryFile").load(path).select(_file().alias("file"))
         return fetch(scan, self._files.missing(unknown, ["file"]).distinct(), ["file"])
 
     def _list_files(self) -> None:
-        added = self.table.written_after(self._files.notes.get("listed", 0))
-        self._files.append(added.select("file").distinct(), listed=self.table.version)
+        """Bring the list up to date. A crash before this is harmless, since every use of the list does it too."""
+        listed = self._files.notes.get("listed", 0)
+        if listed < self.table.version:
+            store = self._files.replace if listed < self.table.notes.get("rebuilt", 0) else self._files.append
+            store(self.table.written_after(listed).select("file").distinct(), listed=self.table.version)
 
 
 def located_texts(scan: DataFrame) -> DataFrame:
