@@ -20,7 +20,7 @@ _DENSE_FROM = 1024
 
 def pack(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """The blocks of each key's set of ``member`` values."""
-    places = F.sort_array(F.collect_set(F.bitmap_bit_position(member).cast("smallint")))
+    places = F.array_distinct(F.sort_array(F.collect_list(F.bitmap_bit_position(member).cast("smallint"))))
     listed = members.groupBy(*keys, F.bitmap_bucket_number(member).alias("block")).agg(places.alias("places"))
     sized = listed.withColumn("size", F.size("places"))
     is_dense = F.col("size") >= _DENSE_FROM
