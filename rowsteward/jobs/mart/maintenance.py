@@ -29,6 +29,11 @@ class SalesMart:
         self.table, self.sold, self.lots, self.quarantine = map(workspace.table, ["mart", "sold", "lots", "quarantine"])
         self.movements = Journal(workspace, "movements", ["seq"], summaries=[F.count("pinned_at").alias("pinned")])
 
+    @property
+    def is_behind(self) -> bool:
+        """Whether changes were received that the mart does not hold, as after a crash or a new fill."""
+        return self.table.notes["merged"] < self.movements.head
+
     def fill(self, sales: DataFrame, history: DataFrame, position: int | None = None) -> None:
         """Replace the mart with the opening sums. It stays as it was unless all of them pass the checks.
 
@@ -132,19 +137,24 @@ def mart_stream(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Keep the stored mart current while sales changes and price versions arrive, however late or often."""
     workspace = Workspace(spark, output_dir)
     mart = SalesMart(workspace)
-    sales, history = read_tables(spark, input_dir, "good_sales", "goods_history")
-    if mart.table.exists:
-        mart.merge(history)
-    else:
-        mart.fill(sales, history)
+    mart.fill_if_new(*read_tables(spark, input_dir, "good_sales", "goods_history"))
+
+    def merge() -> None:
+        mart.merge(read_table(spark, input_dir, "goods_history"))
 
     def apply_batch(changes: DataFrame, _: int) -> None:
         mart.receive(changes)
-        mart.merge(read_table(spark, input_dir, "goods_history"))
+        merge()
 
+    if mart.is_behind:
+        merge()
+    version = mart.table.version
     # A version enters as a change without an op, which only sets off a batch.
     changes, versions = (stream_table(spark, input_dir, name) for name in ("sale_changes", "goods_history"))
     finish(start_batches(union_all([changes, versions.select("seq")]), workspace.progress("mart"), apply_batch))
+    if mart.table.version == version:
+        # A history file that was rewritten under its old name sets off no batch.
+        merge()
     return mart.read()
 
 
