@@ -92,3 +92,10 @@ def test_verdicts_match_exact_quartiles_except_within_the_error_of_the_sketch(sp
     surely, perhaps = ({row["doc_id"] for row in usable if is_kept(row, leeway)} for leeway in (-error, error))
     kept = {doc_id for doc_id, in rows_of(quality_verdicts(spark, medium_dir).where("kept"), "doc_id")}
     assert surely <= kept <= perhaps and len(perhaps) - 10 < len(surely) and len(perhaps) < len(usable)
+
+
+def test_a_value_exactly_on_a_limit_is_kept(spark):
+    # Where no text has symbols, the limit is six times the resolution: 12 in 100 words.
+    rng = Random(5)
+    texts = [prose(rng, 100).replace(" ", "# ", symbols) for symbols in (12, 13, *[0] * 60)]
+    assert rows_of(judge_documents(corpus(spark, enumerate(texts))).where(~F.col("kept")), "doc_id") == [(1,)]
