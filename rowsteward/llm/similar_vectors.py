@@ -2,20 +2,21 @@
 
 Unit vectors with cosine ``c`` or more are within a squared distance of ``2 - 2c``. After a rotation, their
 coordinates are split into blocks, and each block gets a part of that budget in proportion to its size. A close
-pair cannot overspend in every block, so range joins of the blocks find all close pairs, and few others.
+pair cannot overspend in every block, so range joins of the blocks find all close pairs. It even has a block that
+stays within budget both alone and together with the next (Qin and Xiao, 2018), which chance pairs hardly ever do.
 
-1. Each block is laid on a grid, as fine as the number of vectors calls for. A vector goes to all cells within half
-   the block's radius, so a close pair meets in the cell of its midpoint. Crowded cells are cut into tiles.
-2. Tiles are range-joined on their block's few coordinates.
-3. Only vectors with a partner fetch their full embedding, and their candidates are verified in double precision.
+1. A label's vectors are packed per block. Only a label too large for a task is laid on a grid, whose cells share
+   the vectors near their borders. Full or crowded cells are cut into tiles.
+2. A task range-joins a tile by halving it into small neighbourhoods, without comparing most of its pairs.
+3. Only vectors with a partner fetch their full embedding, and each neighbourhood is verified in double precision.
 
-A pair belongs to its first close block and there to its midpoint's cell, so links are counted without being listed.
-Rotated coordinates are rounded to integers, which makes every task agree on where a pair belongs.
+A pair belongs to the first block that finds it and there to its midpoint's cell, so links are counted without being
+listed. Rotated coordinates are rounded to integers, which makes every task agree on where a pair belongs.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import cache, partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, lru_cache, partial
 from itertools import takewhile
 
 import numpy as np
@@ -24,49 +25,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.llm.components import connected_components, smallest_reachable
-from rowsteward.llm.tiles import TILE, Tile, cut_into_tiles, map_tiles, rows_at, sides_of, unpack
-from rowsteward.llm.words import scramble
+from rowsteward.llm.range_search import Grid, neighbourhoods
+from rowsteward.llm.tiles import TILE, Tile, cut_into_tiles, flat_map_tiles, map_tiles, sides_of, unpack
+from rowsteward.llm.words import is_first
 from rowsteward.operators.joins import lookup_join, salted_join
 from rowsteward.plans.checkpoints import scratch_table
 
 BLOCK_DIMENSIONS = 8
 
-# The length of a unit vector in rounded coordinates, which fit 16 bits.
-_UNIT = 32_000
+# A packed vector takes 40 bytes, so this is 40 MiB for each side of a tile.
+CELL_VECTORS = 1 << 20
+_PACK_VECTORS = 2048
 
-# The usual width of a cell, in standard deviations of a coordinate.
-_CELL_DEVIATIONS = 1.5
+# Halving cannot part near copies, so a pack of nothing else counts this many times towards a tile's load.
+_CROWD_WEIGHT = 256
 
-# A space is the vectors of one label and length. Its grid cuts the first ``axes`` of a block in steps of ``width``.
-_GRID = ("dimensions", "axes", "width")
+# The length of a unit vector in rounded coordinates. The difference of two fits 16 bits.
+_UNIT = 16_000
+
+# A space is the vectors of one label and length. Its grid follows from their number and their deviation on an axis.
+_GRID = ("dimensions", "vectors", "deviation")
 _CELL = ("space", *_GRID, "block", "cell")
+_NEIGHBOURHOOD = (*_CELL, "tile", "neighbourhood")
+
+
+class Block:
+    """Some coordinates of a space, with their grid. Its *chain* is these and the next block's, around the end."""
+
+    def __init__(self, own: range, following: range, axis_budget: float, vectors: int, deviation: int, capacity: int):
+        self.size, self.chain = len(own), [*own, *following]
+        # Each radius is widened by the most that rounding can add.
+        self.radius, self.chain_radius = (
+            math.sqrt(axes) * (_UNIT * math.sqrt(axis_budget) + 1) + 1 for axes in (self.size, len(self.chain))
+        )
+        self.grid = Grid(self.size, deviation, self.radius, vectors, capacity)
+        self.entry = np.dtype([("vec_id", np.int64), ("chain", np.int16, (len(self.chain),))])
+
+    def finds(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of two sets of chains are within both budgets."""
+        pairs = _is_close(left[:, : self.size], right[:, : self.size], self.radius)
+        partnered = pairs.any(axis=1)
+        pairs[partnered] &= _is_close(left[partnered], right, self.chain_radius)
+        return pairs
 
-Sides = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+BlocksOf = Callable[..., list[Block]]
 
-def similar_vector_groups(vectors: DataFrame, min_cosine: float = 0.98, tile_vectors: int = 1024) -> DataFrame:
+
+def similar_vector_groups(
+    vectors: DataFrame, min_cosine: float = 0.98, tile_vectors: int = 1024, cell_vectors: int = CELL_VECTORS
+) -> DataFrame:
     """Link the vectors that have equal ``label`` and a cosine of at least ``min_cosine``.
 
     Returns per ``vec_id`` its ``n_links``, the smallest id that links lead to as ``component_id``, and ``kept``.
     A vector is linked with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths are never linked. Rows that share an id count once, as the
-    greatest of them, and rows without an id are left out. ``tile_vectors`` bounds a task's work, not the result.
-    A cosine exactly at ``min_cosine`` links, and an empty table gives no rows.
+    greatest of them, and rows without an id are left out. A cosine exactly at ``min_cosine`` links, and an empty
+    table gives no rows. A task searches about ``cell_vectors`` a side, and compares at most ``tile_vectors`` a side
+    at once. Neither affects the result.
     """
     rows = scratch_table(_one_per_id(vectors))
     equal_vectors = rows.dropna(subset=["fingerprint"]).groupBy("fingerprint", "label", "embedding")
     originals = scratch_table(equal_vectors.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    gridded = _with_grid(originals, min_cosine, tile_vectors).select("vec_id", "space", *_GRID, "embedding")
-    grid_columns = "vec_id bigint, space bigint, dimensions bigint, axes bigint, width bigint"
+    gridded = _with_grid(originals, cell_vectors).select("vec_id", "space", *_GRID, "embedding", "centre")
+    grid_columns = ", ".join(f"{name} bigint" for name in ("vec_id", "space", *_GRID))
     rotated = scratch_table(gridded.mapInArrow(_rotate, f"{grid_columns}, point binary"))
 
-    placed_columns = f"{grid_columns}, block bigint, cell bigint, point binary"
-    placed = scratch_table(rotated.mapInArrow(partial(_place, min_cosine), placed_columns))
-    tiled = cut_into_tiles(placed, _CELL, "vec_id", F.lit(1), tile_vectors)
-    partnered = map_tiles(tiled, _CELL, partial(_range_join, min_cosine), [*_CELL, *TILE, "slice", "vec_id"])
+    blocks = partial(blocks_of, min_cosine, cell_vectors)
+    pack_columns = f"{grid_columns}, block bigint, cell bigint, weight bigint, entries binary"
+    packs = scratch_table(rotated.mapInArrow(partial(_pack, blocks, min(_PACK_VECTORS, cell_vectors)), pack_columns))
+    tiled = cut_into_tiles(packs, _CELL, "vec_id", F.col("weight"), cell_vectors, min_members=1)
+    range_join = partial(_range_join, blocks, tile_vectors)
+    partnered = flat_map_tiles(tiled, _CELL, range_join, [*_NEIGHBOURHOOD, *TILE, "slice", "vec_id"])
     whole = originals.drop("fingerprint").join(rotated.select("vec_id", "point"), "vec_id")
-    found = map_tiles(partnered.join(whole, "vec_id"), _CELL, partial(_verify, min_cosine), ["vec_id", "to", "links"])
-    found = scratch_table(found)
+    verify = partial(_verify, blocks, min_cosine)
+    found = scratch_table(map_tiles(partnered.join(whole, "vec_id"), _NEIGHBOURHOOD, verify, ["vec_id", "to", "links"]))
 
     components = connected_components(found.select("vec_id", "to")).withColumnRenamed("node", "vec_id")
     classes = (
@@ -93,33 +126,37 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return rows.dropna(subset=["vec_id"]).withColumn("fingerprint", F.when(is_usable, F.struct(*halves)))
 
 
-def _with_grid(originals: DataFrame, min_cosine: float, cell_vectors: int) -> DataFrame:
-    """Add the coarsest grid that leaves about ``cell_vectors`` in a cell, if directions are spread evenly.
+def _with_grid(originals: DataFrame, cell_vectors: int) -> DataFrame:
+    """The vectors that are not alone in their space, with its ``_GRID`` and the ``centre`` of its unit vectors.
 
-    Measured in standard deviations, cutting an axis leaves a cell ``(width + radius) / sqrt(4 pi)`` of the vectors.
+    A space that fits one cell is not measured. It has no centre, and zero for ``vectors`` and ``deviation``.
     """
-    radius, spread = math.sqrt((2 - 2 * min_cosine) * BLOCK_DIMENSIONS), math.sqrt(4 * math.pi)
-    usual = max(_CELL_DEVIATIONS, radius)
-    thinning = spread / (usual + radius)
-    excess, most_axes = F.greatest(F.col("count") / cell_vectors, F.lit(1.0)), F.lit(BLOCK_DIMENSIONS)
-    axes = F.least(F.ceil(F.log(thinning, excess)), most_axes, "dimensions") if thinning > 1 else F.lit(0)
-    deviations = F.least(F.lit(usual), spread / F.pow(excess, 1 / BLOCK_DIMENSIONS) - radius)
-    # A cell is wider than the radius, even after rounding, so half the radius reaches one neighbour at most.
-    width = F.ceil(F.greatest(deviations, F.lit(radius)) * _UNIT / F.sqrt("dimensions")) + BLOCK_DIMENSIONS
-    dimensions = F.size("embedding").cast("bigint")
+    dimensions, space = F.size("embedding").cast("bigint"), ["space", "dimensions"]
     spaced = originals.withColumns({"space": F.xxhash64("label", dimensions), "dimensions": dimensions})
-    grids = spaced.groupBy("space", "dimensions").count().withColumns({"axes": axes.cast("bigint"), "width": width})
-    return lookup_join(spaced, grids.drop("count"), ["space", "dimensions"])
-
-
-def _budget(min_cosine: float, block_dimensions: int, dimensions: int) -> float:
-    """A block's share of the squared distance, widened by the most that rounding can add."""
-    radius = _UNIT * math.sqrt((2 - 2 * min_cosine) * block_dimensions / dimensions)
-    return (radius + math.sqrt(block_dimensions) + 1) ** 2
+    sizes = scratch_table(spaced.groupBy(*space).count().where(F.col("count") > 1))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
+    centres = (
+        lookup_join(spaced, sizes.where(F.col("count") > cell_vectors), space)
+        .withColumn("norm", F.sqrt(squares))
+        .select(*space, "count", "norm", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy(*space, "count", "axis")
+        .agg(F.zeroifnull(F.avg(F.try_divide("value", "norm"))).alias("mean"))
+        .groupBy(*space, F.col("count").alias("vectors"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"),
+            F.ceil(_UNIT * F.sqrt(F.abs(1 - F.sum(F.pow("mean", 2))) / F.count("*"))).alias("deviation"),
+        )
+    )
+    # Stored, since a mean that is computed again may be rounded differently.
+    grids = scratch_table(sizes.select(*space).join(centres, space, "left").fillna(0, ["vectors", "deviation"]))
+    return lookup_join(spaced, grids, space)
 
 
-def _blocks(points: np.ndarray) -> list[np.ndarray]:
-    return [points[:, start : start + BLOCK_DIMENSIONS] for start in range(0, points.shape[1], BLOCK_DIMENSIONS)]
+@lru_cache(maxsize=256)
+def blocks_of(min_cosine: float, cell_vectors: int, dimensions: int, vectors: int, deviation: int) -> list[Block]:
+    runs = [range(dimensions)[start : start + BLOCK_DIMENSIONS] for start in range(0, dimensions, BLOCK_DIMENSIONS)]
+    axis_budget = (2 - 2 * min_cosine) / dimensions
+    return [Block(*chain, axis_budget, vectors, deviation, cell_vectors) for chain in zip(runs, [*runs[1:], runs[0]])]
 
 
 def _by_grid(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
@@ -131,23 +168,27 @@ def _by_grid(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[tup
             yield from ((alike.slice(start, rows), grid) for start in range(0, len(alike), rows))
 
 
-def _as_binary(points: np.ndarray) -> pa.Array:
-    data = pa.py_buffer(points.astype(np.int16).tobytes())
-    return pa.Array.from_buffers(pa.binary(2 * points.shape[1]), len(points), [None, data]).cast(pa.binary())
+def _as_binary(rows: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the rows from each start up to the next."""
+    offsets = (np.append(starts, len(rows)) * rows[:1].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
 
 
 def _rotate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each embedding into a rounded unit ``point``. The rotation spreads its energy over all blocks."""
+    """Turn each embedding into a rounded ``point``, seen from its centre. The rotation spreads it over all blocks."""
 
     @cache
     def rotation(dimensions: int) -> np.ndarray:
         basis, triangle = np.linalg.qr(np.random.RandomState(0).standard_normal((dimensions, dimensions)))
         return basis * np.sign(np.diag(triangle))
 
-    for batch, (dimensions, _, _) in _by_grid(batches):
+    for batch, (dimensions, vectors, _) in _by_grid(batches):
         units = _normalised(batch["embedding"].flatten().to_numpy().reshape(-1, dimensions))
-        points = _as_binary(np.rint(units @ rotation(dimensions) * _UNIT))
-        yield batch.drop_columns("embedding").append_column("point", points)
+        if vectors:
+            centres = batch["centre"].flatten().to_numpy().reshape(-1, dimensions)
+            units -= centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1)
+        points = _as_binary(np.rint(units @ rotation(dimensions) * _UNIT).astype(np.int16), np.arange(len(units)))
+        yield batch.drop_columns(["embedding", "centre"]).append_column("point", points)
 
 
 def _normalised(vectors: np.ndarray) -> np.ndarray:
@@ -156,69 +197,95 @@ def _normalised(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _place(min_cosine: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each block of each point in each cell within half the block's radius."""
-    for batch, (dimensions, axes, width) in _by_grid(batches):
-        points = unpack(batch["point"].to_numpy(zero_copy_only=False), np.int16).astype(np.int64)
-        for number, block in enumerate(_blocks(points)):
-            reach = _budget(min_cosine, block.shape[1], dimensions) / 4
-            rows, cells, spent = np.arange(len(block)), np.zeros(len(block), np.int64), np.zeros(len(block))
-            for axis in range(min(axes, block.shape[1])):
-                home, inside = np.divmod(block[rows, axis], width)
-                neighbour = np.where(2 * inside < width, home - 1, home + 1)
-                further = spent + np.minimum(inside, width - inside) ** 2
-                crosses = further <= reach
-                cells = np.concatenate([_narrowed(cells, home), _narrowed(cells, neighbour)[crosses]])
-                rows, spent = np.concatenate([rows, rows[crosses]]), np.concatenate([spent, further[crosses]])
-            placed = batch.drop_columns("point").take(rows).append_column("block", np.full(len(rows), number))
-            yield placed.append_column("cell", cells).append_column("point", _as_binary(block[rows]))
-
-
-def _narrowed(cells: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The hashes of cells after one more axis is cut."""
-    return scramble((cells + steps).view(np.uint64) + 0x9E3779B97F4A7C15).view(np.int64)
-
-
-def _is_close(min_cosine: float, tile: Tile, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs of two sets of block coordinates are within budget. Sums of such integers are exact."""
+def _pack(blocks: BlocksOf, pack_vectors: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each cell that a batch reaches, with its vectors as ``entries`` and the first one's id."""
+    for batch, grid in _by_grid(batches, pack_vectors):
+        points = unpack(batch["point"].to_numpy(zero_copy_only=False), np.int16)
+        ids, spaces = batch["vec_id"].to_numpy(), batch["space"].to_numpy()
+        for number, block in enumerate(blocks(*grid)):
+            chains = points[:, block.chain]
+            rows, cells = block.grid.cells_in_reach(chains)
+            order = np.lexsort((cells, spaces[rows]))
+            rows, cells, entries = rows[order], cells[order], np.empty(len(rows), block.entry)
+            entries["vec_id"], entries["chain"] = ids[rows], chains[rows]
+            starts = np.flatnonzero(is_first(spaces[rows], cells))
+            yield (
+                batch.drop_columns("point")
+                .take(rows[starts])
+                .append_column("block", np.full(len(starts), number))
+                .append_column("cell", cells[starts])
+                .append_column("weight", _weights(block, entries["chain"], starts))
+                .append_column("entries", _as_binary(entries, starts))
+            )
+
+
+def _weights(block: Block, chains: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each pack's size, raised by the vectors in a crowd. Their share shows in how often neighbours are close."""
+    steps = np.diff(chains[:, : block.size].astype(np.int64), axis=0, prepend=0)
+    follows_closely = (steps**2).sum(axis=1) <= block.radius**2
+    follows_closely[starts] = False
+    sizes = np.diff(starts, append=len(chains))
+    crowded = np.sqrt(np.add.reduceat(follows_closely, starts, dtype=np.int64) * sizes)
+    return sizes + ((_CROWD_WEIGHT - 1) * crowded).astype(np.int64)
+
+
+def _is_close(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
+    """Which pairs of two sets of points are within ``radius``. Sums of such integers are exact."""
     left, right = left.astype(np.float64), right.astype(np.float64)
-    budget = _budget(min_cosine, left.shape[1], tile["dimensions"][0])
-    return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - (2 * left) @ right.T <= budget
+    products = np.column_stack([left, np.ones(len(left))]) @ np.vstack([-2 * right.T, (right**2).sum(axis=1)])
+    return products <= math.floor(radius**2) - (left**2).sum(axis=1, keepdims=True)
 
 
-def _close_pairs(min_cosine: float, tile: Tile, block: np.ndarray, *earlier: np.ndarray) -> Sides:
-    """The sides of a tile, and which of their pairs are close in ``block`` but in no ``earlier`` block."""
-    left, right, pairs = sides_of(tile)
-    pairs &= _is_close(min_cosine, tile, block[left], block[right])
-    for other in takewhile(lambda _: pairs.any(), earlier):
-        pairs &= ~_is_close(min_cosine, tile, other[left], other[right])
-    return left, right, pairs
-
-
-def _centred_here(tile: Tile, block: np.ndarray, close: Sides) -> tuple[np.ndarray, np.ndarray]:
-    """The two rows of each close pair whose midpoint lies in the tile's cell."""
-    *sides, pairs = close
-    first, second = (side[index] for side, index in zip(sides, np.nonzero(pairs)))
-    cells = np.zeros(len(first), np.int64)
-    for coordinates in block.T[: tile["axes"][0]].astype(np.int64):
-        cells = _narrowed(cells, (coordinates[first] + coordinates[second]) // (2 * tile["width"][0]))
-    is_here = cells == tile["cell"][0]
+def _centred_here(
+    tile: Tile, block: Block, chains: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two rows of each of the ``pairs`` whose midpoint lies in the tile's cell."""
+    first, second = (side[index] for side, index in zip((left, right), np.nonzero(pairs)))
+    is_here = block.grid.midpoint_cells(chains, first, second) == tile["cell"][0]
     return first[is_here], second[is_here]
 
 
-def _range_join(min_cosine: float, tile: Tile) -> Tile:
-    """The rows with a close partner. Midpoints are checked only if pairs are few; in a crowd they rule out little."""
-    block = _points(tile)
-    close = left, right, pairs = _close_pairs(min_cosine, tile, block)
-    if np.count_nonzero(pairs) > len(block):
-        return rows_at(tile, np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)]))
-    return rows_at(tile, np.union1d(*_centred_here(tile, block, close)))
+def _blocks_so_far(blocks: BlocksOf, tile: Tile) -> list[Block]:
+    return blocks(*(int(tile[name][0]) for name in _GRID))[: tile["block"][0] + 1]
+
+
+def _range_join(blocks: BlocksOf, side_vectors: int, tile: Tile) -> Iterator[Tile]:
+    """The vectors with a partner, for each neighbourhood of a tile. Its sides are numbered like a tile's slices."""
+    block = _blocks_so_far(blocks, tile)[-1]
+    # In a fixed order, a retried task finds the same neighbourhoods.
+    order = np.argsort(tile["vec_id"])
+    entries = np.frombuffer(b"".join(tile["entries"][order]), block.entry)
+    slices = np.repeat(tile["slice"][order], [len(pack) // block.entry.itemsize for pack in tile["entries"][order]])
+    low, high = (tile[name][0] for name in TILE)
+    sides, chains = {side: np.flatnonzero(slices == side) for side in (low, high)}, entries["chain"]
+    points = np.ascontiguousarray(chains[:, : block.size])
+    place = {name: tile[name][0] for name in _CELL} | {"tile": low << 32 | high, TILE[0]: 0}
+    for number, (left, right) in enumerate(neighbourhoods(points, sides[low], sides[high], block.radius, side_vectors)):
+        pairs, is_two_sided = block.finds(chains[left], chains[right]), left is not right
+        if not is_two_sided:
+            np.fill_diagonal(pairs, False)
+        in_left, in_right = pairs.any(axis=1), pairs.any(axis=0)
+        first, second = left[in_left], right[in_right]
+        # Midpoints are checked only if pairs are few; in a crowd they rule out little.
+        if np.count_nonzero(pairs) <= len(left) + len(right):
+            first, second = _centred_here(tile, block, chains, first, second, pairs[in_left][:, in_right])
+        if len(rows := np.union1d(first, second)):
+            sided = {TILE[1]: is_two_sided, "slice": np.isin(rows, second) & is_two_sided}
+            yield place | sided | {"neighbourhood": number, "vec_id": entries["vec_id"][rows]}
+
+
+def _verify(blocks: BlocksOf, min_cosine: float, tile: Tile) -> Tile:
+    """For each linked row: its number of ``links`` here, copies included, and one id that they lead ``to``."""
+    *earlier, block = _blocks_so_far(blocks, tile)
+    points, (left, right, pairs) = unpack(tile["point"], np.int16), sides_of(tile)
 
+    def found_by(finder: Block) -> np.ndarray:
+        return finder.finds(points[np.ix_(left, finder.chain)], points[np.ix_(right, finder.chain)])
 
-def _verify(min_cosine: float, tile: Tile) -> Tile:
-    """For each linked row: its number of ``links`` here, copies included, and one id that they lead ``to``."""
-    *earlier, block = _blocks(_points(tile))[: tile["block"][0] + 1]
-    first, second = _centred_here(tile, block, _close_pairs(min_cosine, tile, block, *earlier))
+    pairs &= found_by(block)
+    for other in takewhile(lambda _: pairs.any(), earlier):
+        pairs &= ~found_by(other)
+    first, second = _centred_here(tile, block, points[:, block.chain], left, right, pairs)
     units = _normalised(np.stack(tile["embedding"]))
     is_link = ((units @ units.T)[first, second] >= min_cosine) & (tile["label"][first] == tile["label"][second])
     first, second = first[is_link], second[is_link]
@@ -226,7 +293,3 @@ def _verify(min_cosine: float, tile: Tile) -> Tile:
     np.add.at(links, np.concatenate([first, second]), tile["copies"][np.concatenate([second, first])])
     rows, roots = smallest_reachable(first, second)
     return {"vec_id": tile["vec_id"][rows], "to": tile["vec_id"][roots], "links": links[rows]}
-
-
-def _points(tile: Tile) -> np.ndarray:
-    return unpack(tile["point"], np.int16)

@@ -21,16 +21,23 @@ Tile = dict[str, np.ndarray]
 TILE = ("low_slice", "high_slice")
 
 _TILES_PER_BATCH = 256
+_RESULTS_PER_BATCH = 32
 
 
 def cut_into_tiles(
-    members: DataFrame, group: Sequence[str], member: str, load: Column, capacity: int, part: str | None = None
+    members: DataFrame,
+    group: Sequence[str],
+    member: str,
+    load: Column,
+    capacity: int,
+    part: str | None = None,
+    min_members: int = 2,
 ) -> DataFrame:
     """Repeat each row for every tile that it is in, adding ``TILE`` and its own ``slice``.
 
     The integer ``load`` of a slice's rows adds up to about ``capacity``. Members that agree in ``part`` need not
     meet: a group of one part gets no tiles, and the slices of a huge part are not paired with each other.
-    ``members`` is read more than once, so it should be stored.
+    Nor does a group of fewer than ``min_members`` get any. ``members`` is read more than once, so it should be stored.
     """
     load = F.least(load, F.lit(capacity))
     if part is None:
@@ -48,7 +55,7 @@ def cut_into_tiles(
     own = F.when(in_bulk, slices + F.pmod(draw, bulk_slices)).otherwise(F.pmod(draw, slices))
     partners = F.sequence(F.lit(0), slices - 1 + F.when(in_bulk, 0).otherwise(bulk_slices))
     return (
-        lookup_join(members, groups.where(F.col("parts") > 1), group)
+        lookup_join(members, groups.where(F.col("parts") >= min_members), group)
         .select(*members.columns, own.alias("slice"), F.explode(partners).alias("partner"))
         .withColumns({TILE[0]: F.least("slice", "partner"), TILE[1]: F.greatest("slice", "partner")})
         .drop("partner")
@@ -74,6 +81,22 @@ def map_tiles(
     return map_texts(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
+def flat_map_tiles(
+    rows: DataFrame, group: Sequence[str], solve: Callable[[Tile], Iterable[Tile]], columns: Sequence[str]
+) -> DataFrame:
+    """Like ``map_tiles``, for tiles of any size with many results each. A column may be one value for all rows."""
+    keys = [*group, *TILE]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (result for tile in _tiles_in(batches, keys) for result in solve(tile))
+        tables = (np.array(np.broadcast_arrays(*map(result.get, columns)), np.int64) for result in results)
+        for some in batched(tables, _RESULTS_PER_BATCH):
+            yield pa.record_batch(list(np.hstack(some)), names=list(columns))
+
+    schema = ", ".join(f"{name} bigint" for name in columns)
+    return map_texts(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+
+
 def sides_of(tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row numbers on each side of a tile, and a matrix that says which of their pairs belong to it."""
     low, high = (tile[name][0] for name in TILE)

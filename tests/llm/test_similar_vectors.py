@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rowsteward.llm.similar_vectors import similar_vector_groups
+from rowsteward.llm.similar_vectors import CELL_VECTORS, similar_vector_groups
 from tests.llm.support import components_of, table, with_clashes
 from tests.support import rows_of
 
@@ -12,9 +12,17 @@ VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()),
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "min_cosine", "tile_vectors"), [(64, 0.98, 1024), (64, 0.98, 8), (11, 0.95, 16), (20, 0.6, 64)]
+    ("dimensions", "min_cosine", "tile_vectors", "cell_vectors"),
+    [
+        (64, 0.98, 1024, CELL_VECTORS),
+        (64, 0.98, 8, CELL_VECTORS),
+        (64, 0.98, 8, 64),
+        (11, 0.95, 16, 16),
+        (20, 0.6, 64, 64),
+        (3, 0.999, 16, 8),
+    ],
 )
-def test_links_match_comparing_all_pairs(spark, dimensions, min_cosine, tile_vectors):
+def test_links_match_comparing_all_pairs(spark, dimensions, min_cosine, tile_vectors, cell_vectors):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((60, dimensions))[np.minimum(rng.integers(0, 90, 400), 59)]
     scattered = centres + rng.standard_normal(centres.shape) * math.sqrt(1 / min_cosine - 1)
@@ -25,15 +33,16 @@ def test_links_match_comparing_all_pairs(spark, dimensions, min_cosine, tile_vec
     groups = components_of(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(at, linked[at].sum() - 1, groups[at], groups[at] == at) for at in range(len(vectors))]
     rows = table(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    assert rows_of(similar_vector_groups(rows, min_cosine, tile_vectors)) == expected
+    assert rows_of(similar_vector_groups(rows, min_cosine, tile_vectors, cell_vectors)) == expected
 
 
-def test_odd_rows(spark, as_if_huge):
+@pytest.mark.parametrize("cell_vectors", [CELL_VECTORS, 2])
+def test_odd_rows(spark, as_if_huge, cell_vectors):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(vector, "a") for vector in unusable * 2] + [([1.0, 2.0], None)] * 2 + [([1.0, 2.0, 0.0], "a")]
     linked = [(-3, [1e-200, 2e-200], "a"), (-2, [1e200, 2e200], "a"), (-1, [1.0, 2.0], "a"), (-1, [1.0, 2.0], "a")]
     rows = [*linked, (None, [1.0, 2.0], "a"), *((at, *row) for at, row in enumerate(alone))]
-    assert rows_of(similar_vector_groups(with_clashes(table(spark, VECTORS, rows)))) == [
+    assert rows_of(similar_vector_groups(with_clashes(table(spark, VECTORS, rows)), cell_vectors=cell_vectors)) == [
         *((vec_id, 2, -3, vec_id == -3) for vec_id in (-3, -2, -1)),
         *((at, 0, at, True) for at in range(len(alone))),
     ]
