@@ -3,17 +3,19 @@
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsteward.functions.long_decimals import is_negative_sum, point_place, trimmed
 from rowsteward.jobs.benchmarks.progress import RUN_ENDING, is_readable, measure_text, samples
 from rowsteward.operators.joins import salted_join
 from rowsteward.operators.ordered import Latest, Total, with_preceding
 from rowsteward.plans.checkpoints import scratch_table
 from rowsteward.sources.text_files import FILE, LINE, read_lines
 
-# Throughput is compared in this type, which leaves room for exact sums and small multiples.
-_EXACT = "decimal(33,18)"
+# Doubles decide a comparison only if they differ by more than this share, and neither overflow nor underflow.
+_CLEAR_SHARE = 1e-12
+_SAFE_DOUBLES = (1e-300, 1e300)
 
 
 def throughput_dips(spark: SparkSession, input_dir: str, *, below: Decimal = Decimal("0.8")) -> DataFrame:
@@ -21,17 +23,12 @@ def throughput_dips(spark: SparkSession, input_dir: str, *, below: Decimal = Dec
 
     A dip is a stretch of consecutive samples under ``below`` times the run's exact median. It starts at the time
     of the sample before it, or at 0, and ``is_recovered`` if another sample follows. A run with an unreadable
-    sample is left out.
+    sample is left out. Throughputs are compared as they are written, with any number of digits.
     """
     parsed = samples(read_lines(spark, input_dir, RUN_ENDING))
-    exact = measure_text("tps").try_cast(_EXACT).alias("exact")
+    exact = trimmed(measure_text("tps")).alias("exact")
     series = scratch_table(parsed.select(*LINE, "time_s", "tps", exact, is_readable().alias("is_readable")).distinct())
-    share = Fraction(below)
-    is_low = F.coalesce(
-        2 * share.denominator * F.col("exact") < share.numerator * F.col("twice_median"),
-        F.col("tps") < float(share) * F.col("median_tps"),
-    )
-    judged = salted_join(series, _medians(series), FILE).withColumn("is_low", is_low)
+    judged = salted_join(series, _medians(series), FILE).withColumn("is_low", _is_low(Fraction(below)))
     last_steady = {"before": Latest(F.when(~F.col("is_low"), F.struct("line_no", "time_s")))}
     start = F.coalesce("before.time_s", F.lit(0.0))
     return (
@@ -51,18 +48,33 @@ def throughput_dips(spark: SparkSession, input_dir: str, *, below: Decimal = Dec
     )
 
 
+def _is_low(share: Fraction) -> Column:
+    """Whether a sample is below ``share`` of the mean of its run's two middle values."""
+    tps, limit = F.col("tps"), float(share) * F.col("median_tps")
+    is_clear = limit.between(*_SAFE_DOUBLES) & (F.abs(tps - limit) > _CLEAR_SHARE * limit)
+    middles = [(-share.numerator, F.col(name)) for name in ("low_middle", "high_middle")]
+    return F.when(is_clear, tps < limit).otherwise(is_negative_sum([(2 * share.denominator, F.col("exact")), *middles]))
+
+
+def _as_short_decimal(number: Column) -> Column:
+    """Null if it has too many digits for two of them to be added exactly."""
+    return F.when(number.rlike(r"^[0-9]{0,15}\.[0-9]{0,18}$"), F.concat(F.lit("0"), number).cast("decimal(33,18)"))
+
+
 def _medians(series: DataFrame) -> DataFrame:
     """The exact median of each readable run, from running counts of its values, so that no run is collected."""
     runs = series.groupBy(*FILE).agg(
         F.count("*").alias("total"), F.max("line_no").alias("last_line_no"), F.bool_and("is_readable").alias("is_whole")
     )
-    values = series.groupBy(*FILE, "tps", "exact").count()
-    ranked = with_preceding(values, FILE, ["tps", "exact"], {"lower": Total(F.col("count"))}, like=series)
+    series = series.withColumn("point", point_place(F.col("exact")))
+    values = series.groupBy(*FILE, "tps", "point", "exact").count()
+    ranked = with_preceding(values, FILE, ["point", "exact"], {"lower": Total(F.col("count"))}, like=series)
     lower, total = F.col("lower"), F.col("total")
-    twice = F.when(F.count("exact") == F.count("*"), F.min("exact") + F.max("exact"))
+    low, high = F.min_by("exact", lower), F.max_by("exact", lower)
+    median = F.coalesce((_as_short_decimal(low) + _as_short_decimal(high)).cast("double") / 2, F.avg("tps"))
     return (
         salted_join(ranked, runs.where("is_whole"), FILE, like=series)
         .where((2 * lower <= total) & (2 * (lower + F.col("count")) >= total))
         .groupBy(*FILE, "last_line_no")
-        .agg(twice.alias("twice_median"), F.coalesce(twice.cast("double") / 2, F.avg("tps")).alias("median_tps"))
+        .agg(low.alias("low_middle"), high.alias("high_middle"), median.alias("median_tps"))
     )

@@ -1,4 +1,6 @@
 import math
+from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 from random import Random
 from statistics import fmean
@@ -130,3 +132,21 @@ def test_dips_are_stretches_strictly_below_four_fifths_of_the_median(spark, as_i
         ("db", "long.txt", 1003, 1002, 2, 2, 0.01, 0.1, True),
         ("db", "long.txt", 1006, 1005, 1, 1, 0.02, 0.1, False),
     ]
+
+
+@pytest.mark.parametrize("below", ["0.8", "0.123457"])
+def test_dips_are_exact_for_any_number_of_digits(spark, inputs, below):
+    def written(value: Fraction) -> str:
+        whole, fraction = divmod(int(value * 10**450), 10**450)
+        return f"0{whole}.{fraction:0450d}"
+
+    lines, expected = [], []
+    for scale in (-400, -25, 0, 20, 400):
+        median, hair = Fraction(10) ** scale, Fraction(10) ** (min(scale, 0) - 30)
+        limit = Fraction(below) * median
+        values = [limit, limit - hair, limit + hair, median - hair, median + hair, *[11 * median] * 3]
+        samples = (f"progress: 1.0 s, {written(value)} tps, lat 1.0 ms" for value in values)
+        lines += [("db", f"{scale}.txt", line_no, line) for line_no, line in enumerate(samples, 1)]
+        expected.append((f"{scale}.txt", 2, 1))
+    dips = throughput_dips(spark, deliver(inputs, file_lines=lines), below=Decimal(below))
+    assert rows_of(dips, "file_name", "line_no", "samples") == sorted(expected)
