@@ -68,6 +68,25 @@ def test_documents_survive_packing_in_full_tiers_and_balanced_steps(spark, ids_o
         assert first == pytest.approx(second, rel=0.2)
 
 
+def test_placement_matches_trying_every_waiting_piece_for_every_gap(spark, ids_of):
+    rng = Random(3)
+    texts = [None, prose(rng, 300), *(prose(rng, int(rng.lognormvariate(2.2, 0.9))) for _ in range(120))]
+    totals = [len(ids_of(text)) // 4 for text in texts]
+    waiting = [min(128, total - start) for total in totals for start in range(0, total, 128)]
+    expected = []
+    while waiting:
+        tier, lengths = min(tier for tier in SMALL.tiers if tier >= max(waiting)), []
+        while waiting and (gap := tier - sum(lengths)):
+            chosen = max((length for length in waiting if length <= gap), default=min(waiting))
+            waiting.remove(chosen)
+            waiting += [chosen - gap] if chosen > gap else []
+            lengths.append(min(chosen, gap))
+        expected.append((tier, lengths))
+    packed = pack_documents(corpus(spark, enumerate(texts)).coalesce(1), read_tokenizer(), SMALL)
+    assert sum(totals) < SMALL.pool_tokens
+    assert sorted((row.tier, [piece.length for piece in row.pieces]) for row in packed.collect()) == sorted(expected)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     packed = pack_documents(corpus(spark, [(1, "one"), (1, "one"), (None, None)]), read_tokenizer())
     assert rows_of(pieces_of(packed), "doc_id", "length") == [(None, 1), (1, 2), (1, 2)]
