@@ -4,12 +4,16 @@ The model is a table of hashed character n-gram probabilities per language, coun
 document is a mixture: each word comes from one language, with the likelihood of its n-grams there.
 Expectation-maximisation estimates the proportions, and a language joins the document's set only if it raises the
 log-likelihood by more than a penalty.
+
+The model is a stored table. If it fits a broadcast, texts are scored where they are read. Otherwise each shard of
+its languages scores the corpus's vocabulary, and the words' scores are joined back to their documents.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.llm.words import CHUNK_BYTES, Words, count_pairs, in_chunks, map_texts, scramble
+from rowsteward.llm.words import CHUNK_BYTES, Words, count_pairs, in_chunks, is_first, map_texts, scramble
+from rowsteward.operators.joins import salted_join
+from rowsteward.plans.checkpoints import scratch_table
+from rowsteward.plans.shaping import union_all
+from rowsteward.settings import BROADCAST_BYTES
 
 UNDETERMINED = "und"
 
@@ -37,16 +45,46 @@ _SMOOTHING = 0.01
 # No single word counts for more than this against a language, in nats.
 _STRONGEST_EVIDENCE = 10.0
 
+# A bucket and its lift.
+_LIFT_BYTES = 8
+
+# Joined scores are spread out to this many likelihoods at a time. A longer text is handled alone.
+_HELD_LIKELIHOODS = 1 << 21
+
+Lifts = list[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """For each language, the hash buckets that it was seen in and how much likelier each is than an unseen one.
+    """The ``languages`` in order, with the number of hash buckets that each was seen in as its size.
 
-    Those log ratios are all that tells languages apart. They take at most 2 MiB per language, however large the corpus.
+    ``counts`` has a stored row per ``lang``, with arrays of each ``bucket`` and its count ``n``. ``floor`` is a
+    bucket's probability in a language that was not seen in it.
     """
 
     languages: tuple[str, ...]
-    lifts: tuple[tuple[np.ndarray, np.ndarray], ...]
+    sizes: tuple[int, ...]
+    counts: DataFrame
+    floor: np.ndarray
+
+    def shards(self, most_bytes: int) -> list[slice]:
+        """Runs of languages whose lifts take at most ``most_bytes``, or single ones, which take at most 2 MiB."""
+        starts, taken = [0], 0
+        for number, size in enumerate(self.sizes):
+            if taken and taken + size * _LIFT_BYTES > most_bytes:
+                starts.append(number)
+                taken = 0
+            taken += size * _LIFT_BYTES
+        return [slice(*ends) for ends in pairwise([*starts, len(self.sizes)])]
+
+    def lifts(self, shard: slice) -> Lifts:
+        """For each language of a shard: its buckets, and the log of how much likelier each is than its floor."""
+        if not (names := self.languages[shard]):
+            return []
+        learned = self.counts.where(F.col("lang").between(names[0], names[-1])).toArrow().sort_by("lang")
+        buckets, counts = ([row.values.to_numpy() for row in learned[name]] for name in ("bucket", "n"))
+        odds = ((1 - _SMOOTHING) * n / n.sum() / self.floor[own] for own, n in zip(buckets, counts))
+        return [(own, np.log1p(ratios, dtype=np.float32)) for own, ratios in zip(buckets, odds)]
 
 
 @dataclass(frozen=True)
@@ -65,16 +103,14 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
     labelled = documents.select("text", F.col("lang").cast("string")).dropna(subset=["lang"])
     seen = map_texts(labelled, _count_grams, "lang string, bucket int, n double")
     summed = seen.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).groupBy("lang")
-    tables = summed.agg(F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("grams"))
-    learned = tables.select("lang", "grams.bucket", "grams.n").toArrow().sort_by("lang")
-    buckets, counts = ([row.values.to_numpy() for row in learned[name]] for name in ("bucket", "n"))
+    tables = summed.agg(F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("grams"), F.sum("n").alias("total"))
+    counts = scratch_table(tables.select("lang", "total", "grams.bucket", "grams.n"))
+    sizes = dict(sorted(counts.select("lang", F.size("bucket")).collect()))
 
-    shares, background = [row / row.sum() for row in counts], np.full(BUCKETS, 1 / BUCKETS)
-    for own, share in zip(buckets, shares):
-        background[own] += share
-    floor = _SMOOTHING * background / (len(shares) + 1)
-    lifts = (np.log1p((1 - _SMOOTHING) * share / floor[own], dtype=np.float32) for own, share in zip(buckets, shares))
-    return LanguageModel(tuple(learned["lang"].to_pylist()), tuple(zip(buckets, lifts)))
+    grams = counts.select("total", F.inline(F.arrays_zip("bucket", "n")))
+    shares = grams.groupBy("bucket").agg(F.sum(F.col("n") / F.col("total")).alias("share")).toArrow()
+    background = np.bincount(shares["bucket"], shares["share"], BUCKETS) + 1 / BUCKETS
+    return LanguageModel(tuple(sizes), tuple(sizes.values()), counts, _SMOOTHING * background / (len(sizes) + 1))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, penalty: Penalty = Penalty()) -> DataFrame:
@@ -82,12 +118,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: Pena
 
     ``languages`` lists each ``lang`` of the chosen set with its ``proportion`` of the words, largest first and ties
     by name. A text that is null or has no letter is ``und`` with score 0 and no languages, and so is every text
-    for a model without languages. Only ``text`` affects the result, and nothing is shuffled. A text takes memory
-    in proportion to its distinct words times the languages. An empty table gives no rows.
+    for a model without languages. Only ``text`` affects the result, and nothing is shuffled if the model fits a
+    broadcast. A text's memory grows with its distinct words times the languages. An empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model.lifts)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    inferred = map_texts(texts, partial(_infer, shared, penalty), "doc_id bigint, proportions array<double>")
+    shards = model.shards(BROADCAST_BYTES.of(documents.sparkSession))
+    if len(shards) > 1:
+        inferred = _infer_in_shards(texts, model, shards, penalty)
+    else:
+        shared = documents.sparkSession.sparkContext.broadcast(model.lifts(shards[0]))
+        inferred = map_texts(texts, partial(_infer, shared, penalty), "doc_id bigint, proportions array<double>")
     named = F.zip_with(
         "proportions",
         F.lit(list(model.languages)).cast("array<string>"),
@@ -200,21 +240,87 @@ def _looked_up(buckets: np.ndarray, lifts: np.ndarray, grams: np.ndarray) -> np.
     return table[grams]
 
 
+def _word_logs(table: Lifts, words: Words) -> np.ndarray:
+    """Each language's log-likelihood of each word, but for a term that all share. NaN for a word without letters."""
+    owners, grams = word_grams(words)
+    # The n-grams of a word overlap, so each length gets a share of one vote.
+    votes = (_looked_up(*lifts, grams) / LONGEST_GRAM for lifts in table)
+    logs = np.array([np.bincount(owners, vote, len(words.vocabulary)) for vote in votes])
+    has_letter = np.bincount(owners, minlength=len(words.vocabulary)) > 0
+    return np.where(has_letter, logs, np.nan)
+
+
+def _likelihoods(logs: np.ndarray) -> np.ndarray:
+    return np.exp(np.maximum(logs - logs.max(axis=0), -_STRONGEST_EVIDENCE), dtype=np.float32)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _infer(model: Broadcast, penalty: Penalty, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = model.value
     for chunk in in_chunks(batches, CHUNK_BYTES // (1 + len(table) // 16)):
-        words = Words(pc.utf8_lower(chunk["text"]))
-        owners, grams = word_grams(words)
         proportions = np.zeros((len(chunk), len(table)))
-        if len(grams) and len(table):
-            # The n-grams of a word overlap, so each length gets a share of one vote.
-            votes = (_looked_up(*lifts, grams) / LONGEST_GRAM for lifts in table)
-            logs = np.array([np.bincount(owners, vote, len(words.vocabulary)) for vote in votes])
-            likelihoods = np.exp(np.maximum(logs - logs.max(axis=0), -_STRONGEST_EVIDENCE), dtype=np.float32)
-            counts = np.bincount(owners, minlength=len(words.vocabulary))[words.ids] > 0
-            rows, ids, uses = count_pairs(words.rows[counts], words.ids[counts])
-            sizes = np.bincount(rows, minlength=len(chunk))
-            evidence = _Evidence(likelihoods.take(ids, axis=1), uses.astype(np.float32), sizes[sizes > 0])
-            proportions[sizes > 0] = _select_languages(evidence, penalty).T
-        lists = pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * len(table), proportions.ravel())
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "proportions": lists})
+        if table:
+            words = Words(pc.utf8_lower(chunk["text"]))
+            likelihoods = _likelihoods(_word_logs(table, words))
+            if (counts := ~np.isnan(likelihoods[0])[words.ids]).any():
+                rows, ids, uses = count_pairs(words.rows[counts], words.ids[counts])
+                sizes = np.bincount(rows, minlength=len(chunk))
+                evidence = _Evidence(likelihoods.take(ids, axis=1), uses.astype(np.float32), sizes[sizes > 0])
+                proportions[sizes > 0] = _select_languages(evidence, penalty).T
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "proportions": _as_lists(proportions)})
+
+
+def _infer_in_shards(texts: DataFrame, model: LanguageModel, shards: list[slice], penalty: Penalty) -> DataFrame:
+    """What ``_infer`` gives, with one shard of the model in memory at a time.
+
+    A word keeps only the languages within ``_STRONGEST_EVIDENCE`` of its best, since all others count alike.
+    """
+    numbered = scratch_table(texts.withColumn("row", F.monotonically_increasing_id()))
+    uses = scratch_table(map_texts(numbered, _count_words, "row bigint, word string, uses bigint"))
+    vocabulary, scored = scratch_table(uses.select(F.col("word").alias("text")).distinct()), []
+    for shard in shards:
+        shared = texts.sparkSession.sparkContext.broadcast(model.lifts(shard))
+        score_words = partial(_score_words, shared, shard.start)
+        scored.append(scratch_table(map_texts(vocabulary, score_words, "word string, language bigint, log double")))
+        shared.destroy()
+    scores = F.collect_list(F.struct("language", "log")).alias("scores")
+    per_word = union_all(scored).groupBy("word").agg(scores, F.max("log").alias("best"))
+    likely = F.filter("scores", lambda score: score["log"] > F.col("best") - _STRONGEST_EVIDENCE).alias("scores")
+    joined = salted_join(uses, per_word.select("word", likely), ["word"])
+    per_row = joined.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("word", "uses", "scores"))).alias("words"))
+    infer = partial(_infer_from_scores, len(model.languages), penalty)
+    inferred = numbered.drop("text").join(map_texts(per_row, infer, "row bigint, found array<double>"), "row", "left")
+    return inferred.select("doc_id", F.coalesce("found", F.array()).alias("proportions"))
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches):
+        words = Words(pc.utf8_lower(chunk["text"]))
+        rows, ids, uses = count_pairs(words.rows, words.ids)
+        yield pa.record_batch({"row": chunk["row"].take(rows), "word": words.vocabulary.take(ids), "uses": uses})
+
+
+def _score_words(shard: Broadcast, first: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, CHUNK_BYTES * 8 // (1 + len(shard.value) // 64)):
+        words = Words(chunk["text"])
+        logs = _word_logs(shard.value, words)
+        likely = languages, ids = np.nonzero(logs > logs.max(axis=0) - _STRONGEST_EVIDENCE)
+        yield pa.record_batch({"word": words.vocabulary.take(ids), "language": first + languages, "log": logs[likely]})
+
+
+def _infer_from_scores(languages: int, penalty: Penalty, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["words"].value_lengths().to_numpy().astype(np.int64)
+        starts = np.flatnonzero(is_first((np.cumsum(sizes) - sizes) * languages // _HELD_LIKELIHOODS))
+        for start, end in pairwise([*starts, len(batch)]):
+            _, uses, scores = batch["words"][start:end].flatten().flatten()
+            owners = np.repeat(np.arange(len(uses)), scores.value_lengths())
+            language, log = (column.to_numpy() for column in scores.flatten().flatten())
+            logs = np.full((languages, len(uses)), -np.inf)
+            logs[language, owners] = log
+            evidence = _Evidence(_likelihoods(logs), uses.to_numpy().astype(np.float32), sizes[start:end])
+            proportions = _select_languages(evidence, penalty).T.astype(np.float64)
+            yield pa.record_batch({"row": batch["row"][start:end], "found": _as_lists(proportions)})

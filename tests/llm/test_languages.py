@@ -9,6 +9,7 @@ import pytest
 from rowsteward.llm.languages import BUCKETS, Penalty, identify_languages, train_language_model, word_grams
 from rowsteward.llm.queries import language_predictions
 from rowsteward.llm.words import Words
+from rowsteward.settings import BROADCAST_BYTES
 from tests.llm.support import corpus, prose
 from tests.support import deliver, rows_of
 
@@ -86,6 +87,23 @@ def test_many_languages_keep_their_buckets_and_twins_go_by_name(spark, model):
     rows = [(0, prose(rng, 80, syllables), lang) for lang, syllables in SYLLABLES.items() for _ in range(10)]
     rows += [(number, chr(0x4E00 + number // 2) * 3, f"x{number:03d}") for number in range(200)]
     many = train_language_model(corpus(spark, rows))
-    assert len(many.languages) == 204 and np.array_equal(many.lifts[0][0], model.lifts[0][0])
+    assert len(many.languages) == 204 and np.array_equal(many.lifts(slice(1))[0][0], model.lifts(slice(1))[0][0])
     found = rows_of(identify_languages(corpus(spark, rows[-200:]), many), "doc_id", "lang_pred")
     assert found == [(number, f"x{number - number % 2:03d}") for number in range(200)]
+
+
+def test_a_model_too_large_for_one_broadcast_gives_the_same_result_in_shards(spark, model, tune):
+    rng = Random(5)
+    texts = [" ".join(prose(rng, rng.choice([0, 5, 90]), own) for own in SYLLABLES.values()) for _ in range(40)]
+    odd = [(None, "SCHEIN!"), (-1, None), (-2, ""), (-3, "12 + ²"), (-4, "ñ"), (-4, "ñ"), (-5, "文")]
+    documents = corpus(spark, [*enumerate(texts), *odd])
+    at_once = rows_of(identify_languages(documents, model))
+    most_bytes = 8 * sum(model.sizes[:2])
+    tune(BROADCAST_BYTES.key, most_bytes)
+    shards = [model.lifts(shard) for shard in model.shards(most_bytes)]
+    assert len(shards) > 1 and all(sum(a.nbytes + b.nbytes for a, b in shard) <= most_bytes for shard in shards)
+    for found, expected in zip(rows_of(identify_languages(documents, model)), at_once, strict=True):
+        shares = [{entry["lang"]: entry["proportion"] for entry in row[-1]} for row in (found, expected)]
+        assert found[0] == expected[0] and found[2] == pytest.approx(expected[2], abs=1e-3)
+        assert shares[0] == pytest.approx(shares[1], abs=1e-3)
+    assert identify_languages(corpus(spark, []), model).isEmpty()
