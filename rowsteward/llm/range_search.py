@@ -89,9 +89,10 @@ def _copies(parts: int, margin: float) -> float:
 def _near(points: np.ndarray, rows: np.ndarray, others: np.ndarray, radius: float) -> np.ndarray:
     if not len(others):
         return rows[:0]
-    own, box = points[rows].astype(np.int64), np.asfortranarray(points[others])
-    own -= np.clip(own, box.min(axis=0), box.max(axis=0))
-    return rows[np.einsum("ij,ij->i", own, own) <= radius**2]
+    own, box = (np.ascontiguousarray(points.take(side, axis=0).T) for side in (rows, others))
+    nearest = np.minimum(np.maximum(own, box.min(axis=1, keepdims=True)), box.max(axis=1, keepdims=True))
+    gaps = np.subtract(own, nearest, dtype=np.int64)
+    return rows[np.einsum("ij,ij->j", gaps, gaps) <= radius**2]
 
 
 def _halves(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:

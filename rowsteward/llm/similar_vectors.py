@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rowsteward.llm.components import connected_components, smallest_reachable
 from rowsteward.llm.range_search import Grid, neighbourhoods
 from rowsteward.llm.tiles import TILE, Tile, cut_into_tiles, flat_map_tiles, map_tiles, sides_of, unpack
-from rowsteward.llm.words import is_first
+from rowsteward.llm.words import is_first, scramble
 from rowsteward.operators.joins import lookup_join, salted_join
 from rowsteward.plans.checkpoints import scratch_table
 
@@ -38,11 +38,14 @@ CELL_VECTORS = 1 << 20
 _PACK_VECTORS = 2048
 
 # Halving cannot part near copies, so a pack of nothing else counts this many times towards a tile's load.
-_CROWD_WEIGHT = 256
+_CROWD_WEIGHT = 32
 
 # The length of a unit vector in rounded coordinates. The difference of two fits 16 bits.
 _UNIT = 16_000
 
+# More than single precision can be off in a squared distance between such points.
+_SINGLE_ERROR = 1 << 13
+
 # A space is the vectors of one label and length. Its grid follows from their number and their deviation on an axis.
 _GRID = ("dimensions", "vectors", "deviation")
 _CELL = ("space", *_GRID, "block", "cell")
@@ -205,7 +208,7 @@ def _pack(blocks: BlocksOf, pack_vectors: int, batches: Iterable[pa.RecordBatch]
         for number, block in enumerate(blocks(*grid)):
             chains = points[:, block.chain]
             rows, cells = block.grid.cells_in_reach(chains)
-            order = np.lexsort((cells, spaces[rows]))
+            order = np.lexsort((scramble(ids[rows].view(np.uint64)), cells, spaces[rows]))
             rows, cells, entries = rows[order], cells[order], np.empty(len(rows), block.entry)
             entries["vec_id"], entries["chain"] = ids[rows], chains[rows]
             starts = np.flatnonzero(is_first(spaces[rows], cells))
@@ -220,7 +223,7 @@ def _pack(blocks: BlocksOf, pack_vectors: int, batches: Iterable[pa.RecordBatch]
 
 
 def _weights(block: Block, chains: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each pack's size, raised by the vectors in a crowd. Their share shows in how often neighbours are close."""
+    """Each pack's size, raised for its crowds. In a random order, their share shows in how many steps are short."""
     steps = np.diff(chains[:, : block.size].astype(np.int64), axis=0, prepend=0)
     follows_closely = (steps**2).sum(axis=1) <= block.radius**2
     follows_closely[starts] = False
@@ -236,6 +239,15 @@ def _is_close(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
     return products <= math.floor(radius**2) - (left**2).sum(axis=1, keepdims=True)
 
 
+def _may_have_partner(left: np.ndarray, right: np.ndarray, radius: float, is_two_sided: bool) -> np.ndarray:
+    """A quick test in single precision, which every point of ``left`` with another within ``radius`` passes."""
+    left, right = left.astype(np.float32), right.astype(np.float32)
+    products = np.insert(left, 0, 1, axis=1) @ np.vstack([(right**2).sum(axis=1), -2 * right.T])
+    if not is_two_sided:
+        np.fill_diagonal(products, np.inf)
+    return products.min(axis=1) + (left**2).sum(axis=1) <= radius**2 + _SINGLE_ERROR
+
+
 def _centred_here(
     tile: Tile, block: Block, chains: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -261,9 +273,11 @@ def _range_join(blocks: BlocksOf, side_vectors: int, tile: Tile) -> Iterator[Til
     points = np.ascontiguousarray(chains[:, : block.size])
     place = {name: tile[name][0] for name in _CELL} | {"tile": low << 32 | high, TILE[0]: 0}
     for number, (left, right) in enumerate(neighbourhoods(points, sides[low], sides[high], block.radius, side_vectors)):
-        pairs, is_two_sided = block.finds(chains[left], chains[right]), left is not right
-        if not is_two_sided:
-            np.fill_diagonal(pairs, False)
+        is_two_sided = left is not right
+        left = left[_may_have_partner(points[left], points[right], block.radius, is_two_sided)]
+        if not len(left):
+            continue
+        pairs = block.finds(chains[left], chains[right]) & (left[:, None] != right)
         in_left, in_right = pairs.any(axis=1), pairs.any(axis=0)
         first, second = left[in_left], right[in_right]
         # Midpoints are checked only if pairs are few; in a crowd they rule out little.

@@ -1,10 +1,11 @@
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rowsteward.llm.similar_vectors import CELL_VECTORS, similar_vector_groups
+from rowsteward.llm.similar_vectors import CELL_VECTORS, _pack, blocks_of, similar_vector_groups
 from tests.llm.support import components_of, table, with_clashes
 from tests.support import rows_of
 
@@ -52,3 +53,17 @@ def test_odd_rows(spark, as_if_huge, cell_vectors):
 def test_a_cosine_exactly_on_the_threshold_links(spark):
     rows = table(spark, VECTORS, [(1, [1.0, 0, 0, 0], "a"), (2, [1.0] * 4, "a"), (3, [-1e-9, 1.0, 0, 0], "a")])
     assert rows_of(similar_vector_groups(rows, min_cosine=0.5), "vec_id", "n_links") == [(1, 1), (2, 1), (3, 0)]
+
+
+def test_a_crowd_weighs_the_same_wherever_it_stands_in_a_pack():
+    points = np.rint(np.random.default_rng(2).standard_normal((2000, 64)) * 2000).astype(np.int16)
+    points[:200] = points[0]
+    grid = {"space": 0, "dimensions": 64, "vectors": 0, "deviation": 0}
+    rows = [{"vec_id": at, **grid, "point": point.tobytes()} for at, point in enumerate(points)]
+
+    def weights(some: list[dict]) -> list[int]:
+        packs = _pack(partial(blocks_of, 0.98, CELL_VECTORS), len(some), [pa.RecordBatch.from_pylist(some)])
+        return [pack["weight"][0].as_py() for pack in packs]
+
+    assert weights(rows[200:]) == [1800] * 8
+    assert weights(rows) == weights(sorted(rows, key=lambda row: row["vec_id"] % 200)) > [4000] * 8
