@@ -7,6 +7,7 @@ to fit a task. Comparisons are saved within the task instead, where nothing has
 import math
 from collections.abc import Iterator
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 
@@ -53,6 +54,16 @@ class Grid:
         return cells
 
 
+class _Side(NamedTuple):
+    """Some row numbers with their coordinates, one axis to a row, so that no step has to gather them again."""
+
+    rows: np.ndarray
+    axes: np.ndarray
+
+    def at(self, places: np.ndarray) -> "_Side":
+        return _Side(self.rows.take(places), self.axes.take(places, axis=1))
+
+
 def neighbourhoods(
     points: np.ndarray, left: np.ndarray, right: np.ndarray, radius: float, size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -61,20 +72,21 @@ def neighbourhoods(
     A set is joined with itself where both sides are the same object. The larger side is halved along its widest
     axis, and of two different sides only the points within ``radius`` of the other's bounding box go on.
     """
-    pending = [(left, right)]
+    first, second = (_Side(rows, np.ascontiguousarray(points[rows].T)) for rows in (left, right))
+    pending = [(first, first if left is right else second)]
     while pending:
-        left, right = pending.pop()
-        if left is not right:
-            left = _near(points, left, right, radius)
-            right = _near(points, right, left, radius)
-        smaller, larger = sorted((left, right), key=len)
-        if not len(smaller):
+        first, second = pending.pop()
+        if first is not second:
+            first = _near(first, second, radius)
+            second = _near(second, first, radius)
+        smaller, larger = sorted((first, second), key=lambda side: len(side.rows))
+        if not len(smaller.rows):
             continue
-        if len(larger) <= size:
-            yield left, right
+        if len(larger.rows) <= size:
+            yield first.rows, second.rows
             continue
-        low, high = _halves(points, larger)
-        pending += [(low, low), (high, high), (low, high)] if left is right else [(smaller, low), (smaller, high)]
+        low, high = _halves(larger)
+        pending += [(low, low), (high, high), (low, high)] if first is second else [(smaller, low), (smaller, high)]
 
 
 def _quantiles(parts: int) -> list[float]:
@@ -86,17 +98,17 @@ def _copies(parts: int, margin: float) -> float:
     return 1 + sum(NormalDist().cdf(at + margin) - NormalDist().cdf(at - margin) for at in _quantiles(parts))
 
 
-def _near(points: np.ndarray, rows: np.ndarray, others: np.ndarray, radius: float) -> np.ndarray:
-    if not len(others):
-        return rows[:0]
-    own, box = (np.ascontiguousarray(points.take(side, axis=0).T) for side in (rows, others))
-    nearest = np.minimum(np.maximum(own, box.min(axis=1, keepdims=True)), box.max(axis=1, keepdims=True))
-    gaps = np.subtract(own, nearest, dtype=np.int64)
-    return rows[np.einsum("ij,ij->j", gaps, gaps) <= radius**2]
+def _near(side: _Side, other: _Side, radius: float) -> _Side:
+    if not len(other.rows):
+        return side.at(other.rows)
+    lowest, highest = other.axes.min(axis=1, keepdims=True), other.axes.max(axis=1, keepdims=True)
+    gaps = np.subtract(side.axes, np.minimum(np.maximum(side.axes, lowest), highest), dtype=np.float64)
+    return side.at(np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= radius**2))
 
 
-def _halves(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+def _halves(side: _Side) -> tuple[_Side, _Side]:
     # A few hundred points are enough to choose an axis. Integer sums let every machine choose the same one.
-    some = points[rows[:: len(rows) // 256 + 1]].astype(np.int64)
-    axis = np.argmax(len(some) * (some**2).sum(axis=0) - some.sum(axis=0) ** 2)
-    return np.array_split(rows[np.argsort(points[rows, axis], kind="stable")], 2)
+    some = side.axes[:, :: len(side.rows) // 256 + 1].astype(np.int64)
+    axis = np.argmax(some.shape[1] * (some**2).sum(axis=1) - some.sum(axis=1) ** 2)
+    order, middle = np.argsort(side.axes[axis], kind="stable"), (len(side.rows) + 1) // 2
+    return side.at(order[:middle]), side.at(order[middle:])

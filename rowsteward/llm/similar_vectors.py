@@ -43,8 +43,11 @@ _CROWD_WEIGHT = 32
 # The length of a unit vector in rounded coordinates. The difference of two fits 16 bits.
 _UNIT = 16_000
 
-# More than single precision can be off in a squared distance between such points.
-_SINGLE_ERROR = 1 << 13
+# More than single precision can be off in a squared distance between the chains of such points.
+_SINGLE_ERROR = 1 << 14
+
+# Distances are screened for this many points at a time, which keeps them in the processor's cache.
+_STRIP_POINTS = 128
 
 # A space is the vectors of one label and length. Its grid follows from their number and their deviation on an axis.
 _GRID = ("dimensions", "vectors", "deviation")
@@ -242,10 +245,15 @@ def _is_close(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
 def _may_have_partner(left: np.ndarray, right: np.ndarray, radius: float, is_two_sided: bool) -> np.ndarray:
     """A quick test in single precision, which every point of ``left`` with another within ``radius`` passes."""
     left, right = left.astype(np.float32), right.astype(np.float32)
-    products = np.insert(left, 0, 1, axis=1) @ np.vstack([(right**2).sum(axis=1), -2 * right.T])
-    if not is_two_sided:
-        np.fill_diagonal(products, np.inf)
-    return products.min(axis=1) + (left**2).sum(axis=1) <= radius**2 + _SINGLE_ERROR
+    ours = np.column_stack([np.ones(len(left), np.float32), left])
+    theirs = np.column_stack([np.einsum("ij,ij->i", right, right), -2 * right])
+    nearest = np.full(len(left), np.inf, np.float32)
+    for start in range(0, len(right), _STRIP_POINTS):
+        products = theirs[start : start + _STRIP_POINTS] @ ours.T
+        if not is_two_sided:
+            np.fill_diagonal(products[:, start:], np.inf)
+        np.minimum(nearest, products.min(axis=0), out=nearest)
+    return nearest + np.einsum("ij,ij->i", left, left) <= radius**2 + _SINGLE_ERROR
 
 
 def _centred_here(
@@ -269,12 +277,15 @@ def _range_join(blocks: BlocksOf, side_vectors: int, tile: Tile) -> Iterator[Til
     entries = np.frombuffer(b"".join(tile["entries"][order]), block.entry)
     slices = np.repeat(tile["slice"][order], [len(pack) // block.entry.itemsize for pack in tile["entries"][order]])
     low, high = (tile[name][0] for name in TILE)
-    sides, chains = {side: np.flatnonzero(slices == side) for side in (low, high)}, entries["chain"]
-    points = np.ascontiguousarray(chains[:, : block.size])
+    sides = {side: np.flatnonzero(slices == side) for side in (low, high)}
+    chains = np.ascontiguousarray(entries["chain"])
+    points = chains[:, : block.size]
     place = {name: tile[name][0] for name in _CELL} | {"tile": low << 32 | high, TILE[0]: 0}
     for number, (left, right) in enumerate(neighbourhoods(points, sides[low], sides[high], block.radius, side_vectors)):
         is_two_sided = left is not right
-        left = left[_may_have_partner(points[left], points[right], block.radius, is_two_sided)]
+        # In a large tile most points have a chance partner within their block, but hardly any within their chain.
+        screened = (chains.take(rows, axis=0) for rows in (left, right))
+        left = left[_may_have_partner(*screened, block.chain_radius, is_two_sided)]
         if not len(left):
             continue
         pairs = block.finds(chains[left], chains[right]) & (left[:, None] != right)

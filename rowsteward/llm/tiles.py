@@ -84,7 +84,10 @@ def map_tiles(
 def flat_map_tiles(
     rows: DataFrame, group: Sequence[str], solve: Callable[[Tile], Iterable[Tile]], columns: Sequence[str]
 ) -> DataFrame:
-    """Like ``map_tiles``, for tiles of any size with many results each. A column may be one value for all rows."""
+    """Like ``map_tiles``, for tiles of any size with many results each. A column may be one value for all rows.
+
+    Large tiles are few, and hashing would pile them up. They are dealt by range instead, which evens out their rows.
+    """
     keys = [*group, *TILE]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +97,7 @@ def flat_map_tiles(
             yield pa.record_batch(list(np.hstack(some)), names=list(columns))
 
     schema = ", ".join(f"{name} bigint" for name in columns)
-    return map_texts(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+    return map_texts(rows.repartitionByRange(*keys).sortWithinPartitions(*keys), run, schema)
 
 
 def sides_of(tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

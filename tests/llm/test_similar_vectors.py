@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rowsteward.llm.similar_vectors import CELL_VECTORS, _pack, blocks_of, similar_vector_groups
+from rowsteward.llm.similar_vectors import CELL_VECTORS, _may_have_partner, _pack, blocks_of, similar_vector_groups
 from tests.llm.support import components_of, table, with_clashes
 from tests.support import rows_of
 
@@ -67,3 +67,14 @@ def test_a_crowd_weighs_the_same_wherever_it_stands_in_a_pack():
 
     assert weights(rows[200:]) == [1800] * 8
     assert weights(rows) == weights(sorted(rows, key=lambda row: row["vec_id"] % 200)) > [4000] * 8
+
+
+@pytest.mark.parametrize("is_two_sided", [False, True])
+def test_the_screen_passes_partners_exactly_on_the_radius_far_from_the_origin(is_two_sided):
+    rng = np.random.default_rng(3)
+    corners = rng.permutation(1 << 16)[:300, None] >> np.arange(16) & 1
+    points = (2 * corners - 1) * rng.integers(11_000, 11_300, corners.shape)
+    partners = points[100:] + rng.choice([-400, 400], (200, 16))
+    left, right = (points, partners) if is_two_sided else [np.vstack([points, partners])] * 2
+    passed = _may_have_partner(left, right, 1600, is_two_sided)
+    assert passed[100:].all() and not passed[:100].any()
