@@ -1,6 +1,7 @@
 """Finding out whether a replica still matches its source, and where it stopped doing so."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from rowsteward.jobs.replication.replay import (
 from rowsteward.operators.compare import bag_difference, digest
 from rowsteward.operators.joins import as_of_join
 from rowsteward.operators.ordered import Latest, with_preceding
+from rowsteward.operators.reconcile import sparse_bag_difference
 from rowsteward.plans.shaping import union_all
-from rowsteward.sources.inputs import read_tables
+from rowsteward.sources.inputs import read_table, read_tables
 from rowsteward.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -29,14 +31,26 @@ class ChecksumMismatch(Exception):
     """Stored rows no longer match their digests."""
 
 
-def table_diff(spark: SparkSession, input_dir: str) -> DataFrame:
+def table_diff(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    source: str | None = None,
+    replica: str | None = None,
+    compared: Sequence[str] = ("shop", "good_id", "sales_qty"),
+) -> DataFrame:
     """Compare the final sales with their stale copy as bags of shop, product and quantity, without a key.
 
-    ``side`` is the table that holds a combination more often, and ``surplus`` how much more often.
+    ``side`` is the table that holds a combination more often, and ``surplus`` how much more often. ``source`` and
+    ``replica`` may be the paths of other Parquet tables with the ``compared`` columns. A stored source is compared
+    through sketches, so that little more than the difference is shuffled; replaying the feed shuffles it anyway.
     """
-    replica, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
-    compared = ["shop", "good_id", "sales_qty"]
-    difference = bag_difference(final_sales(replica, changes).select(*compared), replica.select(*compared))
+    copy = (spark.read.parquet(replica) if replica else read_table(spark, input_dir, "good_sales")).select(*compared)
+    if source:
+        difference = sparse_bag_difference(spark.read.parquet(source).select(*compared), copy)
+    else:
+        replayed = final_sales(*read_tables(spark, input_dir, "good_sales", "sale_changes"))
+        difference = bag_difference(replayed.select(*compared), copy)
     side = F.when(F.col("surplus") > 0, "source").otherwise("replica")
     return difference.select(*compared, side.alias("side"), F.abs("surplus").alias("surplus"))
 

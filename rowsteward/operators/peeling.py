@@ -1,11 +1,13 @@
 """Reading the differing rows out of one invertible Bloom lookup table. This runs on executors.
 
 The table has ``LANES`` lanes of cells, and a row lies in one cell of each. A cell holds the signed count of its rows
-and the exclusive or of their key hashes, row hashes and checks, so a row that both sides have leaves no trace.
+and their hashes, combined so that a row which both sides have leaves no trace. Distinct rows are combined by
+exclusive or. Rows that may repeat are added up instead, so that a cell with only copies of one row can be divided.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from operator import sub, xor
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,34 +17,72 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LANES, LANE_BITS = 4, 7
 LANE_CELLS = 1 << LANE_BITS
+SHARD_CELLS = LANES * LANE_CELLS
 
-# A check is the product of the two hashes' remainders by these primes. Unlike them, it is not linear under XOR.
+# A check is a product of remainders by these primes. Unlike a hash, it is linear neither under XOR nor under sums.
 KEY_PRIME, ROW_PRIME = 2_147_483_647, 2_147_483_629
 
+# Hashes are added up in digits of this size, so that a cell can take 2**41 rows.
+DIGIT_BITS = 22
+DIGIT_MASK = (1 << DIGIT_BITS) - 1
 
-def peel(cells: Iterable[list[int]]) -> list[int] | None:
-    """The key hashes of all rows in a table, or None if it is too full to tell.
+Cells = Iterable[list[int]]
 
-    Each cell that is not blank comes as its number, count, key hash, row hash and check. A cell whose check fits
-    holds one row alone. Taking that row out of its other cells frees further ones, until nothing is left.
+
+def peel_distinct(cells: Cells) -> list[list[int]] | None:
+    """Every row's count, key hash, row hash, check and further values, or None if the table is too full to tell."""
+
+    def lone_row(count: int, key: int, row: int, check: int, *_: int) -> int | None:
+        return row if abs(count) == 1 and check == (key % KEY_PRIME) * (row % ROW_PRIME) else None
+
+    found = _peel(cells, lone_row, xor)
+    return None if found is None else sorted(content for _, content in found)
+
+
+def peel_keys(cells: Cells) -> list[int] | None:
+    found = peel_distinct(cells)
+    return None if found is None else sorted({key for _, key, *_ in found})
+
+
+def peel_copies(cells: Cells) -> list[int] | None:
+    """The hashes of the rows, from cells with a count, three digits of row hashes and two of checks, or None."""
+
+    def lone_row(count: int, *sums: int) -> int | None:
+        if not count or any(total % count for total in sums):
+            return None
+        low, middle, high, *checks = (total // count for total in sums)
+        row = (high << 2 * DIGIT_BITS) + (middle << DIGIT_BITS) + low
+        due = [(row % prime) ** 2 >> DIGIT_BITS & DIGIT_MASK for prime in (KEY_PRIME, ROW_PRIME)]
+        return row if checks == due else None
+
+    found = _peel(cells, lone_row, sub)
+    return None if found is None else sorted({row for row, _ in found})
+
+
+def peel_shards(
+    peel: Callable[[Cells], list | None], kind: pa.DataType, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = pa.array([peel(cells.as_py()) for cells in batch["cells"]], kind)
+        yield pa.record_batch({"_shard": batch["_shard"], "found": found})
+
+
+def _peel(
+    cells: Cells, lone_row: Callable[..., int | None], remove: Callable[[int, int], int]
+) -> list[tuple[int, list[int]]] | None:
+    """Each cell that is not blank comes as its number and content. One whose check fits holds one row alone.
+
+    Taking that row out of its other cells frees further ones, until nothing is left.
     """
-    table = [(0, 0, 0, 0)] * (LANES * LANE_CELLS)
-    for number, *content in cells:
-        table[number] = content
-    keys, waiting = [], list(range(len(table)))
-    while waiting and len(keys) <= len(table):
-        count, key, row, check = table[waiting.pop()]
-        if abs(count) == 1 and check == (key % KEY_PRIME) * (row % ROW_PRIME):
-            keys.append(key)
+    table = {number: content for number, *content in cells}
+    found, waiting = [], sorted(table)
+    while waiting and len(found) <= SHARD_CELLS:
+        content = table[waiting.pop()]
+        if (row := lone_row(*content)) is not None:
+            found.append((row, content))
             for lane in range(LANES):
                 number = lane * LANE_CELLS + (row >> lane * LANE_BITS) % LANE_CELLS
-                held = table[number]
-                table[number] = held[0] - count, held[1] ^ key, held[2] ^ row, held[3] ^ check
+                count, *held = table.get(number, [0] * len(content))
+                table[number] = [count - content[0], *map(remove, held, content[1:])]
                 waiting.append(number)
-    return None if any(map(any, table)) else sorted(set(keys))
-
-
-def peel_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = pa.array([peel(cells.as_py()) for cells in batch["cells"]], pa.list_(pa.int64()))
-        yield pa.record_batch({"_shard": batch["_shard"], "keys": keys})
+    return None if any(map(any, table.values())) else found

@@ -1,6 +1,6 @@
 """Finding the few rows in which two large tables differ, without shuffling either (Eppstein and others, 2011).
 
-1. One scan fills a count sketch of fixed size, which estimates how many rows differ.
+1. One scan fills a sketch of bounded size, which estimates how many rows differ.
 2. A second scan fills invertible Bloom lookup tables of about twice that many cells. Each task adds up its own rows,
    so the shuffle grows with the difference and the number of tasks, and not with the tables.
 3. The cells are sharded by key into small tables, and tasks peel those to get the hashes of the differing keys.
@@ -10,14 +10,19 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from rowsteward.operators.compare import keyed_difference
+from rowsteward.operators import peeling
+from rowsteward.operators.compare import bag_difference, keyed_difference
 from rowsteward.operators.joins import lookup_join
-from rowsteward.operators.peeling import KEY_PRIME, LANE_BITS, LANE_CELLS, LANES, ROW_PRIME, peel_shards
+from rowsteward.operators.peeling import DIGIT_BITS, KEY_PRIME, LANE_BITS, LANE_CELLS, LANES, ROW_PRIME, SHARD_CELLS
 from rowsteward.plans.checkpoints import scratch_table_and_count
 from rowsteward.plans.shaping import few_tasks, in_few_tasks, union_all
 
@@ -26,6 +31,17 @@ log = logging.getLogger(__name__)
 # With this many counters, the estimate has a standard error of 9%.
 _COUNTERS = 256
 
+# The counters of one stratum, and how many may be taken before it tells too little.
+_STRATUM_COUNTERS, _STRATUM_LIMIT = 128, 110
+
+
+class _Sketching(NamedTuple):
+    """How to ``estimate`` a difference from marks, the aggregate ``content`` of a cell, and how to ``peel`` cells."""
+
+    estimate: Callable[[DataFrame], tuple[int, int]]
+    content: Column
+    peel: Callable[[peeling.Cells], list[int] | None]
+
 
 def sparse_difference(before: DataFrame, after: DataFrame, keys: Sequence[str], cells_per_row: float = 2) -> DataFrame:
     """The rows of ``keyed_difference``, for stored tables that are mostly equal.
@@ -34,57 +50,113 @@ def sparse_difference(before: DataFrame, after: DataFrame, keys: Sequence[str],
     changes the result. Tables that differ too much for a sketch to pay are joined at once. A change goes unnoticed
     only if it leaves its row's 64-bit hash as it was.
     """
-    after = after.select(*before.columns)
-    marks = in_few_tasks(_marks(before, keys, -1).union(_marks(after, keys, 1)))
-    rows, differing = _estimate(marks)
-    shards = max(math.ceil(differing * cells_per_row / (LANES * LANE_CELLS)), 1)
-    if (shards - 1) * LANES * LANE_CELLS * few_tasks(before.sparkSession) > rows:
+    content = F.array(F.sum("side"), F.bit_xor("_key"), F.bit_xor("row"), F.bit_xor(row_check()))
+    sketching = _Sketching(_estimate_rows, content, peeling.peel_keys)
+    return keyed_difference(*_suspects(before, after, F.xxhash64(*keys), sketching, cells_per_row), keys)
+
+
+def sparse_bag_difference(left: DataFrame, right: DataFrame, cells_per_row: float = 2) -> DataFrame:
+    """The rows of ``bag_difference``, found like ``sparse_difference`` for tables without a key.
+
+    The sketch grows with the number of distinct rows that differ. One with a million copies too many counts once.
+    """
+    row = F.col("row")
+    remainders = [F.pmod(row, F.lit(prime)) for prime in (KEY_PRIME, ROW_PRIME)]
+    digits = [_digit(row, 0), _digit(row, 1), F.shiftright(row, 2 * DIGIT_BITS)]
+    checks = [_digit(remainder * remainder, 1) for remainder in remainders]
+    content = F.array(F.sum("side"), *(F.sum(F.col("side") * digit) for digit in digits + checks))
+    sketching = _Sketching(_estimate_distinct_rows, content, peeling.peel_copies)
+    return bag_difference(*_suspects(left, right, _row_hash(left), sketching, cells_per_row))
+
+
+def row_check() -> Column:
+    return F.pmod("_key", F.lit(KEY_PRIME)) * F.pmod("row", F.lit(ROW_PRIME))
+
+
+def in_cells(marks: DataFrame) -> DataFrame:
+    """Each mark once per lane, with the ``cell`` that its ``row`` hash picks there."""
+
+    def cell_in(lane: int) -> Column:
+        return lane * LANE_CELLS + F.shiftright("row", lane * LANE_BITS).bitwiseAND(LANE_CELLS - 1)
+
+    return marks.withColumn("cell", F.explode(F.array(*map(cell_in, range(LANES)))))
+
+
+def peel_tables(cells: DataFrame, peel: Callable[[peeling.Cells], list | None], kind: str) -> tuple[DataFrame, int]:
+    """Per ``_shard``, what was ``found`` in its cells' ``content``, and the number of shards for which that is null."""
+    tables = (
+        cells.where((F.array_min("content") != 0) | (F.array_max("content") != 0))
+        .groupBy("_shard")
+        .agg(F.collect_list(F.array_prepend("content", F.col("cell"))).alias("cells"))
+    )
+    peel_shards = partial(peeling.peel_shards, peel, to_arrow_type(DataType.fromDDL(kind)))
+    peeled = tables.mapInArrow(peel_shards, f"_shard bigint, found {kind}")
+    return scratch_table_and_count(peeled, F.col("found").isNull())
+
+
+def _suspects(
+    before: DataFrame, after: DataFrame, key: Column, sketching: _Sketching, cells_per_row: float
+) -> tuple[DataFrame, DataFrame]:
+    """Of both tables, the rows whose hashed ``key`` is that of a difference, and perhaps others."""
+    # Equal values hash alike only in equal types.
+    common = [F.col(field.name).cast(field.dataType) for field in before.union(after.select(*before.columns)).schema]
+    before, after = before.select(*common), after.select(*common)
+    marks = in_few_tasks(_marks(before, key, -1).union(_marks(after, key, 1)))
+    rows, differing = sketching.estimate(marks)
+    shards = max(math.ceil(differing * cells_per_row / SHARD_CELLS), 1)
+    if (shards - 1) * SHARD_CELLS * few_tasks(before.sparkSession) > rows:
         log.info("About %d of %d rows differ, so the tables are joined", differing, rows)
-        return keyed_difference(before, after, keys)
+        return before, after
 
-    shard, has_failed = F.pmod("_key", F.lit(shards)), F.col("keys").isNull()
-    tables = _lookup_tables(marks.withColumn("_shard", shard))
-    peeled = tables.mapInArrow(peel_shards, "_shard bigint, keys array<bigint>")
-    peeled, failures = scratch_table_and_count(peeled, has_failed)
+    shard = F.pmod("_key", F.lit(shards))
+    cells = in_cells(marks).groupBy(shard.alias("_shard"), "cell").agg(sketching.content.alias("content"))
+    peeled, failures = peel_tables(cells, sketching.peel, "array<bigint>")
     log.info("About %d of %d rows differ; %d of %d shards are compared in full", differing, rows, failures, shards)
-    wanted = [peeled.select(F.explode("keys").alias("_key"))]
+    wanted = [peeled.select(F.explode("found").alias("_key"))]
     if failures:
-        wanted.append(peeled.where(has_failed).select("_shard"))
+        wanted.append(peeled.where(F.col("found").isNull()).select("_shard"))
 
     def suspects(table: DataFrame) -> DataFrame:
-        located = table.withColumn("_key", F.xxhash64(*keys)).withColumn("_shard", shard)
+        located = table.withColumn("_key", key).withColumn("_shard", shard)
         found = (lookup_join(located, lookup, lookup.columns, "left_semi") for lookup in wanted)
         return union_all(found).select(*table.columns)
 
-    return keyed_difference(suspects(before), suspects(after), keys)
+    return suspects(before), suspects(after)
 
 
-def _marks(table: DataFrame, keys: Sequence[str], side: int) -> DataFrame:
+def _row_hash(table: DataFrame) -> Column:
     # The hash function skips nulls, so each value is preceded by whether it is one.
-    row = F.xxhash64(*(cell for name in table.columns for cell in (F.col(name).isNull(), F.col(name))))
-    return table.select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("_key"), row.alias("row"))
+    return F.xxhash64(*(cell for name in table.columns for cell in (F.col(name).isNull(), F.col(name))))
+
+
+def _marks(table: DataFrame, key: Column, side: int) -> DataFrame:
+    return table.select(F.lit(side).alias("side"), key.alias("_key"), _row_hash(table).alias("row"))
+
 
+def _digit(number: Column, place: int) -> Column:
+    return F.shiftright(number, place * DIGIT_BITS).bitwiseAND(peeling.DIGIT_MASK)
 
-def _estimate(marks: DataFrame) -> tuple[int, int]:
+
+def _estimate_rows(marks: DataFrame) -> tuple[int, int]:
     """The number of rows on both sides together, and about how many of them the other side lacks."""
     sign = F.when(F.col("row") < 0, -F.col("side")).otherwise(F.col("side"))
     counters = marks.groupBy(F.pmod("row", F.lit(_COUNTERS))).agg(F.count("*"), F.sum(sign)).collect()
     return sum(rows for _, rows, _ in counters), sum(total**2 for _, _, total in counters)
 
 
-def _lookup_tables(marks: DataFrame) -> DataFrame:
-    """Per shard, its ``cells`` that are not blank."""
-
-    def cell_in(lane: int) -> Column:
-        return lane * LANE_CELLS + F.shiftright("row", lane * LANE_BITS).bitwiseAND(LANE_CELLS - 1)
+def _estimate_distinct_rows(marks: DataFrame) -> tuple[int, int]:
+    """Like ``_estimate_rows``, with copies counted once. Stratum n holds one in 2**n distinct rows.
 
-    check = F.pmod("_key", F.lit(KEY_PRIME)) * F.pmod("row", F.lit(ROW_PRIME))
-    content = F.array(F.sum("side"), F.bit_xor("_key"), F.bit_xor("row"), F.bit_xor(check))
-    return (
-        marks.withColumn("cell", F.explode(F.array(*map(cell_in, range(LANES)))))
-        .groupBy("_shard", "cell")
-        .agg(content.alias("content"))
-        .where(F.col("content") != F.array_repeat(F.lit(0).cast("bigint"), 4))
-        .groupBy("_shard")
-        .agg(F.collect_list(F.array_prepend("content", F.col("cell"))).alias("cells"))
-    )
+    The counters that do not cancel tell a stratum's differences. The sparse strata then stand for the full ones.
+    """
+    draw = F.shiftrightunsigned("row", 16).bitwiseOR(F.lit(1 << 47))
+    stratum = F.bit_count(draw.bitwiseXOR(draw - 1)).alias("stratum")
+    balance = F.sum(F.col("side") * (_digit(row_check(), 1) + 1)).alias("balance")
+    counters = marks.groupBy(stratum, F.pmod("row", F.lit(_STRATUM_COUNTERS))).agg(F.count("*").alias("rows"), balance)
+    strata = counters.groupBy("stratum").agg(F.sum("rows"), F.count_if(F.col("balance") != 0)).collect()
+    rows, seen = sum(rows for _, rows, _ in strata), 0.0
+    for number, _, taken in sorted(strata, reverse=True):
+        if taken > _STRATUM_LIMIT:
+            return rows, round(seen * 2**number)
+        seen -= _STRATUM_COUNTERS * math.log1p(-taken / _STRATUM_COUNTERS)
+    return rows, round(seen)
