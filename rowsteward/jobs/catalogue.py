@@ -9,7 +9,7 @@ from rowsteward.jobs.locks import blocking
 from rowsteward.jobs.logs import causes, errors, events, housekeeping, open_waits, waits
 from rowsteward.jobs.mart import maintenance, reports
 from rowsteward.jobs.mart.integrity import sales_constraints
-from rowsteward.jobs.replication import audits, feeds, indexed_sales, repair, status, subscriptions
+from rowsteward.jobs.replication import audits, feeds, indexed_sales, repair, sealing, status, subscriptions
 from rowsteward.jobs.search import products, simple, stemmed
 from rowsteward.jobs.snapshots import audit, catalogs, history
 from rowsteward.jobs.tables import bulk_changes, generators, inspection, live_statistics, ordered_copies
@@ -41,6 +41,7 @@ SUBJECTS = {
         audits.table_diff,
         audits.feed_conflicts,
         audits.checksum_audit,
+        sealing.seal_audit,
         feeds.read_at_position,
     ),
     "Accounts": (

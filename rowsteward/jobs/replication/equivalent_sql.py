@@ -56,6 +56,15 @@ WHERE a.sales_id IS NULL OR b.sales_id IS NULL OR a.good_id IS DISTINCT FROM b.g
    OR a.sales_time IS DISTINCT FROM b.sales_time OR a.sales_qty IS DISTINCT FROM b.sales_qty
 """
 
+CHANGES_SINCE_SEAL_SQL = f"""
+SELECT shop, sales_id, CASE WHEN a.sales_id IS NULL THEN 'I' WHEN b.sales_id IS NULL THEN 'D' ELSE 'U' END AS op,
+       a.good_id AS old_good_id, a.sales_time AS old_sales_time, a.sales_qty AS old_sales_qty,
+       b.good_id AS new_good_id, b.sales_time AS new_sales_time, b.sales_qty AS new_sales_qty
+FROM good_sales a FULL JOIN {replayed('seq <= ' + _position('2023-03-02'))} b USING (shop, sales_id)
+WHERE a.sales_id IS NULL OR b.sales_id IS NULL OR a.good_id IS DISTINCT FROM b.good_id
+   OR a.sales_time IS DISTINCT FROM b.sales_time OR a.sales_qty IS DISTINCT FROM b.sales_qty
+"""
+
 REPLICA_WITHOUT_COPY_SQL = f"SELECT * FROM {replayed(f'coalesce(seq > {_START}, true)', 'false')}"
 
 REPLICA_WITH_COPY_SQL = f"""

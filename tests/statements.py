@@ -109,6 +109,7 @@ STATEMENTS = {
     "partition_update": flights.CHANGED_MONTHS_SQL,
     "curve_lookup": tables.SALES_LOOKUPS_SQL,
     "replica_repair": replication.COPY_REPAIRS_SQL,
+    "seal_audit": replication.CHANGES_SINCE_SEAL_SQL,
     "indexed_sales_stream": replication.PRODUCT_AND_TIME_LOOKUPS_SQL,
     "product_search_stream": search.PRODUCT_HITS_SQL,
     "open_waits_stream": logs.OPEN_WAITS_SQL,
