@@ -1,9 +1,11 @@
-"""A replica of the sales that is an ordinary catalog table."""
+"""Replicas that are ordinary catalog tables."""
 
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowsteward.jobs.replication.replay import (
     BEFORE_FEED,
@@ -13,6 +15,7 @@ from rowsteward.jobs.replication.replay import (
     latest_writes,
     writes_of_changes,
 )
+from rowsteward.operators.joins import latest_per_key
 from rowsteward.operators.updates import overwrite_keys, survive_truncates
 from rowsteward.plans.checkpoints import scratch_table
 from rowsteward.plans.shaping import side_by_side
@@ -31,30 +34,73 @@ class PlainReplica:
     """
 
     def __init__(self, workspace: Workspace, schema: str | None = None):
-        catalog = Schema(workspace.spark, schema or workspace.schema_name("replica"), workspace.folder("catalog"))
+        catalog = _catalog(workspace, schema)
         self.table = BucketedTable(workspace, catalog, "sales", SALE_KEY)
         self.positions = BucketedTable(workspace, catalog, "sales_positions", SALE_KEY)
 
+    @property
+    def exists(self) -> bool:
+        return self.table.exists and self.positions.exists
+
+    def start_empty(self, changes: DataFrame, *extra: str, **notes: Any) -> None:
+        """Create a replica without rows, unless there is one already."""
+        if not self.exists:
+            nothing = _no_rows(changes.sparkSession, changes.schema)
+            self.start_from_copy(writes_of_changes(nothing), nothing, *extra, **notes)
+
+    def start_from_copy(self, sales: DataFrame, changes: DataFrame, *extra: str, **notes: Any) -> None:
+        """Store ``sales`` with ``changes`` applied. ``read`` adds ``extra``: SQL expressions over a row's ``seq``."""
+        side_by_side(
+            changes.sparkSession,
+            lambda: self.positions.replace(latest_writes(writes_of_changes(changes)).select(*SALE_KEY, "seq")),
+            lambda: self.table.replace(final_sales(sales, changes), extra=list(extra), **notes),
+        )
+
+    def read(self) -> DataFrame:
+        dated = self.table.read().join(self.positions.read(), SALE_KEY, "left")
+        dated = dated.withColumn("seq", F.nvl("seq", F.lit(BEFORE_FEED)))
+        return dated.selectExpr(*SALE, *self.table.notes.get("extra", ()))
+
     def apply(self, copy: DataFrame, changes: DataFrame, **notes: Any) -> None:
-        """Merge a batch of changes, starting from the ``copy`` of the sales if there is no replica yet.
-
-        Only the batch is shuffled. The positions are committed first; after a crash, the same batch completes the rest.
-        """
-        spark, writes = changes.sparkSession, writes_of_changes(changes)
-        if not (self.table.exists and self.positions.exists):
-            side_by_side(
-                spark,
-                lambda: self.positions.replace(latest_writes(writes).select(*SALE_KEY, "seq")),
-                lambda: self.table.replace(final_sales(copy, changes), **notes),
-            )
-            return
-        batch = scratch_table(latest_writes(writes))
+        """Merge a batch of changes, starting from the ``copy`` of the sales if there is no replica yet."""
+        if self.exists:
+            self.merge(changes, **notes)
+        else:
+            self.start_from_copy(copy, changes, **notes)
+
+    def merge(self, changes: DataFrame, **notes: Any) -> None:
+        """Only the batch is shuffled. Positions are committed first; after a crash, the same batch does the rest."""
+        batch = scratch_table(latest_writes(writes_of_changes(changes)))
         self.positions.replace(next_positions(self.positions.read(), batch), is_bucketed=True)
         positions = self.positions.read()
-        keeps_buckets = measured_bytes(_truncates(positions)) <= broadcast_limit(spark)
+        keeps_buckets = measured_bytes(_truncates(positions)) <= broadcast_limit(changes.sparkSession)
         self.table.replace(next_sales(self.table.read(), positions, batch), is_bucketed=keeps_buckets, **notes)
 
 
+class LatestRows:
+    """The catalog table ``name`` for a feed without deletes: per key, the row with the highest ``position``."""
+
+    def __init__(self, workspace: Workspace, schema: str, name: str, keys: Sequence[str], position: str):
+        self._table = BucketedTable(workspace, _catalog(workspace, schema), name, keys)
+        self._spark, self._position = workspace.spark, position
+
+    def create(self, columns: StructType) -> None:
+        if not self._table.exists:
+            self._table.replace(_no_rows(self._spark, columns))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge a batch, which alone is shuffled. Late and repeated rows change nothing."""
+        held, keys = self.read(), self._table.keys
+        row = F.struct(F.col(self._position).alias("position"), F.struct(*held.columns).alias("row"))
+        newest = latest_per_key(batch, keys, self._position).select(*keys, row.alias("_new"))
+        paired = held.select(*keys, row.alias("_held")).join(newest, keys, "full")
+        winners = paired.select(F.greatest("_held", "_new").alias("winner"))
+        self._table.replace(winners.select("winner.row.*"), is_bucketed=True)
+
+
 def next_positions(positions: DataFrame, batch: DataFrame) -> DataFrame:
     """Each key's highest position. Truncates have a null in their key, so each batch adds rows for its own."""
     paired = positions.join(batch.select(*SALE_KEY, F.col("seq").alias("new_seq")), SALE_KEY, "full")
@@ -70,5 +116,13 @@ def next_sales(sales: DataFrame, positions: DataFrame, batch: DataFrame) -> Data
     return survive_truncates(written, _truncates(positions), ["shop"]).select(*SALE)
 
 
+def _catalog(workspace: Workspace, schema: str | None) -> Schema:
+    return Schema(workspace.spark, schema or workspace.schema_name("replica"), workspace.folder("catalog"))
+
+
+def _no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in columns))
+
+
 def _truncates(positions: DataFrame) -> DataFrame:
     return positions.where(F.col("sales_id").isNull())

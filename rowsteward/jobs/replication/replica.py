@@ -25,6 +25,13 @@ class SalesReplica:
         self._layout = layout
         self.table = workspace.table("sales", layout=layout)
 
+    @property
+    def exists(self) -> bool:
+        return self.table.exists
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
     def start_empty(self, changes: DataFrame, *extra: str, **notes: Any) -> None:
         self._define(extra).create(writes_of_changes(changes).schema, **notes)
 

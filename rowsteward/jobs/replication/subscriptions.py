@@ -1,4 +1,9 @@
-"""Streams that keep replicas current. Running one again on its output folder resumes it."""
+"""Streams that keep replicas current. Running one again on its output folder resumes it.
+
+By default a batch is only appended, so its cost does not depend on the replica's size. Given a catalog ``schema``,
+the replicas are ordinary bucketed tables in it instead, which any session selects from by name. Each batch then
+writes them anew, without shuffling them.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -7,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowsteward.jobs.replication.plain_replica import LatestRows, PlainReplica
 from rowsteward.jobs.replication.replay import position_before
 from rowsteward.jobs.replication.replica import LAST_SEQ, SalesReplica
 from rowsteward.plans.shaping import union_all
@@ -22,61 +28,83 @@ FEEDS = {"goods": "goods_history", "sales": "sale_changes", "journal": "account_
 
 
 def subscribe_from_now(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, start: datetime = DEFAULT_START
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: datetime = DEFAULT_START,
+    schema: str | None = None,
 ) -> DataFrame:
     """Replicate only the changes after a start position, into a replica that begins empty.
 
     The position is the last one committed before ``start``. The first run stores it for all later ones.
+    With a ``schema``, the replica is the ordinary catalog table ``<schema>.sales``.
     """
     workspace = Workspace(spark, output_dir)
-    replica = SalesReplica(workspace)
-    if not replica.table.exists:
+    replica = _sales_replica(workspace, schema)
+    if not replica.exists:
         changes = read_table(spark, input_dir, "sale_changes")
         replica.start_empty(changes, LAST_SEQ, start_position=position_before(changes, start))
     later = stream_table(spark, input_dir, "sale_changes").where(F.col("seq") > replica.table.notes["start_position"])
     finish(subscribe(later, replica, workspace))
-    return replica.table.read()
+    return replica.read()
 
 
 def subscribe_with_copy(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, start: datetime = DEFAULT_START
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: datetime = DEFAULT_START,
+    schema: str | None = None,
 ) -> DataFrame:
     """Copy the sales as of a start position, then follow later changes with no gap and no repeat.
 
     The copy and its position are committed together, once. ``origin`` tells on which side of the position a row
     was last written. The whole feed is followed, because a change below the position may arrive after the copy
-    was made; one that the copy already holds changes nothing.
+    was made; one that the copy already holds changes nothing. With a ``schema``, the replica is the ordinary catalog
+    table ``<schema>.sales``.
     """
     workspace = Workspace(spark, output_dir)
-    replica = SalesReplica(workspace)
-    if not replica.table.exists:
+    replica = _sales_replica(workspace, schema)
+    if not replica.exists:
         sales, changes = read_tables(spark, input_dir, "good_sales", "sale_changes")
         position = position_before(changes, start)
         origin = f"if(seq > {position}L, 'stream', 'copy') AS origin"
         replica.start_from_copy(sales, changes.where(F.col("seq") <= position), origin, start_position=position)
     finish(subscribe(stream_table(spark, input_dir, "sale_changes"), replica, workspace))
-    return replica.table.read()
+    return replica.read()
 
 
-def subscribe(feed: DataFrame, replica: SalesReplica, workspace: Workspace) -> StreamingQuery:
+def subscribe(feed: DataFrame, replica: SalesReplica | PlainReplica, workspace: Workspace) -> StreamingQuery:
     """Start merging a streaming ``feed`` into a replica."""
     return start_batches(feed, workspace.progress("sales"), lambda batch, _: replica.merge(batch))
 
 
 def replicate_fan_in(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, feeds: Sequence[str] = tuple(FEEDS)
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    feeds: Sequence[str] = tuple(FEEDS),
+    schema: str | None = None,
 ) -> DataFrame:
     """Follow the goods, sales and journal feeds at the same time, each into its own replica table.
 
     Every feed has its own progress, so leaving one out of ``feeds`` pauses just that one. Returns a common
-    overview of the three replicas: the key, the main value and the position of every row.
+    overview of the three replicas: the key, the main value and the position of every row. With a ``schema``, they
+    are ordinary catalog tables in it, named like their feeds.
     """
     workspace = Workspace(spark, output_dir)
     streams = {feed: stream_table(spark, input_dir, table) for feed, table in FEEDS.items()}
-    latest_version = UpsertRule(["goods_id"], latest_by("seq", ["good_name", "good_price"]), streams["goods"].columns)
-    goods = workspace.table("goods", rule=latest_version)
-    journal = workspace.table("journal", rule=UpsertRule(streams["journal"].columns))
-    sales = SalesReplica(workspace)
+    sales = _sales_replica(workspace, schema)
+    if schema:
+        goods = LatestRows(workspace, schema, "goods", ["goods_id"], "seq")
+        journal = LatestRows(workspace, schema, "journal", ["entry_id"], "entry_id")
+    else:
+        latest = UpsertRule(["goods_id"], latest_by("seq", ["good_name", "good_price"]), streams["goods"].columns)
+        goods = workspace.table("goods", rule=latest)
+        journal = workspace.table("journal", rule=UpsertRule(streams["journal"].columns))
     goods.create(streams["goods"].schema)
     journal.create(streams["journal"].schema)
     sales.start_empty(streams["sales"], LAST_SEQ)
@@ -90,12 +118,19 @@ def replicate_fan_in(
     return union_all(
         [
             _overview(goods.read(), "goods", "goods_id", "good_price", "seq"),
-            _overview(sales.table.read(), "sales", "sales_id", "sales_qty", "last_seq"),
+            _overview(sales.read(), "sales", "sales_id", "sales_qty", "last_seq"),
             _overview(journal.read(), "journal", "entry_id", "amount", "entry_id"),
         ]
     )
 
 
+def _sales_replica(workspace: Workspace, schema: str | None) -> SalesReplica | PlainReplica:
+    appended = SalesReplica(workspace)
+    if appended.exists and ("buckets" in appended.table.notes) != bool(schema):
+        raise ValueError(f"The replica in {workspace.path} was started {'without' if schema else 'with'} a schema")
+    return PlainReplica(workspace, schema) if schema else appended
+
+
 def _overview(replica: DataFrame, name: str, key: str, value: str, position: str) -> DataFrame:
     return replica.select(
         F.lit(name).alias("table_name"),
